@@ -1,0 +1,57 @@
+"""Moving bronze from plain folders to a versioned table.
+
+In plain folders, two runs that overlap can leave a partition half from each, and readers can catch
+a partition while it is being replaced. In the versioned table every run is one commit, and a
+partition belongs wholly to the newest commit that has rows for it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from candlelake.operators.arrivals import latency_ms
+from candlelake.schema import BRONZE, FOLDER
+from candlelake.session import broadcast_if_small
+from candlelake.sources.lake import Lake
+
+
+def _fingerprint(bronze: DataFrame) -> tuple:
+    """The row count and a checksum that does not depend on the order of rows."""
+    checksum = F.sum(F.xxhash64(*BRONZE.names).cast("decimal(38,0)"))
+    return tuple(bronze.agg(F.count("*"), checksum).first())
+
+
+def migrate_bronze(lake: Lake) -> int:
+    """Copy plain bronze into the versioned table, check the copy and return its version.
+
+    The plain folders stay as they are, so readers can move over at their own pace.
+    """
+    plain = lake.bronze.read()
+    version = lake.versioned_bronze.commit(plain, "migration")
+    copy = lake.versioned_bronze.read(version).where(F.col("version") == version)
+    if _fingerprint(copy) != _fingerprint(plain):
+        raise RuntimeError(f"Version {version} differs from {lake.bronze.path}; has that changed since?")
+    return version
+
+
+def bronze_at(lake: Lake, version: int | None = None) -> DataFrame:
+    """Versioned bronze as it stood at ``version``, by default the newest."""
+    rows = lake.versioned_bronze.read(version)
+    if version == 0:
+        return rows.drop("version")
+    replaced = rows.where("version > 0").groupBy(*FOLDER).agg(F.max("version").alias("newest"))
+    return (
+        rows.join(broadcast_if_small(replaced), list(FOLDER), "left")
+        .where(F.col("version") == F.zeroifnull("newest"))
+        .select(*rows.columns[:-1])
+    )
+
+
+def add_latency(lake: Lake, label: str, first_date: str) -> int:
+    """Commit the partitions from ``first_date`` on with a new column, ``latency_ms``.
+
+    Earlier partitions are not rewritten and read the column as null.
+    """
+    recent = bronze_at(lake).where(F.col("date") >= first_date)
+    return lake.versioned_bronze.commit(recent.withColumn("latency_ms", latency_ms()), label)

@@ -81,6 +81,10 @@ class HourRange:
     def extended(self, hours: int) -> HourRange:
         return HourRange(self.start, self.end + hours * HOUR)
 
+    def whole_days(self) -> HourRange:
+        """The range widened to the UTC days that it touches."""
+        return HourRange(self.start.replace(hour=0), (self.end + 23 * HOUR).replace(hour=0))
+
     def hours(self) -> list[HourRange]:
         """The range cut into single hours."""
         starts = (self.start + n * HOUR for n in range((self.end - self.start) // HOUR))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import asdict
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
@@ -21,11 +22,11 @@ SUCCEEDED, FAILED = "succeeded", "failed"
 def run_hour(lake: Lake, hour: HourRange) -> None:
     """Convert one hour and record how it went."""
     try:
-        missing_hours = convert_range(lake, hour)
+        conversion = convert_range(lake, hour)
     except Exception as error:
         _record(lake, hour, status=FAILED, error=str(error))
         raise
-    _record(lake, hour, status=SUCCEEDED, missing_hours=missing_hours)
+    _record(lake, hour, status=SUCCEEDED, **asdict(conversion))
 
 
 def run_last_complete_hour(lake: Lake, as_of: datetime) -> HourRange:

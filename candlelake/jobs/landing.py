@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.operators.messages import FLUSH_SECONDS, SOURCE_SYSTEM, with_reject_reason, wrap
-from candlelake.session import cached
+from candlelake.session import cached, concurrently, spread
 from candlelake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -33,22 +34,28 @@ def land_messages(
     A batch with a ``name`` is landed once, however often it is tried. An empty one writes no file.
     """
     is_landed = F.col("line").isNotNull()
-    wrapped = wrap(messages, flush_seconds, source_system)
+    wrapped = wrap(spread(messages), flush_seconds, source_system)
     with cached(wrapped.withColumn("message", F.when(~is_landed, F.col("message")))) as batch:
         flush = Flush(*batch.agg(F.count_if(is_landed), F.count_if(~is_landed)).first())
+        writes = []
         if flush.landed:
-            lake.raw.append(batch.where(is_landed), name)
-            log.info("Landed %d messages in %s", flush.landed, lake.raw.path)
+            log.info("Landing %d messages in %s", flush.landed, lake.raw.path)
+            writes.append(partial(lake.raw.append, batch.where(is_landed), name))
         if flush.rejected:
+            log.warning("Setting aside %d messages that are not JSON", flush.rejected)
             rejects = batch.where(~is_landed).withColumn("reason", F.lit("invalid_json"))
-            lake.rejected_messages.append(rejects, name)
-            log.warning("Kept %d messages that are not JSON in %s", flush.rejected, lake.rejected_messages.path)
+            writes.append(partial(lake.rejected_messages.append, rejects, name))
+        concurrently(lake.spark, *writes)
     return flush
 
 
 def split_messages(lake: Lake, messages: DataFrame) -> None:
     """Store whole days of messages in two tables: usable candle updates, and the rest with why."""
-    with cached(with_reject_reason(messages)) as judged:
+    is_usable = F.col("reason").isNull()
+    with cached(with_reject_reason(spread(messages))) as judged:
         days = lake.accepted_messages.periods_of(judged)
-        lake.accepted_messages.replace_partitions(judged.where(F.col("reason").isNull()), days)
-        lake.unusable_messages.replace_partitions(judged.where(F.col("reason").isNotNull()), days)
+        concurrently(
+            lake.spark,
+            lambda: lake.accepted_messages.replace_partitions(judged.where(is_usable), days),
+            lambda: lake.unusable_messages.replace_partitions(judged.where(~is_usable), days),
+        )

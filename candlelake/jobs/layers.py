@@ -11,13 +11,8 @@ from candlelake.jobs.conversion import convert_all
 from candlelake.operators.arrivals import hourly_sketches
 from candlelake.operators.bars import bars, chart_bars
 from candlelake.operators.quality import screen
-from candlelake.operators.silver import (
-    final_candles,
-    one_minute,
-    supplied_candles,
-    with_origin,
-)
-from candlelake.session import cached
+from candlelake.operators.silver import final_candles, one_minute, supplied_candles, with_origin
+from candlelake.session import cached, concurrently
 from candlelake.sources.lake import Lake
 from candlelake.sources.storage import Storage
 
@@ -35,8 +30,9 @@ def backfill_silver(lake: Lake, fetched: DataFrame) -> None:
     """Add fetched candles to silver where it has none. Only hours that gain one are rewritten."""
     lake.silver.recover()
     offered = with_origin(supplied_candles(fetched), "backfill")
-    stored = lake.silver.read_periods(lake.silver.periods_of(fetched))
-    lake.silver.merge(offered.join(stored, list(lake.silver.key), "left_anti"), DataFrame.unionByName)
+    stored = lake.silver.read(lake.silver.periods_of(fetched))
+    missing = offered.join(stored, list(lake.silver.key), "left_anti")
+    lake.silver.merge(missing, DataFrame.unionByName)
 
 
 def screen_silver(lake: Lake, updates: DataFrame, fetched: DataFrame) -> None:
@@ -44,8 +40,11 @@ def screen_silver(lake: Lake, updates: DataFrame, fetched: DataFrame) -> None:
     with cached(final_candles(updates)) as finals, cached(supplied_candles(fetched)) as supplied:
         hours = lake.sound_silver.periods_of(finals)
         sound, quarantined = screen(finals, supplied)
-        lake.quarantine.replace_partitions(quarantined, hours)
-        lake.sound_silver.replace_partitions(sound, hours)
+        concurrently(
+            lake.spark,
+            lambda: lake.quarantine.replace_partitions(quarantined, hours),
+            lambda: lake.sound_silver.replace_partitions(sound, hours),
+        )
 
 
 def build_hourly_bars(lake: Lake, candles: DataFrame) -> None:
@@ -59,8 +58,8 @@ def build_chart_bars(lake: Lake, archive: DataFrame) -> None:
 
 
 def build_arrival_sketches(lake: Lake, updates: DataFrame) -> None:
-    """Store one small summary per hour, from which distinct candles can be counted for any period."""
-    lake.arrival_sketches.replace_partitions(hourly_sketches(updates))
+    """Store a small summary of each hour of whole days, to count distinct candles from later."""
+    lake.sketches.replace_partitions(hourly_sketches(updates))
 
 
 def refine(lake: Lake, run_id: str, through: str = "gold") -> list[str]:

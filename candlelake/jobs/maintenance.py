@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlelake.functions.clock import HOUR_MS, floor_to, parse_hour_ms, steps
 from candlelake.functions.prices import present
-from candlelake.hours import as_utc, epoch_ms
+from candlelake.hours import HourRange, as_utc, epoch_ms
 from candlelake.jobs.conversion import LOOKAHEAD_HOURS
 from candlelake.operators.bronze import partitionable, to_bronze
 from candlelake.operators.silver import without_superseded
@@ -20,17 +20,20 @@ from candlelake.sources.lake import Lake
 COMPACTED_FILE_BYTES = 128 * 2**20
 
 
-def compact_raw(lake: Lake, file_bytes: int = COMPACTED_FILE_BYTES) -> None:
-    """Copy the raw zone into ``lake.compacted_raw`` as one file per ``file_bytes`` of a folder.
+def compact_raw(
+    lake: Lake, hours: HourRange | None = None, file_bytes: int = COMPACTED_FILE_BYTES
+) -> None:
+    """Copy raw hours into ``lake.compacted_raw``, as one file per ``file_bytes`` of a folder.
 
     Lines keep their text and their folder. The landed files are only read, so a compaction that
     was stopped loses nothing, and the next one replaces what it left.
     """
-    parts = F.least(F.ceil(F.sum("file_size") / file_bytes), F.count("*"))
-    large_folders = lake.raw.files().groupBy(*FOLDER).agg(parts.alias("parts")).where("parts > 1")
+    periods = hours.periods() if hours else None
+    parts = F.least(F.ceil(F.sum("file_size") / file_bytes), F.count("*")).alias("parts")
+    large_folders = lake.raw.files(periods).groupBy(*FOLDER).agg(parts).where("parts > 1")
     part = F.when(present("parts"), F.pmod(F.xxhash64("file_name", "line"), F.col("parts")))
     lines = (
-        lake.raw.read(with_file_name=True)
+        lake.raw.read(periods, with_file_name=True)
         .join(broadcast_if_small(large_folders), list(FOLDER), "left")
         .repartition(task_count(lake.spark), *FOLDER, part)
     )
@@ -49,29 +52,34 @@ def is_on_time() -> Column:
     return F.col("lag_hours").between(0, LOOKAHEAD_HOURS)
 
 
-def repair_late_hours(lake: Lake, lines: DataFrame) -> DataFrame:
+def repair_late_hours(lake: Lake) -> DataFrame:
+    """Check bronze against the whole raw zone with ``rebuild_late_partitions``."""
+    with cached(with_lag(lake.raw.read())) as rows:
+        return rebuild_late_partitions(lake, rows)
+
+
+def rebuild_late_partitions(lake: Lake, rows: DataFrame) -> DataFrame:
     """Rebuild the bronze partitions that lack lines which the hourly runs did not read.
 
-    ``lines`` is the whole raw zone. Returns, for each partition that it has lines for, the rows
-    stored before, the greatest lag and whether it was rebuilt.
+    ``rows`` are all raw lines ``with_lag``. Returns, for each partition that they fall into, the
+    rows stored before, the greatest lag and whether it was rebuilt.
     """
-    with cached(with_lag(lines)) as rows:
-        expected = rows.groupBy(*FOLDER).agg(
-            F.count("*").alias("lines"),
-            F.max("lag_hours").alias("max_lag_hours"),
-            F.bool_or(~is_on_time()).alias("has_late_lines"),
-        )
-        stored = F.zeroifnull("count")
-        findings = materialize(
-            expected.join(lake.bronze.read().groupBy(*FOLDER).count(), list(FOLDER), "left").select(
-                *FOLDER,
-                stored.alias("rows_before"),
-                "max_lag_hours",
-                (F.col("has_late_lines") & (stored < F.col("lines"))).alias("was_rebuilt"),
-            )
+    expected = rows.groupBy(*FOLDER).agg(
+        F.count("*").alias("lines"),
+        F.max("lag_hours").alias("max_lag_hours"),
+        F.bool_or(~is_on_time()).alias("has_late_lines"),
+    )
+    stored = F.zeroifnull("count")
+    findings = materialize(
+        expected.join(lake.bronze.read().groupBy(*FOLDER).count(), list(FOLDER), "left").select(
+            *FOLDER,
+            stored.alias("rows_before"),
+            "max_lag_hours",
+            (F.col("has_late_lines") & (stored < F.col("lines"))).alias("was_rebuilt"),
         )
-        damaged = broadcast_if_small(findings.where("was_rebuilt").select(*FOLDER))
-        lake.bronze.replace_partitions(rows.join(damaged, list(FOLDER), "left_semi"))
+    )
+    damaged = broadcast_if_small(findings.where("was_rebuilt").select(*FOLDER))
+    lake.bronze.replace_partitions(rows.join(damaged, list(FOLDER), "left_semi"))
     return findings
 
 

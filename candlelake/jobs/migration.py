@@ -31,7 +31,7 @@ def migrate_bronze(lake: Lake) -> int:
     version = lake.versioned_bronze.commit(plain, "migration")
     copy = lake.versioned_bronze.read(version).where(F.col("version") == version)
     if _fingerprint(copy) != _fingerprint(plain):
-        raise RuntimeError(f"Version {version} differs from {lake.bronze.path}; has that changed since?")
+        raise RuntimeError(f"{lake.bronze.path} no longer equals its copy in version {version}")
     return version
 
 

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.functions.clock import HOUR_MS, floor_to
+from candlelake.functions.clock import HOUR_MS, date_and_hour, floor_to
 from candlelake.operators.bars import archive_bars, bars
 from candlelake.operators.revisions import revise, standing, unrevised, winners
 from candlelake.schema import ARCHIVE, REVISED, START
@@ -41,15 +41,16 @@ def commit_versions(lake: Lake, archive: DataFrame, revisions: DataFrame) -> Non
 
     A version stores only its own winners, so keeping all versions costs little more than one.
     """
-    lake.archive_versions.commit(_distinct_candles(archive), "archive")
+    date = date_and_hour(START)["date"]
+    lake.archive_versions.commit(_distinct_candles(archive).withColumn("date", date), "archive")
     for number, batch in revision_batches(revisions):
-        lake.archive_versions.commit(winners(batch), f"batch {number}")
+        lake.archive_versions.commit(winners(batch).withColumn("date", date), f"batch {number}")
 
 
 def candles_at(lake: Lake, version: int | None = None) -> DataFrame:
     """The archive as it stood at ``version``, by default the newest."""
     rows = lake.archive_versions.read(version)
-    return revise(rows.where("version = 0").drop("version"), rows.where("version > 0"))
+    return revise(rows.where("version = 0").select(*REVISED.names), rows.where("version > 0"))
 
 
 def build_archive_bars(lake: Lake, archive: DataFrame) -> None:
@@ -72,4 +73,5 @@ def refresh_archive_bars(lake: Lake, archive: DataFrame, revisions: DataFrame) -
         refreshed = bars(standing(candles), HOUR_MS).withColumn("is_refreshed", F.lit(True))
         return stored.join(touched, key, "left_anti").unionByName(refreshed)
 
-    lake.archive_bars.merge(revisions.select("symbol", bar_start.alias("bar_start")).distinct(), recompute)
+    touched_bars = revisions.select("symbol", bar_start.alias("bar_start")).distinct()
+    lake.archive_bars.merge(touched_bars, recompute)

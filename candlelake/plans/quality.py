@@ -67,4 +67,4 @@ def distinct_candle_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small sketch per hour, and estimate from those how many different candles arrived."""
     lake = Lake.scratch(spark)
     layers.build_arrival_sketches(lake, load(spark, data_dir, "kline_updates"))
-    return arrivals.candle_estimates(lake.arrival_sketches.read())
+    return arrivals.candle_estimates(lake.sketches.read())

@@ -11,6 +11,7 @@ from candlelake.operators import feed, messages, raw_reports
 from candlelake.operators.bronze import envelope_table
 from candlelake.plans.settings import COVERED_HOURS, SCANNED_HOURS, SCHEDULED_AT
 from candlelake.schema import FOLDER
+from candlelake.session import spread
 from candlelake.sources.datasets import load
 from candlelake.sources.lake import Lake
 from candlelake.sources.raw_zone import restored_lake, scan_hours, with_folder
@@ -18,12 +19,14 @@ from candlelake.sources.raw_zone import restored_lake, scan_hours, with_folder
 
 def envelope_wrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelope line that each message would be landed as; null if it is not JSON."""
-    return messages.wrap(load(spark, data_dir, "feed_messages")).select("message_id", "line")
+    wrapped = messages.wrap(spread(load(spark, data_dir, "feed_messages")))
+    return wrapped.select("message_id", "line")
 
 
 def raw_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw folder that each JSON message is routed to, by its symbol and its flush time."""
-    routed = messages.wrap(load(spark, data_dir, "feed_messages")).where(F.col("line").isNotNull())
+    wrapped = messages.wrap(spread(load(spark, data_dir, "feed_messages")))
+    routed = wrapped.where(F.col("line").isNotNull())
     return routed.select("message_id", *FOLDER, raw_reports.folder_path().alias("path"))
 
 
@@ -67,7 +70,8 @@ def previous_hour_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelopes flushed in the last hour that had ended at the scheduled time, labelled."""
     lake = restored_lake(load(spark, data_dir, "raw_lines"))
     hour = HourRange.last_complete(SCHEDULED_AT)
-    return envelope_table(scan_hours(lake.raw, hour).lines).withColumn("run_label", F.lit(hour.label))
+    envelopes = envelope_table(scan_hours(lake.raw, hour).lines)
+    return envelopes.withColumn("run_label", F.lit(hour.label))
 
 
 def partition_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,17 +87,17 @@ def range_request_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The path, size and time span of every raw file."""
-    return raw_reports.manifest(load(spark, data_dir, "raw_lines"))
+    return raw_reports.manifest(spread(load(spark, data_dir, "raw_lines")))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that payloads really hold, including keys that bronze drops."""
-    return raw_reports.schema_drift(load(spark, data_dir, "raw_lines"))
+    return raw_reports.schema_drift(spread(load(spark, data_dir, "raw_lines")))
 
 
 def cast_failure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which nulls in bronze were absent in raw, and which were lost in conversion."""
-    return raw_reports.cast_failures(load(spark, data_dir, "raw_lines"))
+    return raw_reports.cast_failures(spread(load(spark, data_dir, "raw_lines")))
 
 
 def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +105,8 @@ def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = load(spark, data_dir, "raw_lines")
     lake = restored_lake(lines)
     maintenance.compact_raw(lake)
-    before = with_folder(lines).groupBy(*FOLDER).agg(F.count_distinct("file_name").alias("files_before"))
+    files_before = F.count_distinct("file_name").alias("files_before")
+    before = with_folder(lines).groupBy(*FOLDER).agg(files_before)
     after = lake.compacted_raw.files().groupBy(*FOLDER).agg(F.count("*").alias("files_after"))
     content = lake.compacted_raw.read().groupBy(*FOLDER).agg(
         F.count("*").alias("line_count"),

@@ -1,16 +1,19 @@
 """Queries that replay a table through a streaming job and return what the job has stored.
 
-The table arrives in portions, and the job is restarted from its checkpoint for each.
+A job that keeps state gets the table in portions, and is restarted from its checkpoint for each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from candlelake.functions.clock import HOUR_MS, floor_to
 from candlelake.jobs.conversion import convert_all
 from candlelake.jobs.landing import Flush
 from candlelake.operators.arrivals import overdue
@@ -19,24 +22,32 @@ from candlelake.operators.feed import connections
 from candlelake.operators.raw_reports import landing_report
 from candlelake.plans.settings import LEAD_SYMBOL
 from candlelake.schema import FOLDER
-from candlelake.sources.datasets import load
+from candlelake.sources.datasets import load, load_stream
 from candlelake.sources.lake import Lake
 from candlelake.sources.raw_zone import restore_files
-from candlelake.sources.replay import deliveries, portions, replay
+from candlelake.sources.replay import deliveries, portion_number, replay
 from candlelake.streaming import candles, ingest, monitors
 
+Job = Callable[[Lake, DataFrame], StreamingQuery]
+
 
 class RehearsedFailure(RuntimeError):
     """Stops the collector on purpose, between storing a batch and marking it as done."""
 
 
-def _replay_feed(spark: SparkSession, data_dir: str, job) -> Lake:
+def _collect_feed(spark: SparkSession, data_dir: str) -> Lake:
+    lake = Lake.scratch(spark)
+    ingest.collect(lake, load_stream(spark, data_dir, "feed_messages")).awaitTermination()
+    return lake
+
+
+def _replay_feed(spark: SparkSession, data_dir: str, job: Job) -> Lake:
     lake = Lake.scratch(spark)
     replay(load(spark, data_dir, "feed_messages"), "received_at", partial(job, lake))
     return lake
 
 
-def _replay_updates(spark: SparkSession, data_dir: str, job) -> Lake:
+def _replay_updates(spark: SparkSession, data_dir: str, job: Job) -> Lake:
     lake = Lake.scratch(spark)
     replay(load(spark, data_dir, "kline_updates"), "ingestion_time", partial(job, lake))
     return lake
@@ -44,7 +55,7 @@ def _replay_updates(spark: SparkSession, data_dir: str, job) -> Lake:
 
 def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collector: land every JSON message in an envelope, and return the stored envelopes."""
-    lake = _replay_feed(spark, data_dir, ingest.collect)
+    lake = _collect_feed(spark, data_dir)
     return envelope_table(lake.raw.read()).select(*ENVELOPE_FIELDS, "payload", *FOLDER)
 
 
@@ -70,7 +81,7 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole way in: collect the feed, convert the raw zone, and return the bronze table."""
-    lake = _replay_feed(spark, data_dir, ingest.collect)
+    lake = _collect_feed(spark, data_dir)
     convert_all(lake)
     return lake.bronze.read()
 
@@ -78,8 +89,10 @@ def feed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert raw files as they appear, not once an hour, and return the bronze table."""
     lake = Lake.scratch(spark)
-    for files in portions(load(spark, data_dir, "raw_lines"), "flushed_at", count=2):
-        restore_files(files, lake.raw)
+    lines = load(spark, data_dir, "raw_lines")
+    half = portion_number(lines, floor_to(F.unix_millis("flushed_at"), HOUR_MS), count=2)
+    for number in range(2):
+        restore_files(lines.where(half == number), lake.raw)
         if lake.raw.is_written():
             ingest.convert_continuously(lake).awaitTermination()
     return lake.bronze.read()
@@ -87,7 +100,7 @@ def stream_raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_flush_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stream's messages and bytes per five-minute window."""
-    return _replay_feed(spark, data_dir, monitors.track_throughput).flush_windows.read()
+    return _replay_feed(spark, data_dir, monitors.track_throughput).windows.read()
 
 
 def feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +131,7 @@ def stream_unclosed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_relative_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candles whose move is more than 0.2% away from the lead symbol's in the same minute."""
 
-    def track(lake: Lake, updates: DataFrame):
+    def track(lake: Lake, updates: DataFrame) -> StreamingQuery:
         return candles.track_breakaways(lake, updates, updates, LEAD_SYMBOL)
 
     return _replay_updates(spark, data_dir, track).breakaways.read()

@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     DataType,
     DecimalType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -15,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+INT = IntegerType()
 LONG = LongType()
 FLAG = BooleanType()
 DOUBLE = DoubleType()
@@ -64,7 +66,9 @@ def record(*fields: StructField, **types: DataType) -> StructType:
 
 FEED_MESSAGE = record(message_id=LONG, stream=TEXT, received_at=TIMESTAMP, message=TEXT)
 
+# A line as read from the raw zone, and as listed in a table of the zone's files.
 RAW_LINE = record(line=TEXT, symbol=TEXT, date=TEXT, hour=TEXT)
+FILED_LINE = record(file_name=TEXT, line_no=LONG, symbol=TEXT, flushed_at=TIMESTAMP, line=TEXT)
 
 BRONZE = record(
     ingestion_time=TIMESTAMP,
@@ -102,10 +106,19 @@ SILVER = record(
     *CANDLE, first_trade_id=LONG, last_trade_id=LONG, event_time_ms=LONG, ingestion_time=TIMESTAMP
 )
 
+FETCHED_CANDLE = record(*CANDLE, fetch_id=LONG, fetched_at=TIMESTAMP)
+
 ARCHIVE = record(*(BRONZE[name] for name in (*MINUTE_KEY, *MEASURES)))
 
 # An archive candle together with the revision that last changed it, if any.
 REVISED = record(*ARCHIVE, revision_id=LONG, issued_at=TIMESTAMP, is_withdrawn=FLAG)
+REVISION = record(*REVISED, batch_no=INT)
+
+RUN_REQUEST = record(
+    request_id=LONG, symbol=TEXT, start_date=TEXT, start_hour=TEXT, end_date=TEXT, end_hour=TEXT
+)
+RATE = record(currency_pair=TEXT, rate_date=TEXT, rate=DOUBLE)
+INSTRUMENT = record(symbol=TEXT, base_asset=TEXT, quote_asset=TEXT, tick_size=PRICE)
 
 BAR = record(
     symbol=TEXT,

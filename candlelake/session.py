@@ -4,21 +4,40 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import candlelake
 
-SESSION_SETTINGS = {
+Result = TypeVar("Result")
+
+# Results depend on these, so they are always set.
+REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # JSON allows a key to occur twice; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# These only affect speed, and give way to any value that the session already has.
+TUNING_SETTINGS = {
     # One symbol can dominate a table, so splitting a skewed join is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Writing a quiet symbol's hour costs a file, not bytes: keep even small writes parallel.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+}
+
+# These can only be chosen when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column costs more than planning most queries.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 BROADCAST_ROWS = 500_000
@@ -30,19 +49,18 @@ cloudpickle.register_pickle_by_value(candlelake)
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and storage access come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
-    # Recording the Python call site of every column costs more than planning most queries.
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    return prepare(builder.config(map=dict(settings or {})).getOrCreate())
+    return prepare(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings that the library relies on to a running session."""
-    for key, value in SESSION_SETTINGS.items():
+    for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
     # Tables have a folder per symbol and hour: list them with a task per core, not per folder.
-    spark.conf.set(
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(task_count(spark))
-    )
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
+    for key, value in {**TUNING_SETTINGS, **listing}.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
@@ -52,6 +70,15 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that would leave most cores idle, ahead of work that is costly per row.
+
+    A scan with enough splits of its own, as any large one has, is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 2 * scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
@@ -87,9 +114,16 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> Dat
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several actions read them."""
+    """Keep ``rows`` on the executors while several actions read them. Lost parts are recomputed."""
     rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions side by side. All have ended when this returns or raises."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

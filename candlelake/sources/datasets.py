@@ -5,27 +5,46 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from candlelake import schema
 from candlelake.session import prepare
 
+TABLES = {
+    "feed_messages": schema.FEED_MESSAGE,
+    "raw_lines": schema.FILED_LINE,
+    "kline_updates": schema.BRONZE,
+    "backfill_candles": schema.FETCHED_CANDLE,
+    "candle_archive": schema.ARCHIVE,
+    "candle_revisions": schema.REVISION,
+    "run_requests": schema.RUN_REQUEST,
+    "fx_rates": schema.RATE,
+    "instruments": schema.INSTRUMENT,
+}
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a dataset."""
-    return prepare(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    return prepare(spark).read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one table of a dataset as a stream of its files."""
+    # As a glob pattern the path may be a single file; otherwise a stream demands a folder.
+    return prepare(spark).readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def literal_rows(
-    spark: SparkSession, schema: StructType, rows: Sequence[Mapping[str, Any]] = ()
+    spark: SparkSession, columns: StructType, rows: Sequence[Mapping[str, Any]] = ()
 ) -> DataFrame:
-    """A few bookkeeping rows, or none, without starting a Python worker. Omitted values are null."""
+    """A few literal rows, or none, without starting a Python worker. Omitted values are null."""
 
-    def columns(row: Mapping[str, Any]) -> list:
-        return [F.lit(row.get(field.name)).cast(field.dataType).alias(field.name) for field in schema]
+    def values(row: Mapping[str, Any]) -> list[Column]:
+        return [F.lit(row.get(c.name)).cast(c.dataType).alias(c.name) for c in columns]
 
     seed = spark.range(1, numPartitions=1)
     if not rows:
-        return seed.select(*columns({})).limit(0)
-    return seed.select(F.inline(F.array(*(F.struct(*columns(row)) for row in rows))))
+        return seed.select(*values({})).limit(0)
+    return seed.select(F.inline(F.array(*(F.struct(*values(row)) for row in rows))))

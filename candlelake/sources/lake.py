@@ -8,7 +8,6 @@ from pyspark.sql.types import ArrayType, BinaryType, StructType
 from candlelake.schema import (
     BAR,
     BRONZE,
-    CANDLE,
     CANDLE_KEY,
     DOUBLE,
     FEED_MESSAGE,
@@ -29,10 +28,22 @@ from candlelake.session import prepare, work_folder
 from candlelake.sources.table import Table
 from candlelake.sources.versioned import VersionedTable
 
+DAY, HOUR = ("date",), ("date", "hour")
+BAR_KEY = ("symbol", "bar_start")
+
 REJECTED_MESSAGE = record(*FEED_MESSAGE, reason=TEXT)
+REJECTED_LINE = record(*RAW_LINE, reason=TEXT)
 RUN = record(
-    run_label=TEXT, status=TEXT, missing_hours=ArrayType(TEXT), error=TEXT, finished_at=TIMESTAMP
+    run_label=TEXT,
+    status=TEXT,
+    row_count=LONG,
+    rejected_count=LONG,
+    missing_hours=ArrayType(TEXT),
+    error=TEXT,
+    finished_at=TIMESTAMP,
 )
+SOURCED_CANDLE = record(*SILVER, origin=TEXT)
+CANDLE_STATE = record(*SILVER, is_closed=FLAG)
 QUARANTINED = record(
     *(BRONZE[name] for name in CANDLE_KEY),
     fault=TEXT,
@@ -56,16 +67,15 @@ QUOTE = record(
 )
 CLOSING = record(symbol=TEXT, kline_start_time_ms=LONG, first_closed_at=TIMESTAMP)
 BREAKAWAY = record(symbol=TEXT, kline_start_time_ms=LONG, own_move=DOUBLE, lead_move=DOUBLE)
-TIMEFRAME_BAR = record(*record(symbol=TEXT, timeframe=TEXT), *BAR[1:])
-
-BAR_KEY = ("symbol", "bar_start")
+REFRESHED_BAR = record(*BAR, is_refreshed=FLAG)
+CHART_BAR = record(*record(symbol=TEXT, timeframe=TEXT), *BAR[1:])
 
 
 class Lake:
     """The tables under ``root``. The raw and bronze zones may lie elsewhere, as existing ones do.
 
-    Raw and bronze have a folder per symbol and hour. Later layers hold at most sixty rows per
-    symbol and hour, so they are partitioned by time alone and sorted by symbol inside their files.
+    Raw and bronze have a folder per symbol and hour. Later layers hold about sixty rows per symbol
+    and hour, so they are partitioned by time alone and sorted by symbol inside their files.
     """
 
     def __init__(
@@ -80,55 +90,35 @@ class Lake:
         self.spark = prepare(spark)
         self.root = root = root.rstrip("/")
 
-        def hourly(name: str, schema: StructType, clock: str, key: tuple = ()) -> Table:
-            return Table(spark, f"{root}/{name}", schema, ("date", "hour"), clock, key)
-
-        def daily(name: str, schema: StructType, clock: str, key: tuple = ()) -> Table:
-            return Table(spark, f"{root}/{name}", schema, ("date",), clock, key)
-
-        def lines(path: str) -> Table:
-            return Table(spark, path, RAW_LINE, FOLDER, file_format="text")
-
-        self.raw = lines(raw_uri or f"{root}/raw/landed")
-        self.compacted_raw = lines(f"{root}/raw/compacted")
-        self.accepted_messages = daily("raw/messages", FEED_MESSAGE, "received_at")
+        self.raw = self._lines(raw_uri or f"{root}/raw/landed")
+        self.compacted_raw = self._lines(f"{root}/raw/compacted")
+        self.accepted_messages = self._log("raw/messages", FEED_MESSAGE, "received_at")
 
         self.bronze = Table(spark, bronze_uri or f"{root}/bronze/updates", BRONZE, FOLDER)
-        self.versioned_bronze = VersionedTable(spark, f"{root}/bronze/versioned", ("date", "hour"))
-
-        with_origin = record(*SILVER, origin=TEXT)
-        self.silver = hourly("silver/candles", with_origin, START, CANDLE_KEY)
-        self.sound_silver = hourly("silver/sound_candles", with_origin, START, CANDLE_KEY)
-        self.candle_states = hourly("silver/states", record(*SILVER, is_closed=FLAG), START, CANDLE_KEY)
-        self.archive = hourly("silver/archive", REVISED, START, MINUTE_KEY)
-        self.archive_versions = VersionedTable(spark, f"{root}/silver/archive_versions", ("date",))
-
-        self.hourly_bars = daily("gold/hourly_bars", BAR, "bar_start", BAR_KEY)
-        self.archive_bars = daily(
-            "gold/archive_bars", record(*BAR, is_refreshed=FLAG), "bar_start", BAR_KEY
-        )
-        self.chart_bars = Table(
-            spark, f"{root}/gold/chart_bars", TIMEFRAME_BAR, ("timeframe", "date"), "bar_start", BAR_KEY
-        )
-        self.live_bars = hourly("gold/live_bars", BAR, "bar_start", BAR_KEY)
-        self.breakaways = hourly("gold/breakaways", BREAKAWAY, START, MINUTE_KEY)
+        self.versioned_bronze = VersionedTable(spark, f"{root}/bronze/versioned", HOUR)
+
+        self.silver = self._keyed("silver/candles", SOURCED_CANDLE, HOUR, CANDLE_KEY)
+        self.sound_silver = self._keyed("silver/sound_candles", SOURCED_CANDLE, HOUR, CANDLE_KEY)
+        self.candle_states = self._keyed("silver/states", CANDLE_STATE, HOUR, CANDLE_KEY)
+        self.archive = self._keyed("silver/archive", REVISED, HOUR, MINUTE_KEY)
+        self.archive_versions = VersionedTable(spark, f"{root}/silver/archive_versions", DAY)
+
+        self.hourly_bars = self._keyed("gold/hourly_bars", BAR, DAY, BAR_KEY)
+        self.archive_bars = self._keyed("gold/archive_bars", REFRESHED_BAR, DAY, BAR_KEY)
+        self.chart_bars = self._keyed("gold/chart_bars", CHART_BAR, ("timeframe", *DAY), BAR_KEY)
+        self.live_bars = self._keyed("gold/live_bars", BAR, HOUR, BAR_KEY)
+        self.breakaways = self._keyed("gold/breakaways", BREAKAWAY, HOUR, MINUTE_KEY)
         self.quotes = Table(spark, f"{root}/gold/quotes", record(*QUOTE, shard=TEXT), ("shard",))
 
-        self.rejected_messages = daily("audit/rejected_messages", REJECTED_MESSAGE, "received_at")
-        self.unusable_messages = daily("audit/unusable_messages", REJECTED_MESSAGE, "received_at")
-        self.rejected_lines = Table(
-            spark, f"{root}/audit/rejected_lines", record(*RAW_LINE, reason=TEXT), FOLDER
-        )
-        self.runs = daily("audit/runs", RUN, "finished_at")
-        self.quarantine = hourly("audit/quarantine", QUARANTINED, START, CANDLE_KEY)
-        self.arrival_sketches = daily(
-            "audit/arrival_sketches", ARRIVAL_SKETCH, "hour_start_ms", ("hour_start_ms",)
-        )
-        self.flush_windows = daily(
-            "audit/flush_windows", FLUSH_WINDOW, "window_start", ("stream", "window_start")
-        )
-        self.sessions = daily("audit/sessions", SESSION, "session_start", ("stream", "session_start"))
-        self.closings = hourly("audit/closings", CLOSING, START, MINUTE_KEY)
+        self.rejected_messages = self._log("audit/not_json", REJECTED_MESSAGE, "received_at")
+        self.unusable_messages = self._log("audit/not_candles", REJECTED_MESSAGE, "received_at")
+        self.rejected_lines = Table(spark, f"{root}/audit/rejected_lines", REJECTED_LINE, HOUR)
+        self.runs = self._log("audit/runs", RUN, "finished_at")
+        self.quarantine = self._keyed("audit/quarantine", QUARANTINED, HOUR, CANDLE_KEY)
+        self.sketches = self._keyed("audit/sketches", ARRIVAL_SKETCH, DAY, ("hour_start_ms",))
+        self.windows = self._keyed("audit/windows", FLUSH_WINDOW, DAY, ("stream", "window_start"))
+        self.sessions = self._keyed("audit/sessions", SESSION, DAY, ("stream", "session_start"))
+        self.closings = self._keyed("audit/closings", CLOSING, HOUR, MINUTE_KEY)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -141,5 +131,16 @@ class Lake:
 
     def final_minutes(self, job: str) -> Table:
         """The final one-minute candles that a streaming job has seen, kept for that job alone."""
-        path = f"{self.root}/silver/final_minutes/{job}"
-        return Table(self.spark, path, SILVER, ("date", "hour"), START, CANDLE_KEY)
+        return self._keyed(f"silver/final_minutes/{job}", SILVER, HOUR, CANDLE_KEY)
+
+    def _lines(self, path: str) -> Table:
+        return Table(self.spark, path, RAW_LINE, FOLDER, file_format="text")
+
+    def _log(self, name: str, schema: StructType, clock: str) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", schema, DAY, clock)
+
+    def _keyed(
+        self, name: str, schema: StructType, partition_by: tuple[str, ...], key: tuple[str, ...]
+    ) -> Table:
+        """A table of unique rows, partitioned by the time in the last column of their key."""
+        return Table(self.spark, f"{self.root}/{name}", schema, partition_by, key[-1], key)

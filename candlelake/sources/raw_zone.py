@@ -6,22 +6,27 @@ import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.functions.clock import date_and_hour
 from candlelake.hours import HourRange
 from candlelake.schema import FOLDER
+from candlelake.sources.folders import folder_name
 from candlelake.sources.lake import Lake
-from candlelake.sources.table import Table, folder_name
+from candlelake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+_FILE = (*FOLDER, "file_name")
+
 
 class NoRawInput(FileNotFoundError):
     """Not one hour of a range has a raw folder."""
@@ -46,7 +51,7 @@ def scan_hours(raw: Table, hours: HourRange, symbols: Sequence[str] = ()) -> Raw
     missing = [" ".join(period) for period in sorted(set(wanted) - set(found))]
     if missing:
         log.warning("Skipping hours without a raw folder: %s", ", ".join(missing))
-    return RawScan(raw.read_periods(found, symbols), missing)
+    return RawScan(raw.read(found, symbols), missing)
 
 
 def with_folder(lines: DataFrame) -> DataFrame:
@@ -69,9 +74,8 @@ def restore_files(lines: DataFrame, raw: Table) -> None:
         _write_files(Path(location.path), batches)
         return iter(())
 
-    place = (*FOLDER, "file_name")
-    ordered = with_folder(lines).repartition(*place).sortWithinPartitions(*place, "line_no")
-    written = ordered.select(*place, "line").mapInArrow(write_task, "unused int")
+    ordered = with_folder(lines).repartition(*_FILE).sortWithinPartitions(*_FILE, "line_no")
+    written = ordered.select(*_FILE, "line").mapInArrow(write_task, "unused int")
     written.write.format("noop").mode("append").save()
 
 
@@ -82,15 +86,24 @@ def restored_lake(lines: DataFrame) -> Lake:
     return lake
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], str]]:
+    """The file and the text of each run of lines that belong to the same file."""
+    for batch in filter(len, batches):
+        differs = [pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _FILE]
+        cuts = np.flatnonzero(np.any(differs, axis=0)) + 1
+        for first, end in pairwise([0, *cuts, len(batch)]):
+            text = "\n".join(batch["line"][first:end].to_numpy(zero_copy_only=False))
+            yield [batch[name][first].as_py() for name in _FILE], text + "\n"
+
+
 def _write_files(root: Path, batches: Iterator[pa.RecordBatch]) -> None:
     """Stream lines into hidden drafts and rename each when whole, so a retried task is harmless."""
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-    for (*values, file_name), file_rows in groupby(rows, key=lambda row: row[:-1]):
-        if Path(file_name).name != file_name:
-            raise ValueError(f"{file_name!r} is not a plain file name")
+    for (*values, file_name), pieces in groupby(_pieces(batches), key=lambda piece: piece[0]):
+        if Path(file_name).name != file_name or file_name.startswith((".", "_")):
+            raise ValueError(f"Spark would not read a file named {file_name!r}")
         folder = root.joinpath(*map(folder_name, FOLDER, values))
         folder.mkdir(parents=True, exist_ok=True)
         draft = folder / f".{uuid.uuid4().hex}"
         with draft.open("w", encoding="utf-8", newline="") as file:
-            file.writelines(f"{row[-1]}\n" for row in file_rows)
+            file.writelines(text for _, text in pieces)
         draft.rename(folder / file_name)

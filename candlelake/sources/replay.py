@@ -4,36 +4,47 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlelake.session import work_folder
+from candlelake.sources.storage import Storage
 
+PORTIONS = 3
 
-def portions(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
-    """Cut ``rows`` into ``count`` consecutive, about equal portions by a timestamp column.
 
-    Every row is in exactly one portion; rows without a timestamp are in the first.
+def portion_number(rows: DataFrame, time: Column, count: int) -> Column:
+    """Numbers from 0 that cut ``rows`` into ``count`` consecutive portions of about equal size.
+
+    Rows with the same integer ``time`` share a portion; those without one are in the first.
     """
-    time = F.unix_micros(arrival)
     shares = [step / count for step in range(1, count)]
     cuts = rows.agg(F.percentile_approx(time, shares, 100)).first()[0] if shares else None
-    cuts_passed = sum((F.when(time > cut, 1).otherwise(0) for cut in cuts or ()), F.lit(0))
-    return [rows.where(cuts_passed == number) for number in range(count)]
+    return sum((F.when(time > cut, 1).otherwise(0) for cut in cuts or ()), F.lit(0))
 
 
-def deliveries(rows: DataFrame, arrival: str, count: int = 3) -> Iterator[DataFrame]:
+def deliveries(rows: DataFrame, arrival: str, count: int = PORTIONS) -> Iterator[DataFrame]:
     """Add one portion of ``rows`` after another to a file stream, yielding the stream each time."""
     spark = rows.sparkSession
-    inbox = work_folder(spark)
-    for portion in portions(rows, arrival, count):
-        portion.write.mode("append").parquet(inbox)
-        yield spark.readStream.schema(rows.schema).parquet(inbox)
+    folder = work_folder(spark)
+    storage = Storage(spark, folder)
+    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
+    numbered = rows.withColumn("portion", portion_number(rows, F.unix_micros(arrival), count))
+    numbered.write.partitionBy("portion").parquet(waiting)
+    storage.make_folder(inbox)
+    stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+    for number in range(count):
+        if storage.exists(f"{waiting}/portion={number}"):
+            storage.move(f"{waiting}/portion={number}", f"{inbox}/{number}")
+        yield stream
 
 
 def replay(
-    rows: DataFrame, arrival: str, start: Callable[[DataFrame], StreamingQuery], count: int = 3
+    rows: DataFrame,
+    arrival: str,
+    start: Callable[[DataFrame], StreamingQuery],
+    count: int = PORTIONS,
 ) -> None:
     """Run a streaming job over all ``rows``, restarting it from its checkpoint for each portion."""
     for stream in deliveries(rows, arrival, count):

@@ -40,7 +40,14 @@ class Storage:
         finally:
             stream.close()
 
-    def rename(self, source: str, target: str) -> bool:
+    def make_folder(self, path: str) -> None:
+        self._files.mkdirs(self._path(path))
+
+    def move(self, source: str, target: str) -> None:
+        if not self.try_move(source, target):
+            raise OSError(f"Could not move {source} to {target}")
+
+    def try_move(self, source: str, target: str) -> bool:
         return self._files.rename(self._path(source), self._path(target))
 
     def discard(self, own_folder: str) -> None:

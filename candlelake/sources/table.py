@@ -1,14 +1,16 @@
 """Partitioned tables in plain folders, with writes that are safe to repeat after a failure.
 
-A table has one writer at a time. Its partitions end in ``date`` or in ``date`` and ``hour``; those
-values are called a period. Periods are the only thing ever collected from the data, so that list
-is bounded by the calendar however many symbols and rows there are.
+Spark's own readers and writers do all the work, and any other engine can read the folders. A table
+has one writer at a time.
+
+Partitions end in ``date``, or in ``date`` and ``hour``; those values are called a *period*. Periods
+are the only thing ever collected from the data, so that list is bounded by the calendar however
+many symbols and rows there are.
 """
 
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -24,23 +26,15 @@ from candlelake.functions.clock import date_and_hour
 from candlelake.schema import LONG, TEXT, TIMESTAMP, record
 from candlelake.session import cached
 from candlelake.sources.datasets import literal_rows
+from candlelake.sources.folders import folder_pattern
 from candlelake.sources.storage import Storage
 
-Period = tuple[str, ...]
+Period = Sequence[str]
 
 LISTING_THREADS = 16
 
 _FILE_STATUS = record(path=TEXT, modificationTime=TIMESTAMP, length=LONG, content=BinaryType())
 
-# Characters that Spark writes as %XX in the name of a partition folder.
-_ESCAPED_IN_FOLDERS = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
-
-
-def folder_name(column: str, value: str) -> str:
-    """The name that Spark gives to the partition folder of ``value``."""
-    escaped = _ESCAPED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", value)
-    return f"{column}={escaped or '__HIVE_DEFAULT_PARTITION__'}"
-
 
 @dataclass(frozen=True)
 class Table:
@@ -48,7 +42,7 @@ class Table:
 
     ``schema`` holds the columns that readers get. If it lacks ``date`` and ``hour``, they are
     derived on writing from the column ``clock``. ``key`` names the columns that identify a row,
-    where rows are unique; they are never null, and files are sorted by them.
+    where rows are unique; files are sorted by them.
     """
 
     spark: SparkSession
@@ -67,17 +61,25 @@ class Table:
     def is_written(self) -> bool:
         return self._storage.matches(f"{self.path}/{self.partition_by[0]}=*")
 
-    def read(self, with_file_name: bool = False) -> DataFrame:
-        """The whole table, which is empty before the first write."""
-        return self._load([self.path] if self.is_written() else [], with_file_name)
+    def read(
+        self,
+        periods: Sequence[Period] | None = None,
+        symbols: Sequence[str] = (),
+        with_file_name: bool = False,
+    ) -> DataFrame:
+        """The rows of the table, or of some periods and symbols. Other periods are not even listed.
 
-    def files(self) -> DataFrame:
-        """The partition values and ``file_size`` of every data file. No file is opened."""
-        partitions = dict.fromkeys(self.partition_by, TEXT)
-        if not self.is_written():
-            return literal_rows(self.spark, record(**partitions, file_size=LONG))
-        listing = self.spark.read.format("binaryFile").schema(record(*_FILE_STATUS, **partitions))
-        return listing.load(self.path).select(*partitions, F.col("length").alias("file_size"))
+        Before the first write there are no rows.
+        """
+        paths = self._paths(periods, symbols)
+        if not paths:
+            schema = record(*self.schema, file_name=TEXT) if with_file_name else self.schema
+            return literal_rows(self.spark, schema)
+        reader = self.spark.read.format(self.file_format).schema(self._stored_schema)
+        rows = reader.load(paths, basePath=self.path, lineSep="\n")
+        if symbols:
+            rows = rows.where(F.col("symbol").isin(*symbols))
+        return rows.select(*self.schema.names, *(["_metadata.file_name"] if with_file_name else []))
 
     def read_stream(self, max_files: int | None = None) -> DataFrame:
         """The rows of an append-only table as its files appear."""
@@ -88,25 +90,46 @@ class Table:
             reader = reader.option("maxFilesPerTrigger", max_files)
         return reader.load(self.path, lineSep="\n").select(*self.schema.names)
 
-    def stored_periods(self, periods: Sequence[Period], symbols: Sequence[str] = ()) -> list[Period]:
+    def files(self, periods: Sequence[Period] | None = None) -> DataFrame:
+        """The partition values and ``file_size`` of the data files. No file is opened."""
+        partitions, paths = dict.fromkeys(self.partition_by, TEXT), self._paths(periods)
+        if not paths:
+            return literal_rows(self.spark, record(**partitions, file_size=LONG))
+        listing = self.spark.read.format("binaryFile").schema(record(*_FILE_STATUS, **partitions))
+        return listing.load(paths).select(*partitions, F.col("length").alias("file_size"))
+
+    def periods_of(self, rows: DataFrame) -> list[Period]:
+        """The periods that ``rows`` fall into."""
+        periods = self._with_period(rows).select(*self._period_columns).distinct()
+        return [tuple(period) for period in periods.collect()]
+
+    def stored_periods(
+        self, periods: Sequence[Period], symbols: Sequence[str] = ()
+    ) -> list[Period]:
         """Those of ``periods`` that have a folder, for any of ``symbols`` if some are given."""
-        patterns = [self._pattern(period, symbols) for period in periods]
+        patterns = [self._folders(period, symbols) for period in periods]
         if len(patterns) <= LISTING_THREADS:
             return list(compress(periods, map(self._storage.matches, patterns)))
         with ThreadPoolExecutor(LISTING_THREADS) as pool:
             return list(compress(periods, pool.map(self._storage.matches, patterns)))
 
-    def read_periods(
-        self, periods: Sequence[Period], symbols: Sequence[str] = (), with_file_name: bool = False
-    ) -> DataFrame:
-        """The rows of some periods. The folders of all other periods are not even listed."""
-        found = self.stored_periods(periods, symbols)
-        return self._load([self._pattern(period, symbols) for period in found], with_file_name)
+    def append(self, rows: DataFrame, name: str | None = None) -> None:
+        """Add ``rows`` as new files. Appending them again under the same ``name`` adds nothing.
 
-    def periods_of(self, rows: DataFrame) -> list[Period]:
-        """The periods that ``rows`` fall into."""
-        periods = self._with_partitions(rows).select(*self._period_columns).distinct()
-        return sorted(tuple(period) for period in periods.collect())
+        The files carry the name, so a second attempt can see which rows the first one stored and
+        write only the others.
+        """
+        self.recover()
+        prefix = f"{name}.part" if name else "part"
+        if name and self._has_marker("started", name):
+            stored = self.read(self.periods_of(rows), with_file_name=True)
+            landed = stored.where(F.col("file_name").startswith(prefix)).drop("file_name")
+            rows = rows.select(*self.schema.names).exceptAll(landed)
+        elif name:
+            self._set_marker("started", name)
+        # With an attempt number of its own, the commit ignores task output that a crash has left.
+        attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
+        self._writer(rows, prefix).save(self.path, mode="append", **attempt)
 
     def replace_partitions(
         self,
@@ -120,28 +143,11 @@ class Table:
         Periods in ``covering`` are emptied if ``rows`` has nothing for them. Turn ``rebalance``
         off if the rows are already spread over tasks as the files should be.
         """
+        if covering and self.partition_by != self._period_columns:
+            raise ValueError(f"A period of {self.path} is more than one partition")
         self.recover()
         self._replace(rows, covering, file_prefix, rebalance)
 
-    def append(self, rows: DataFrame, name: str | None = None) -> None:
-        """Add ``rows`` as new files. Appending them again under the same ``name`` adds nothing.
-
-        The files carry the name, so a second attempt can see which rows the first one stored and
-        write only the others.
-        """
-        self.recover()
-        if name:
-            started = f"{self._journal}/started/{name}"
-            if self._storage.exists(started):
-                stored = self.read_periods(self.periods_of(rows), with_file_name=True)
-                landed = stored.where(F.col("file_name").startswith(f"{name}-")).drop("file_name")
-                rows = rows.select(*self.schema.names).exceptAll(landed)
-            else:
-                self._storage.write_text(started)
-        # With an attempt number of its own, the commit ignores task output left by a crashed writer.
-        attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
-        self._writer(rows, name or "part").options(**attempt).mode("append").save(self.path)
-
     def merge(
         self,
         changes: DataFrame,
@@ -150,31 +156,25 @@ class Table:
     ) -> list[Period]:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored, changes)``.
 
-        Replacing a folder is not atomic, and here the old rows exist nowhere else. So the new
-        content is staged first, and the next writer finishes the job if this one dies. A merge
-        with a ``name`` is applied only once, which matters when ``combine`` adds up counts.
-        Returns the periods touched.
+        A merge with a ``name`` is applied only once, which matters when ``combine`` adds up
+        counts. Returns the periods touched.
         """
         self.recover()
         with cached(changes):
             periods = self.periods_of(changes)
-            if not periods or (name and self._is_published(name)):
+            if not periods or (name and self._has_marker("merged", name)):
                 return periods
-            stored = self.read_periods(periods)
-            whole_periods = self.partition_by == self._period_columns
-            if not whole_periods:
-                touched = self._with_partitions(changes).select(*self.partition_by).distinct()
-                stored = self._with_partitions(stored).join(touched, touched.columns, "left_semi")
+            at_risk = self.stored_periods(periods)
+            stored, covering = self.read(at_risk), at_risk
+            if self.partition_by != self._period_columns:
+                touched = self._with_period(changes).select(*self.partition_by).distinct()
+                stored = self._with_period(stored).join(touched, touched.columns, "left_semi")
+                covering = []
             merged = combine(stored.select(*self.schema.names), changes)
-
-            attempt = uuid.uuid4().hex
-            staged = f"{self._journal}/staged/{attempt}"
-            merged.select(*self.schema.names).write.parquet(staged)
-        plan = {"name": name or attempt, "covering": periods if whole_periods else []}
-        self._storage.write_text(f"{staged}/_draft", json.dumps(plan))
-        self._storage.rename(f"{staged}/_draft", f"{staged}/_plan")
-        self._publish(staged, plan)
-        self._storage.discard(staged)
+            if at_risk or name:
+                self._replace_through_stage(merged, covering, name)
+            else:
+                self._replace(merged)
         return periods
 
     def upsert(
@@ -186,19 +186,13 @@ class Table:
 
     def recover(self) -> None:
         """Finish a merge that was staged but cut off before all its partitions were in place."""
-        for path in self._storage.glob(f"{self._journal}/staged/*/_plan"):
-            plan = json.loads(self._storage.read_text(path))
-            if not self._is_published(plan["name"]):
-                self._publish(path.removesuffix("/_plan"), plan)
+        for plan in self._storage.glob(f"{self.path}/_progress/staged/*/_pending"):
+            self._publish(plan.removesuffix("/_pending"))
 
     @cached_property
     def _storage(self) -> Storage:
         return Storage(self.spark, self.path)
 
-    @property
-    def _journal(self) -> str:
-        return f"{self.path}/_journal"
-
     @property
     def _period_columns(self) -> tuple[str, ...]:
         return tuple(name for name in self.partition_by if name in ("date", "hour"))
@@ -208,34 +202,27 @@ class Table:
         derived = {name: TEXT for name in self.partition_by if name not in self.schema.names}
         return record(*self.schema, **derived)
 
-    def _with_partitions(self, rows: DataFrame) -> DataFrame:
+    def _with_period(self, rows: DataFrame) -> DataFrame:
         if self.clock is None:
             return rows
         is_timestamp = self.schema[self.clock].dataType == TIMESTAMP
         values = date_and_hour(F.unix_millis(self.clock) if is_timestamp else self.clock)
         return rows.withColumns({name: values[name] for name in self._period_columns})
 
-    def _pattern(self, period: Period, symbols: Sequence[str] = ()) -> str:
-        folders = {name: f"{name}=*" for name in self.partition_by}
-        folders.update({n: folder_name(n, value) for n, value in zip(self._period_columns, period)})
-        if symbols:
-            names = (re.sub(r"[,}]", r"\\\g<0>", folder_name("symbol", name)) for name in symbols)
-            folders["symbol"] = "{" + ",".join(names) + "}"
-        return "/".join([self.path, *(folders[name] for name in self.partition_by)])
+    def _folders(self, period: Period, symbols: Sequence[str] = ()) -> str:
+        wanted = {name: [value] for name, value in zip(self._period_columns, period)}
+        wanted["symbol"] = symbols
+        levels = (folder_pattern(name, wanted.get(name, ())) for name in self.partition_by)
+        return "/".join([self.path, *levels])
 
-    def _load(self, paths: list[str], with_file_name: bool) -> DataFrame:
-        if not paths:
-            schema = record(*self.schema, file_name=TEXT) if with_file_name else self.schema
-            return literal_rows(self.spark, schema)
-        reader = self.spark.read.format(self.file_format).schema(self._stored_schema)
-        rows = reader.load(paths, basePath=self.path, lineSep="\n")
-        if self.key:
-            rows = rows.where(F.col(self.key[0]).isNotNull())
-        return rows.select(*self.schema.names, *(["_metadata.file_name"] if with_file_name else []))
+    def _paths(self, periods: Sequence[Period] | None, symbols: Sequence[str] = ()) -> list[str]:
+        if periods is None:
+            return [self.path] if self.is_written() else []
+        return [self._folders(period, symbols) for period in self.stored_periods(periods, symbols)]
 
     def _writer(self, rows: DataFrame, file_prefix: str, rebalance: bool = True) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        rows = self._with_partitions(rows).select(*self._stored_schema.names)
+        rows = self._with_period(rows).select(*self._stored_schema.names)
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.sortWithinPartitions(*self.partition_by, *self.key).write
@@ -245,30 +232,44 @@ class Table:
     def _replace(
         self,
         rows: DataFrame,
-        covering: Sequence[Period],
+        covering: Sequence[Period] = (),
         file_prefix: str = "part",
         rebalance: bool = True,
     ) -> None:
-        overwrite = {"mode": "overwrite", "partitionOverwriteMode": "dynamic"}
-        at_risk = self.stored_periods(covering)
+        old_folders = [self._folders(period) for period in self.stored_periods(covering)]
         prefix = f"{file_prefix}-{uuid.uuid4().hex[:8]}"
-        self._writer(rows, prefix, rebalance).save(self.path, **overwrite)
-
-        # Spark replaces a partition only if it gets a row. One that must become empty gets a
-        # blank row, which has no key and is skipped on reading.
-        blanks = [
-            dict(zip(self._period_columns, period))
-            for period in at_risk
-            if not self._storage.matches(f"{self._pattern(period)}/{prefix}-*")
-        ]
-        if blanks:
-            writer = literal_rows(self.spark, self._stored_schema, blanks).write
-            writer.save(self.path, self.file_format, partitionBy=self.partition_by, **overwrite)
-
-    def _is_published(self, name: str) -> bool:
-        return self._storage.exists(f"{self._journal}/published/{name}")
-
-    def _publish(self, staged: str, plan: dict) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(staged)
-        self._replace(rows, [tuple(period) for period in plan["covering"]])
-        self._storage.write_text(f"{self._journal}/published/{plan['name']}")
+        writer = self._writer(rows, prefix, rebalance)
+        writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        # Spark has replaced only the partitions that got a row.
+        for folder in old_folders:
+            if not self._storage.matches(f"{folder}/{prefix}-*"):
+                no_rows = literal_rows(self.spark, self.schema).drop(*self.partition_by)
+                no_rows.write.save(folder, self.file_format, mode="overwrite")
+
+    def _replace_through_stage(
+        self, rows: DataFrame, covering: Sequence[Period], name: str | None
+    ) -> None:
+        """Replacing a folder is not atomic, and the old rows of a merge exist nowhere else.
+
+        So the new content is staged first, and the next writer finishes the job if this one dies.
+        """
+        stage = f"{self.path}/_progress/staged/{uuid.uuid4().hex}"
+        rows.select(*self.schema.names).write.parquet(stage)
+        plan = json.dumps({"covering": covering, "name": name})
+        self._storage.write_text(f"{stage}/_draft", plan)
+        self._storage.move(f"{stage}/_draft", f"{stage}/_pending")
+        self._publish(stage)
+        self._storage.discard(stage)
+
+    def _publish(self, stage: str) -> None:
+        plan = json.loads(self._storage.read_text(f"{stage}/_pending"))
+        self._replace(self.spark.read.schema(self.schema).parquet(stage), plan["covering"])
+        if plan["name"]:
+            self._set_marker("merged", plan["name"])
+        self._storage.move(f"{stage}/_pending", f"{stage}/_done")
+
+    def _has_marker(self, kind: str, name: str) -> bool:
+        return self._storage.exists(f"{self.path}/_progress/{kind}/{name}")
+
+    def _set_marker(self, kind: str, name: str) -> None:
+        self._storage.write_text(f"{self.path}/_progress/{kind}/{name}")

@@ -40,6 +40,8 @@ def widen(current: StructType, incoming: StructType) -> StructType:
 
 
 class VersionedTable:
+    """An append-only log of commits. What a later row means for an earlier one is up to readers."""
+
     def __init__(self, spark: SparkSession, path: str, partition_by: tuple[str, ...]) -> None:
         self.spark = spark
         self.path = path
@@ -74,7 +76,7 @@ class VersionedTable:
             self._storage.write_text(f"{pending}/{commit_id}.json", entry)
 
             target = f"{self.path}/versions/{len(history)}"
-            self._storage.rename(pending, target)
+            self._storage.try_move(pending, target)
             if self._storage.exists(f"{target}/{commit_id}.json"):
                 return len(history)
             if not self._storage.matches(f"{target}/*.json"):
@@ -90,14 +92,11 @@ class VersionedTable:
             version = len(history) - 1
         if not 0 <= version < len(history):
             raise LookupError(f"{self.path} has no version {version}")
-        commits = history[: version + 1]
-        schema = commits[-1].schema
-        rows = self.spark.read.schema(record(*schema, commit=TEXT)).load(
-            [self._data(commit.commit_id) for commit in commits],
-            format="parquet",
-            basePath=f"{self.path}/data",
-        )
-        position = F.array_position(F.lit([commit.commit_id for commit in commits]), F.col("commit"))
+        schema = history[version].schema
+        commit_ids = [commit.commit_id for commit in history[: version + 1]]
+        reader = self.spark.read.schema(record(*schema, commit=TEXT))
+        rows = reader.option("basePath", f"{self.path}/data").parquet(*map(self._data, commit_ids))
+        position = F.array_position(F.lit(commit_ids), F.col("commit"))
         return rows.select(*schema.names, (position - 1).cast("int").alias("version"))
 
     def _data(self, commit_id: str) -> str:

@@ -1,8 +1,12 @@
-"""Live tables fed by a stream of bronze updates."""
+"""Live tables fed by a stream of bronze updates.
+
+Every merge here keeps the best row per key, so a batch that is replayed changes nothing.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,23 +22,27 @@ from candlelake.sources.table import Table
 from candlelake.streaming.runner import start
 
 
-def track_candles(lake: Lake, updates: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
+def track_candles(
+    lake: Lake, updates: DataFrame, every_seconds: int | None = None
+) -> StreamingQuery:
     """Keep the best known state of every candle in ``lake.candle_states``."""
 
-    def store(batch: DataFrame, name: str) -> None:
-        lake.candle_states.upsert(candle_states(batch), candle_states, name)
+    def store(batch: DataFrame, _name: str) -> None:
+        lake.candle_states.upsert(candle_states(batch), candle_states)
 
     return start(updates, lake.checkpoint("candles"), store, every_seconds)
 
 
-def track_closings(lake: Lake, updates: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
+def track_closings(
+    lake: Lake, updates: DataFrame, every_seconds: int | None = None
+) -> StreamingQuery:
     """Keep in ``lake.closings`` which candles were seen and when each first closed.
 
     ``arrivals.overdue`` turns that table into alerts.
     """
 
-    def store(batch: DataFrame, name: str) -> None:
-        lake.closings.upsert(closings(batch), earliest_closings, name)
+    def store(batch: DataFrame, _name: str) -> None:
+        lake.closings.upsert(closings(batch), earliest_closings)
 
     return start(updates, lake.checkpoint("closings"), store, every_seconds)
 
@@ -45,7 +53,8 @@ def track_bars(
     """Keep bars of the final one-minute candles in ``lake.live_bars``."""
     if HOUR_MS % width_ms:
         raise ValueError(f"Live bars of {width_ms} ms do not divide an hour")
-    return _derive(lake, "bars", updates, lambda c: bars(c, width_ms), lake.live_bars, every_seconds)
+    compute = partial(bars, width_ms=width_ms)
+    return _derive(lake, "bars", updates, compute, lake.live_bars, every_seconds)
 
 
 def track_breakaways(
@@ -61,9 +70,8 @@ def track_breakaways(
     """
     is_lead = F.col("symbol") == lead_symbol
     both = updates.where(~is_lead).unionByName(lead_updates.where(is_lead))
-    return _derive(
-        lake, "breakaways", both, lambda c: breakaways(c, lead_symbol), lake.breakaways, every_seconds
-    )
+    compute = partial(breakaways, lead_symbol=lead_symbol)
+    return _derive(lake, "breakaways", both, compute, lake.breakaways, every_seconds)
 
 
 def _derive(
@@ -80,9 +88,9 @@ def _derive(
     """
     finals = lake.final_minutes(job)
 
-    def store(batch: DataFrame, name: str) -> None:
-        hours = finals.upsert(final_candles(one_minute(batch)), newest_candles, name)
+    def store(batch: DataFrame, _name: str) -> None:
+        hours = finals.upsert(final_candles(one_minute(batch)), newest_candles)
         if hours:
-            target.replace_partitions(compute(finals.read_periods(hours)), covering=hours)
+            target.replace_partitions(compute(finals.read(hours)), covering=hours)
 
     return start(updates, lake.checkpoint(job), store, every_seconds)

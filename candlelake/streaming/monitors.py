@@ -17,16 +17,20 @@ QUOTE_RANK = ("event_time_ms", "received_at", "message_id")
 BOARD_SHARDS = 4
 
 
-def track_throughput(lake: Lake, messages: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
-    """Keep the messages and bytes per stream and flush window in ``lake.flush_windows``."""
+def track_throughput(
+    lake: Lake, messages: DataFrame, every_seconds: int | None = None
+) -> StreamingQuery:
+    """Keep the messages and bytes per stream and flush window in ``lake.windows``."""
 
     def store(batch: DataFrame, name: str) -> None:
-        lake.flush_windows.upsert(feed.flush_windows(batch), feed.add_up_windows, name)
+        lake.windows.upsert(feed.flush_windows(batch), feed.add_up_windows, name)
 
     return start(messages, lake.checkpoint("throughput"), store, every_seconds)
 
 
-def track_sessions(lake: Lake, messages: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
+def track_sessions(
+    lake: Lake, messages: DataFrame, every_seconds: int | None = None
+) -> StreamingQuery:
     """Keep each stream's sessions in ``lake.sessions``. A late message can join two of them."""
 
     def store(batch: DataFrame, name: str) -> None:
@@ -35,7 +39,9 @@ def track_sessions(lake: Lake, messages: DataFrame, every_seconds: int | None =
     return start(messages, lake.checkpoint("sessions"), store, every_seconds)
 
 
-def track_quotes(lake: Lake, messages: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
+def track_quotes(
+    lake: Lake, messages: DataFrame, every_seconds: int | None = None
+) -> StreamingQuery:
     """Keep the newest quote of each symbol in ``lake.quotes``.
 
     This state is one row per symbol and does not grow with time, so Spark's state store holds it
@@ -53,5 +59,5 @@ def track_quotes(lake: Lake, messages: DataFrame, every_seconds: int | None = No
 def quote_board(lake: Lake, stale_seconds: int = SILENCE_SECONDS) -> DataFrame:
     """The stored quotes, flagging those that trail the newest by more than ``stale_seconds``."""
     board = lake.quotes.read().drop("shard")
-    newest_ms = board.agg(F.max("event_time_ms")).scalar()
-    return board.withColumn("is_stale", F.col("event_time_ms") < newest_ms - stale_seconds * SECOND_MS)
+    fresh_from = board.agg(F.max("event_time_ms")).scalar() - stale_seconds * SECOND_MS
+    return board.withColumn("is_stale", F.col("event_time_ms") < fresh_from)

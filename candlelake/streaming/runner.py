@@ -29,10 +29,9 @@ def start(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         store(batch, f"batch-{query_id}-{batch_id}")
 
-    trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(store_batch)
-        .outputMode(output_mode)
-        .trigger(**trigger)
-        .start(checkpointLocation=checkpoint)
-    )
+    writer = stream.writeStream.foreachBatch(store_batch).outputMode(output_mode)
+    if every_seconds:
+        writer = writer.trigger(processingTime=f"{every_seconds} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
+    return writer.start(checkpointLocation=checkpoint)

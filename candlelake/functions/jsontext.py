@@ -14,6 +14,7 @@ _STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "misfit",
 }
 _STRING_OR_SPACE = r'("(?:[^"\\]++|\\.)*+")|[ \t\r\n]++'
+# A number of seventeen characters or more that is the value of a key.
 _LONG_NUMBER = (
     r':\s*+(?=[-0-9.]{17})(?<=[a-zA-Z]"\s{0,16}:\s{0,16})'
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)"
@@ -59,9 +60,8 @@ def with_json(
 
 def quote_long_numbers(text: Column) -> Column:
     """Turn numbers with more digits than a double holds into strings, so parsing keeps them all."""
-    return F.when(text.rlike(_LONG_NUMBER), F.regexp_replace(text, _LONG_NUMBER, ':"$1"')).otherwise(
-        text
-    )
+    quoted = F.regexp_replace(text, _LONG_NUMBER, ':"$1"')
+    return F.when(text.rlike(_LONG_NUMBER), quoted).otherwise(text)
 
 
 def compact(text: Column) -> Column:

@@ -1,47 +1,13 @@
-"""Arithmetic and plausibility checks on prices and volumes."""
+"""Arithmetic on prices and volumes, which are stored as wide decimals."""
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable, Mapping
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from candlelake.schema import PRICE
 
-UNITS_PER_PRICE = float(10**PRICE.scale)
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
-
-
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions)
-
-
-def positive(*names: str) -> Column:
-    return all_of(F.col(name) > 0 for name in names)
-
-
-def present(*names: str) -> Column:
-    """No column is null. Unlike ``dropna`` this reaches the Parquet scan as a filter."""
-    return all_of(F.col(name).isNotNull() for name in names)
-
-
-def first_true(conditions: Mapping[str, Column]) -> Column:
-    """The name of the first condition that holds, or null."""
-    return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
-
-
-def outside_range() -> Column:
-    """The candle opens or closes beyond its own low or high."""
-    return any_of(
-        (F.col(name) < F.col("low_price")) | (F.col(name) > F.col("high_price"))
-        for name in ("open_price", "close_price")
-    )
+UNITS_PER_PRICE = 10**PRICE.scale
 
 
 def units(price: Column) -> Column:
@@ -53,6 +19,16 @@ def units(price: Column) -> Column:
     return F.rint(price.cast("double") * UNITS_PER_PRICE)
 
 
+def is_off_step(price: Column, step: Column) -> Column:
+    """Whether ``price`` is no multiple of the positive ``step``, exactly.
+
+    The remainder of wide decimals is slow, so it serves only where ``units`` are not exact.
+    """
+    is_exact = F.greatest(F.abs(price), step) < 10_000_000
+    remainder = units(price).try_cast("long") % units(step).try_cast("long")
+    return F.when(is_exact, remainder != 0).otherwise(price % step != 0)
+
+
 def per_positive(amount: Column, divisor: Column) -> Column:
     """``amount / divisor`` as a double, null unless the divisor is positive.
 

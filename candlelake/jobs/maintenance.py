@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.functions.clock import HOUR_MS, floor_to, parse_hour_ms, steps
-from candlelake.functions.prices import present
+from candlelake.functions.conditions import present
 from candlelake.hours import HourRange, as_utc, epoch_ms
 from candlelake.jobs.conversion import LOOKAHEAD_HOURS
 from candlelake.operators.bronze import partitionable, to_bronze
@@ -41,7 +41,7 @@ def compact_raw(
 
 
 def with_lag(lines: DataFrame) -> DataFrame:
-    """Raw lines as bronze rows with ``lag_hours``: the hour of the flush less that of the candle."""
+    """Raw lines as bronze rows with ``lag_hours``: the flush's hour less the candle's."""
     flushed = lines.withColumn("flush_hour_ms", parse_hour_ms("date", "hour"))
     lag = steps(F.col("flush_hour_ms") - floor_to(START, HOUR_MS), HOUR_MS)
     return partitionable(to_bronze(flushed, "flush_hour_ms")).withColumn("lag_hours", lag)

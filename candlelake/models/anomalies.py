@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.functions.prices import positive, units
+from candlelake.functions.conditions import positive
+from candlelake.functions.prices import units
 from candlelake.operators.series import MINUTES
 from candlelake.schema import MINUTE_KEY, PRICES
 
@@ -39,41 +42,49 @@ def anomaly_scores(archive: DataFrame) -> DataFrame:
     feature that lies furthest out by itself.
     """
     candles = MINUTES.blocks(candle_features(archive))
-    first = _score(candles, F.lit(True)).select(*candles.columns, F.col("score").alias("first_score"))
-    return _score(first, F.col("first_score") <= ANOMALY_SCORE).select(
-        *MINUTE_KEY, "score", (F.col("score") > ANOMALY_SCORE).alias("is_anomaly"), "main_feature"
-    )
+    is_anomaly = F.col("score") > ANOMALY_SCORE
+    screened = _score(candles, F.lit(True)).select(*candles.columns, is_anomaly.alias("stands_out"))
+    scored = _score(screened, ~F.col("stands_out"))
+    return scored.select(*MINUTE_KEY, "score", is_anomaly.alias("is_anomaly"), "main_feature")
+
+
+def _covariance(one: str, other: str) -> str:
+    return f"covariance_{one}_{other}"
+
+
+def _deviation(name: str) -> str:
+    return f"deviation_{name}"
+
+
+def _squared_z(name: str) -> Column:
+    variance = F.greatest(_covariance(name, name), F.lit(VARIANCE_FLOOR))
+    return F.col(_deviation(name)) * F.col(_deviation(name)) / variance
 
 
 def _score(candles: DataFrame, is_normal: Column) -> DataFrame:
     """Add ``score`` and ``main_feature``, measured against the symbol's ``is_normal`` candles."""
     normal = {name: F.when(is_normal, F.col(name)) for name in FEATURES}
     moments = {f"mean_{name}": F.avg(value) for name, value in normal.items()}
-    for place, one in enumerate(FEATURES):
-        moments[f"{one}_{one}"] = F.var_pop(normal[one]) + VARIANCE_FLOOR
-        for other in FEATURES[place + 1 :]:
-            moments[f"{one}_{other}"] = F.covar_pop(normal[one], normal[other])
-
-    def squared_deviation(name: str) -> Column:
-        return F.col(name) * F.col(name) / F.greatest(f"{name}_{name}", F.lit(VARIANCE_FLOOR))
+    for one, other in combinations_with_replacement(FEATURES, 2):
+        floor = VARIANCE_FLOOR if one == other else 0.0
+        moments[_covariance(one, other)] = F.covar_pop(normal[one], normal[other]) + floor
 
-    furthest = F.greatest(
-        *(F.struct(squared_deviation(n).alias("by"), F.lit(n).alias("name")) for n in FEATURES)
-    )
-    rows = (
+    by_size = (F.struct(_squared_z(n).alias("size"), F.lit(n).alias("name")) for n in FEATURES)
+    centred = (
         MINUTES.with_totals(candles, **moments)
-        .withColumns({f"original_{name}": F.col(name) for name in FEATURES})
-        .withColumns({name: F.col(name) - F.col(f"mean_{name}") for name in FEATURES})
-        .withColumn("main_feature", furthest["name"])
+        .withColumns({_deviation(name): F.col(name) - F.col(f"mean_{name}") for name in FEATURES})
+        .withColumn("main_feature", F.greatest(*by_size)["name"])
     )
-    # Take out of the later features what each earlier one explains. What remains is uncorrelated.
+    return _decorrelate(centred).withColumn("score", F.sqrt(sum(map(_squared_z, FEATURES))))
+
+
+def _decorrelate(rows: DataFrame) -> DataFrame:
+    """Take out of the later deviations, and their covariances, what each earlier one explains."""
     for place, pivot in enumerate(FEATURES[:-1], start=1):
-        remainders = {}
-        for offset, one in enumerate(FEATURES[place:]):
-            slope = F.try_divide(f"{pivot}_{one}", f"{pivot}_{pivot}")
-            remainders[one] = F.col(one) - slope * F.col(pivot)
-            for other in FEATURES[place + offset :]:
-                remainders[f"{one}_{other}"] = F.col(f"{one}_{other}") - slope * F.col(f"{pivot}_{other}")
-        rows = rows.withColumns(remainders)
-    score = F.sqrt(sum(map(squared_deviation, FEATURES)))
-    return rows.withColumns({"score": score, **{n: F.col(f"original_{n}") for n in FEATURES}})
+        later, variance = FEATURES[place:], _covariance(pivot, pivot)
+        slope = {name: F.try_divide(_covariance(pivot, name), variance) for name in later}
+        explained = {_deviation(name): slope[name] * F.col(_deviation(pivot)) for name in later}
+        for one, other in combinations_with_replacement(later, 2):
+            explained[_covariance(one, other)] = slope[one] * F.col(_covariance(pivot, other))
+        rows = rows.withColumns({name: F.col(name) - part for name, part in explained.items()})
+    return rows

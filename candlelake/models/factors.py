@@ -15,15 +15,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from candlelake.operators.series import BLOCK
 from candlelake.operators.tiles import TILE_SYMBOLS, PairSums, map_tile_pairs, weekly_returns
-from candlelake.schema import DOUBLE, TEXT, record
+from candlelake.schema import DOUBLE, INT, TEXT, record
 from candlelake.session import materialize
 from candlelake.sources.datasets import literal_rows
 
-LOADING = record(symbol=TEXT, factor_no=IntegerType(), explained_share=DOUBLE, loading=DOUBLE)
+LOADING = record(symbol=TEXT, factor_no=INT, explained_share=DOUBLE, loading=DOUBLE)
 
 # Each pass keeps the best vectors so far and adds the residuals of the very best.
 KEPT_VECTORS, NEW_VECTORS = 48, 16
@@ -33,11 +32,15 @@ MAX_PASSES = 200
 # Relative to the largest value, anything below this is floating-point noise.
 _NEGLIGIBLE = 1e-10
 
-_TILE_SCHEMA = "tile int, other int, symbols array<string>, matrix binary, trace double, vectors binary"
+_TILE_SCHEMA = (
+    "tile int, other int, symbols array<string>, matrix binary, trace double, vectors binary"
+)
 _VECTOR_SCHEMA = "tile int, symbols array<string>, vectors binary, products array<double>"
 
 
-def return_factors(archive: DataFrame, factors: int = 3, tile_symbols: int = TILE_SYMBOLS) -> DataFrame:
+def return_factors(
+    archive: DataFrame, factors: int = 3, tile_symbols: int = TILE_SYMBOLS
+) -> DataFrame:
     """Each symbol's loading on the leading factors, and the share of variance that each explains.
 
     A missing five-minute return counts as zero. A factor's loadings form a unit vector whose sum
@@ -66,7 +69,7 @@ def return_factors(archive: DataFrame, factors: int = 3, tile_symbols: int = TIL
 
 
 def _covariance_tiles(archive: DataFrame, tile_symbols: int) -> DataFrame:
-    """All tiles of the sample covariance matrix. Those on its diagonal carry random start vectors."""
+    """All tiles of the sample covariance matrix. Those on its diagonal carry start vectors."""
     weeks = weekly_returns(archive)
     buckets = weeks.select(BLOCK, F.explode("slot")).distinct().count()
 
@@ -76,8 +79,7 @@ def _covariance_tiles(archive: DataFrame, tile_symbols: int) -> DataFrame:
         matrix = np.where(abs(centred) > 1e-14 * abs(products), centred, 0) / max(buckets - 1, 1)
         tile = (sums.left_tile, sums.right_tile, sums.left, matrix.tobytes())
         if sums.is_diagonal:
-            shape = (len(matrix), KEPT_VECTORS + NEW_VECTORS)
-            start = np.random.default_rng(sums.left_tile).standard_normal(shape)
+            start = _start_vectors(matrix, np.random.default_rng(sums.left_tile))
             return pd.DataFrame([(*tile, matrix.trace(), start.tobytes())])
         mirrored = (sums.right_tile, sums.left_tile, sums.right, matrix.T.tobytes())
         return pd.DataFrame([(*tile, 0.0, b""), (*mirrored, 0.0, b"")])
@@ -85,6 +87,13 @@ def _covariance_tiles(archive: DataFrame, tile_symbols: int) -> DataFrame:
     return materialize(map_tile_pairs(weeks, covariance, _TILE_SCHEMA, tile_symbols))
 
 
+def _start_vectors(matrix: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Random mixes of a tile's own leading eigenvectors, which saves passes, and some pure noise."""
+    leading = np.linalg.eigh(matrix).eigenvectors[:, -NEW_VECTORS:]
+    mixes = leading @ random.standard_normal((leading.shape[1], KEPT_VECTORS))
+    return np.hstack([mixes, random.standard_normal((len(matrix), NEW_VECTORS))])
+
+
 def _multiply(tiles: DataFrame, vectors: DataFrame, mix: np.ndarray) -> DataFrame:
     """Form the basis V = ``vectors @ mix`` and return, per tile, the columns V, CV and all ones."""
 
@@ -96,10 +105,12 @@ def _multiply(tiles: DataFrame, vectors: DataFrame, mix: np.ndarray) -> DataFram
             if part.tile == part.other:
                 own, own_basis = part, basis
         columns = np.hstack([own_basis, image, np.ones((len(image), 1))])
-        yield pd.DataFrame([(own.tile, own.symbols, columns.tobytes(), (columns.T @ columns).ravel())])
+        products = (columns.T @ columns).ravel()
+        yield pd.DataFrame([(own.tile, own.symbols, columns.tobytes(), products)])
 
     factors = vectors.select(F.col("tile").alias("other"), "vectors")
-    return tiles.drop("vectors").join(factors, "other").groupBy("tile").applyInPandas(tile_row, _VECTOR_SCHEMA)
+    operands = tiles.drop("vectors").join(factors, "other")
+    return operands.groupBy("tile").applyInPandas(tile_row, _VECTOR_SCHEMA)
 
 
 def _best_estimates(products: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlelake.functions.clock import MINUTE_MS
-from candlelake.functions.prices import per_positive, positive
+from candlelake.functions.conditions import positive
+from candlelake.functions.prices import per_positive
 from candlelake.operators.series import MINUTES
 from candlelake.schema import MINUTE_KEY, PRICES, START
 from candlelake.session import cached

@@ -44,7 +44,7 @@ _RUN_SCHEMA = (
 
 @dataclass(frozen=True)
 class RegimeModel:
-    """The variance of scaled returns in each state, and the chances of going from state to state."""
+    """The variance of scaled returns in each state, and the chances of changing state."""
 
     variances: np.ndarray
     transitions: np.ndarray
@@ -99,7 +99,8 @@ def volatility_regimes(archive: DataFrame) -> DataFrame:
     def decode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (_runs(frame, model) for frame in frames)
 
-    runs = _RUNS.with_previous(materialize(stretches.mapInPandas(decode, _RUN_SCHEMA)))
+    decoded = materialize(stretches.mapInPandas(decode, _RUN_SCHEMA))
+    runs = _RUNS.with_previous(_RUNS.blocks(decoded))
     is_new = ~F.col("state").eqNullSafe(F.col("previous.state"))
     return (
         _RUNS.running(runs, period_no=Fold.sum(is_new.cast("long")))
@@ -142,7 +143,8 @@ def _total_counts(stretches: DataFrame, model: RegimeModel) -> tuple:
             yield pd.DataFrame([counts], columns=_COUNTS)
 
     schema = ", ".join(f"{name} double" for name in _COUNTS)
-    return stretches.select("size", "is_own").mapInPandas(count, schema).agg(*map(F.sum, _COUNTS)).first()
+    per_batch = stretches.select("size", "is_own").mapInPandas(count, schema)
+    return per_batch.agg(*map(F.sum, _COUNTS)).first()
 
 
 def _stretches(archive: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.functions.clock import HOUR_MS, floor_to
-from candlelake.functions.prices import positive, units
+from candlelake.functions.conditions import positive
+from candlelake.functions.prices import units
 from candlelake.operators.series import BLOCK, MINUTES
 from candlelake.schema import MINUTE_KEY, PRICES, START
 from candlelake.session import materialize

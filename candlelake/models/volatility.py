@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import combinations_with_replacement
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.operators.returns import minute_returns
 from candlelake.operators.series import BLOCK, MINUTES
 from candlelake.schema import MINUTE_KEY, START
 
-SHORT_MOVES, LONG_MOVES = 5, 30
+# The inputs of the model, each the mean size of this many earlier moves.
+INPUT_MOVES = {"short": 5, "long": 30}
 MIN_EXAMPLES = 20
 
 # Below these relative sizes, a variance and a determinant are floating-point noise.
@@ -23,62 +26,69 @@ def fit_move_sizes(archive: DataFrame) -> DataFrame:
     With two inputs, least squares needs only means and covariances, so the fits of all symbols are
     one aggregate. The fit is null where it is not unique.
     """
-    sizes = minute_returns(archive).select(*MINUTE_KEY, BLOCK, F.abs("log_return").alias("size"))
-    spans = {"short": SHORT_MOVES, "long": LONG_MOVES}
-    is_example = F.row_number().over(MINUTES.window) > LONG_MOVES
-    rows = (
-        MINUTES.gather(sizes, earlier=LONG_MOVES)
-        .withColumns(
-            {f"{n}_now": F.avg("size").over(MINUTES.window.rowsBetween(1 - k, 0)) for n, k in spans.items()}
-        )
-        .withColumns(
-            {
-                "target": F.when(is_example, F.col("size")),
-                **{n: F.when(is_example, F.lag(f"{n}_now").over(MINUTES.window)) for n in spans},
-            }
-        )
-        .where(MINUTES.is_own)
-    )
-    variables = (*spans, "target")
-    moments = rows.groupBy("symbol").agg(
-        F.count("target").alias("example_count"),
-        *(F.avg(name).alias(name) for name in variables),
-        *(
-            F.covar_pop(one, other).alias(f"{one}_{other}")
-            for place, one in enumerate(variables)
-            for other in variables[place:]
-        ),
-        *(F.max_by(f"{name}_now", START).alias(f"{name}_now") for name in spans),
-    )
-
-    c = F.col
-    spread = c("short_short") * c("long_long")
-    determinant = spread - c("short_long") * c("short_long")
-    is_unique = determinant > _COLLINEAR_BELOW * spread
-    for name in spans:
-        is_unique &= c(f"{name}_{name}") > _CONSTANT_BELOW * c(name) * c(name)
-    weights = {
-        f"{one}_weight": F.when(
-            is_unique,
-            (c(f"{other}_{other}") * c(f"{one}_target") - c("short_long") * c(f"{other}_target"))
-            / determinant,
-        )
-        for one, other in (("short", "long"), ("long", "short"))
-    }
 
-    def weighted(suffix: str):
-        return c("short_weight") * c(f"short{suffix}") + c("long_weight") * c(f"long{suffix}")
+    def weighted(suffix: str) -> Column:
+        return sum(F.col(f"{name}_weight") * F.col(f"{name}_{suffix}") for name in INPUT_MOVES)
 
-    intercept = c("target") - weighted("")
+    intercept = F.col("target_mean") - weighted("mean")
+    weights = _weights()
     return (
-        moments.where(c("example_count") >= MIN_EXAMPLES)
+        _moments(_examples(archive))
+        .where(F.col("example_count") >= MIN_EXAMPLES)
         .withColumns(weights)
         .select(
             "symbol",
             "example_count",
             intercept.alias("intercept"),
             *weights,
-            F.sqrt(F.abs(c("target_target") - weighted("_target"))).alias("rmse"),
-            (intercept + weighted("_now")).alias("next_size"),
+            F.sqrt(F.abs(F.col("target_target") - weighted("target"))).alias("rmse"),
+            (intercept + weighted("now")).alias("next_size"),
         )
     )
+
+
+def _examples(archive: DataFrame) -> DataFrame:
+    """Per move: the means up to it and, if enough moves precede it, its size and earlier means."""
+    in_order, history = MINUTES.window, max(INPUT_MOVES.values())
+    sizes = minute_returns(archive).select(*MINUTE_KEY, BLOCK, F.abs("log_return").alias("size"))
+    means = {
+        f"{name}_now": F.avg("size").over(in_order.rowsBetween(1 - moves, 0))
+        for name, moves in INPUT_MOVES.items()
+    }
+    is_example = F.row_number().over(in_order) > history
+    inputs = {name: F.when(is_example, F.lag(f"{name}_now").over(in_order)) for name in INPUT_MOVES}
+    return (
+        MINUTES.gather(sizes, earlier=history)
+        .withColumns(means)
+        .withColumns({"target": F.when(is_example, F.col("size")), **inputs})
+        .where(MINUTES.is_own)
+    )
+
+
+def _moments(examples: DataFrame) -> DataFrame:
+    """Per symbol: means as ``x_mean``, covariances as ``x_y`` and newest inputs as ``x_now``."""
+    variables = (*INPUT_MOVES, "target")
+    pairs = combinations_with_replacement(variables, 2)
+    return examples.groupBy("symbol").agg(
+        F.count("target").alias("example_count"),
+        *(F.avg(name).alias(f"{name}_mean") for name in variables),
+        *(F.covar_pop(one, other).alias(f"{one}_{other}") for one, other in pairs),
+        *(F.max_by(f"{name}_now", START).alias(f"{name}_now") for name in INPUT_MOVES),
+    )
+
+
+def _weights() -> dict[str, Column]:
+    """The solution of the normal equations by Cramer's rule, or nulls if there are many."""
+    short, long, shared = F.col("short_short"), F.col("long_long"), F.col("short_long")
+    short_target, long_target = F.col("short_target"), F.col("long_target")
+    determinant = short * long - shared * shared
+    is_unique = (
+        (determinant > _COLLINEAR_BELOW * short * long)
+        & (short > _CONSTANT_BELOW * F.col("short_mean") ** 2)
+        & (long > _CONSTANT_BELOW * F.col("long_mean") ** 2)
+    )
+    divisor = F.when(is_unique, determinant)
+    return {
+        "short_weight": F.try_divide(long * short_target - shared * long_target, divisor),
+        "long_weight": F.try_divide(short * long_target - shared * short_target, divisor),
+    }

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, date_and_hour, floor_to
-from candlelake.functions.prices import present
+from candlelake.functions.conditions import present
 from candlelake.operators.messages import SILENCE_SECONDS
 from candlelake.operators.risk import QUANTILE_ACCURACY
 from candlelake.operators.silver import one_minute
@@ -67,8 +67,9 @@ def candle_estimates(sketches: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("candle_estimate"),
         )
     )
+    level = F.when(present("hour"), "hour").when(present("date"), "day").otherwise("all")
     return periods.select(
-        F.when(present("hour"), "hour").when(present("date"), "day").otherwise("all").alias("level"),
+        level.alias("level"),
         F.when(present("date"), F.concat_ws(" ", "date", "hour")).otherwise("ALL").alias("period"),
         "row_count",
         "candle_estimate",

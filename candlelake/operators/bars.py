@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, WEEK_MS, floor_to
-from candlelake.functions.prices import per_positive, positive
+from candlelake.functions.conditions import positive
+from candlelake.functions.prices import per_positive
 from candlelake.operators.series import BLOCK, MINUTES
 from candlelake.schema import MEASURES, MINUTE_KEY, PRICES, START, VOLUMES
 
@@ -52,7 +53,7 @@ def _finish(bars: DataFrame) -> DataFrame:
 
 
 def bars(candles: DataFrame, width_ms: int) -> DataFrame:
-    """Bars from one row per symbol and minute. Candles without four positive prices are left out."""
+    """Bars from one row per symbol and minute. Only candles with four positive prices count."""
     return _finish(_roll_up(_priced(candles), width_ms))
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, VariantType
 
 from candlelake.functions.clock import date_and_hour, whole_seconds
+from candlelake.functions.conditions import first_true
 from candlelake.functions.jsontext import quote_long_numbers, with_json
-from candlelake.functions.prices import first_true
 from candlelake.operators.messages import PAYLOAD, WIRE_PAYLOAD, is_named, payload_value
 from candlelake.schema import BRONZE, CANDLE_KEYS, FOLDER, MESSAGE_KEYS, START, TEXT, record
 

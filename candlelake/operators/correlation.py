@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlelake.functions.prices import positive
+from candlelake.functions.conditions import positive
 from candlelake.operators.graph import connected_components
 from candlelake.operators.tiles import TILE_SYMBOLS, PairSums, map_tile_pairs, weekly_returns
 from candlelake.session import materialize
@@ -34,7 +34,11 @@ def _correlations(sums: PairSums) -> np.ndarray:
 
 
 def _best_in_rows(
-    symbols: np.ndarray, peers: np.ndarray, shared: np.ndarray, correlations: np.ndarray, places: int
+    symbols: np.ndarray,
+    peers: np.ndarray,
+    shared: np.ndarray,
+    correlations: np.ndarray,
+    places: int,
 ) -> pd.DataFrame:
     best = np.argsort(-correlations.round(_DECIMALS), axis=1, kind="stable")[:, :places]
     rows, columns = np.repeat(np.arange(len(symbols)), best.shape[1]), best.ravel()
@@ -48,7 +52,9 @@ def _best_in_rows(
     ).dropna()
 
 
-def closest_peers(archive: DataFrame, places: int = 3, tile_symbols: int = TILE_SYMBOLS) -> DataFrame:
+def closest_peers(
+    archive: DataFrame, places: int = 3, tile_symbols: int = TILE_SYMBOLS
+) -> DataFrame:
     """For every symbol, the others whose returns correlate most with its own.
 
     The result is exact: a symbol's best peers overall are among its best within each tile.
@@ -62,7 +68,8 @@ def closest_peers(archive: DataFrame, places: int = 3, tile_symbols: int = TILE_
         return pd.concat(found)
 
     schema = "symbol string, peer string, shared_count bigint, correlation double"
-    ranking = Window.partitionBy("symbol").orderBy(F.bround("correlation", _DECIMALS).desc(), "peer")
+    strength = F.bround("correlation", _DECIMALS)
+    ranking = Window.partitionBy("symbol").orderBy(strength.desc(), "peer")
     return (
         map_tile_pairs(weekly_returns(archive), best_in_tiles, schema, tile_symbols)
         .withColumn("place", F.row_number().over(ranking))
@@ -82,7 +89,9 @@ def _local_roots(linked: np.ndarray) -> np.ndarray:
         reach = wider
 
 
-def clusters(archive: DataFrame, threshold: float = 0.7, tile_symbols: int = TILE_SYMBOLS) -> DataFrame:
+def clusters(
+    archive: DataFrame, threshold: float = 0.7, tile_symbols: int = TILE_SYMBOLS
+) -> DataFrame:
     """Groups of symbols joined by correlations of at least ``threshold``, directly or in a chain.
 
     A pair of tiles passes on one edge per symbol, enough to keep it connected, so a large cluster
@@ -102,7 +111,8 @@ def clusters(archive: DataFrame, threshold: float = 0.7, tile_symbols: int = TIL
         return edges[edges["links"] > 0]
 
     schema = "symbol string, hub string, links bigint"
-    edges = materialize(map_tile_pairs(weekly_returns(archive), spanning_edges, schema, tile_symbols))
+    weeks = weekly_returns(archive)
+    edges = materialize(map_tile_pairs(weeks, spanning_edges, schema, tile_symbols))
     roots = connected_components(edges.select("symbol", "hub"))
     sizes = roots.groupBy(F.col("root").alias("cluster")).agg(F.count("*").alias("followers"))
     members = (

@@ -85,7 +85,8 @@ def connections(daily: DataFrame, silence_seconds: int = SILENCE_SECONDS) -> Dat
     """Join daily sessions across midnight and number each stream's connections from 1."""
     pause = F.col("time") - F.unix_micros("previous.session_end")
     opens = F.coalesce(pause > silence_seconds * SECOND_US, F.lit(True))
-    pieces = _BY_STREAM.with_previous(daily.withColumn("time", F.unix_micros("session_start")))
+    timed = daily.withColumn("time", F.unix_micros("session_start"))
+    pieces = _BY_STREAM.with_previous(_BY_STREAM.blocks(timed))
     return (
         _BY_STREAM.running(pieces, connection_number=Fold.sum(opens.cast("long")))
         .groupBy("stream", "connection_number")

@@ -15,7 +15,7 @@ from candlelake.functions.clock import (
     steps,
     utc_date,
 )
-from candlelake.functions.prices import positive, present
+from candlelake.functions.conditions import positive, present
 from candlelake.operators.selection import expand
 from candlelake.operators.series import MARKET, MINUTES, Fold, Series
 from candlelake.operators.silver import closed, fetched_after_close, one_minute
@@ -34,7 +34,7 @@ def _whole_minutes(candles: DataFrame) -> DataFrame:
 def _closed_starts(updates: DataFrame) -> DataFrame:
     """The on-grid starts that have a closed update, each with the ``previous`` one."""
     usable = closed(updates).where(present(*CANDLE_KEY) & on_grid(START, interval_ms()))
-    return _SERIES.with_previous(usable.select(*CANDLE_KEY))
+    return _SERIES.with_previous(_SERIES.blocks(usable.select(*CANDLE_KEY)))
 
 
 def candle_gaps(updates: DataFrame) -> DataFrame:
@@ -90,7 +90,9 @@ def daily_completeness(updates: DataFrame, fetched: DataFrame) -> DataFrame:
 
     is_live, is_streamed = F.col("is_closed"), F.col("is_streamed")
     bit = lowest_bits(steps(F.pmod(START, F.lit(HOUR_MS)), MINUTE_MS)) + 1
-    streamed = _whole_minutes(updates).select(*MINUTE_KEY, is_live, F.lit(True).alias("is_streamed"))
+    streamed = _whole_minutes(updates).select(
+        *MINUTE_KEY, is_live, F.lit(True).alias("is_streamed")
+    )
     supplied = _whole_minutes(fetched_after_close(fetched)).select(
         *MINUTE_KEY, F.lit(False).alias("is_closed"), F.lit(False).alias("is_streamed")
     )
@@ -157,7 +159,7 @@ def shared_outages(updates: DataFrame) -> DataFrame:
         changes(spans, "begin", "end", active=1, lacking=0)
         .unionByName(changes(gaps, "gap_start_ms", "gap_end_ms", active=0, lacking=1))
         .groupBy(START)
-        .agg(F.sum(active_change).alias("active_change"), F.sum(lacking_change).alias("lacking_change"))
+        .agg(*(F.sum(name).alias(name) for name in ("active_change", "lacking_change")))
     )
     counts = MARKET.running(
         MARKET.split(timeline), active=Fold.sum(active_change), lacking=Fold.sum(lacking_change)
@@ -165,7 +167,7 @@ def shared_outages(updates: DataFrame) -> DataFrame:
     down = is_down(F.col("lacking"), F.col("active"))
     was_down = is_down(F.col("lacking") - lacking_change, F.col("active") - active_change)
     turns = counts.where(down != was_down).select(START, was_down.alias("is_recovery"))
-    outages = MARKET.with_previous(materialize(turns)).where("is_recovery").select(
+    outages = MARKET.with_previous(MARKET.split(materialize(turns))).where("is_recovery").select(
         F.col(f"previous.{START}").alias("outage_start_ms"), F.col(START).alias("outage_end_ms")
     )
 
@@ -187,15 +189,14 @@ def shared_outages(updates: DataFrame) -> DataFrame:
 def fill_gaps(archive: DataFrame) -> DataFrame:
     """An unbroken minute series per symbol: a missing minute repeats the last close, untraded."""
     amounts = ("base_volume", "quote_volume", "trade_count")
-    usable = archive.where(positive("close_price"))
-    real = MINUTES.blocks(usable.select(*MINUTE_KEY, *PRICES, *amounts)).select(
-        *MINUTE_KEY, *PRICES, *amounts, F.lit(0).cast("long").alias("minutes_stale")
-    )
+    usable = archive.where(positive("close_price")).select(*MINUTE_KEY, *PRICES, *amounts)
+    blocks = MINUTES.blocks(usable)
+    real = blocks.select(*usable.columns, F.lit(0).cast("long").alias("minutes_stale"))
+
     last_seen = F.col(f"previous.{START}")
-    neighbours = MINUTES.with_previous(usable.select(*MINUTE_KEY, "close_price"))
-    filled = expand(
-        neighbours, "minute", last_seen + MINUTE_MS, F.col(START) - MINUTE_MS, MINUTE_MS
-    ).select(
+    neighbours = MINUTES.with_previous(blocks.select(*MINUTES.block_keys, START, "close_price"))
+    first, last = last_seen + MINUTE_MS, F.col(START) - MINUTE_MS
+    filled = expand(neighbours, "minute", first, last, MINUTE_MS).select(
         "symbol",
         F.col("minute").alias(START),
         *(F.col("previous.close_price").alias(name) for name in PRICES),
@@ -203,4 +204,4 @@ def fill_gaps(archive: DataFrame) -> DataFrame:
         steps(F.col("minute") - last_seen, MINUTE_MS).alias("minutes_stale"),
     )
     is_filled = (F.col("minutes_stale") > 0).alias("is_filled")
-    return real.unionByName(filled).select(*real.columns[:-1], is_filled, "minutes_stale")
+    return real.unionByName(filled).select(*usable.columns, is_filled, "minutes_stale")

@@ -25,8 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _is_stars(links: DataFrame) -> bool:
     """Whether every node that links to a smaller one has no other link."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("is_leaf", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("links"))
-    return degrees.where((F.col("is_leaf") == 1) & (F.col("links") > 1)).isEmpty()
+    is_entangled = (F.max("is_leaf") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_entangled.alias("entangled")).where("entangled").isEmpty()
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its smaller end on to that end's smallest neighbour."""
     onward = _smallest_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    moved = links.join(onward, "root", "left")
+    return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

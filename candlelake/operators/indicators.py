@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlelake.functions.clock import DAY_MS, MINUTE_MS, floor_to
-from candlelake.functions.prices import UNITS_PER_PRICE, per_positive, positive, units
+from candlelake.functions.conditions import positive
+from candlelake.functions.prices import UNITS_PER_PRICE, per_positive, units
 from candlelake.operators.series import BLOCK, MINUTES
 from candlelake.schema import MINUTE_KEY, PRICE, PRICES, START, TOTAL
 
@@ -79,7 +80,9 @@ def rolling_ticker(archive: DataFrame, window_minutes: Sequence[int] = (60, 1440
     )
 
 
-def moving_average_bands(archive: DataFrame, candles: int = 20, deviations: float = 2.0) -> DataFrame:
+def moving_average_bands(
+    archive: DataFrame, candles: int = 20, deviations: float = 2.0
+) -> DataFrame:
     """The mean of the last ``candles`` closes, with bands some standard deviations around it."""
     closes = archive.where(positive("close_price")).select(*MINUTE_KEY, "close_price")
     frame = MINUTES.window.rowsBetween(1 - candles, 0)
@@ -159,9 +162,8 @@ def macd(archive: DataFrame) -> DataFrame:
 def strength_and_range(archive: DataFrame) -> DataFrame:
     """Wilder's relative strength index and average true range over each symbol's whole history."""
     n = STRENGTH_PERIODS
-    candles = archive.where(positive(*PRICES)).select(
-        *MINUTE_KEY, *(units(F.col(f"{name}_price")).alias(name) for name in ("high", "low", "close"))
-    )
+    prices = [units(F.col(f"{name}_price")).alias(name) for name in ("high", "low", "close")]
+    candles = archive.where(positive(*PRICES)).select(*MINUTE_KEY, *prices)
     high, low, close, before = (F.col(name) for name in ("high", "low", "close", "before"))
     moves = {
         "gain": F.greatest(close - before, F.lit(0.0)),
@@ -170,8 +172,10 @@ def strength_and_range(archive: DataFrame) -> DataFrame:
     }
     # With n + 1 borrowed rows, `seen` is the true count of earlier candles until it exceeds n.
     seen = F.col("seen")
-    numbered = MINUTES.blocks(candles, earlier=n + 1).withColumns(
-        {"before": F.lag(close).over(MINUTES.window), "seen": F.row_number().over(MINUTES.window) - 1}
+    numbered = MINUTES.blocks(candles, earlier=n + 1).select(
+        "*",
+        F.lag(close).over(MINUTES.window).alias("before"),
+        (F.row_number().over(MINUTES.window) - 1).alias("seen"),
     )
     so_far = MINUTES.window.rowsBetween(Window.unboundedPreceding, 0)
 
@@ -179,7 +183,7 @@ def strength_and_range(archive: DataFrame) -> DataFrame:
         first_moves = F.sum(F.when(seen.between(1, n), move)).over(so_far)
         return F.when(seen < n, 0.0).when(seen == n, first_moves).otherwise(move) / n
 
-    inputs = numbered.withColumns({f"new_{name}": contribution(move) for name, move in moves.items()})
+    inputs = numbered.withColumns({f"new_{name}": contribution(moves[name]) for name in moves})
     smoothed = MINUTES.recurrences(
         inputs.where(MINUTES.is_own), **{name: (1 - 1 / n, F.col(f"new_{name}")) for name in moves}
     )

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlelake.functions.clock import HOUR_MS, floor_to, hour_of_day, utc_date
-from candlelake.functions.prices import per_positive, positive, units
+from candlelake.functions.conditions import positive
+from candlelake.functions.prices import UNITS_PER_PRICE, per_positive, units
 from candlelake.operators.returns import minute_returns
 from candlelake.operators.risk import QUANTILE_ACCURACY
 from candlelake.operators.series import BLOCK, MARKET, MINUTES, Fold
@@ -28,11 +29,12 @@ def volume_profile(archive: DataFrame, instruments: DataFrame, level_ticks: int
     )
     by_volume = Window.partitionBy("symbol", BLOCK).orderBy(F.desc("base_volume"), "price_level")
     whole_day = by_volume.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    day_volume = F.sum("base_volume").over(whole_day)
     return levels.select(
         "symbol",
         utc_date(BLOCK).alias("trade_date"),
         *levels.columns[2:],
-        per_positive(F.col("base_volume"), F.sum("base_volume").over(whole_day)).alias("volume_share"),
+        per_positive(F.col("base_volume"), day_volume).alias("volume_share"),
         (F.row_number().over(by_volume) == 1).alias("is_peak"),
     )
 
@@ -114,7 +116,7 @@ def breakaways(
     """Minute candles whose move differs from the lead symbol's by more than ``threshold``."""
 
     def whole_units(name: str) -> Column:
-        return (F.col(name) * 10**PRICE.scale).cast("decimal(20,0)")
+        return (F.col(name) * UNITS_PER_PRICE).cast("decimal(20,0)")
 
     def moves(rows: DataFrame, side: str) -> DataFrame:
         return rows.where(positive("open_price", "close_price")).select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from candlelake.functions.clock import SECOND_MS, date_and_hour, floor_to, iso_utc
+from candlelake.functions.conditions import first_true
 from candlelake.functions.jsontext import (
     compact,
     convert,
@@ -14,7 +15,6 @@ from candlelake.functions.jsontext import (
     string_value,
     with_json,
 )
-from candlelake.functions.prices import first_true
 from candlelake.schema import BRONZE, CANDLE_KEYS, MESSAGE_KEYS, START, TEXT, record
 
 SOURCE_SYSTEM = "exchange"

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.functions.clock import MINUTE_MS, interval_ms, on_grid, steps
-from candlelake.functions.prices import all_of, any_of, first_true, outside_range, positive, present
+from candlelake.functions.conditions import all_of, any_of, first_true, positive, present
+from candlelake.functions.prices import is_off_step
 from candlelake.operators.series import MINUTES
 from candlelake.operators.silver import final_candles, one_minute, supplied_candles, with_origin
 from candlelake.schema import (
@@ -28,7 +29,10 @@ def quality_rules() -> dict[str, Column]:
     return {
         "null_key": ~present(*CANDLE_KEY),
         "null_price": ~present(*PRICES),
-        "outside_range": outside_range(),
+        "outside_range": any_of(
+            ~F.col(name).between(F.col("low_price"), F.col("high_price"))
+            for name in ("open_price", "close_price")
+        ),
         "non_positive_price": ~positive(*PRICES),
         "negative_volume": any_of(F.col(name) < 0 for name in VOLUMES),
         "taker_above_total": any_of(
@@ -111,7 +115,7 @@ def trade_id_breaks(updates: DataFrame) -> DataFrame:
     traded = finals.where(positive("trade_count") & present(*ids)).select(*MINUTE_KEY, *ids)
     difference = F.col("first_trade_id") - F.col("previous.last_trade_id") - 1
     return (
-        MINUTES.with_previous(traded)
+        MINUTES.with_previous(MINUTES.split(traded))
         .where(difference != 0)
         .select(
             *MINUTE_KEY,
@@ -187,17 +191,18 @@ def five_minute_check(updates: DataFrame) -> DataFrame:
 def listing_check(updates: DataFrame, instruments: DataFrame) -> DataFrame:
     """Per symbol: is it listed, and how many updates have a price off its price step?"""
     tick = F.when(positive("tick_size"), F.col("tick_size"))
-    off_tick = any_of(F.col(name) % tick != 0 for name in PRICES)
+    off_tick = any_of(is_off_step(F.col(name), tick) for name in PRICES)
     listing = instruments.select("symbol", "tick_size", F.lit(True).alias("is_listed"))
     return (
         updates.where(present("symbol"))
         .join(listing, "symbol", "left")
+        .withColumn("is_off", off_tick)
         .groupBy("symbol")
         .agg(
             F.count("*").alias("row_count"),
             (F.count("is_listed") > 0).alias("is_listed"),
-            F.when(F.count(tick) > 0, F.count_if(off_tick)).alias("off_tick_count"),
-            F.min(F.when(off_tick, F.col("event_time_ms"))).alias("first_off_tick_ms"),
+            F.when(F.count(tick) > 0, F.count_if("is_off")).alias("off_tick_count"),
+            F.min(F.when(F.col("is_off"), F.col("event_time_ms"))).alias("first_off_tick_ms"),
         )
     )
 

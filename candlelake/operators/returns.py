@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.functions.clock import MINUTE_MS, WEEK_MS, floor_to
-from candlelake.functions.prices import positive, present, units
+from candlelake.functions.conditions import positive, present
+from candlelake.functions.prices import units
 from candlelake.operators.series import MINUTES, Series
 from candlelake.schema import MINUTE_KEY, START
 
@@ -16,7 +17,7 @@ BUCKETS = Series(("symbol",), "bucket", WEEK_MS)
 
 def _closes(archive: DataFrame, *extra: Column) -> DataFrame:
     close = units(F.col("close_price")).alias("close")
-    return archive.where(present(*MINUTE_KEY) & positive("close_price")).select(*MINUTE_KEY, close, *extra)
+    return archive.where(positive("close_price")).select(*MINUTE_KEY, close, *extra)
 
 
 def _with_growth(closes: DataFrame, series: Series, step: int) -> DataFrame:

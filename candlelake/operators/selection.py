@@ -37,6 +37,6 @@ def expand(ranges: DataFrame, name: str, first: Column, last: Column, step: int)
     pieces = ranges.where(first <= last).withColumn(
         "piece", F.explode(F.sequence(first, last, F.lit(length)))
     )
-    spread = pieces.repartition(task_count(ranges.sparkSession), *pieces.columns)
-    piece_end = F.least(last, F.col("piece") + (length - step))
-    return spread.withColumn(name, F.explode(F.sequence("piece", piece_end, F.lit(step)))).drop("piece")
+    dealt_out = pieces.repartition(task_count(ranges.sparkSession), *pieces.columns)
+    values = F.sequence("piece", F.least(last, F.col("piece") + (length - step)), F.lit(step))
+    return dealt_out.withColumn(name, F.explode(values)).drop("piece")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlelake.functions.clock import DAY_MS, floor_to
+from candlelake.functions.conditions import present
 from candlelake.schema import START
 
 # The column that holds the start time of a row's block.
@@ -49,7 +50,11 @@ class Fold:
 
 @dataclass(frozen=True)
 class Series:
-    """Rows identified by non-null ``keys``, ordered by the integer ``time``, in ``width`` blocks."""
+    """Rows identified by ``keys`` and ordered by the integer ``time``, in blocks of ``width``.
+
+    Start with ``split`` for rows that are distinct, or with ``blocks`` for rows that have copies.
+    The other methods take the result of either.
+    """
 
     keys: tuple[str, ...]
     time: str
@@ -70,12 +75,18 @@ class Series:
         return floor_to(self.time, self.width) == F.col(BLOCK)
 
     def split(self, rows: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
-        """Assign rows to blocks. A block borrows the rows up to ``before`` and ``after`` it."""
-        if not before and not after:
-            return rows.withColumn(BLOCK, floor_to(self.time, self.width))
-        first = floor_to(F.col(self.time) - after, self.width)
-        last = floor_to(F.col(self.time) + before, self.width)
-        return rows.withColumn(BLOCK, F.explode(F.sequence(first, last, F.lit(self.width))))
+        """Assign rows to blocks. A block borrows the rows up to ``before`` and ``after`` it.
+
+        A row with a null key or time belongs to no series.
+        """
+        block = floor_to(self.time, self.width)
+        if before or after:
+            first = floor_to(F.col(self.time) - after, self.width)
+            last = floor_to(F.col(self.time) + before, self.width)
+            block = F.explode(F.sequence(first, last, F.lit(self.width)))
+        # Joining the summaries would infer this filter for one side only. With it on both, rows
+        # and summaries come from one scan and one shuffle.
+        return rows.withColumn(BLOCK, block).where(present(*self.block_keys))
 
     def gather(self, blocks: DataFrame, earlier: int = 0) -> DataFrame:
         """Bring each block together without copies, and lend it the ``earlier`` rows before it.
@@ -84,24 +95,20 @@ class Series:
         need no further one. Rows of a series that share a time must be copies, which bounds a block
         by its width: a day of minute candles has 1,440 rows.
         """
-        values = [name for name in blocks.columns if name not in (*self.block_keys, self.time)]
-        packed = blocks.groupBy(*self.block_keys).agg(
-            F.collect_set(F.struct(self.time, *values)).alias("rows")
-        )
+        packed = blocks.groupBy(*self.block_keys).agg(F.collect_set(self._row(blocks)).alias("own"))
         if not earlier:
-            return packed.select(*self.block_keys, F.inline("rows"))
+            return packed.select(*self.block_keys, F.inline("own"))
 
         def newest(rows: Column) -> Column:
             return F.slice(F.sort_array(rows, asc=False), 1, earlier)
 
         # No block is empty, so the last n rows lie within the last n blocks.
         tails = F.collect_list("tail").over(self._across_blocks.rowsBetween(-earlier, -1))
-        lent = packed.select(*self.block_keys, newest(F.col("rows")).alias("tail")).select(
+        loans = packed.select(*self.block_keys, newest(F.col("own")).alias("tail")).select(
             *self.block_keys, newest(F.flatten(tails)).alias("lent")
         )
-        return packed.join(lent, self.block_keys).select(
-            *self.block_keys, F.inline(F.concat("lent", "rows"))
-        )
+        all_rows = F.coalesce(F.concat("lent", "own"), "own")
+        return self._join(packed, loans).select(*self.block_keys, F.inline(all_rows))
 
     def blocks(
         self, rows: DataFrame, before: int = 0, after: int = 0, earlier: int = 0
@@ -111,28 +118,28 @@ class Series:
             raise ValueError("Rows can be borrowed by time or by count, not both at once")
         return self.gather(self.split(rows, before, after), earlier)
 
-    def with_previous(self, rows: DataFrame) -> DataFrame:
-        """The distinct rows, each with the struct ``previous``: the row before it in its series."""
-        values = [name for name in rows.columns if name not in self.keys]
-        previous = F.lag(F.struct(*values)).over(self.window)
-        return self.blocks(rows, earlier=1).withColumn("previous", previous).where(self.is_own)
+    def with_previous(self, blocks: DataFrame) -> DataFrame:
+        """Add the struct ``previous``: the row before each row in its series, however far back."""
+        row = self._row(blocks)
+        tails = blocks.groupBy(*self.block_keys).agg(F.max(row).alias("carried"))
+        carries = tails.withColumn("carried", F.lag("carried").over(self._across_blocks))
+        previous = F.coalesce(F.lag(row).over(self.window), "carried")
+        joined = self._join(blocks, carries.where(present("carried")))
+        return joined.withColumn("previous", previous).drop("carried")
 
     def running(self, blocks: DataFrame, inclusive: bool = True, **folds: Fold) -> DataFrame:
-        """Add each fold over all rows of the series up to, or else strictly before, a row's time."""
+        """Add each fold over all rows of the series up to, or strictly before, a row's time."""
         earlier_blocks = self._across_blocks.rowsBetween(Window.unboundedPreceding, -1)
         so_far = self.window.rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-        totals = blocks.groupBy(*self.block_keys).agg(
-            *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
-        )
-        carried = F.struct(
-            *(fold.aggregate(F.col(name)).over(earlier_blocks).alias(name) for name, fold in folds.items())
-        )
-        results = {
-            name: fold.merge(F.col("carried")[name], fold.aggregate(fold.value).over(so_far))
-            for name, fold in folds.items()
-        }
-        carries = totals.select(*self.block_keys, carried.alias("carried"))
-        return blocks.join(carries, self.block_keys).withColumns(results).drop("carried")
+        totals, carried, results = [], [], {}
+        for name, fold in folds.items():
+            total = fold.aggregate(fold.value)
+            totals.append(total.alias(name))
+            carried.append(fold.aggregate(F.col(name)).over(earlier_blocks).alias(name))
+            results[name] = fold.merge(F.col(f"carried.{name}"), total.over(so_far))
+        summaries = blocks.groupBy(*self.block_keys).agg(*totals)
+        carries = summaries.select(*self.block_keys, F.struct(*carried).alias("carried"))
+        return self._join(blocks, carries).withColumns(results).drop("carried")
 
     def recurrences(self, blocks: DataFrame, **terms: tuple[float, Column]) -> DataFrame:
         """Add, for each ``(decay, value)``, the state ``decay * previous state + value``.
@@ -141,44 +148,19 @@ class Series:
         What earlier blocks leave behind is added from their summaries. The weights must stay in the
         range of a double: a block of 1,440 rows allows decays from 0.65 up.
         """
-        numbered = blocks.withColumn("place", F.row_number().over(self.window))
-        weighted = {
-            name: value * F.pow(F.lit(decay), -F.col("place"))
-            for name, (decay, value) in terms.items()
-        }
-        summaries = (
-            numbered.groupBy(*self.block_keys)
-            .agg(F.count("*").alias("size"), *(F.sum(w).alias(n) for n, w in weighted.items()))
-            .withColumn("offset", F.sum("size").over(self._across_blocks) - F.col("size"))
-            .withColumn("end", F.col("offset") + F.col("size"))
-        )
-        # A block further back than this many rows has a weight of exactly zero.
-        slowest = max(decay for decay, _ in terms.values())
-        reach = 2 * math.ceil(_UNDERFLOW_EXPONENT / -math.log(slowest))
-        within_reach = Window.partitionBy(*self.keys).orderBy("offset").rangeBetween(-reach, -1)
-        left_behind = F.struct(
-            "end",
-            *((F.col(n) * F.pow(F.lit(decay), "size")).alias(n) for n, (decay, _) in terms.items()),
-        )
-
-        def inherited(name: str, decay: float) -> Column:
-            def add(total: Column, block: Column) -> Column:
-                return total + block[name] * F.pow(F.lit(decay), F.col("offset") - block["end"])
-
-            return F.aggregate("earlier", F.lit(0.0), add).alias(name)
-
-        carries = summaries.withColumn("earlier", F.collect_list(left_behind).over(within_reach))
-        carries = carries.select(
-            *self.block_keys,
-            F.struct(*(inherited(n, decay) for n, (decay, _) in terms.items())).alias("carried"),
-        )
         so_far = self.window.rowsBetween(Window.unboundedPreceding, 0)
-        local = numbered.withColumns({n: F.sum(w).over(so_far) for n, w in weighted.items()})
-        states = {
-            name: (F.col("carried")[name] + F.col(name)) * F.pow(F.lit(decay), "place")
-            for name, (decay, _) in terms.items()
-        }
-        return local.join(carries, self.block_keys).withColumns(states).drop("carried", "place")
+        end_states, sums, states = [], {}, {}
+        for name, (decay, value) in terms.items():
+            faded = F.pow(F.lit(decay), "place")
+            total = F.sum(value / faded)
+            end_states.append((total * F.min(faded)).alias(name))
+            sums[name] = total.over(so_far)
+            states[name] = (F.col(f"carried.{name}") + F.col(name)) * faded
+        numbered = blocks.withColumn("place", F.row_number().over(self.window))
+        summaries = numbered.groupBy(*self.block_keys).agg(F.count("*").alias("size"), *end_states)
+        carries = self._inherited(summaries, {name: decay for name, (decay, _) in terms.items()})
+        joined = self._join(numbered.withColumns(sums), carries)
+        return joined.withColumns(states).drop("carried", "place")
 
     def with_totals(self, blocks: DataFrame, *by: str, **aggregates: Column) -> DataFrame:
         """Add aggregates over each whole series, or over its groups ``by`` further columns.
@@ -189,7 +171,7 @@ class Series:
             *(aggregate.alias(name) for name, aggregate in aggregates.items()),
             F.collect_set(BLOCK).alias(BLOCK),
         )
-        return blocks.join(totals.withColumn(BLOCK, F.explode(BLOCK)), [*self.block_keys, *by])
+        return self._join(blocks, totals.withColumn(BLOCK, F.explode(BLOCK)), *by)
 
     def latest_at(self, probes: DataFrame, facts: DataFrame) -> DataFrame:
         """An as-of lookup: for each distinct probe, the newest fact at or before its time.
@@ -197,17 +179,46 @@ class Series:
         The fact's columns are null where there is none. There is no limit on a fact's age.
         """
         place = [*self.keys, self.time]
-        values = [name for name in facts.columns if name not in place]
-        timeline = facts.select(*place, F.struct(self.time, *values).alias("fact")).unionByName(
+        timeline = facts.select(*place, self._row(facts).alias("fact")).unionByName(
             probes.select(*place), allowMissingColumns=True
         )
         known = self.running(self.blocks(timeline), latest=Fold.max(F.col("fact")))
-        return known.where(F.col("fact").isNull()).select(*place, *(f"latest.{v}" for v in values))
+        values = (f"latest.{name}" for name in facts.columns if name not in place)
+        return known.where(F.col("fact").isNull()).select(*place, *values)
 
     @property
     def _across_blocks(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(BLOCK)
 
+    def _row(self, rows: DataFrame) -> Column:
+        """A row's time and values as a struct, which compares by time."""
+        values = (name for name in rows.columns if name not in (*self.block_keys, self.time))
+        return F.struct(self.time, *values)
+
+    def _join(self, blocks: DataFrame, summaries: DataFrame, *by: str) -> DataFrame:
+        """As a left join, this can broadcast the summaries but never the rows."""
+        return blocks.join(summaries, [*self.block_keys, *by], "left")
+
+    def _inherited(self, summaries: DataFrame, decays: dict[str, float]) -> DataFrame:
+        """The states that each block starts with, from the states that earlier ones leave alone."""
+        # A block further back than this many rows has a weight of exactly zero.
+        reach = 2 * math.ceil(_UNDERFLOW_EXPONENT / -math.log(max(decays.values())))
+        within_reach = Window.partitionBy(*self.keys).orderBy("offset").rangeBetween(-reach, -1)
+
+        def state(name: str) -> Column:
+            def add(total: Column, block: Column) -> Column:
+                rows_since = F.col("offset") - block["end"]
+                return total + block[name] * F.pow(F.lit(decays[name]), rows_since)
+
+            return F.aggregate("earlier", F.lit(0.0), add).alias(name)
+
+        return (
+            summaries.withColumn("end", F.sum("size").over(self._across_blocks))
+            .withColumn("offset", F.col("end") - F.col("size"))
+            .withColumn("earlier", F.collect_list(F.struct("end", *decays)).over(within_reach))
+            .select(*self.block_keys, F.struct(*map(state, decays)).alias("carried"))
+        )
+
 
 # Each symbol's minute candles, and figures for the whole market, in blocks of one UTC day.
 MINUTES = Series(("symbol",), START, DAY_MS)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.functions.clock import MINUTE_MS, floor_to
-from candlelake.functions.prices import any_of, positive, present
+from candlelake.functions.conditions import any_of, positive, present
 from candlelake.operators.selection import best_per_key, expand
 from candlelake.operators.series import Fold, Series
 from candlelake.schema import CANDLE, CANDLE_KEY, SILVER, START, TOTAL
@@ -21,7 +21,7 @@ from candlelake.schema import CANDLE, CANDLE_KEY, SILVER, START, TOTAL
 # What makes one update of a candle newer than another.
 UPDATE_RANK = ("event_time_ms", "last_trade_id", "ingestion_time")
 
-_CANDLE_UPDATES = Series(CANDLE_KEY, "event_time_ms", 5 * MINUTE_MS)
+_CANDLE_UPDATES = Series(CANDLE_KEY, "event_time_ms", 15 * MINUTE_MS)
 
 
 def closed(updates: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ def final_candles(updates: DataFrame, columns: Sequence[str] = tuple(SILVER.name
     """The final candle of every key that has one. Only the key and ``columns`` are read."""
     wanted = list(dict.fromkeys((*CANDLE_KEY, *columns)))
     candidates = closed(updates).where(present(*CANDLE_KEY))
-    return newest_candles(candidates.select(*dict.fromkeys((*wanted, *UPDATE_RANK)))).select(*wanted)
+    ranked = candidates.select(*dict.fromkeys((*wanted, *UPDATE_RANK)))
+    return newest_candles(ranked).select(*wanted)
 
 
 def newest_candles(candles: DataFrame) -> DataFrame:
@@ -67,17 +68,14 @@ def fetched_after_close(fetched: DataFrame) -> DataFrame:
 def supplied_candles(fetched: DataFrame) -> DataFrame:
     """The supplied candle of every key that has one, with its ``fetch_id``."""
     rank = ("fetched_at", "fetch_id")
-    candidates = fetched_after_close(fetched).where(present(*CANDLE_KEY))
-    return best_per_key(candidates.select(*CANDLE.names, *rank), CANDLE_KEY, rank).drop("fetched_at")
+    candidates = fetched_after_close(fetched).select(*CANDLE.names, *rank)
+    return best_per_key(candidates.where(present(*CANDLE_KEY)), CANDLE_KEY, rank).drop("fetched_at")
 
 
 def with_origin(candles: DataFrame, origin: str) -> DataFrame:
     """Candles as silver rows. Fetched candles have no trade ids, event or ingestion time."""
-    columns = [
-        field.name if field.name in candles.columns else F.lit(None).cast(field.dataType).alias(field.name)
-        for field in SILVER
-    ]
-    return candles.select(*columns, F.lit(origin).alias("origin"))
+    absent = {c.name: F.lit(None).cast(c.dataType) for c in SILVER if c.name not in candles.columns}
+    return candles.withColumns(absent).select(*SILVER.names, F.lit(origin).alias("origin"))
 
 
 def update_increments(updates: DataFrame) -> DataFrame:
@@ -87,7 +85,7 @@ def update_increments(updates: DataFrame) -> DataFrame:
     usable = updates.where(present(*key, *totals)).select(*key, *rank, *totals)
     kept = best_per_key(usable, key, rank).drop(*rank)
     base, quote, trades = (F.col(name) - F.zeroifnull(f"previous.{name}") for name in totals)
-    added = _CANDLE_UPDATES.with_previous(kept).select(
+    added = _CANDLE_UPDATES.with_previous(_CANDLE_UPDATES.split(kept)).select(
         *key,
         base.cast(TOTAL).alias("base_added"),
         quote.cast(TOTAL).alias("quote_added"),
@@ -120,8 +118,9 @@ def price_as_known(updates: DataFrame, every_ms: int = 5 * MINUTE_MS) -> DataFra
     )
     # A row answers for the marks that passed since the last update of the row before it.
     first = F.coalesce(floor_to("earlier_received", step) + step, "mark")
+    own_quote = F.when(F.col("as_of") == F.col("mark"), F.col("quote"))
     answered = expand(known, "as_of", first, floor_to("received", step), step).withColumn(
-        "quote", F.greatest("earlier_quote", F.when(F.col("as_of") == F.col("mark"), F.col("quote")))
+        "quote", F.greatest("earlier_quote", own_quote)
     )
     as_of = F.timestamp_micros("as_of")
     return answered.select(

@@ -73,7 +73,8 @@ def map_tile_pairs(
     paired = (
         weeks.withColumn("tile", F.pmod(F.hash("symbol"), F.lit(tile_count)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(tile_count - 1))))
-        .withColumns({"left_tile": F.least("tile", "partner"), "right_tile": F.greatest("tile", "partner")})
+        .withColumn("left_tile", F.least("tile", "partner"))
+        .withColumn("right_tile", F.greatest("tile", "partner"))
     )
 
     def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

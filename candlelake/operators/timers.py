@@ -65,7 +65,7 @@ def _label(
 
 
 def _links(block: pa.Table, silence: int | None) -> tuple[np.ndarray, ...]:
-    """Times, resulting deadlines, which rows follow a pause, and the next restart after each row."""
+    """Per row: its time and deadline, whether it follows a pause, and the next restart after it."""
     time, until, last = (block[name].to_numpy() for name in ("time", "until", "last"))
     paused = np.zeros(len(time), dtype=bool)
     if silence is not None:

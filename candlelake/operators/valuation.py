@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.functions.clock import DAY_MS, HOUR_MS, floor_to, parse_date_ms, utc_date
-from candlelake.functions.prices import positive, present
+from candlelake.functions.conditions import positive, present
 from candlelake.operators.series import BLOCK, MINUTES, Series
 from candlelake.schema import MINUTE_KEY, START
 from candlelake.session import materialize
@@ -40,8 +40,8 @@ def triangular_spreads(archive: DataFrame, instruments: DataFrame, main_asset: s
 
     def leg_closes(side: str) -> DataFrame:
         asset = f"{side}_asset"
-        used = legs.select("symbol", F.col("base_asset").alias(asset)).join(crosses, asset, "left_semi")
-        closes = traded.join(used, "symbol").distinct()
+        by_asset = legs.select("symbol", F.col("base_asset").alias(asset))
+        closes = traded.join(by_asset.join(crosses, asset, "left_semi"), "symbol").distinct()
         return closes.withColumnsRenamed({"symbol": f"{side}_leg", "close": f"{side}_close"})
 
     names = ("cross_symbol", "base_leg", "quote_leg")
@@ -88,6 +88,7 @@ def turnover_rollup(archive: DataFrame, instruments: DataFrame) -> DataFrame:
     parents = totals.where(depth > 0).select(
         "quote_asset", F.col("trade_date").alias("parent"), F.col("quote_volume").alias("whole")
     )
+    share = F.try_divide(F.col("quote_volume").cast("double"), F.col("whole").cast("double"))
     return (
         totals.withColumn("parent", F.when(depth == 0, F.col("trade_date")).when(depth == 1, ALL))
         .join(parents, ["quote_asset", "parent"], "left")
@@ -98,7 +99,7 @@ def turnover_rollup(archive: DataFrame, instruments: DataFrame) -> DataFrame:
             F.coalesce("symbol", F.lit(ALL)).alias("symbol"),
             *amounts,
             "symbol_count",
-            F.try_divide(F.col("quote_volume").cast("double"), F.col("whole").cast("double")).alias("share"),
+            share.alias("share"),
         )
     )
 

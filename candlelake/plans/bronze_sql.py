@@ -58,13 +58,15 @@ HOURLY_BRONZE_RUN_SQL = f"""
     SELECT * FROM converted
     UNION ALL
     SELECT symbol, date, hour, {_COUNTS}, max(event_time_ms), NULL
-    FROM ({BRONZE_PARQUET_SINK_SQL}) ANTI JOIN converted USING (symbol, date, hour) GROUP BY 1, 2, 3"""
+    FROM ({BRONZE_PARQUET_SINK_SQL}) ANTI JOIN converted USING (symbol, date, hour)
+    GROUP BY 1, 2, 3"""
 
 HOURLY_BRONZE_CATCHUP_SQL = f"""
     SELECT symbol, date, hour, replace(date, '-', '') || hour AS run_label, {_COUNTS},
         count(DISTINCT kline_start_time_ms) AS candle_count,
         min(kline_start_time_ms) AS first_start_ms, max(kline_start_time_ms) AS last_start_ms
-    FROM ({PLACED_LINES_SQL}) WHERE {_IN_CONVERTED_HOURS} AND lag_hours IN (0, 1) GROUP BY 1, 2, 3"""
+    FROM ({PLACED_LINES_SQL}) WHERE {_IN_CONVERTED_HOURS} AND lag_hours IN (0, 1)
+    GROUP BY 1, 2, 3"""
 
 LATE_ARRIVAL_REPAIR_SQL = f"""
     SELECT symbol, date, hour, count(*) FILTER (lag_hours IN (0, 1)) AS rows_before,
@@ -88,7 +90,9 @@ BRONZE_RETENTION_SQL = f"""
 
 TABLE_FORMAT_MIGRATION_SQL = f"""
     SELECT version, symbol, date, hour, {_COUNTS},
-        count(epoch_ms(ingestion_time) - event_time_ms) FILTER (version > 0 AND date >= '2025-03-30')
+        count(epoch_ms(ingestion_time) - event_time_ms) FILTER (version > 0
+            AND date >= '2025-03-30')
             AS latency_count,
         if(version > 0, 27, 26) AS column_count
-    FROM (SELECT *, unnest([0, 1, 2]) AS version FROM ({BRONZE_PARQUET_SINK_SQL})) GROUP BY 1, 2, 3, 4"""
+    FROM (SELECT *, unnest([0, 1, 2]) AS version FROM ({BRONZE_PARQUET_SINK_SQL}))
+    GROUP BY 1, 2, 3, 4"""

@@ -7,7 +7,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlelake.plans import bronze, gold, learning, market, quality, raw, revisions, silver, streams
+from candlelake.plans import (
+    bronze,
+    gold,
+    learning,
+    market,
+    quality,
+    raw,
+    revisions,
+    silver,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

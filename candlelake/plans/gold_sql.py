@@ -27,13 +27,16 @@ RAW_TO_GOLD_SQL = bars(
 )
 
 MULTI_TIMEFRAME_BARS_SQL = " UNION ALL ".join(
-    f"SELECT symbol, '{name}' AS timeframe, * EXCLUDE (symbol) FROM ({bars(PRICED_CANDLES_SQL, width)})"
+    f"""
+    SELECT symbol, '{name}' AS timeframe, * EXCLUDE (symbol)
+    FROM ({bars(PRICED_CANDLES_SQL, width)})"""
     for name, width in _TIMEFRAMES.items()
 )
 
 ROLLING_TICKER_SQL = " UNION ALL ".join(
     f"""(
-    SELECT symbol, kline_start_time_ms, {minutes} AS window_minutes, count(*) OVER w AS candle_count,
+    SELECT symbol, kline_start_time_ms, {minutes} AS window_minutes,
+        count(*) OVER w AS candle_count,
         max(high_price) OVER w AS high_price, min(low_price) OVER w AS low_price,
         sum(base_volume) OVER w AS base_volume, sum(quote_volume) OVER w AS quote_volume,
         (close_price - first_value(open_price) OVER w)::DECIMAL(20,8) AS price_change,
@@ -56,7 +59,8 @@ SESSION_VWAP_FLOW_SQL = f"""
             AS session_vwap,
         (2 * taker_buy_base_volume - base_volume)::DECIMAL(38,8) AS net_taker_volume,
         sum(coalesce(net_taker_volume, 0)) OVER w AS session_net_volume
-    FROM ({CLOSES_SQL}) WINDOW w AS (PARTITION BY symbol, {TRADE_DATE} ORDER BY kline_start_time_ms)"""
+    FROM ({CLOSES_SQL})
+    WINDOW w AS (PARTITION BY symbol, {TRADE_DATE} ORDER BY kline_start_time_ms)"""
 
 EMA_MACD_SQL = f"""
     WITH RECURSIVE ordered AS MATERIALIZED (
@@ -64,21 +68,25 @@ EMA_MACD_SQL = f"""
             row_number() OVER ({BY_START}) AS place
         FROM ({CLOSES_SQL})
     ), walk AS (
-        SELECT *, price AS ema_12, price AS ema_26, 0::DOUBLE AS macd_signal FROM ordered WHERE place = 1
+        SELECT *, price AS ema_12, price AS ema_26, 0::DOUBLE AS macd_signal FROM ordered
+        WHERE place = 1
         UNION ALL
         SELECT ordered.*, ema_12 + 2 / 13 * (ordered.price - ema_12) AS fast,
             ema_26 + 2 / 27 * (ordered.price - ema_26) AS slow,
             macd_signal + 2 / 10 * (fast - slow - macd_signal)
         FROM walk JOIN ordered ON ordered.symbol = walk.symbol AND ordered.place = walk.place + 1
     )
-    SELECT symbol, kline_start_time_ms, ema_12, ema_26, ema_12 - ema_26 AS macd, macd_signal FROM walk"""
+    SELECT symbol, kline_start_time_ms, ema_12, ema_26, ema_12 - ema_26 AS macd, macd_signal
+    FROM walk"""
 
 RSI_ATR_SQL = f"""
     WITH RECURSIVE moves AS MATERIALIZED (
         SELECT symbol, kline_start_time_ms, row_number() OVER ({BY_START}) AS place,
             lag(close_price) OVER ({BY_START}) AS p,
-            greatest(close_price - p, 0)::DOUBLE AS up, greatest(p - close_price, 0)::DOUBLE AS down,
-            greatest(high_price - low_price, abs(high_price - p), abs(low_price - p))::DOUBLE AS span
+            greatest(close_price - p, 0)::DOUBLE AS up,
+            greatest(p - close_price, 0)::DOUBLE AS down,
+            greatest(high_price - low_price, abs(high_price - p), abs(low_price - p))::DOUBLE
+                AS span
         FROM ({PRICED_CANDLES_SQL})
     ), walk AS (
         SELECT symbol, 15::BIGINT AS place, avg(up) AS gain, avg(down) AS loss, avg(span) AS atr

@@ -86,7 +86,9 @@ def turnover_in_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's daily turnover in the reporting currency."""
     archive, instruments = _archive_and_listing(spark, data_dir)
     rates = load(spark, data_dir, "fx_rates")
-    return valuation.turnover_in_currency(archive, instruments, rates, MAIN_ASSET, REPORTING_CURRENCY)
+    return valuation.turnover_in_currency(
+        archive, instruments, rates, MAIN_ASSET, REPORTING_CURRENCY
+    )
 
 
 def asset_valuation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,12 +63,14 @@ VOLUME_PROFILE_SQL = f"""
     SELECT *,
         base_volume::DOUBLE / (sum(base_volume) OVER (PARTITION BY symbol, trade_date))::DOUBLE
             AS volume_share,
-        row_number() OVER (PARTITION BY symbol, trade_date ORDER BY base_volume DESC, price_level) = 1
+        row_number() OVER (PARTITION BY symbol, trade_date
+            ORDER BY base_volume DESC, price_level) = 1
             AS is_peak
     FROM levels"""
 
 INTRADAY_SEASONALITY_SQL = f"""
-    SELECT symbol, hour(epoch_ms(kline_start_time_ms))::INT AS hour_of_day, count(*) AS candle_count,
+    SELECT symbol, hour(epoch_ms(kline_start_time_ms))::INT AS hour_of_day,
+        count(*) AS candle_count,
         avg(base_volume) AS mean_volume, median(base_volume::DOUBLE) AS median_volume,
         CASE WHEN min(overall) > 0 THEN mean_volume / min(overall) END AS relative_volume
     FROM (SELECT *, avg(base_volume) OVER (PARTITION BY symbol) AS overall FROM ({CLOSES_SQL}))
@@ -82,7 +84,8 @@ TOP_MOVERS_SQL = f"""
         FROM ({bars(PRICED_CANDLES_SQL, "1 hour")}) WHERE close_price <> open_price
     )
     SELECT hour_start, side,
-        (row_number() OVER (PARTITION BY hour_start, side ORDER BY abs(change_ratio) DESC, symbol))::INT
+        (row_number() OVER (PARTITION BY hour_start, side
+            ORDER BY abs(change_ratio) DESC, symbol))::INT
             AS place,
         symbol, change_ratio, candle_count
     FROM changes QUALIFY place <= 5"""
@@ -105,7 +108,8 @@ _CORRELATIONS = f"""
 
 CORRELATED_PEERS_SQL = f"""
     SELECT symbol,
-        (row_number() OVER (PARTITION BY symbol ORDER BY correlation::DECIMAL(12,10) DESC, peer))::INT
+        (row_number() OVER (PARTITION BY symbol
+            ORDER BY correlation::DECIMAL(12,10) DESC, peer))::INT
             AS place,
         peer, shared_count, correlation
     FROM ({_CORRELATIONS}) QUALIFY place <= 3"""
@@ -123,7 +127,8 @@ CORRELATION_CLUSTERS_SQL = f"""
 
 TRIANGULAR_SPREADS_SQL = f"""
     WITH traded AS (
-        SELECT symbol, base_asset, quote_asset, kline_start_time_ms AS t, close_price::DOUBLE AS price
+        SELECT symbol, base_asset, quote_asset, kline_start_time_ms AS t,
+            close_price::DOUBLE AS price
         FROM ({CLOSES_SQL}) JOIN instruments USING (symbol) WHERE trade_count > 0
     ), spreads AS (
         SELECT x.symbol AS cross_symbol, a.symbol AS base_leg, b.symbol AS quote_leg,
@@ -159,13 +164,15 @@ TURNOVER_IN_CURRENCY_SQL = f"""
         FROM instruments WHERE instruments.quote_asset = 'QUNO' GROUP BY base_asset
     ), rates AS (
         SELECT TRY_CAST(rate_date AS DATE) AS since, avg(rate) AS rate FROM fx_rates
-        WHERE currency_pair = 'QUNOZELM' AND rate IS NOT NULL AND since::VARCHAR = rate_date GROUP BY 1
+        WHERE currency_pair = 'QUNOZELM' AND rate IS NOT NULL AND since::VARCHAR = rate_date
+        GROUP BY 1
     ), routed AS (
         SELECT *, {TRADE_DATE} AS trade_date
         FROM closes LEFT JOIN instruments USING (symbol) LEFT JOIN legs USING (quote_asset)
     ), valued AS (
         SELECT routed.symbol, trade_date,
-            routed.quote_volume::DOUBLE * if(quote_asset = 'QUNO', 1, closes.close_price::DOUBLE) * rate
+            routed.quote_volume::DOUBLE * if(quote_asset = 'QUNO', 1,
+                closes.close_price::DOUBLE) * rate
                 AS amount
         FROM routed
         ASOF LEFT JOIN closes
@@ -184,7 +191,8 @@ ASSET_VALUATION_SQL = f"""
     ), assets AS (
         SELECT DISTINCT trade_date, unnest([base_asset, quote_asset]) AS asset FROM links
     ), chains AS (
-        SELECT trade_date, asset, [asset] AS visited, []::VARCHAR[] AS route, 1::DOUBLE AS unit_value
+        SELECT trade_date, asset, [asset] AS visited, []::VARCHAR[] AS route,
+            1::DOUBLE AS unit_value
         FROM assets WHERE asset = 'QUNO'
         UNION ALL
         SELECT links.trade_date, base_asset, list_append(visited, base_asset),

@@ -20,7 +20,8 @@ _RULES = {
     "null_key": f"NOT ({HAS_KEY})",
     "null_price": "open_price + high_price + low_price + close_price IS NULL",
     "outside_range": (
-        "least(open_price, close_price) < low_price OR greatest(open_price, close_price) > high_price"
+        "least(open_price, close_price) < low_price"
+        " OR greatest(open_price, close_price) > high_price"
     ),
     "non_positive_price": f"NOT ({PRICED})",
     "negative_volume": (
@@ -35,7 +36,8 @@ _RULES = {
 
 QUALITY_REPORT_SQL = " UNION ALL ".join(
     f"""
-    SELECT '{rule}' AS rule, count(*) FILTER ({is_broken}) AS violation_count, count(*) AS checked_count
+    SELECT '{rule}' AS rule, count(*) FILTER ({is_broken}) AS violation_count,
+        count(*) AS checked_count
     FROM kline_updates"""
     for rule, is_broken in _RULES.items()
 )
@@ -43,7 +45,8 @@ QUALITY_REPORT_SQL = " UNION ALL ".join(
 DUPLICATE_DELIVERY_REPORT_SQL = f"""
     WITH everything AS (SELECT stream, count(*) AS row_count FROM kline_updates GROUP BY ALL),
     deliveries AS (
-        SELECT stream, count(*) AS delivered FROM (SELECT DISTINCT * FROM kline_updates) GROUP BY ALL
+        SELECT stream, count(*) AS delivered FROM (SELECT DISTINCT * FROM kline_updates)
+        GROUP BY ALL
     ), contents AS (
         SELECT stream, count(*) AS sent
         FROM (SELECT DISTINCT * EXCLUDE (ingestion_time) FROM kline_updates) GROUP BY ALL
@@ -51,7 +54,8 @@ DUPLICATE_DELIVERY_REPORT_SQL = f"""
         SELECT stream, count(DISTINCT struct_pack({MEASURES})) FILTER (is_closed) AS closes
         FROM kline_updates WHERE {HAS_KEY} GROUP BY stream, {CANDLE_KEY}
     )
-    SELECT stream, row_count, row_count - delivered AS copy_count, delivered - sent AS redelivery_count,
+    SELECT stream, row_count, row_count - delivered AS copy_count,
+        delivered - sent AS redelivery_count,
         count(closes) AS candle_count, count(*) FILTER (closes > 1) AS conflict_count
     FROM everything JOIN deliveries USING (stream) JOIN contents USING (stream)
         LEFT JOIN candles USING (stream)
@@ -98,12 +102,15 @@ DAILY_COMPLETENESS_SQL = f"""
         FROM seen GROUP BY symbol
     ), classed AS (
         SELECT symbol, CAST(epoch_ms(minute) AS DATE) AS trade_date,
-            CASE WHEN is_live THEN 1 WHEN is_fetched THEN 2 WHEN NOT is_live THEN 3 ELSE 4 END AS class
+            CASE WHEN is_live THEN 1 WHEN is_fetched THEN 2 WHEN NOT is_live THEN 3 ELSE 4 END
+                AS class
         FROM expected LEFT JOIN seen USING (symbol, minute)
             LEFT JOIN ({FETCHED_MINUTES_SQL}) USING (symbol, minute)
     )
-    SELECT symbol, trade_date, count(*) AS expected_count, count(*) FILTER (class = 1) AS live_count,
-        count(*) FILTER (class = 2) AS backfilled_count, count(*) FILTER (class = 3) AS open_only_count,
+    SELECT symbol, trade_date, count(*) AS expected_count,
+        count(*) FILTER (class = 1) AS live_count,
+        count(*) FILTER (class = 2) AS backfilled_count,
+        count(*) FILTER (class = 3) AS open_only_count,
         count(*) FILTER (class = 4) AS missing_count,
         count(*) FILTER (class <= 2) / count(*) AS completeness
     FROM classed GROUP BY ALL"""

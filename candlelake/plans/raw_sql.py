@@ -12,7 +12,8 @@ WRAPPED_MESSAGES_SQL = rf"""
         '{{"ingestion_time":"' || ingestion_time || '","source_system":"exchange","stream":'
             || to_json(stream)::VARCHAR || ',"payload":'
             || regexp_replace(payload, '("(?:[^"\\]|\\.)*")|\s+', '\1', 'g') || '}}' AS line,
-        CASE WHEN json_type(payload, '$.s') = 'VARCHAR' AND json_extract_string(payload, '$.s') <> ''
+        CASE WHEN json_type(payload, '$.s') = 'VARCHAR'
+            AND json_extract_string(payload, '$.s') <> ''
             THEN json_extract_string(payload, '$.s') ELSE 'UNKNOWN' END AS symbol,
         {date_and_hour("(epoch_us(received_at) // 300000000 + 1) * 300000")}
     FROM ({PARSED_MESSAGES_SQL})"""
@@ -136,14 +137,16 @@ RAW_MANIFEST_SQL = f"""
         count(*) - count(envelope) AS corrupt_count, sum(strlen(line) + 1)::BIGINT AS byte_count,
         min(ingested) AS first_ingestion, max(ingested) AS last_ingestion
     FROM (
-        SELECT *, TRY_CAST(json_extract_string(envelope, '$.ingestion_time') AS TIMESTAMPTZ) AS ingested
+        SELECT *,
+            TRY_CAST(json_extract_string(envelope, '$.ingestion_time') AS TIMESTAMPTZ) AS ingested
         FROM ({RAW_ENVELOPES_SQL})
     ) GROUP BY 1"""
 
 PAYLOAD_SCHEMA_DRIFT_SQL = f"""
     WITH objects AS (
         SELECT flushed_at, unnest(['payload', 'k']) AS level,
-            unnest([json_extract(envelope, '$.payload'), json_extract(envelope, '$.payload.k')]) AS body
+            unnest([json_extract(envelope, '$.payload'), json_extract(envelope, '$.payload.k')])
+                AS body
         FROM ({RAW_ENVELOPES_SQL})
     ), members AS (
         SELECT *, unnest(json_keys(body)) AS key_name FROM objects WHERE json_type(body) = 'OBJECT'
@@ -160,7 +163,8 @@ CAST_FAILURE_AUDIT_SQL = f"""
     WITH fields AS (
         SELECT symbol, envelope, unnest([
             ['event_time_ms', 'E'], ['kline_start_time_ms', 'k.t'], ['kline_close_time_ms', 'k.T'],
-            ['open_price', 'k.o'], ['high_price', 'k.h'], ['low_price', 'k.l'], ['close_price', 'k.c'],
+            ['open_price', 'k.o'], ['high_price', 'k.h'], ['low_price', 'k.l'],
+            ['close_price', 'k.c'],
             ['base_volume', 'k.v'], ['quote_volume', 'k.q'], ['taker_buy_base_volume', 'k.V'],
             ['taker_buy_quote_volume', 'k.Q'], ['trade_count', 'k.n'], ['first_trade_id', 'k.f'],
             ['last_trade_id', 'k.L'], ['is_closed', 'k.x']

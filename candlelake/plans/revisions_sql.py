@@ -26,7 +26,8 @@ CANDLE_UPSERT_SQL = f"""
 
 CANDLE_TIME_TRAVEL_SQL = f"""
     SELECT version, symbol, count(*) AS candle_count, count(revision_id) AS revised_count,
-        sum(base_volume) AS base_volume, arg_max_null(close_price, kline_start_time_ms) AS last_close
+        sum(base_volume) AS base_volume,
+        arg_max_null(close_price, kline_start_time_ms) AS last_close
     FROM ({_VERSIONS}) WHERE NOT is_withdrawn GROUP BY ALL"""
 
 CANDLE_CHANGE_FEED_SQL = f"""
@@ -49,4 +50,5 @@ GOLD_INCREMENTAL_REFRESH_SQL = f"""
         FROM candle_revisions
     )
     SELECT rebuilt.*, is_touched IS TRUE AS is_refreshed
-    FROM ({bars(CANDLE_UPSERT_SQL, "1 hour")}) rebuilt LEFT JOIN touched USING (symbol, bar_start)"""
+    FROM ({bars(CANDLE_UPSERT_SQL, "1 hour")}) rebuilt
+    LEFT JOIN touched USING (symbol, bar_start)"""

@@ -4,9 +4,8 @@ The statements use plain windows and self-joins. They are meant to be evidently
 """
 
 PRICES = "open_price, high_price, low_price, close_price"
-MEASURES = (
-    f"{PRICES}, base_volume, quote_volume, taker_buy_base_volume, taker_buy_quote_volume, trade_count"
-)
+VOLUMES = "base_volume, quote_volume, taker_buy_base_volume, taker_buy_quote_volume"
+MEASURES = f"{PRICES}, {VOLUMES}, trade_count"
 CANDLE_KEY = 'symbol, "interval", kline_start_time_ms'
 HAS_KEY = 'symbol IS NOT NULL AND "interval" IS NOT NULL AND kline_start_time_ms IS NOT NULL'
 PRICED = "open_price > 0 AND high_price > 0 AND low_price > 0 AND close_price > 0"
@@ -57,7 +56,8 @@ def payload_columns(payload: str) -> str:
         {field("k.L", "BIGINT")} AS last_trade_id,
         {field("k.V", "DECIMAL(28,8)")} AS taker_buy_base_volume,
         {field("k.Q", "DECIMAL(28,8)")} AS taker_buy_quote_volume,
-        CASE WHEN json_type({payload}, '$.s') = 'VARCHAR' THEN {field("s", "VARCHAR")} END AS symbol,
+        CASE WHEN json_type({payload}, '$.s') = 'VARCHAR' THEN {field("s", "VARCHAR")} END
+            AS symbol,
         {date_and_hour("kline_start_time_ms")}"""
 
 
@@ -69,7 +69,8 @@ def final_candles(updates: str = "kline_updates") -> str:
 
 def bars(candles: str, width: str) -> str:
     return f"""
-        SELECT *, CASE WHEN base_volume > 0 THEN quote_volume::DOUBLE / base_volume::DOUBLE END AS vwap
+        SELECT *,
+            CASE WHEN base_volume > 0 THEN quote_volume::DOUBLE / base_volume::DOUBLE END AS vwap
         FROM (
             SELECT symbol,
                 timezone('UTC', time_bucket(INTERVAL '{width}', epoch_ms(kline_start_time_ms)))
@@ -97,11 +98,13 @@ RAW_ENVELOPES_SQL = f"""
 # The bronze columns of every raw line, after the line's hour of flush.
 TYPED_LINES_SQL = f"""
     SELECT flush_hour,
-        TRY_CAST(json_extract_string(envelope, '$.ingestion_time') AS TIMESTAMPTZ) AS ingestion_time,
+        TRY_CAST(json_extract_string(envelope, '$.ingestion_time') AS TIMESTAMPTZ)
+            AS ingestion_time,
         json_extract_string(envelope, '$.source_system') AS source_system,
         json_extract_string(envelope, '$.stream') AS stream,
         {payload_columns("json_extract(envelope, '$.payload')")}
-    FROM (SELECT envelope, epoch_ms(flushed_at) // 3600000 AS flush_hour FROM ({RAW_ENVELOPES_SQL}))"""
+    FROM (SELECT envelope, epoch_ms(flushed_at) // 3600000 AS flush_hour
+        FROM ({RAW_ENVELOPES_SQL}))"""
 
 # The typed lines that fit a bronze partition, with the hours between candle and flush.
 PLACED_LINES_SQL = f"""
@@ -121,7 +124,8 @@ FETCHED_AFTER_CLOSE_SQL = """
 
 SUPPLIED_CANDLES_SQL = f"""
     {FETCHED_AFTER_CLOSE_SQL}
-    QUALIFY row_number() OVER (PARTITION BY {CANDLE_KEY} ORDER BY fetched_at DESC, fetch_id DESC) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY {CANDLE_KEY}
+        ORDER BY fetched_at DESC, fetch_id DESC) = 1"""
 
 # Each symbol's whole minutes with an update, and whether one of them was closed.
 SEEN_MINUTES_SQL = """
@@ -147,7 +151,8 @@ CLOSES_SQL = "SELECT DISTINCT * FROM candle_archive WHERE close_price > 0"
 PRICED_CANDLES_SQL = f"SELECT DISTINCT * FROM candle_archive WHERE {PRICED}"
 
 GROWTH_SQL = f"""
-    SELECT this.*, {ratio("this.close_price", "earlier.close_price")} AS growth, ln(growth) AS log_return
+    SELECT this.*, {ratio("this.close_price", "earlier.close_price")} AS growth,
+        ln(growth) AS log_return
     FROM ({CLOSES_SQL}) this LEFT JOIN ({CLOSES_SQL}) earlier
         ON earlier.symbol = this.symbol
         AND earlier.kline_start_time_ms = this.kline_start_time_ms - 60000"""

@@ -45,7 +45,8 @@ QUARANTINE_AND_REPAIR_SQL = f"""
     SELECT {CANDLE_KEY}, fault, live.close_price AS live_close, fetch_id IS NOT NULL AS is_repaired,
         fetch_id, spare.close_price AS repaired_close
     FROM (SELECT *, {_FAULT} AS fault FROM ({FINAL_CANDLES_SQL})) live
-    LEFT JOIN (SELECT * FROM ({SUPPLIED_CANDLES_SQL}) WHERE {_FAULT} IS NULL) spare USING ({CANDLE_KEY})
+    LEFT JOIN (SELECT * FROM ({SUPPLIED_CANDLES_SQL}) WHERE {_FAULT} IS NULL) spare
+        USING ({CANDLE_KEY})
     WHERE fault IS NOT NULL"""
 
 UPDATE_INCREMENTS_SQL = f"""
@@ -53,7 +54,8 @@ UPDATE_INCREMENTS_SQL = f"""
         SELECT * FROM kline_updates
         WHERE {HAS_KEY} AND event_time_ms IS NOT NULL AND base_volume IS NOT NULL
             AND quote_volume IS NOT NULL AND trade_count IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY {CANDLE_KEY}, event_time_ms ORDER BY {NEWEST_FIRST}) = 1
+        QUALIFY row_number() OVER (PARTITION BY {CANDLE_KEY}, event_time_ms
+            ORDER BY {NEWEST_FIRST}) = 1
     )
     SELECT {CANDLE_KEY}, event_time_ms,
         (base_volume - lag(base_volume, 1, 0) OVER candle)::DECIMAL(38,8) AS base_added,
@@ -88,7 +90,8 @@ CANDLE_GAPS_SQL = f"""
         FROM kline_updates WHERE is_closed AND symbol IS NOT NULL AND kline_start_time_ms % step = 0
     )
     SELECT symbol, "interval", kline_start_time_ms + step AS gap_start_ms,
-        lead(kline_start_time_ms) OVER (PARTITION BY symbol, "interval" ORDER BY kline_start_time_ms)
+        lead(kline_start_time_ms) OVER (PARTITION BY symbol, "interval"
+            ORDER BY kline_start_time_ms)
             AS gap_end_ms,
         (gap_end_ms - gap_start_ms) // step AS missing_count
     FROM starts QUALIFY missing_count > 0"""
@@ -111,7 +114,8 @@ BACKFILL_REQUEST_PLAN_SQL = f"""
 GAP_FILLED_CANDLES_SQL = f"""
     WITH closes AS ({CLOSES_SQL}), minutes AS (
         SELECT symbol,
-            unnest(generate_series(min(kline_start_time_ms), max(kline_start_time_ms), 60000)) AS minute
+            unnest(generate_series(min(kline_start_time_ms), max(kline_start_time_ms), 60000))
+                AS minute
         FROM closes GROUP BY symbol
     ), matched AS (
         SELECT closes.*, minute, (minute - kline_start_time_ms) // 60000 AS stale
@@ -122,6 +126,7 @@ GAP_FILLED_CANDLES_SQL = f"""
         if(stale > 0, close_price, open_price) AS open_price,
         if(stale > 0, close_price, high_price) AS high_price,
         if(stale > 0, close_price, low_price) AS low_price, close_price,
-        if(stale > 0, 0, base_volume) AS base_volume, if(stale > 0, 0, quote_volume) AS quote_volume,
+        if(stale > 0, 0, base_volume) AS base_volume,
+        if(stale > 0, 0, quote_volume) AS quote_volume,
         if(stale > 0, 0, trade_count) AS trade_count, stale > 0 AS is_filled, stale AS minutes_stale
     FROM matched"""

@@ -59,7 +59,8 @@ STREAM_LATEST_QUOTES_SQL = f"""
     SELECT *, max(event_time_ms) OVER () - event_time_ms > 90000 AS is_stale
     FROM (
         SELECT symbol, message_id, event_time_ms, close_price, ingestion_time AS received_at
-        FROM ({_TYPED_MESSAGES}) WHERE symbol <> '' AND event_time_ms IS NOT NULL AND close_price > 0
+        FROM ({_TYPED_MESSAGES})
+        WHERE symbol <> '' AND event_time_ms IS NOT NULL AND close_price > 0
         QUALIFY row_number() OVER (
             PARTITION BY symbol ORDER BY event_time_ms DESC, ingestion_time DESC, message_id DESC
         ) = 1

@@ -19,7 +19,6 @@ from candlelake.schema import (
     RAW_LINE,
     REVISED,
     SILVER,
-    START,
     TEXT,
     TIMESTAMP,
     record,

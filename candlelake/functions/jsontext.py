@@ -14,11 +14,7 @@ _STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "misfit",
 }
 _STRING_OR_SPACE = r'("(?:[^"\\]++|\\.)*+")|[ \t\r\n]++'
-# A number of seventeen characters or more that is the value of a key.
-_LONG_NUMBER = (
-    r':\s*+(?=[-0-9.]{17})(?<=[a-zA-Z]"\s{0,16}:\s{0,16})'
-    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)"
-)
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
 
 
 def _sealed_type(value: StructType) -> StructType:
@@ -58,10 +54,14 @@ def with_json(
     )
 
 
-def quote_long_numbers(text: Column) -> Column:
-    """Turn numbers with more digits than a double holds into strings, so parsing keeps them all."""
-    quoted = F.regexp_replace(text, _LONG_NUMBER, ':"$1"')
-    return F.when(text.rlike(_LONG_NUMBER), quoted).otherwise(text)
+def quote_long_numbers(text: Column, keys: str) -> Column:
+    """Turn numbers with more digits than a double holds into strings, so parsing keeps them all.
+
+    Only the values of keys that end in one of the letters ``keys`` are changed.
+    """
+    long_number = rf':\s*+(?=[-0-9.]{{17}})(?<=[{keys}]"\s{{0,16}}:\s{{0,16}})({_NUMBER})'
+    quoted = F.regexp_replace(text, long_number, ':"$1"')
+    return F.when(text.rlike(long_number), quoted).otherwise(text)
 
 
 def compact(text: Column) -> Column:

@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame
 
 from candlelake.functions.clock import HOUR_MS
-from candlelake.jobs.conversion import convert_all
+from candlelake.hours import HourRange
+from candlelake.jobs.conversion import convert_all, convert_range
 from candlelake.operators.arrivals import hourly_sketches
 from candlelake.operators.bars import bars, chart_bars
 from candlelake.operators.quality import screen
@@ -31,8 +32,8 @@ def backfill_silver(lake: Lake, fetched: DataFrame) -> None:
     lake.silver.recover()
     offered = with_origin(supplied_candles(fetched), "backfill")
     stored = lake.silver.read(lake.silver.periods_of(fetched))
-    missing = offered.join(stored, list(lake.silver.key), "left_anti")
-    lake.silver.merge(missing, DataFrame.unionByName)
+    with cached(offered.join(stored, list(lake.silver.key), "left_anti")) as missing:
+        lake.silver.merge(missing, DataFrame.unionByName)
 
 
 def screen_silver(lake: Lake, updates: DataFrame, fetched: DataFrame) -> None:
@@ -62,16 +63,20 @@ def build_arrival_sketches(lake: Lake, updates: DataFrame) -> None:
     lake.sketches.replace_partitions(hourly_sketches(updates))
 
 
-def refine(lake: Lake, run_id: str, through: str = "gold") -> list[str]:
-    """Carry the raw zone through bronze and silver to gold, each layer from the one stored before.
+def refine(
+    lake: Lake, run_id: str, hours: HourRange | None = None, through: str = "gold"
+) -> list[str]:
+    """Carry some hours, or the whole raw zone, through bronze and silver to gold.
 
-    Called again with the same ``run_id``, it goes on after the last finished layer. Returns the
-    layers built by this call.
+    Each layer is built from the one stored before. Called again with the same ``run_id``, it goes
+    on after the last finished layer. Returns the layers built by this call.
     """
+    periods = hours.periods() if hours else None
+    whole_days = hours.whole_days().periods() if hours else None
     builders = {
-        "bronze": lambda: convert_all(lake),
-        "silver": lambda: build_silver(lake, lake.bronze.read()),
-        "gold": lambda: build_hourly_bars(lake, lake.silver.read()),
+        "bronze": lambda: convert_range(lake, hours) if hours else convert_all(lake),
+        "silver": lambda: build_silver(lake, lake.bronze.read(periods)),
+        "gold": lambda: build_hourly_bars(lake, lake.silver.read(whole_days)),
     }
     progress = lake.checkpoint(f"refine/{run_id}")
     storage = Storage(lake.spark, progress)

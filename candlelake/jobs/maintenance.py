@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,15 +29,19 @@ def compact_raw(
     was stopped loses nothing, and the next one replaces what it left.
     """
     periods = hours.periods() if hours else None
-    parts = F.least(F.ceil(F.sum("file_size") / file_bytes), F.count("*")).alias("parts")
-    large_folders = lake.raw.files(periods).groupBy(*FOLDER).agg(parts).where("parts > 1")
-    part = F.when(present("parts"), F.pmod(F.xxhash64("file_name", "line"), F.col("parts")))
-    lines = (
-        lake.raw.read(periods, with_file_name=True)
-        .join(broadcast_if_small(large_folders), list(FOLDER), "left")
-        .repartition(task_count(lake.spark), *FOLDER, part)
+    size = F.sum("file_size")
+    folders = lake.raw.files(periods).groupBy(*FOLDER).agg(
+        size.alias("size"), F.least(F.ceil(size / file_bytes), F.count("*")).alias("parts")
     )
-    lake.compacted_raw.replace_partitions(lines, rebalance=False)
+    total_bytes, most_parts = folders.agg(F.sum("size"), F.max("parts")).first()
+    if not total_bytes:
+        return
+    lines, output_file = lake.raw.read(periods, with_file_name=True), list(FOLDER)
+    if most_parts > 1:
+        lines = lines.join(broadcast_if_small(folders.where("parts > 1")), list(FOLDER), "left")
+        output_file.append(F.pmod(F.xxhash64("file_name", "line"), F.col("parts")))
+    tasks = max(task_count(lake.spark), total_bytes // file_bytes)
+    lake.compacted_raw.replace_partitions(lines.repartition(tasks, *output_file), rebalance=False)
 
 
 def with_lag(lines: DataFrame) -> DataFrame:
@@ -52,9 +56,16 @@ def is_on_time() -> Column:
     return F.col("lag_hours").between(0, LOOKAHEAD_HOURS)
 
 
-def repair_late_hours(lake: Lake) -> DataFrame:
-    """Check bronze against the whole raw zone with ``rebuild_late_partitions``."""
-    with cached(with_lag(lake.raw.read())) as rows:
+def repair_late_hours(lake: Lake, since: date | None = None) -> DataFrame:
+    """Check bronze against the raw zone with ``rebuild_late_partitions``.
+
+    With ``since``, only candles from that day on are checked. Raw is then read from the day before,
+    because a collector whose clock is behind files lines early.
+    """
+    lines = lake.raw.read()
+    if since:
+        lines = lines.where(_from_day(since - timedelta(days=1)))
+    with cached(with_lag(lines).where(_from_day(since))) as rows:
         return rebuild_late_partitions(lake, rows)
 
 
@@ -83,21 +94,27 @@ def rebuild_late_partitions(lake: Lake, rows: DataFrame) -> DataFrame:
     return findings
 
 
-def expire_updates(lake: Lake, cutoff: datetime) -> None:
+def expire_updates(lake: Lake, cutoff: datetime, since: date | None = None) -> None:
     """Keep only the final update of each closed candle that starts before ``cutoff``.
 
-    Only partitions with something to drop are rewritten, so a second run touches no file.
+    Only partitions with something to drop are rewritten, so a second run touches no file. Days
+    before ``since`` are not even read.
     """
     lake.bronze.recover()
     cutoff_ms = epoch_ms(cutoff)
     is_old = (F.col("date") <= as_utc(cutoff).date().isoformat()) & (F.col(START) < cutoff_ms)
     bloated = (
         lake.bronze.read()
-        .where(is_old & present(*CANDLE_KEY))
+        .where(_from_day(since) & is_old & present(*CANDLE_KEY))
         .groupBy(*FOLDER, "interval", START)
         .agg((F.bool_or("is_closed") & (F.count("*") > 1)).alias("has_superseded"))
         .where("has_superseded")
         .select(*FOLDER)
         .distinct()
     )
-    lake.bronze.merge(bloated, lambda stored, _: without_superseded(stored, cutoff_ms))
+    with cached(bloated):
+        lake.bronze.merge(bloated, lambda stored, _: without_superseded(stored, cutoff_ms))
+
+
+def _from_day(first: date | None) -> Column:
+    return F.col("date") >= first.isoformat() if first else F.lit(True)

@@ -37,15 +37,16 @@ def migrate_bronze(lake: Lake) -> int:
 
 def bronze_at(lake: Lake, version: int | None = None) -> DataFrame:
     """Versioned bronze as it stood at ``version``, by default the newest."""
-    rows = lake.versioned_bronze.read(version)
-    if version == 0:
-        return rows.drop("version")
-    replaced = rows.where("version > 0").groupBy(*FOLDER).agg(F.max("version").alias("newest"))
-    return (
-        rows.join(broadcast_if_small(replaced), list(FOLDER), "left")
-        .where(F.col("version") == F.zeroifnull("newest"))
-        .select(*rows.columns[:-1])
-    )
+    table = lake.versioned_bronze
+    if version is None:
+        version = table.newest_version()
+    rows = table.read(version)
+    columns = [name for name in rows.columns if name != "version"]
+    if version > 0:
+        newest = table.read(version, since=1).groupBy(*FOLDER).agg(F.max("version").alias("newest"))
+        rows = rows.join(broadcast_if_small(newest), list(FOLDER), "left")
+        rows = rows.where(F.col("version") == F.zeroifnull("newest"))
+    return rows.select(*columns)
 
 
 def add_latency(lake: Lake, label: str, first_date: str) -> int:

@@ -49,8 +49,11 @@ def commit_versions(lake: Lake, archive: DataFrame, revisions: DataFrame) -> Non
 
 def candles_at(lake: Lake, version: int | None = None) -> DataFrame:
     """The archive as it stood at ``version``, by default the newest."""
-    rows = lake.archive_versions.read(version)
-    return revise(rows.where("version = 0").select(*REVISED.names), rows.where("version > 0"))
+    versions = lake.archive_versions
+    if version is None:
+        version = versions.newest_version()
+    downloaded = versions.read(0).select(*REVISED.names)
+    return revise(downloaded, versions.read(version, since=1)) if version else standing(downloaded)
 
 
 def build_archive_bars(lake: Lake, archive: DataFrame) -> None:

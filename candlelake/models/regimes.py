@@ -35,6 +35,9 @@ CONTEXT_MS = 2 * HOUR_MS
 _STRETCHES = Series(("symbol",), START, 6 * HOUR_MS)
 _RUNS = Series(("symbol",), "period_start_ms", DAY_MS)
 
+# So many blocks are worked on at once, which keeps a task's matrices under 100 MB.
+_BLOCKS_AT_ONCE = 1024
+
 _COUNTS = ("likelihood", "w0", "w1", "s0", "s1", "t00", "t01", "t10", "t11")
 _RUN_SCHEMA = (
     "symbol string, period_start_ms bigint, period_end_ms bigint, state int,"
@@ -97,7 +100,7 @@ def volatility_regimes(archive: DataFrame) -> DataFrame:
     model = learn(stretches)
 
     def decode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (_runs(frame, model) for frame in frames)
+        return (_runs(frame, model) for frame in _slices(frames))
 
     decoded = materialize(stretches.mapInPandas(decode, _RUN_SCHEMA))
     runs = _RUNS.with_previous(_RUNS.blocks(decoded))
@@ -138,7 +141,7 @@ def learn(stretches: DataFrame) -> RegimeModel:
 
 def _total_counts(stretches: DataFrame, model: RegimeModel) -> tuple:
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in _slices(frames):
             counts = model.expected_counts(_matrix(frame["size"]), _matrix(frame["is_own"]) == 1)
             yield pd.DataFrame([counts], columns=_COUNTS)
 
@@ -164,6 +167,12 @@ def _stretches(archive: DataFrame) -> DataFrame:
     )
 
 
+def _slices(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        for first in range(0, len(frame), _BLOCKS_AT_ONCE):
+            yield frame.iloc[first : first + _BLOCKS_AT_ONCE]
+
+
 def _matrix(arrays: pd.Series) -> np.ndarray:
     """The arrays as the columns of a matrix, padded with NaN."""
     matrix = np.full((arrays.map(len).max(), len(arrays)), np.nan)

@@ -76,15 +76,16 @@ def candle_estimates(sketches: DataFrame) -> DataFrame:
     )
 
 
-def closings(updates: DataFrame) -> DataFrame:
-    """Every one-minute candle seen, with the time its first closed update came, if one did."""
+def sightings(updates: DataFrame) -> DataFrame:
+    """The candle of each one-minute update and, if the update closes it, when it arrived."""
     seen = one_minute(updates).where(present(*MINUTE_KEY, "ingestion_time"))
     closed_at = F.when(F.col("is_closed"), F.col("ingestion_time"))
-    return earliest_closings(seen.select(*MINUTE_KEY, closed_at.alias("first_closed_at")))
+    return seen.select(*MINUTE_KEY, closed_at.alias("first_closed_at"))
 
 
-def earliest_closings(candles: DataFrame) -> DataFrame:
-    return candles.groupBy(*MINUTE_KEY).agg(F.min("first_closed_at").alias("first_closed_at"))
+def closings(seen: DataFrame) -> DataFrame:
+    """Every candle among ``sightings``, with the time its first closed update came, if one did."""
+    return seen.groupBy(*MINUTE_KEY).agg(F.min("first_closed_at").alias("first_closed_at"))
 
 
 def overdue(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, VariantType
@@ -9,11 +11,17 @@ from pyspark.sql.types import DataType, VariantType
 from candlelake.functions.clock import date_and_hour, whole_seconds
 from candlelake.functions.conditions import first_true
 from candlelake.functions.jsontext import quote_long_numbers, with_json
-from candlelake.operators.messages import PAYLOAD, WIRE_PAYLOAD, is_named, payload_value
-from candlelake.schema import BRONZE, CANDLE_KEYS, FOLDER, MESSAGE_KEYS, START, TEXT, record
+from candlelake.operators.messages import (
+    CONVERTED_KEYS,
+    PAYLOAD,
+    WIRE_PAYLOAD,
+    is_named,
+    payload_value,
+)
+from candlelake.schema import BRONZE, FOLDER, PAYLOAD_KEYS, START, TEXT, record
 
 ENVELOPE_FIELDS = ("ingestion_time", "source_system", "stream")
-PAYLOAD_COLUMNS = (*MESSAGE_KEYS.values(), *CANDLE_KEYS.values())
+PAYLOAD_COLUMNS = tuple(PAYLOAD_KEYS.values())
 
 
 def _unwrap(lines: DataFrame, text: Column, wire: DataType, renamed: DataType) -> DataFrame:
@@ -31,12 +39,12 @@ def open_envelopes(lines: DataFrame) -> DataFrame:
 
 def open_candle_envelopes(lines: DataFrame) -> DataFrame:
     """Like ``open_envelopes``, with ``payload`` as a struct of the keys that bronze keeps."""
-    return _unwrap(lines, quote_long_numbers(F.col("line")), WIRE_PAYLOAD, PAYLOAD)
+    return _unwrap(lines, quote_long_numbers(F.col("line"), CONVERTED_KEYS), WIRE_PAYLOAD, PAYLOAD)
 
 
 def envelope_table(lines: DataFrame) -> DataFrame:
     """Raw lines as their folder, their envelope fields and the payload's JSON text."""
-    return open_envelopes(lines).select(
+    return open_envelopes(lines.select(*FOLDER, "line")).select(
         *FOLDER,
         *ENVELOPE_FIELDS,
         F.to_json("payload").alias("payload"),
@@ -44,14 +52,19 @@ def envelope_table(lines: DataFrame) -> DataFrame:
     )
 
 
-def _typed(lines: DataFrame) -> DataFrame:
+@cache
+def _conversions() -> tuple[dict[str, Column], dict[str, Column]]:
+    """The columns converted from an opened envelope, and those derived from them in turn."""
     converted = {name: payload_value(name) for name in PAYLOAD_COLUMNS}
+    converted["ingestion_time"] = F.col("ingestion_time").try_cast("timestamp")
     times = ("event_time", "kline_start_time", "kline_close_time")
-    return (
-        open_candle_envelopes(lines)
-        .withColumns({"ingestion_time": F.col("ingestion_time").try_cast("timestamp"), **converted})
-        .withColumns({**{t: whole_seconds(f"{t}_ms") for t in times}, **date_and_hour(START)})
-    )
+    derived = {name: whole_seconds(f"{name}_ms") for name in times} | date_and_hour(START)
+    return converted, derived
+
+
+def _typed(lines: DataFrame) -> DataFrame:
+    converted, derived = _conversions()
+    return open_candle_envelopes(lines).withColumns(converted).withColumns(derived)
 
 
 def to_bronze(lines: DataFrame, *keep: str) -> DataFrame:

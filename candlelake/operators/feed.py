@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.functions.clock import DAY_US, SECOND_US, floor_to
@@ -13,23 +13,21 @@ from candlelake.operators.timers import with_deadline
 _BY_STREAM = Series(("stream",), "time", DAY_US)
 
 
-def flush_windows(messages: DataFrame, flush_seconds: int = FLUSH_SECONDS) -> DataFrame:
-    """Messages and bytes per stream and fixed window of time."""
+def window_shares(messages: DataFrame, flush_seconds: int = FLUSH_SECONDS) -> DataFrame:
+    """What each message adds to its stream's fixed window of time."""
     start = floor_to(F.unix_micros("received_at"), flush_seconds * SECOND_US)
-    return add_up_windows(
-        messages.select(
-            "stream",
-            F.timestamp_micros(start).alias("window_start"),
-            F.lit(1).alias("message_count"),
-            F.octet_length("message").alias("byte_count"),
-            F.col("received_at").alias("first_received"),
-            F.col("received_at").alias("last_received"),
-        )
+    return messages.select(
+        "stream",
+        F.timestamp_micros(start).alias("window_start"),
+        F.lit(1).alias("message_count"),
+        F.octet_length("message").alias("byte_count"),
+        F.col("received_at").alias("first_received"),
+        F.col("received_at").alias("last_received"),
     )
 
 
 def add_up_windows(windows: DataFrame) -> DataFrame:
-    """Combine partial counts of the same window."""
+    """Messages and bytes per stream and window, from ``window_shares`` or earlier totals."""
     return windows.groupBy("stream", "window_start").agg(
         F.sum("message_count").alias("message_count"),
         F.sum("byte_count").alias("byte_count"),
@@ -38,7 +36,7 @@ def add_up_windows(windows: DataFrame) -> DataFrame:
     )
 
 
-def _session_totals() -> list:
+def _session_totals() -> list[Column]:
     return [
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from candlelake.functions.clock import DAY_MS, MINUTE_MS, floor_to
+from candlelake.functions.clock import DAY_MS, MINUTE_MS, WEEK_MS, floor_to
 from candlelake.functions.conditions import positive
 from candlelake.functions.prices import UNITS_PER_PRICE, per_positive, units
-from candlelake.operators.series import BLOCK, MINUTES
+from candlelake.operators.series import BLOCK, MINUTES, Series
 from candlelake.schema import MINUTE_KEY, PRICE, PRICES, START, TOTAL
 
 FAST_PERIODS, SLOW_PERIODS, SIGNAL_PERIODS = 12, 26, 9
 STRENGTH_PERIODS = 14
 
+# A block that borrows a day is a week wide, so that only a seventh of the rows is sent twice.
+_WEEKS = Series(("symbol",), START, WEEK_MS)
+
 
 def rolling_ticker(archive: DataFrame, window_minutes: Sequence[int] = (60, 1440)) -> DataFrame:
     """Each candle's trailing high, low, volume and price change, over windows that divide a day.
@@ -31,7 +34,7 @@ def rolling_ticker(archive: DataFrame, window_minutes: Sequence[int] = (60, 1440
     length = F.col("window_minutes") * MINUTE_MS
     is_carried = F.col("is_carried")
     placed = (
-        MINUTES.blocks(candles, before=max(window_minutes) * MINUTE_MS)
+        _WEEKS.blocks(candles, before=max(window_minutes) * MINUTE_MS)
         .withColumn("window_minutes", F.explode(F.lit(list(window_minutes))))
         .withColumn("is_carried", F.explode(F.lit([False, True])))
         .withColumns(
@@ -40,10 +43,10 @@ def rolling_ticker(archive: DataFrame, window_minutes: Sequence[int] = (60, 1440
                 "offset": F.pmod(START, length),
             }
         )
-        .where(floor_to("period", DAY_MS) == F.col(BLOCK))
+        .where(floor_to("period", _WEEKS.width) == F.col(BLOCK))
     )
 
-    def totals(only: Column, frame, earliest) -> Column:
+    def totals(only: Column, frame: WindowSpec, earliest: Callable[..., Column]) -> Column:
         return F.struct(
             F.count(F.when(only, 1)).over(frame).alias("candle_count"),
             earliest(F.when(only, F.col("open_price")), True).over(frame).alias("open_price"),
@@ -57,7 +60,7 @@ def rolling_ticker(archive: DataFrame, window_minutes: Sequence[int] = (60, 1440
         old, new = (F.col(side)[name].cast("decimal(37,8)") for side in ("old", "new"))
         return F.coalesce(old + new, new).cast(TOTAL).alias(name)
 
-    period = Window.partitionBy(*MINUTES.block_keys, "window_minutes", "period")
+    period = Window.partitionBy(*_WEEKS.block_keys, "window_minutes", "period")
     so_far = (Window.unboundedPreceding, Window.currentRow)
     backwards = period.orderBy(F.desc("offset"), is_carried).rowsBetween(*so_far)
     forwards = period.orderBy("offset").rowsBetween(*so_far)

@@ -15,7 +15,7 @@ from candlelake.functions.jsontext import (
     string_value,
     with_json,
 )
-from candlelake.schema import BRONZE, CANDLE_KEYS, MESSAGE_KEYS, START, TEXT, record
+from candlelake.schema import BRONZE, CANDLE_KEYS, MESSAGE_KEYS, PAYLOAD_KEYS, START, TEXT, record
 
 SOURCE_SYSTEM = "exchange"
 UNKNOWN_SYMBOL = "UNKNOWN"
@@ -31,10 +31,12 @@ WIRE_PAYLOAD = record(
 )
 PAYLOAD = record(**_TYPES, candle=record(**dict.fromkeys(CANDLE_KEYS.values(), TEXT)))
 
+CONVERTED_KEYS = "".join(key for key, name in PAYLOAD_KEYS.items() if BRONZE[name].dataType != TEXT)
+
 
 def with_payload(messages: DataFrame) -> DataFrame:
     """Add ``is_json`` and the struct ``payload``, parsed from ``message``."""
-    text = quote_long_numbers(F.col("message"))
+    text = quote_long_numbers(F.col("message"), CONVERTED_KEYS)
     return with_json(messages, text, "payload", WIRE_PAYLOAD, PAYLOAD)
 
 

@@ -32,24 +32,32 @@ def one_minute(candles: DataFrame) -> DataFrame:
     return candles.where(F.col("interval") == "1m")
 
 
-def final_candles(updates: DataFrame, columns: Sequence[str] = tuple(SILVER.names)) -> DataFrame:
-    """The final candle of every key that has one. Only the key and ``columns`` are read."""
-    wanted = list(dict.fromkeys((*CANDLE_KEY, *columns)))
-    candidates = closed(updates).where(present(*CANDLE_KEY))
-    ranked = candidates.select(*dict.fromkeys((*wanted, *UPDATE_RANK)))
-    return newest_candles(ranked).select(*wanted)
+def keyed_closes(updates: DataFrame, columns: Sequence[str] = tuple(SILVER.names)) -> DataFrame:
+    """The closed updates that have a whole key, cut down to the key, their rank and ``columns``."""
+    wanted = dict.fromkeys((*CANDLE_KEY, *columns, *UPDATE_RANK))
+    return closed(updates).where(present(*CANDLE_KEY)).select(*wanted)
 
 
 def newest_candles(candles: DataFrame) -> DataFrame:
     return best_per_key(candles, CANDLE_KEY, UPDATE_RANK)
 
 
+def final_candles(updates: DataFrame, columns: Sequence[str] = tuple(SILVER.names)) -> DataFrame:
+    """The final candle of every key that has one. Only the key and ``columns`` are read."""
+    wanted = dict.fromkeys((*CANDLE_KEY, *columns))
+    return newest_candles(keyed_closes(updates, columns)).select(*wanted)
+
+
+def keyed_updates(updates: DataFrame) -> DataFrame:
+    """The updates that have a whole key, as silver rows with an ``is_closed`` that is never null."""
+    is_closed = F.coalesce("is_closed", F.lit(False)).alias("is_closed")
+    return updates.where(present(*CANDLE_KEY)).select(*SILVER.names, is_closed)
+
+
 def candle_states(updates: DataFrame) -> DataFrame:
     """The best known state of every candle: final if it has closed, else its newest update."""
-    is_closed = F.coalesce("is_closed", F.lit(False)).alias("is_closed")
-    candidates = updates.where(present(*CANDLE_KEY)).select(*SILVER.names, is_closed)
     rank = ("is_closed", *UPDATE_RANK)
-    return best_per_key(candidates, CANDLE_KEY, rank, update_count=F.count("*"))
+    return best_per_key(keyed_updates(updates), CANDLE_KEY, rank, update_count=F.count("*"))
 
 
 def without_superseded(updates: DataFrame, cutoff_ms: int) -> DataFrame:

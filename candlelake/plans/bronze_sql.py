@@ -36,6 +36,11 @@ BRONZE_PARQUET_SINK_SQL = f"""
     SELECT * EXCLUDE (date, hour), {date_and_hour("kline_start_time_ms")}
     FROM kline_updates WHERE symbol <> '' AND kline_start_time_ms IS NOT NULL"""
 
+# This holds while no partition is large enough to be split over several files.
+BRONZE_FILE_LAYOUT_SQL = f"""
+    SELECT symbol, date, hour, {_COUNTS}, 1::BIGINT AS file_count
+    FROM ({BRONZE_PARQUET_SINK_SQL}) GROUP BY 1, 2, 3"""
+
 PARTITION_OVERWRITE_SQL = f"""
     WITH converted AS (SELECT symbol, date, hour, {_COUNTS} FROM ({PLACED_LINES_SQL}) GROUP BY ALL)
     SELECT * FROM converted

@@ -37,9 +37,9 @@ def return_tail_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.return_tails(_archive(spark, data_dir))
 
 
-def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_beta(spark: SparkSession, data_dir: str, lead_symbol: str = LEAD_SYMBOL) -> DataFrame:
     """How strongly each symbol follows the lead symbol, day by day."""
-    return risk.market_beta(_archive(spark, data_dir), LEAD_SYMBOL)
+    return risk.market_beta(_archive(spark, data_dir), lead_symbol)
 
 
 def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +72,11 @@ def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.clusters(_archive(spark, data_dir))
 
 
-def triangular_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
+def triangular_spreads(
+    spark: SparkSession, data_dir: str, main_asset: str = MAIN_ASSET
+) -> DataFrame:
     """How far cross prices stray from what their two legs in the main quote asset imply."""
-    return valuation.triangular_spreads(*_archive_and_listing(spark, data_dir), MAIN_ASSET)
+    return valuation.triangular_spreads(*_archive_and_listing(spark, data_dir), main_asset)
 
 
 def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,15 +84,18 @@ def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.turnover_rollup(*_archive_and_listing(spark, data_dir))
 
 
-def turnover_in_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+def turnover_in_currency(
+    spark: SparkSession,
+    data_dir: str,
+    main_asset: str = MAIN_ASSET,
+    currency: str = REPORTING_CURRENCY,
+) -> DataFrame:
     """Every symbol's daily turnover in the reporting currency."""
     archive, instruments = _archive_and_listing(spark, data_dir)
     rates = load(spark, data_dir, "fx_rates")
-    return valuation.turnover_in_currency(
-        archive, instruments, rates, MAIN_ASSET, REPORTING_CURRENCY
-    )
+    return valuation.turnover_in_currency(archive, instruments, rates, main_asset, currency)
 
 
-def asset_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+def asset_valuation(spark: SparkSession, data_dir: str, main_asset: str = MAIN_ASSET) -> DataFrame:
     """Every asset's daily value in the main quote asset, by the shortest chain of traded pairs."""
-    return valuation.asset_values(*_archive_and_listing(spark, data_dir), MAIN_ASSET)
+    return valuation.asset_values(*_archive_and_listing(spark, data_dir), main_asset)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,23 +63,32 @@ def partition_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.groupBy(*FOLDER).agg(F.sum("file_size").alias("byte_count"))
 
 
-def hour_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def hour_range_scan(
+    spark: SparkSession,
+    data_dir: str,
+    hours: HourRange = SCANNED_HOURS,
+    symbols: Sequence[str] = (),
+) -> DataFrame:
     """Read the raw files flushed in a range of hours, and no others, as one table of envelopes."""
     lake = restored_lake(load(spark, data_dir, "raw_lines"))
-    return envelope_table(scan_hours(lake.raw, SCANNED_HOURS).lines)
+    return envelope_table(scan_hours(lake.raw, hours, symbols).lines)
 
 
-def previous_hour_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def previous_hour_scan(
+    spark: SparkSession, data_dir: str, as_of: datetime = SCHEDULED_AT
+) -> DataFrame:
     """The envelopes flushed in the last hour that had ended at the scheduled time, labelled."""
     lake = restored_lake(load(spark, data_dir, "raw_lines"))
-    hour = HourRange.last_complete(SCHEDULED_AT)
+    hour = HourRange.last_complete(as_of)
     envelopes = envelope_table(scan_hours(lake.raw, hour).lines)
     return envelopes.withColumn("run_label", F.lit(hour.label))
 
 
-def partition_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def partition_coverage(
+    spark: SparkSession, data_dir: str, hours: HourRange = COVERED_HOURS
+) -> DataFrame:
     """For every symbol and hour of a range, whether its raw folder is found or missing."""
-    return raw_reports.coverage(load(spark, data_dir, "raw_lines"), COVERED_HOURS)
+    return raw_reports.coverage(load(spark, data_dir, "raw_lines"), hours)
 
 
 def range_request_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,7 +119,7 @@ RANGE_REQUEST_CHECK_SQL = f"""
                 WHEN lower >= upper THEN 'empty_range' END AS fault
         FROM run_requests
     ), sizes AS (
-        SELECT request_id, count(DISTINCT epoch_ms(flushed_at) // 3600000) AS hours_found,
+        SELECT request_id, count(DISTINCT epoch_us(flushed_at) // 3600000000) AS hours_found,
             count(flushed_at) AS line_count
         FROM parsed LEFT JOIN raw_lines
             ON raw_lines.symbol = parsed.symbol AND flushed_at >= lower AND flushed_at < upper

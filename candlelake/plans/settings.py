@@ -1,4 +1,4 @@
-"""The market and the periods that the ready-made queries report on."""
+"""The market and the periods that the ready-made queries report on unless told otherwise."""
 
 from datetime import datetime, timezone
 

@@ -91,7 +91,7 @@ def bars(candles: str, width: str) -> str:
 
 # Raw lines with their folder and their parsed envelope, which is null for a broken line.
 RAW_ENVELOPES_SQL = f"""
-    SELECT *, {date_and_hour("epoch_ms(flushed_at)")},
+    SELECT *, {date_and_hour("epoch_us(flushed_at) // 1000")},
         CASE WHEN json_valid(line) THEN line END AS envelope
     FROM raw_lines"""
 
@@ -103,7 +103,7 @@ TYPED_LINES_SQL = f"""
         json_extract_string(envelope, '$.source_system') AS source_system,
         json_extract_string(envelope, '$.stream') AS stream,
         {payload_columns("json_extract(envelope, '$.payload')")}
-    FROM (SELECT envelope, epoch_ms(flushed_at) // 3600000 AS flush_hour
+    FROM (SELECT envelope, epoch_us(flushed_at) // 3600000000 AS flush_hour
         FROM ({RAW_ENVELOPES_SQL}))"""
 
 # The typed lines that fit a bronze partition, with the hours between candle and flush.

@@ -128,10 +128,12 @@ def stream_unclosed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return overdue(_replay_updates(spark, data_dir, candles.track_closings).closings.read())
 
 
-def stream_relative_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_relative_moves(
+    spark: SparkSession, data_dir: str, lead_symbol: str = LEAD_SYMBOL
+) -> DataFrame:
     """The candles whose move is more than 0.2% away from the lead symbol's in the same minute."""
 
     def track(lake: Lake, updates: DataFrame) -> StreamingQuery:
-        return candles.track_breakaways(lake, updates, updates, LEAD_SYMBOL)
+        return candles.track_breakaways(lake, updates, updates, lead_symbol)
 
     return _replay_updates(spark, data_dir, track).breakaways.read()

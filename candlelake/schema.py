@@ -57,6 +57,7 @@ CANDLE_KEYS = {
     "V": "taker_buy_base_volume",
     "Q": "taker_buy_quote_volume",
 }
+PAYLOAD_KEYS = MESSAGE_KEYS | CANDLE_KEYS
 
 
 def record(*fields: StructField, **types: DataType) -> StructType:

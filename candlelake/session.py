@@ -30,12 +30,15 @@ TUNING_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Writing a quiet symbol's hour costs a file, not bytes: keep even small writes parallel.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Otherwise every start of a stream gets a new class loader and compiles all its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # These can only be chosen when a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column costs more than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.functions.clock import date_and_hour
+from candlelake.functions.clock import date_and_hour, parse_hour_ms
 from candlelake.hours import HourRange
 from candlelake.schema import FOLDER
 from candlelake.sources.folders import folder_name
@@ -54,6 +54,13 @@ def scan_hours(raw: Table, hours: HourRange, symbols: Sequence[str] = ()) -> Raw
     return RawScan(raw.read(found, symbols), missing)
 
 
+def filed_lines(raw: Table, hours: HourRange | None = None) -> DataFrame:
+    """The raw zone as the table of lines that reports take. ``flushed_at`` is the folder's hour."""
+    lines = raw.read(hours.periods() if hours else None, with_file_name=True)
+    flushed_at = F.timestamp_millis(parse_hour_ms("date", "hour")).alias("flushed_at")
+    return lines.select("file_name", "symbol", flushed_at, "line")
+
+
 def with_folder(lines: DataFrame) -> DataFrame:
     """Add the ``date`` and ``hour`` of the folder that a line's ``flushed_at`` puts it in."""
     return lines.withColumns(date_and_hour(F.unix_millis("flushed_at")))

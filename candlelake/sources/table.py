@@ -24,7 +24,6 @@ from pyspark.sql.types import BinaryType, StructType
 
 from candlelake.functions.clock import date_and_hour
 from candlelake.schema import LONG, TEXT, TIMESTAMP, record
-from candlelake.session import cached
 from candlelake.sources.datasets import literal_rows
 from candlelake.sources.folders import folder_pattern
 from candlelake.sources.storage import Storage
@@ -127,9 +126,7 @@ class Table:
             rows = rows.select(*self.schema.names).exceptAll(landed)
         elif name:
             self._set_marker("started", name)
-        # With an attempt number of its own, the commit ignores task output that a crash has left.
-        attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
-        self._writer(rows, prefix).save(self.path, mode="append", **attempt)
+        self._add_files(self._writer(rows, prefix))
 
     def replace_partitions(
         self,
@@ -157,24 +154,24 @@ class Table:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored, changes)``.
 
         A merge with a ``name`` is applied only once, which matters when ``combine`` adds up
-        counts. Returns the periods touched.
+        counts. ``changes`` are read twice, so cache them if they are costly. Returns the periods
+        touched.
         """
         self.recover()
-        with cached(changes):
-            periods = self.periods_of(changes)
-            if not periods or (name and self._has_marker("merged", name)):
-                return periods
-            at_risk = self.stored_periods(periods)
-            stored, covering = self.read(at_risk), at_risk
-            if self.partition_by != self._period_columns:
-                touched = self._with_period(changes).select(*self.partition_by).distinct()
-                stored = self._with_period(stored).join(touched, touched.columns, "left_semi")
-                covering = []
-            merged = combine(stored.select(*self.schema.names), changes)
-            if at_risk or name:
-                self._replace_through_stage(merged, covering, name)
-            else:
-                self._replace(merged)
+        periods = self.periods_of(changes)
+        if not periods or (name and self._has_marker("merged", name)):
+            return periods
+        at_risk = self.stored_periods(periods)
+        stored, covering = self.read(at_risk), at_risk
+        if self.partition_by != self._period_columns:
+            touched = self._with_period(changes).select(*self.partition_by).distinct()
+            stored = self._with_period(stored).join(touched, touched.columns, "left_semi")
+            covering = []
+        merged = combine(stored.select(*self.schema.names), changes)
+        if at_risk or name:
+            self._replace_through_stage(merged, covering, name)
+        else:
+            self._replace(merged)
         return periods
 
     def upsert(
@@ -229,6 +226,11 @@ class Table:
         writer = writer.format(self.file_format).partitionBy(*self.partition_by)
         return writer.option("mapreduce.output.basename", file_prefix)
 
+    def _add_files(self, writer: DataFrameWriter) -> None:
+        # With an attempt number of its own, the commit ignores task output that a crash has left.
+        attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
+        writer.save(self.path, mode="append", **attempt)
+
     def _replace(
         self,
         rows: DataFrame,
@@ -236,9 +238,13 @@ class Table:
         file_prefix: str = "part",
         rebalance: bool = True,
     ) -> None:
-        old_folders = [self._folders(period) for period in self.stored_periods(covering)]
         prefix = f"{file_prefix}-{uuid.uuid4().hex[:8]}"
         writer = self._writer(rows, prefix, rebalance)
+        if not self.is_written():
+            # With nothing to replace, this saves moving every partition a second time.
+            self._add_files(writer)
+            return
+        old_folders = [self._folders(period) for period in self.stored_periods(covering)]
         writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
         # Spark has replaced only the partitions that got a row.
         for folder in old_folders:

@@ -85,19 +85,22 @@ class VersionedTable:
             if self._storage.exists(f"{target}/_{commit_id}"):
                 pending = f"{target}/_{commit_id}"
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of all commits up to ``version``, each with the ``version`` that added it."""
+    def newest_version(self) -> int:
+        return len(self.history()) - 1
+
+    def read(self, version: int | None = None, since: int = 0) -> DataFrame:
+        """The rows of the commits ``since`` to ``version``, each with the version that added it."""
         history = self.history()
         if version is None:
             version = len(history) - 1
-        if not 0 <= version < len(history):
-            raise LookupError(f"{self.path} has no version {version}")
+        if not 0 <= since <= version < len(history):
+            raise LookupError(f"{self.path} has no versions {since} to {version}")
         schema = history[version].schema
-        commit_ids = [commit.commit_id for commit in history[: version + 1]]
+        commit_ids = [commit.commit_id for commit in history[since : version + 1]]
         reader = self.spark.read.schema(record(*schema, commit=TEXT))
         rows = reader.option("basePath", f"{self.path}/data").parquet(*map(self._data, commit_ids))
-        position = F.array_position(F.lit(commit_ids), F.col("commit"))
-        return rows.select(*schema.names, (position - 1).cast("int").alias("version"))
+        added_in = F.array_position(F.lit(commit_ids), F.col("commit")) + (since - 1)
+        return rows.select(*schema.names, added_in.cast("int").alias("version"))
 
     def _data(self, commit_id: str) -> str:
         return f"{self.path}/data/commit={commit_id}"

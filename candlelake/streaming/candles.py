@@ -13,10 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlelake.functions.clock import HOUR_MS, MINUTE_MS
-from candlelake.operators.arrivals import closings, earliest_closings
+from candlelake.operators.arrivals import closings, sightings
 from candlelake.operators.bars import bars
 from candlelake.operators.market import breakaways
-from candlelake.operators.silver import candle_states, final_candles, newest_candles, one_minute
+from candlelake.operators.silver import (
+    candle_states,
+    keyed_closes,
+    keyed_updates,
+    newest_candles,
+    one_minute,
+)
 from candlelake.sources.lake import Lake
 from candlelake.sources.table import Table
 from candlelake.streaming.runner import start
@@ -28,9 +34,9 @@ def track_candles(
     """Keep the best known state of every candle in ``lake.candle_states``."""
 
     def store(batch: DataFrame, _name: str) -> None:
-        lake.candle_states.upsert(candle_states(batch), candle_states)
+        lake.candle_states.upsert(batch, candle_states)
 
-    return start(updates, lake.checkpoint("candles"), store, every_seconds)
+    return start(keyed_updates(updates), lake.checkpoint("candles"), store, every_seconds)
 
 
 def track_closings(
@@ -42,9 +48,9 @@ def track_closings(
     """
 
     def store(batch: DataFrame, _name: str) -> None:
-        lake.closings.upsert(closings(batch), earliest_closings)
+        lake.closings.upsert(batch, closings)
 
-    return start(updates, lake.checkpoint("closings"), store, every_seconds)
+    return start(sightings(updates), lake.checkpoint("closings"), store, every_seconds)
 
 
 def track_bars(
@@ -89,8 +95,8 @@ def _derive(
     finals = lake.final_minutes(job)
 
     def store(batch: DataFrame, _name: str) -> None:
-        hours = finals.upsert(final_candles(one_minute(batch)), newest_candles)
+        hours = finals.upsert(batch, newest_candles)
         if hours:
             target.replace_partitions(compute(finals.read(hours)), covering=hours)
 
-    return start(updates, lake.checkpoint(job), store, every_seconds)
+    return start(keyed_closes(one_minute(updates)), lake.checkpoint(job), store, every_seconds)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlelake.functions.clock import SECOND_MS
 from candlelake.operators import feed
-from candlelake.operators.messages import SILENCE_SECONDS, quotes
+from candlelake.operators.messages import FLUSH_SECONDS, SILENCE_SECONDS, quotes
 from candlelake.operators.selection import best_per_key
 from candlelake.sources.lake import Lake
 from candlelake.streaming.runner import start
@@ -18,25 +20,37 @@ BOARD_SHARDS = 4
 
 
 def track_throughput(
-    lake: Lake, messages: DataFrame, every_seconds: int | None = None
+    lake: Lake,
+    messages: DataFrame,
+    every_seconds: int | None = None,
+    flush_seconds: int = FLUSH_SECONDS,
 ) -> StreamingQuery:
     """Keep the messages and bytes per stream and flush window in ``lake.windows``."""
 
     def store(batch: DataFrame, name: str) -> None:
-        lake.windows.upsert(feed.flush_windows(batch), feed.add_up_windows, name)
+        lake.windows.upsert(batch, feed.add_up_windows, name)
 
-    return start(messages, lake.checkpoint("throughput"), store, every_seconds)
+    shares = feed.window_shares(messages, flush_seconds)
+    return start(shares, lake.checkpoint("throughput"), store, every_seconds)
 
 
 def track_sessions(
-    lake: Lake, messages: DataFrame, every_seconds: int | None = None
+    lake: Lake,
+    messages: DataFrame,
+    every_seconds: int | None = None,
+    silence_seconds: int = SILENCE_SECONDS,
 ) -> StreamingQuery:
-    """Keep each stream's sessions in ``lake.sessions``. A late message can join two of them."""
+    """Keep each stream's sessions in ``lake.sessions``. A late message can join two of them.
+
+    Sessions are stored by day; ``feed.connections`` joins them across midnight.
+    """
+    join_up = partial(feed.daily_sessions, silence_seconds=silence_seconds)
 
     def store(batch: DataFrame, name: str) -> None:
-        lake.sessions.upsert(feed.bursts(batch), feed.daily_sessions, name)
+        lake.sessions.upsert(feed.bursts(batch, silence_seconds), join_up, name)
 
-    return start(messages, lake.checkpoint("sessions"), store, every_seconds)
+    arrivals = messages.select("stream", "received_at")
+    return start(arrivals, lake.checkpoint("sessions"), store, every_seconds)
 
 
 def track_quotes(

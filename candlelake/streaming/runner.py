@@ -22,7 +22,8 @@ def start(
 ) -> StreamingQuery:
     """Call ``store(batch, name)`` for each batch. A batch replayed after a failure keeps its name.
 
-    Without ``every_seconds`` the stream works off what is available and then stops.
+    Without ``every_seconds`` the stream works off what is available and then stops. Filter and
+    project ``stream`` itself: what ``store`` does to a batch is not pushed down to the scan.
     """
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:

@@ -37,6 +37,9 @@ RAW_REPORTS = {
     "manifest": raw_reports.manifest,
     "drift": raw_reports.schema_drift,
     "casts": raw_reports.cast_failures,
+    "copies": raw_reports.duplicate_files,
+    "misfiled": raw_reports.misfiled_lines,
+    "lag": raw_reports.flush_lags,
 }
 BRONZE_REPORTS = {
     "partitions": partition_summary,
@@ -47,6 +50,7 @@ BRONZE_REPORTS = {
     "gaps": gaps.candle_gaps,
     "outages": gaps.shared_outages,
     "latency": arrivals.latency_quantiles,
+    "disorder": arrivals.disorder,
 }
 
 
@@ -64,7 +68,9 @@ def collect(settings: Namespace) -> None:
 def convert(settings: Namespace) -> None:
     """Rebuild the bronze partitions of a range of hours from the raw zone."""
     lake = _lake(settings)
-    conversion.convert_range(lake, settings.hours, settings.symbols, settings.lookahead_hours)
+    conversion.convert_range(
+        lake, settings.hours, settings.symbols, settings.lookahead_hours, settings.versioned
+    )
 
 
 def hourly(settings: Namespace) -> None:
@@ -75,7 +81,8 @@ def hourly(settings: Namespace) -> None:
 
 def catch_up(settings: Namespace) -> None:
     """Make the hourly runs of a range that have not succeeded yet."""
-    outcomes = hourly_runs.catch_up(_lake(settings), settings.hours, settings.max_runs)
+    lake = _lake(settings)
+    outcomes = hourly_runs.catch_up(lake, settings.hours, settings.max_runs, settings.at_once)
     if failed := [label for label, status in outcomes.items() if status == hourly_runs.FAILED]:
         raise JobFailed(f"These runs found no input: {', '.join(failed)}")
 
@@ -204,7 +211,7 @@ def status(settings: Namespace) -> None:
 
 
 def query(settings: Namespace) -> None:
-    """Run a ready-made query on a folder of Parquet tables. It ignores settings it has no use for."""
+    """Run a ready-made query on a folder of Parquet tables, with the settings that it takes."""
     function = all_queries()[settings.name]
     accepted = inspect.signature(function).parameters
     given = {name: value for name, value in vars(settings).items() if name in accepted and value}

@@ -12,6 +12,7 @@ from typing import Any
 from candlelake.cli import commands
 from candlelake.hours import HourRange, as_utc
 from candlelake.jobs.conversion import LOOKAHEAD_HOURS
+from candlelake.jobs.hourly import RUNS_AT_ONCE
 from candlelake.jobs.layers import LAYERS
 from candlelake.operators.messages import FLUSH_SECONDS, SILENCE_SECONDS, SOURCE_SYSTEM
 from candlelake.operators.raw_reports import RANGE_SETTINGS
@@ -62,10 +63,15 @@ def _add_ingestion(add: Callable[..., ArgumentParser]) -> None:
         default=LOOKAHEAD_HOURS,
         help="raw hours to read after the range, for lines that were flushed late",
     )
+    convert.add_argument("--versioned", action="store_true", help="commit to the migrated table")
+
     add(commands.hourly, _lake, _as_of)
 
     catch_up = add(commands.catch_up, _lake, _range)
     catch_up.add_argument("--max-runs", type=_at_least(1), help="stop after so many hours")
+    catch_up.add_argument(
+        "--at-once", type=_at_least(1), default=RUNS_AT_ONCE, help="hours to run side by side"
+    )
 
     follow = add(commands.follow, _lake, _pace)
     follow.add_argument("--max-files", type=_at_least(1), help="most raw files in one batch")

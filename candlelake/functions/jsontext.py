@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from candlelake.functions.barriers import once
 from candlelake.schema import LONG, TEXT, record
 
 _STRICT_OPTIONS = {
@@ -44,11 +45,10 @@ def with_json(
     found_seal = found_seal.otherwise(
         F.try_variant_get(F.try_parse_json(sealed), "$.items[1].__seal__", "long")
     )
-    # Filters are not pushed through explode, so they cannot each repeat the parse.
     return (
         rows.withColumn("json_text", text)
-        .withColumn("json", F.explode(F.array(parsed)))
-        .withColumn("is_json", found_seal.eqNullSafe(seal))
+        .withColumn("json", once(parsed))
+        .withColumn("is_json", once(found_seal.eqNullSafe(seal)))
         .withColumn(name, F.when(F.col("is_json"), F.get("json.items", 0)))
         .drop("json_text", "json")
     )
@@ -70,6 +70,12 @@ def compact(text: Column) -> Column:
     return F.when(is_spaced, F.regexp_replace(text, _STRING_OR_SPACE, "$1")).otherwise(text)
 
 
+def outline(text: Column) -> Column:
+    """The text with its plain values blanked. Its keys, their types and its validity stay."""
+    blanked = F.regexp_replace(text, r'":"(?<=[a-zA-Z]":")[-+.:@\w]++"', '":""')
+    return F.regexp_replace(blanked, r'":(?<=[a-zA-Z]":)[1-9][0-9]*+', '":1')
+
+
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, object or array."""
     kind = F.schema_of_variant(value)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import asdict
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import functions as F
 
 from candlelake.hours import HourRange
 from candlelake.jobs.conversion import convert_range
+from candlelake.session import concurrently
 from candlelake.sources.datasets import literal_rows
 from candlelake.sources.lake import Lake
 from candlelake.sources.raw_zone import NoRawInput
@@ -18,6 +21,9 @@ log = logging.getLogger(__name__)
 
 SUCCEEDED, FAILED = "succeeded", "failed"
 
+# One hour seldom fills a cluster, and much of a run is spent listing and moving files.
+RUNS_AT_ONCE = 3
+
 
 def run_hour(lake: Lake, hour: HourRange) -> None:
     """Convert one hour and record how it went."""
@@ -36,28 +42,39 @@ def run_last_complete_hour(lake: Lake, as_of: datetime) -> HourRange:
     return hour
 
 
-def catch_up(lake: Lake, hours: HourRange, max_runs: int | None = None) -> dict[str, str]:
-    """Run the hours of the range that have not succeeded yet, oldest first.
+def catch_up(
+    lake: Lake, hours: HourRange, max_runs: int | None = None, at_once: int = RUNS_AT_ONCE
+) -> dict[str, str]:
+    """Run the hours of the range that have not succeeded yet, oldest first and a few at once.
 
     An hour without raw input fails alone and is tried again next time. Returns the status of each
     run by its label.
     """
-    labels = [hour.label for hour in hours.hours()]
-    successes = lake.runs.read().where(
-        (F.col("status") == SUCCEEDED) & F.col("run_label").between(labels[0], labels[-1])
-    )
-    done = {row.run_label for row in successes.select("run_label").distinct().collect()}
-    outcomes = {}
-    for hour in [hour for hour in hours.hours() if hour.label not in done][:max_runs]:
+
+    def attempt(hour: HourRange) -> tuple[str, str]:
         try:
             run_hour(lake, hour)
-            outcomes[hour.label] = SUCCEEDED
         except NoRawInput as error:
             log.error("Run %s failed: %s", hour.label, error)
-            outcomes[hour.label] = FAILED
-    return outcomes
+            return hour.label, FAILED
+        return hour.label, SUCCEEDED
+
+    runs = (partial(attempt, hour) for hour in pending_hours(lake, hours)[:max_runs])
+    return dict(concurrently(lake.spark, *runs, at_once=at_once))
+
+
+def pending_hours(lake: Lake, hours: HourRange) -> list[HourRange]:
+    """The hours of the range that no run has succeeded for."""
+    wanted = hours.hours()
+    in_range = F.col("run_label").between(wanted[0].label, wanted[-1].label)
+    successes = lake.runs.read().where(in_range & (F.col("status") == SUCCEEDED))
+    done = {row.run_label for row in successes.select("run_label").distinct().collect()}
+    return [hour for hour in wanted if hour.label not in done]
 
 
 def _record(lake: Lake, hour: HourRange, **outcome: object) -> None:
-    entry = {"run_label": hour.label, "finished_at": datetime.now(timezone.utc), **outcome}
-    lake.runs.append(literal_rows(lake.spark, lake.runs.schema, [entry]))
+    """Each attempt is a partition of its own, so runs that overlap do not disturb each other."""
+    entry = {"run_label": hour.label, "attempt": uuid.uuid4().hex, **outcome}
+    entry["finished_at"] = datetime.now(timezone.utc)
+    row = literal_rows(lake.spark, lake.runs.schema, [entry])
+    lake.runs.replace_partitions(row, rebalance=False)

@@ -7,11 +7,10 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.functions.clock import HOUR_MS, floor_to, parse_hour_ms, steps
 from candlelake.functions.conditions import present
 from candlelake.hours import HourRange, as_utc, epoch_ms
 from candlelake.jobs.conversion import LOOKAHEAD_HOURS
-from candlelake.operators.bronze import partitionable, to_bronze
+from candlelake.operators.bronze import with_lag
 from candlelake.operators.silver import without_superseded
 from candlelake.schema import CANDLE_KEY, FOLDER, START
 from candlelake.session import broadcast_if_small, cached, materialize, task_count
@@ -44,13 +43,6 @@ def compact_raw(
     lake.compacted_raw.replace_partitions(lines.repartition(tasks, *output_file), rebalance=False)
 
 
-def with_lag(lines: DataFrame) -> DataFrame:
-    """Raw lines as bronze rows with ``lag_hours``: the flush's hour less the candle's."""
-    flushed = lines.withColumn("flush_hour_ms", parse_hour_ms("date", "hour"))
-    lag = steps(F.col("flush_hour_ms") - floor_to(START, HOUR_MS), HOUR_MS)
-    return partitionable(to_bronze(flushed, "flush_hour_ms")).withColumn("lag_hours", lag)
-
-
 def is_on_time() -> Column:
     """The row lies in a raw folder that the hourly run of its candle reads."""
     return F.col("lag_hours").between(0, LOOKAHEAD_HOURS)

@@ -7,6 +7,8 @@ partition belongs wholly to the newest commit that has rows for it.
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from candlelake.operators.arrivals import latency_ms
 from candlelake.schema import BRONZE, FOLDER
 from candlelake.session import broadcast_if_small
 from candlelake.sources.lake import Lake
+from candlelake.sources.versioned import Overtaken
 
 
 def _fingerprint(bronze: DataFrame) -> tuple:
@@ -28,9 +31,8 @@ def migrate_bronze(lake: Lake) -> int:
     The plain folders stay as they are, so readers can move over at their own pace.
     """
     plain = lake.bronze.read()
-    version = lake.versioned_bronze.commit(plain, "migration")
-    copy = lake.versioned_bronze.read(version).where(F.col("version") == version)
-    if _fingerprint(copy) != _fingerprint(plain):
+    version = lake.versioned_bronze.commit(plain, "migration", as_version=0)
+    if _fingerprint(lake.versioned_bronze.read(version)) != _fingerprint(plain):
         raise RuntimeError(f"{lake.bronze.path} no longer equals its copy in version {version}")
     return version
 
@@ -52,7 +54,12 @@ def bronze_at(lake: Lake, version: int | None = None) -> DataFrame:
 def add_latency(lake: Lake, label: str, first_date: str) -> int:
     """Commit the partitions from ``first_date`` on with a new column, ``latency_ms``.
 
-    Earlier partitions are not rewritten and read the column as null.
+    Earlier partitions are not rewritten and read the column as null. If another run commits in the
+    meantime, the work is done again on top of it.
     """
-    recent = bronze_at(lake).where(F.col("date") >= first_date)
-    return lake.versioned_bronze.commit(recent.withColumn("latency_ms", latency_ms()), label)
+    table = lake.versioned_bronze
+    while True:
+        version = table.newest_version()
+        recent = bronze_at(lake, version).where(F.col("date") >= first_date)
+        with suppress(Overtaken):
+            return table.commit(recent.withColumn("latency_ms", latency_ms()), label, version + 1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlelake.functions.clock import HOUR_MS, date_and_hour, floor_to
 from candlelake.operators.bars import archive_bars, bars
-from candlelake.operators.revisions import revise, standing, unrevised, winners
+from candlelake.operators.revisions import absorb, revise, standing, unrevised, winners
 from candlelake.schema import ARCHIVE, REVISED, START
 from candlelake.sources.lake import BAR_KEY, Lake
 
@@ -33,7 +33,7 @@ def store_archive(lake: Lake, archive: DataFrame) -> None:
 def merge_revisions(lake: Lake, revisions: DataFrame) -> None:
     """Merge revisions into the stored archive, batch by batch, rewriting only the hours touched."""
     for _, batch in revision_batches(revisions):
-        lake.archive.upsert(batch, winners)
+        lake.archive.merge(batch, absorb)
 
 
 def commit_versions(lake: Lake, archive: DataFrame, revisions: DataFrame) -> None:

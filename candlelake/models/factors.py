@@ -88,7 +88,7 @@ def _covariance_tiles(archive: DataFrame, tile_symbols: int) -> DataFrame:
 
 
 def _start_vectors(matrix: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Random mixes of a tile's own leading eigenvectors, which saves passes, and some pure noise."""
+    """Random mixes of a tile's own leading eigenvectors, which saves passes, and some noise."""
     leading = np.linalg.eigh(matrix).eigenvectors[:, -NEW_VECTORS:]
     mixes = leading @ random.standard_normal((leading.shape[1], KEPT_VECTORS))
     return np.hstack([mixes, random.standard_normal((len(matrix), NEW_VECTORS))])

@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, date_and_hour, floor_to
+from candlelake.functions.clock import (
+    HOUR_MS,
+    MINUTE_MS,
+    SECOND_MS,
+    SECOND_US,
+    date_and_hour,
+    floor_to,
+)
 from candlelake.functions.conditions import present
 from candlelake.operators.messages import SILENCE_SECONDS
 from candlelake.operators.risk import QUANTILE_ACCURACY
+from candlelake.operators.series import Fold, Series
 from candlelake.operators.silver import one_minute
 from candlelake.schema import CANDLE_KEY, MINUTE_KEY, START
 
@@ -17,6 +25,8 @@ LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 # A distinct-count sketch has 2 ** 15 buckets: 32 KiB at most, with a standard error of 0.6%.
 SKETCH_BITS = 15
 
+_RECEIPTS = Series(("stream",), "time", 300 * SECOND_US)
+
 
 def latency_ms() -> Column:
     """The time from the exchange's event to the collector's receipt, negative if clocks differ."""
@@ -44,6 +54,25 @@ def latency_quantiles(updates: DataFrame) -> DataFrame:
     )
 
 
+def disorder(updates: DataFrame) -> DataFrame:
+    """Per stream, the updates received after one with a later event time, and how far they trailed.
+
+    The greatest lateness is the watermark delay that a downstream reader needs to lose no row.
+    """
+    usable = updates.where(present("stream", "ingestion_time", "event_time_ms"))
+    received = F.unix_micros("ingestion_time").alias("time")
+    receipts = usable.groupBy("stream", received, "event_time_ms").count()
+    seen = _RECEIPTS.running(
+        _RECEIPTS.split(receipts), inclusive=False, newest=Fold.max(F.col("event_time_ms"))
+    )
+    lateness = F.greatest(F.try_subtract("newest", "event_time_ms"), F.lit(0))
+    return seen.groupBy("stream").agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(lateness > 0, F.col("count")).otherwise(0)).alias("overtaken_count"),
+        F.max(lateness).alias("max_lateness_ms"),
+    )
+
+
 def hourly_sketches(updates: DataFrame) -> DataFrame:
     """Per hour of ingestion, the row count and a mergeable sketch of the distinct candles."""
     hour = floor_to(F.unix_millis("ingestion_time"), HOUR_MS)

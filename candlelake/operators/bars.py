@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, WEEK_MS, floor_to
+from candlelake.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, WEEK_MS, floor_to, steps
 from candlelake.functions.conditions import positive
 from candlelake.functions.prices import per_positive
-from candlelake.operators.series import BLOCK, MINUTES
+from candlelake.operators.series import BLOCK, MINUTES, Fold
 from candlelake.schema import MEASURES, MINUTE_KEY, PRICES, START, VOLUMES
 
 # Chart widths. Each is a multiple of the first.
@@ -25,20 +25,24 @@ TIMEFRAME_MS = {
 _FIRST_MONDAY_MS = 4 * DAY_MS
 
 
+def _bar_start(width: Column | int) -> Column:
+    return floor_to(F.col(START) - _FIRST_MONDAY_MS, width) + _FIRST_MONDAY_MS
+
+
+def _bar_measures() -> list[Column]:
+    return [
+        F.min_by("open_price", START).alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("close_price", START).alias("close_price"),
+        *(F.sum(name).alias(name) for name in (*VOLUMES, "trade_count", "candle_count")),
+    ]
+
+
 def _roll_up(parts: DataFrame, width: Column | int, *by: str) -> DataFrame:
     """Combine candles, or narrower bars, into bars of the same shape."""
-    bar = floor_to(F.col(START) - _FIRST_MONDAY_MS, width) + _FIRST_MONDAY_MS
-    return (
-        parts.groupBy("symbol", *by, bar.alias("bar"))
-        .agg(
-            F.min_by("open_price", START).alias("open_price"),
-            F.max("high_price").alias("high_price"),
-            F.min("low_price").alias("low_price"),
-            F.max_by("close_price", START).alias("close_price"),
-            *(F.sum(name).alias(name) for name in (*VOLUMES, "trade_count", "candle_count")),
-        )
-        .withColumnRenamed("bar", START)
-    )
+    groups = parts.groupBy("symbol", *by, _bar_start(width).alias("bar"))
+    return groups.agg(*_bar_measures()).withColumnRenamed("bar", START)
 
 
 def _priced(candles: DataFrame) -> DataFrame:
@@ -65,8 +69,26 @@ def archive_bars(archive: DataFrame, width_ms: int) -> DataFrame:
 
 
 def chart_bars(archive: DataFrame) -> DataFrame:
-    """Bars of every chart width. The wider ones are rolled up from the narrowest."""
-    narrowest = _roll_up(MINUTES.blocks(_priced(archive)), min(TIMEFRAME_MS.values()), BLOCK)
+    """Bars of every chart width. The wider ones are rolled up from the narrowest.
+
+    No bar reaches beyond its week, so one shuffle by symbol and week serves them all.
+    """
+    weeks = MINUTES.gather(_priced(archive).withColumn(BLOCK, _bar_start(WEEK_MS)))
+    narrowest = _roll_up(weeks, min(TIMEFRAME_MS.values()), BLOCK)
     widths = F.create_map(*(F.lit(item) for entry in TIMEFRAME_MS.items() for item in entry))
     parts = narrowest.select("*", F.explode(widths).alias("timeframe", "width"))
-    return _finish(_roll_up(parts, F.col("width"), "timeframe"))
+    return _finish(_roll_up(parts, F.col("width"), BLOCK, "timeframe").drop(BLOCK))
+
+
+def trade_bars(archive: DataFrame, trades_per_bar: int = 1000) -> DataFrame:
+    """Bars of about equal activity: short when a symbol is busy and long when it is quiet.
+
+    A bar ends with the candle that brings the symbol's trades so far to the next multiple of
+    ``trades_per_bar``, or past it. ``bar_end`` is exclusive.
+    """
+    candles = MINUTES.blocks(_priced(archive).where(F.col("trade_count") >= 0))
+    counted = MINUTES.running(candles, inclusive=False, earlier=Fold.sum(F.col("trade_count")))
+    bar = steps(F.zeroifnull("earlier"), trades_per_bar).alias("bar")
+    bar_end = F.timestamp_millis(F.max(START) + MINUTE_MS).alias("bar_end")
+    groups = counted.groupBy("symbol", bar)
+    return _finish(groups.agg(F.min(START).alias(START), bar_end, *_bar_measures()).drop("bar"))

@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, VariantType
 
-from candlelake.functions.clock import date_and_hour, whole_seconds
+from candlelake.functions.barriers import once
+from candlelake.functions.clock import (
+    HOUR_MS,
+    date_and_hour,
+    floor_to,
+    parse_hour_ms,
+    steps,
+    utc_date,
+    whole_seconds,
+)
 from candlelake.functions.conditions import first_true
 from candlelake.functions.jsontext import quote_long_numbers, with_json
+from candlelake.hours import HourRange
 from candlelake.operators.messages import (
     CONVERTED_KEYS,
     PAYLOAD,
@@ -18,7 +29,7 @@ from candlelake.operators.messages import (
     is_named,
     payload_value,
 )
-from candlelake.schema import BRONZE, FOLDER, PAYLOAD_KEYS, START, TEXT, record
+from candlelake.schema import BRONZE, FOLDER, MINUTE_KEY, PAYLOAD_KEYS, START, TEXT, record
 
 ENVELOPE_FIELDS = ("ingestion_time", "source_system", "stream")
 PAYLOAD_COLUMNS = tuple(PAYLOAD_KEYS.values())
@@ -52,19 +63,26 @@ def envelope_table(lines: DataFrame) -> DataFrame:
     )
 
 
+def _routed(lines: DataFrame) -> DataFrame:
+    """Open the envelopes and add ``route``: the symbol and start, which rows are filtered by."""
+    route = F.struct(*(payload_value(name).alias(name) for name in MINUTE_KEY))
+    return open_candle_envelopes(lines).withColumn("route", once(route))
+
+
 @cache
 def _conversions() -> tuple[dict[str, Column], dict[str, Column]]:
-    """The columns converted from an opened envelope, and those derived from them in turn."""
-    converted = {name: payload_value(name) for name in PAYLOAD_COLUMNS}
+    """The columns converted from a routed envelope, and those derived from them in turn."""
+    converted = {name: payload_value(name) for name in PAYLOAD_COLUMNS if name not in MINUTE_KEY}
+    converted |= {name: F.col(f"route.{name}") for name in MINUTE_KEY}
     converted["ingestion_time"] = F.col("ingestion_time").try_cast("timestamp")
     times = ("event_time", "kline_start_time", "kline_close_time")
     derived = {name: whole_seconds(f"{name}_ms") for name in times} | date_and_hour(START)
     return converted, derived
 
 
-def _typed(lines: DataFrame) -> DataFrame:
+def _typed(routed: DataFrame, *keep: str) -> DataFrame:
     converted, derived = _conversions()
-    return open_candle_envelopes(lines).withColumns(converted).withColumns(derived)
+    return routed.withColumns(converted).withColumns(derived).select(*BRONZE.names, *keep)
 
 
 def to_bronze(lines: DataFrame, *keep: str) -> DataFrame:
@@ -72,7 +90,7 @@ def to_bronze(lines: DataFrame, *keep: str) -> DataFrame:
 
     No row is dropped: a value that cannot be converted is null, as are all those of a broken line.
     """
-    return _typed(lines.select("line", *keep)).select(*BRONZE.names, *keep)
+    return _typed(_routed(lines.select("line", *keep)), *keep)
 
 
 def sort_out(lines: DataFrame) -> DataFrame:
@@ -83,13 +101,24 @@ def sort_out(lines: DataFrame) -> DataFrame:
     reason = first_true(
         {
             "invalid_json": ~F.col("is_json"),
-            "no_symbol": ~is_named(F.col("symbol")),
-            "no_start": F.col("date").isNull(),
+            "no_symbol": ~is_named(F.col("route.symbol")),
+            "no_start": utc_date(f"route.{START}").isNull(),
         }
     )
-    typed = _typed(lines.select("line", F.struct(*FOLDER).alias("folder")))
-    reject = F.when(F.col("reason").isNotNull(), F.struct("line", "folder.*", "reason"))
-    return typed.withColumn("reason", reason).select(*BRONZE.names, reject.alias("reject"))
+    reject = F.when(reason.isNotNull(), F.struct("line", *FOLDER, reason.alias("reason")))
+    routed = _routed(lines.select("line", *FOLDER))
+    return _typed(routed.withColumn("reject", once(reject)), "reject")
+
+
+def of_run(sorted_out: DataFrame, hours: HourRange, symbols: Sequence[str] = ()) -> DataFrame:
+    """The rows that a run answers for. A reject has no candle time and goes by its raw folder."""
+    starts_within = F.col(START).between(hours.start_ms, hours.end_ms - 1)
+    if symbols:
+        starts_within &= F.col("symbol").isin(*symbols)
+    periods = [" ".join(period) for period in hours.periods()]
+    flush_hour = F.concat_ws(" ", "reject.date", "reject.hour")
+    flushed_within = flush_hour.between(periods[0], periods[-1])
+    return sorted_out.where((F.col("reject").isNull() & starts_within) | flushed_within)
 
 
 def accepted(sorted_out: DataFrame) -> DataFrame:
@@ -106,6 +135,13 @@ def partitionable(updates: DataFrame) -> DataFrame:
     return placed.where((F.col("symbol") != "") & F.col("date").isNotNull())
 
 
+def with_lag(lines: DataFrame) -> DataFrame:
+    """Raw lines as bronze rows with ``lag_hours``: the hour of their folder less the candle's."""
+    flushed = lines.withColumn("flush_hour_ms", parse_hour_ms("date", "hour"))
+    lag = steps(F.col("flush_hour_ms") - floor_to(START, HOUR_MS), HOUR_MS)
+    return partitionable(to_bronze(flushed, "flush_hour_ms")).withColumn("lag_hours", lag)
+
+
 def partition_summary(bronze: DataFrame, *by: str, **aggregates: Column) -> DataFrame:
     """Count the rows and the closed rows of each bronze partition."""
     return bronze.groupBy(*FOLDER, *by).agg(

@@ -85,8 +85,8 @@ def wrap(
         ),
         {"ignoreNullFields": "false"},
     )
-    open_head = F.rtrim(head, F.lit("}"))
-    line = F.concat(open_head, F.lit(',"payload":'), compact(F.col("message")), F.lit("}"))
+    open_head = F.regexp_replace(head, r"\}\z", ',"payload":')
+    line = F.concat(open_head, compact(F.col("message")), F.lit("}"))
     flush_ms = flush_seconds * SECOND_MS
     flush_time = floor_to(F.unix_millis("received_at"), flush_ms) + flush_ms
     return (

@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlelake.functions.barriers import once
 from candlelake.functions.clock import MINUTE_MS, interval_ms, on_grid, steps
 from candlelake.functions.conditions import all_of, any_of, first_true, positive, present
 from candlelake.functions.prices import is_off_step
@@ -219,14 +220,14 @@ def price_spikes(
     around = F.collect_list("close_price").over(MINUTES.window.rangeBetween(-reach, reach))
     count = F.size("closes")
     lower, upper = (F.get("closes", steps(place, 2).cast("int")) for place in (count - 1, count))
-    # Twice the median stays an exact decimal. The explode keeps the filter from sorting again.
+    # Twice the median stays an exact decimal.
     neighbourhoods = (
         MINUTES.blocks(closes, before=reach, after=reach)
         .withColumn("closes", around)
         .where(MINUTES.is_own & (count >= min_neighbours))
         .withColumn("closes", F.sort_array("closes"))
         .withColumn("neighbour_count", count)
-        .withColumn("twice_median", F.explode(F.array(lower + upper)))
+        .withColumn("twice_median", once(lower + upper))
     )
     twice_median = F.col("twice_median")
     twice_excess = F.col("close_price") * 2 - twice_median

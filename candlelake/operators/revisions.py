@@ -41,6 +41,14 @@ def revise(candles: DataFrame, revisions: DataFrame) -> DataFrame:
     return standing(candles.join(won, list(MINUTE_KEY), "left_anti").unionByName(won))
 
 
+def absorb(stored: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The ``winners`` among stored ones and new revisions. Only revised candles are ranked."""
+    key = list(MINUTE_KEY)
+    revised = revisions.select(*key).distinct()
+    rivals = stored.join(revised, key, "left_semi").unionByName(revisions.select(*REVISED.names))
+    return stored.join(revised, key, "left_anti").unionByName(winners(rivals))
+
+
 def change_feed(archive: DataFrame, revisions: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that each batch of revisions really caused."""
     measures = F.struct(*MEASURES)

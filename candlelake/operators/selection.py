@@ -7,25 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlelake.functions.barriers import packed
 from candlelake.session import task_count
 
 STEPS_PER_PIECE = 4096
 
 
 def best_per_key(
-    rows: DataFrame, key: Sequence[str], rank: Sequence[str], **aggregates: Column
+    rows: DataFrame, key: Sequence[str], rank: Sequence[str], count_as: str | None = None
 ) -> DataFrame:
     """Per key, the whole row with the greatest ``rank``; nulls rank lowest.
 
     This is an aggregate and not a window, so each task sends on one row per key at most, however
-    many copies a key has.
+    many copies a key has. ``count_as`` names a further column for the number of the key's rows.
     """
     rest = [name for name in rows.columns if name not in (*key, *rank)]
-    best = rows.groupBy(*key).agg(
-        F.max(F.struct(*rank, *rest)).alias("best"),
-        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-    )
-    return best.select(*(n if n in key else f"best.{n}" for n in rows.columns), *aggregates)
+    candidates = rows.select(*key, packed(*rank, *rest).alias("row"))
+    best = candidates.groupBy(*key).agg(F.max("row").alias("best"), F.count("*").alias("count"))
+    columns = [name if name in key else f"best.{name}" for name in rows.columns]
+    return best.select(*columns, *([F.col("count").alias(count_as)] if count_as else []))
 
 
 def expand(ranges: DataFrame, name: str, first: Column, last: Column, step: int) -> DataFrame:

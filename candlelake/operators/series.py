@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from candlelake.functions.barriers import packed
 from candlelake.functions.clock import DAY_MS, floor_to
 from candlelake.functions.conditions import present
 from candlelake.schema import START
@@ -95,20 +96,20 @@ class Series:
         need no further one. Rows of a series that share a time must be copies, which bounds a block
         by its width: a day of minute candles has 1,440 rows.
         """
-        packed = blocks.groupBy(*self.block_keys).agg(F.collect_set(self._row(blocks)).alias("own"))
+        sets = self._per_block(blocks, F.collect_set("row").alias("own"))
         if not earlier:
-            return packed.select(*self.block_keys, F.inline("own"))
+            return sets.select(*self.block_keys, F.inline("own"))
 
         def newest(rows: Column) -> Column:
             return F.slice(F.sort_array(rows, asc=False), 1, earlier)
 
         # No block is empty, so the last n rows lie within the last n blocks.
         tails = F.collect_list("tail").over(self._across_blocks.rowsBetween(-earlier, -1))
-        loans = packed.select(*self.block_keys, newest(F.col("own")).alias("tail")).select(
+        loans = sets.select(*self.block_keys, newest(F.col("own")).alias("tail")).select(
             *self.block_keys, newest(F.flatten(tails)).alias("lent")
         )
         all_rows = F.coalesce(F.concat("lent", "own"), "own")
-        return self._join(packed, loans).select(*self.block_keys, F.inline(all_rows))
+        return self._join(sets, loans).select(*self.block_keys, F.inline(all_rows))
 
     def blocks(
         self, rows: DataFrame, before: int = 0, after: int = 0, earlier: int = 0
@@ -120,8 +121,8 @@ class Series:
 
     def with_previous(self, blocks: DataFrame) -> DataFrame:
         """Add the struct ``previous``: the row before each row in its series, however far back."""
-        row = self._row(blocks)
-        tails = blocks.groupBy(*self.block_keys).agg(F.max(row).alias("carried"))
+        row = F.struct(*self._fields(blocks))
+        tails = self._per_block(blocks, F.max("row").alias("carried"))
         carries = tails.withColumn("carried", F.lag("carried").over(self._across_blocks))
         previous = F.coalesce(F.lag(row).over(self.window), "carried")
         joined = self._join(blocks, carries.where(present("carried")))
@@ -179,7 +180,7 @@ class Series:
         The fact's columns are null where there is none. There is no limit on a fact's age.
         """
         place = [*self.keys, self.time]
-        timeline = facts.select(*place, self._row(facts).alias("fact")).unionByName(
+        timeline = facts.select(*place, F.struct(*self._fields(facts)).alias("fact")).unionByName(
             probes.select(*place), allowMissingColumns=True
         )
         known = self.running(self.blocks(timeline), latest=Fold.max(F.col("fact")))
@@ -190,10 +191,15 @@ class Series:
     def _across_blocks(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(BLOCK)
 
-    def _row(self, rows: DataFrame) -> Column:
-        """A row's time and values as a struct, which compares by time."""
+    def _fields(self, rows: DataFrame) -> list[str]:
+        """A row's time and then its values, so that a struct of them compares by time."""
         values = (name for name in rows.columns if name not in (*self.block_keys, self.time))
-        return F.struct(self.time, *values)
+        return [self.time, *values]
+
+    def _per_block(self, blocks: DataFrame, aggregate: Column) -> DataFrame:
+        """Aggregate each block's rows, which are given as the struct ``row``."""
+        rows = blocks.select(*self.block_keys, packed(*self._fields(blocks)).alias("row"))
+        return rows.groupBy(*self.block_keys).agg(aggregate)
 
     def _join(self, blocks: DataFrame, summaries: DataFrame, *by: str) -> DataFrame:
         """As a left join, this can broadcast the summaries but never the rows."""

@@ -49,7 +49,7 @@ def final_candles(updates: DataFrame, columns: Sequence[str] = tuple(SILVER.name
 
 
 def keyed_updates(updates: DataFrame) -> DataFrame:
-    """The updates that have a whole key, as silver rows with an ``is_closed`` that is never null."""
+    """The updates that have a whole key, as silver rows whose ``is_closed`` is never null."""
     is_closed = F.coalesce("is_closed", F.lit(False)).alias("is_closed")
     return updates.where(present(*CANDLE_KEY)).select(*SILVER.names, is_closed)
 
@@ -57,7 +57,7 @@ def keyed_updates(updates: DataFrame) -> DataFrame:
 def candle_states(updates: DataFrame) -> DataFrame:
     """The best known state of every candle: final if it has closed, else its newest update."""
     rank = ("is_closed", *UPDATE_RANK)
-    return best_per_key(keyed_updates(updates), CANDLE_KEY, rank, update_count=F.count("*"))
+    return best_per_key(keyed_updates(updates), CANDLE_KEY, rank, count_as="update_count")
 
 
 def without_superseded(updates: DataFrame, cutoff_ms: int) -> DataFrame:

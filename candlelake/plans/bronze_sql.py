@@ -6,6 +6,7 @@ from candlelake.plans.shared_sql import (
     PARSED_MESSAGES_SQL,
     PLACED_LINES_SQL,
     RAW_ENVELOPES_SQL,
+    ROUTED_LINES_SQL,
     TYPED_LINES_SQL,
     date_and_hour,
     payload_columns,
@@ -32,6 +33,12 @@ BRONZE_PARTITION_KEYS_SQL = f"""
     FROM (SELECT raw_folder, {payload_columns("payload")} FROM lines)
     WHERE symbol <> '' AND date IS NOT NULL GROUP BY ALL"""
 
+CONVERSION_REJECTS_SQL = f"""
+    SELECT line, symbol, date, hour,
+        CASE WHEN envelope IS NULL THEN 'invalid_json' WHEN own_symbol IS NULL THEN 'no_symbol'
+            WHEN start_ms IS NULL THEN 'no_start' END AS reason
+    FROM ({ROUTED_LINES_SQL}) WHERE reason IS NOT NULL"""
+
 BRONZE_PARQUET_SINK_SQL = f"""
     SELECT * EXCLUDE (date, hour), {date_and_hour("kline_start_time_ms")}
     FROM kline_updates WHERE symbol <> '' AND kline_start_time_ms IS NOT NULL"""

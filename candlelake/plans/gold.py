@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlelake.jobs import layers
-from candlelake.operators import indicators
+from candlelake.operators import bars, indicators
 from candlelake.operators.silver import final_candles
 from candlelake.schema import MEASURES
 from candlelake.sources.datasets import load
@@ -35,6 +35,11 @@ def multi_timeframe_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.chart_bars.read()
 
 
+def trade_count_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive as bars of about a thousand trades each, however long those took."""
+    return bars.trade_bars(load(spark, data_dir, "candle_archive"))
+
+
 def rolling_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every minute's trailing one-hour and 24-hour high, low, volume and price change."""
     return indicators.rolling_ticker(load(spark, data_dir, "candle_archive"))

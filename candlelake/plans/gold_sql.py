@@ -1,14 +1,17 @@
 """The results of the queries in ``gold``, stated in DuckDB SQL."""
 
 from candlelake.plans.shared_sql import (
+    BAR_MEASURES,
     BY_START,
     CLOSES_SQL,
     FINAL_MINUTES_SQL,
     PLACED_LINES_SQL,
     PRICED_CANDLES_SQL,
     TRADE_DATE,
+    VWAP,
     bars,
     final_candles,
+    instant,
 )
 
 _TIMEFRAMES = {
@@ -33,6 +36,16 @@ MULTI_TIMEFRAME_BARS_SQL = " UNION ALL ".join(
     for name, width in _TIMEFRAMES.items()
 )
 
+TRADE_COUNT_BARS_SQL = f"""
+    SELECT *, {VWAP} FROM (
+        SELECT symbol, {instant("min(kline_start_time_ms)")} AS bar_start,
+            {instant("max(kline_start_time_ms) + 60000")} AS bar_end, {BAR_MEASURES}
+        FROM (
+            SELECT *, (sum(trade_count) OVER ({BY_START}) - trade_count) // 1000 AS bar
+            FROM ({PRICED_CANDLES_SQL}) WHERE trade_count >= 0
+        ) GROUP BY symbol, bar
+    )"""
+
 ROLLING_TICKER_SQL = " UNION ALL ".join(
     f"""(
     SELECT symbol, kline_start_time_ms, {minutes} AS window_minutes,
@@ -55,8 +68,8 @@ MOVING_AVERAGE_BANDS_SQL = f"""
 
 SESSION_VWAP_FLOW_SQL = f"""
     SELECT symbol, kline_start_time_ms, sum(base_volume) OVER w AS session_volume,
-        CASE WHEN session_volume > 0 THEN (sum(quote_volume) OVER w)::DOUBLE / session_volume::DOUBLE END
-            AS session_vwap,
+        CASE WHEN session_volume > 0
+            THEN (sum(quote_volume) OVER w)::DOUBLE / session_volume::DOUBLE END AS session_vwap,
         (2 * taker_buy_base_volume - base_volume)::DECIMAL(38,8) AS net_taker_volume,
         sum(coalesce(net_taker_volume, 0)) OVER w AS session_net_volume
     FROM ({CLOSES_SQL})

@@ -63,6 +63,11 @@ def ingest_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.latency_quantiles(load(spark, data_dir, "kline_updates"))
 
 
+def out_of_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stream, how many updates were overtaken on their way, and by how much at most."""
+    return arrivals.disorder(load(spark, data_dir, "kline_updates"))
+
+
 def distinct_candle_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small sketch per hour, and estimate from those how many different candles arrived."""
     lake = Lake.scratch(spark)

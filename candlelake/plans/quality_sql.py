@@ -150,3 +150,14 @@ PRICE_SPIKES_SQL = f"""
         twice::DOUBLE / 2 AS median_close, close_price::DOUBLE / median_close - 1 AS deviation
     FROM (SELECT *, prices[(n + 1) // 2] + prices[n // 2 + 1] AS twice FROM neighbourhoods)
     WHERE n >= 5 AND abs(2 * close_price - twice) * 100 > twice"""
+
+OUT_OF_ORDER_UPDATES_SQL = """
+    SELECT stream, count(*) AS row_count, count(*) FILTER (lateness > 0) AS overtaken_count,
+        greatest(max(lateness), 0) AS max_lateness_ms
+    FROM (
+        SELECT stream, max(event_time_ms) OVER (
+            PARTITION BY stream ORDER BY epoch_us(ingestion_time)
+            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - event_time_ms AS lateness
+        FROM kline_updates
+        WHERE stream IS NOT NULL AND ingestion_time IS NOT NULL AND event_time_ms IS NOT NULL
+    ) GROUP BY stream"""

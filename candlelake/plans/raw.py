@@ -102,6 +102,21 @@ def raw_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_reports.manifest(spread(load(spark, data_dir, "raw_lines")))
 
 
+def duplicate_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw files that hold the same lines as an earlier one, each with that original."""
+    return raw_reports.duplicate_files(load(spark, data_dir, "raw_lines"))
+
+
+def misfiled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each symbol lie in the raw folders of other symbols."""
+    return raw_reports.misfiled_lines(spread(load(spark, data_dir, "raw_lines")))
+
+
+def flush_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours after their candle lines are flushed: the lookahead that runs would need."""
+    return raw_reports.flush_lags(spread(load(spark, data_dir, "raw_lines")))
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that payloads really hold, including keys that bronze drops."""
     return raw_reports.schema_drift(spread(load(spark, data_dir, "raw_lines")))

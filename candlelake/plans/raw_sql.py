@@ -1,6 +1,12 @@
 """The results of the queries in ``raw``, stated in DuckDB SQL."""
 
-from candlelake.plans.shared_sql import PARSED_MESSAGES_SQL, RAW_ENVELOPES_SQL, date_and_hour
+from candlelake.plans.shared_sql import (
+    PARSED_MESSAGES_SQL,
+    PLACED_LINES_SQL,
+    RAW_ENVELOPES_SQL,
+    ROUTED_LINES_SQL,
+    date_and_hour,
+)
 
 _FOLDER_PATH = "'symbol=' || symbol || '/date=' || date || '/hour=' || hour"
 
@@ -142,6 +148,26 @@ RAW_MANIFEST_SQL = f"""
         FROM ({RAW_ENVELOPES_SQL})
     ) GROUP BY 1"""
 
+DUPLICATE_RAW_FILES_SQL = f"""
+    SELECT path, first_value(path) OVER (PARTITION BY lines ORDER BY flush, path) AS original_path,
+        len(lines) AS record_count
+    FROM (
+        SELECT {_FOLDER_PATH} || '/' || file_name AS path, min(flushed_at) AS flush,
+            list(line ORDER BY line) AS lines
+        FROM ({RAW_ENVELOPES_SQL}) GROUP BY 1
+    ) QUALIFY path <> original_path"""
+
+MISFILED_LINES_SQL = f"""
+    SELECT own_symbol AS symbol, lines.symbol AS folder_symbol, count(*) AS line_count,
+        min(flushed_at) AS first_flush, max(flushed_at) AS last_flush
+    FROM ({ROUTED_LINES_SQL}) lines
+    WHERE own_symbol <> lines.symbol AND start_ms IS NOT NULL GROUP BY 1, 2"""
+
+FLUSH_LAG_PROFILE_SQL = f"""
+    SELECT lag_hours, count(*) AS line_count, count(*) FILTER (is_closed) AS closed_count,
+        count(DISTINCT (symbol, date, hour)) AS partition_count
+    FROM ({PLACED_LINES_SQL}) GROUP BY ALL"""
+
 PAYLOAD_SCHEMA_DRIFT_SQL = f"""
     WITH objects AS (
         SELECT flushed_at, unnest(['payload', 'k']) AS level,

@@ -14,6 +14,18 @@ NEWEST_FIRST = (
 )
 BY_START = "PARTITION BY symbol ORDER BY kline_start_time_ms"
 TRADE_DATE = "CAST(epoch_ms(kline_start_time_ms) AS DATE)"
+BAR_MEASURES = """
+    arg_min(open_price, kline_start_time_ms) AS open_price,
+    max(high_price) AS high_price,
+    min(low_price) AS low_price,
+    arg_max(close_price, kline_start_time_ms) AS close_price,
+    sum(base_volume) AS base_volume,
+    sum(quote_volume) AS quote_volume,
+    sum(taker_buy_base_volume) AS taker_buy_base_volume,
+    sum(taker_buy_quote_volume) AS taker_buy_quote_volume,
+    sum(trade_count)::BIGINT AS trade_count,
+    count(*) AS candle_count"""
+VWAP = "CASE WHEN base_volume > 0 THEN quote_volume::DOUBLE / base_volume::DOUBLE END AS vwap"
 
 
 def date_and_hour(ms: str) -> str:
@@ -69,22 +81,10 @@ def final_candles(updates: str = "kline_updates") -> str:
 
 def bars(candles: str, width: str) -> str:
     return f"""
-        SELECT *,
-            CASE WHEN base_volume > 0 THEN quote_volume::DOUBLE / base_volume::DOUBLE END AS vwap
-        FROM (
+        SELECT *, {VWAP} FROM (
             SELECT symbol,
                 timezone('UTC', time_bucket(INTERVAL '{width}', epoch_ms(kline_start_time_ms)))
-                    AS bar_start,
-                arg_min(open_price, kline_start_time_ms) AS open_price,
-                max(high_price) AS high_price,
-                min(low_price) AS low_price,
-                arg_max(close_price, kline_start_time_ms) AS close_price,
-                sum(base_volume) AS base_volume,
-                sum(quote_volume) AS quote_volume,
-                sum(taker_buy_base_volume) AS taker_buy_base_volume,
-                sum(taker_buy_quote_volume) AS taker_buy_quote_volume,
-                sum(trade_count)::BIGINT AS trade_count,
-                count(*) AS candle_count
+                    AS bar_start, {BAR_MEASURES}
             FROM ({candles}) WHERE {PRICED} GROUP BY 1, 2
         )"""
 
@@ -95,6 +95,14 @@ RAW_ENVELOPES_SQL = f"""
         CASE WHEN json_valid(line) THEN line END AS envelope
     FROM raw_lines"""
 
+# Raw lines with the two values that decide their bronze partition, null where unusable.
+ROUTED_LINES_SQL = f"""
+    SELECT *,
+        CASE WHEN json_type(envelope, '$.payload.s') = 'VARCHAR'
+            THEN nullif(json_extract_string(envelope, '$.payload.s'), '') END AS own_symbol,
+        TRY_CAST(json_extract_string(envelope, '$.payload.k.t') AS BIGINT) AS start_ms
+    FROM ({RAW_ENVELOPES_SQL})"""
+
 # The bronze columns of every raw line, after the line's hour of flush.
 TYPED_LINES_SQL = f"""
     SELECT flush_hour,

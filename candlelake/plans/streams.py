@@ -5,7 +5,7 @@ A job that keeps state gets the table in portions, and is restarted from its che
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.errors import StreamingQueryException
@@ -21,7 +21,7 @@ from candlelake.operators.bronze import ENVELOPE_FIELDS, envelope_table
 from candlelake.operators.feed import connections
 from candlelake.operators.raw_reports import landing_report
 from candlelake.plans.settings import LEAD_SYMBOL
-from candlelake.schema import FOLDER
+from candlelake.schema import CANDLE_KEY, FOLDER, SILVER
 from candlelake.sources.datasets import load, load_stream
 from candlelake.sources.lake import Lake
 from candlelake.sources.raw_zone import restore_files
@@ -41,15 +41,21 @@ def _collect_feed(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
-def _replay_feed(spark: SparkSession, data_dir: str, job: Job) -> Lake:
+def _replay_feed(
+    spark: SparkSession, data_dir: str, job: Job, columns: Sequence[str] = ("*",)
+) -> Lake:
     lake = Lake.scratch(spark)
-    replay(load(spark, data_dir, "feed_messages"), "received_at", partial(job, lake))
+    messages = load(spark, data_dir, "feed_messages").select(*columns)
+    replay(messages, "received_at", partial(job, lake))
     return lake
 
 
-def _replay_updates(spark: SparkSession, data_dir: str, job: Job) -> Lake:
+def _replay_updates(
+    spark: SparkSession, data_dir: str, job: Job, columns: Sequence[str] = tuple(SILVER.names)
+) -> Lake:
     lake = Lake.scratch(spark)
-    replay(load(spark, data_dir, "kline_updates"), "ingestion_time", partial(job, lake))
+    updates = load(spark, data_dir, "kline_updates").select(*columns, "is_closed")
+    replay(updates, "ingestion_time", partial(job, lake))
     return lake
 
 
@@ -105,7 +111,8 @@ def stream_flush_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stream's connections, where more than 90 seconds of silence ends one."""
-    return connections(_replay_feed(spark, data_dir, monitors.track_sessions).sessions.read())
+    lake = _replay_feed(spark, data_dir, monitors.track_sessions, ("stream", "received_at"))
+    return connections(lake.sessions.read())
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +132,8 @@ def stream_gold_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_unclosed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candles whose closed update came more than 90 seconds after their end, or never."""
-    return overdue(_replay_updates(spark, data_dir, candles.track_closings).closings.read())
+    lake = _replay_updates(spark, data_dir, candles.track_closings, (*CANDLE_KEY, "ingestion_time"))
+    return overdue(lake.closings.read())
 
 
 def stream_relative_moves(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -30,6 +31,8 @@ TUNING_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Writing a quiet symbol's hour costs a file, not bytes: keep even small writes parallel.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # The raw zone's files are small and slow to parse, so opening one counts for little.
+    "spark.sql.files.openCostInBytes": "512k",
     # Otherwise every start of a stream gets a new class loader and compiles all its code again.
     "spark.sql.artifact.isolation.enabled": "false",
 }
@@ -45,6 +48,8 @@ STARTUP_SETTINGS = {
 
 BROADCAST_ROWS = 500_000
 
+_settings_lock = threading.Lock()
+
 # The few numpy kernels travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(candlelake)
 
@@ -74,12 +79,12 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that would leave most cores idle, ahead of work that is costly per row.
+    """Deal out a small scan to all cores, ahead of work that is costly per row.
 
-    A scan with enough splits of its own, as any large one has, is not shuffled.
+    Its rows may all lie in one row group. A scan with more splits than cores is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -125,8 +130,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Change the setting for a moment. A stream started meanwhile keeps it for its state."""
+    key = "spark.sql.shuffle.partitions"
+    with _settings_lock:
+        before = spark.conf.get(key)
+        spark.conf.set(key, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)
+
+
+def concurrently(
+    spark: SparkSession, *actions: Callable[[], Result], at_once: int | None = None
+) -> list[Result]:
     """Run independent Spark actions side by side. All have ended when this returns or raises."""
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -34,6 +34,7 @@ REJECTED_MESSAGE = record(*FEED_MESSAGE, reason=TEXT)
 REJECTED_LINE = record(*RAW_LINE, reason=TEXT)
 RUN = record(
     run_label=TEXT,
+    attempt=TEXT,
     status=TEXT,
     row_count=LONG,
     rejected_count=LONG,
@@ -112,7 +113,7 @@ class Lake:
         self.rejected_messages = self._log("audit/not_json", REJECTED_MESSAGE, "received_at")
         self.unusable_messages = self._log("audit/not_candles", REJECTED_MESSAGE, "received_at")
         self.rejected_lines = Table(spark, f"{root}/audit/rejected_lines", REJECTED_LINE, HOUR)
-        self.runs = self._log("audit/runs", RUN, "finished_at")
+        self.runs = Table(spark, f"{root}/audit/runs", RUN, ("run_label", "attempt"))
         self.quarantine = self._keyed("audit/quarantine", QUARANTINED, HOUR, CANDLE_KEY)
         self.sketches = self._keyed("audit/sketches", ARRIVAL_SKETCH, DAY, ("hour_start_ms",))
         self.windows = self._keyed("audit/windows", FLUSH_WINDOW, DAY, ("stream", "window_start"))

@@ -8,7 +8,6 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 from pathlib import Path
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -72,13 +71,13 @@ def restore_files(lines: DataFrame, raw: Table) -> None:
     On a mounted file system each file gets back its own name and line order. Elsewhere Spark's
     writer puts the same lines into the same folders under names of its own.
     """
-    location = urlparse(raw.qualified_path)
-    if location.scheme != "file":
+    scheme, _, folder = raw.qualified_path.partition(":")
+    if scheme != "file":
         raw.append(with_folder(lines))
         return
 
     def write_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _write_files(Path(location.path), batches)
+        _write_files(Path(folder), batches)
         return iter(())
 
     ordered = with_folder(lines).repartition(*_FILE).sortWithinPartitions(*_FILE, "line_no")

@@ -1,7 +1,7 @@
 """Partitioned tables in plain folders, with writes that are safe to repeat after a failure.
 
-Spark's own readers and writers do all the work, and any other engine can read the folders. A table
-has one writer at a time.
+Spark's own readers and writers do all the work, and any other engine can read the folders. Writers
+that replace different partitions may overlap; one that appends or merges must be the only one.
 
 Partitions end in ``date``, or in ``date`` and ``hour``; those values are called a *period*. Periods
 are the only thing ever collected from the data, so that list is bounded by the calendar however
@@ -126,7 +126,9 @@ class Table:
             rows = rows.select(*self.schema.names).exceptAll(landed)
         elif name:
             self._set_marker("started", name)
-        self._add_files(self._writer(rows, prefix))
+        # With an attempt number of its own, the commit ignores task output that a crash has left.
+        attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
+        self._writer(rows, prefix).save(self.path, mode="append", **attempt)
 
     def replace_partitions(
         self,
@@ -226,11 +228,6 @@ class Table:
         writer = writer.format(self.file_format).partitionBy(*self.partition_by)
         return writer.option("mapreduce.output.basename", file_prefix)
 
-    def _add_files(self, writer: DataFrameWriter) -> None:
-        # With an attempt number of its own, the commit ignores task output that a crash has left.
-        attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
-        writer.save(self.path, mode="append", **attempt)
-
     def _replace(
         self,
         rows: DataFrame,
@@ -238,13 +235,9 @@ class Table:
         file_prefix: str = "part",
         rebalance: bool = True,
     ) -> None:
+        old_folders = [self._folders(period) for period in self.stored_periods(covering)]
         prefix = f"{file_prefix}-{uuid.uuid4().hex[:8]}"
         writer = self._writer(rows, prefix, rebalance)
-        if not self.is_written():
-            # With nothing to replace, this saves moving every partition a second time.
-            self._add_files(writer)
-            return
-        old_folders = [self._folders(period) for period in self.stored_periods(covering)]
         writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
         # Spark has replaced only the partitions that got a row.
         for folder in old_folders:

@@ -22,6 +22,10 @@ from candlelake.schema import TEXT, record
 from candlelake.sources.storage import Storage
 
 
+class Overtaken(RuntimeError):
+    """Another writer has committed since the version that some rows were computed from."""
+
+
 @dataclass(frozen=True)
 class Commit:
     version: int
@@ -54,11 +58,12 @@ class VersionedTable:
         paths = self._storage.glob(f"{self.path}/versions/[0-9]*/*.json")
         return sorted(map(self._read_commit, paths), key=lambda commit: commit.version)
 
-    def commit(self, rows: DataFrame, label: str) -> int:
+    def commit(self, rows: DataFrame, label: str, as_version: int | None = None) -> int:
         """Add ``rows`` as the next version and return its number.
 
         A label is committed once: repeating it returns the earlier version. New columns are added
-        to the schema and read as null in older rows.
+        to the schema and read as null in older rows. Rows computed from the table itself must
+        directly follow the version that was read: pass that number plus one as ``as_version``.
         """
         commit_id = uuid.uuid4().hex
         pending = None
@@ -67,6 +72,8 @@ class VersionedTable:
             for commit in history:
                 if commit.label == label:
                     return commit.version
+            if as_version not in (None, len(history)):
+                raise Overtaken(f"{self.path} already has a version {as_version}")
             schema = widen(history[-1].schema if history else record(), rows.schema)
             if pending is None:
                 writer = rows.hint("rebalance", *self.partition_by).write

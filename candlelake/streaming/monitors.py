@@ -12,6 +12,7 @@ from candlelake.functions.clock import SECOND_MS
 from candlelake.operators import feed
 from candlelake.operators.messages import FLUSH_SECONDS, SILENCE_SECONDS, quotes
 from candlelake.operators.selection import best_per_key
+from candlelake.session import shuffle_partitions
 from candlelake.sources.lake import Lake
 from candlelake.streaming.runner import start
 
@@ -54,20 +55,21 @@ def track_sessions(
 
 
 def track_quotes(
-    lake: Lake, messages: DataFrame, every_seconds: int | None = None
+    lake: Lake, messages: DataFrame, every_seconds: int | None = None, shards: int = BOARD_SHARDS
 ) -> StreamingQuery:
     """Keep the newest quote of each symbol in ``lake.quotes``.
 
     This state is one row per symbol and does not grow with time, so Spark's state store holds it
-    and every batch publishes the board anew.
+    and every batch publishes the board anew. ``shards`` cannot change after the first start.
     """
     newest = best_per_key(quotes(messages), ["symbol"], QUOTE_RANK)
-    shard = F.pmod(F.hash("symbol"), F.lit(BOARD_SHARDS)).cast("string")
+    shard = F.pmod(F.hash("symbol"), F.lit(shards)).cast("string")
 
     def store(board: DataFrame, _name: str) -> None:
-        lake.quotes.replace_partitions(board.withColumn("shard", shard))
+        lake.quotes.replace_partitions(board.withColumn("shard", shard), rebalance=False)
 
-    return start(newest, lake.checkpoint("quotes"), store, every_seconds, output_mode="complete")
+    with shuffle_partitions(messages.sparkSession, shards):
+        return start(newest, lake.checkpoint("quotes"), store, every_seconds, "complete")
 
 
 def quote_board(lake: Lake, stale_seconds: int = SILENCE_SECONDS) -> DataFrame:

@@ -169,7 +169,7 @@ def _revisions(chance: random.Random, archive: list[dict]) -> list[dict]:
 
 def _streamed_minutes() -> list[int]:
     midnight = -2 * DAY
-    busy = [*range(midnight - 2 * DAY - 5, midnight - 2 * DAY), *range(midnight - 20, midnight + 75)]
+    busy = [*range(-4 * DAY - 5, -4 * DAY), *range(midnight - 20, midnight + 75)]
     return [minute for minute in busy if not midnight - 2 <= minute < midnight + 3]
 
 
@@ -246,5 +246,7 @@ def _lines(chance: random.Random) -> list[dict]:
             for place, symbol in enumerate(chance.choices([folder, LEAD], k=8)):
                 message = _payload(chance, flush - chance.choice([1, 3, 4, 4, 200, -70]), symbol)
                 lines.append(envelope(message, at(flush - 1, (len(rows) + place) / 1e6)))
-            rows += raw_file(flush, [*lines, lines[0], lines[1][:40]], folder)
+            lines += [lines[0], lines[1][:40]]
+            rows += raw_file(flush, lines, folder)
+        rows += raw_file(flush + 1, lines, folder)
     return rows

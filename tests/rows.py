@@ -82,7 +82,9 @@ def candle(minute: int, close: float | Decimal = 10, symbol: str = "AAA", **chan
     }
 
 
-def update(minute: int, close: float = 10, symbol: str = "AAA", sent: float = 60, **changes) -> dict:
+def update(
+    minute: int, close: float = 10, symbol: str = "AAA", sent: float = 60, **changes
+) -> dict:
     """A bronze row, sent and received ``sent`` seconds after its start, and closed from 60 on."""
     return {
         **candle(minute, close, symbol),

@@ -20,7 +20,7 @@ def _closes(spark, closes, first_minute=-3):
 
 
 def test_rates_are_summarised_in_byte_order(spark):
-    quotes = [("b", 1.0), ("é", None), ("B", 2.0), ("B", 2.0), ("B", 5.0), ("B", None), ("B ", 9.0)]
+    quotes = [("b", 1), ("é", None), ("B", 2), ("B", 2), ("B", 5), ("B", None), ("B ", 9)]
     rates = frame(spark, RATE, [{"currency_pair": pair, "rate": rate} for pair, rate in quotes])
     summary = list(map(tuple, valuation.rate_summary(rates).collect()))
     assert summary == [("B", 4, 3.0), ("B ", 1, 9.0), ("b", 1, 1.0), ("é", 1, None)]

@@ -77,7 +77,7 @@ def test_every_key_fills_its_own_column(spark):
 
 
 def test_an_odd_value_changes_its_own_column_only(spark):
-    lines = [envelope(payload(0, **{key: "?"})).replace('"?"', text) for key, text, *_ in CONVERSIONS]
+    lines = [envelope(payload(0, **{k: "?"})).replace('"?"', text) for k, text, *_ in CONVERSIONS]
     plain, *rows = _convert(spark, [envelope(payload(0)), *lines])
     assert rows == [{**plain, column: value} for *_, column, value in CONVERSIONS]
 

@@ -59,6 +59,14 @@ def test_a_rerun_doubles_neither_rows_nor_rejects(lake):
     assert convert_range(lake, hours(0, 1), lookahead_hours=3).row_count == 3
 
 
+def test_a_rejected_line_belongs_to_the_run_of_its_raw_hour(lake):
+    store_raw(lake, raw_file(5, ["{first"]), raw_file(65, ["{second"]))
+    convert_range(lake, hours(0, 1))
+    assert values(lake.rejected_lines.read(), "line") == ["{first"]
+    convert_range(lake, hours(1, 2))
+    assert values(lake.rejected_lines.read(), "line") == ["{first", "{second"]
+
+
 def test_a_run_for_one_symbol_leaves_the_others_alone(lake):
     store_raw(lake, candle_file(5, [0], "B"), raw_file(6, ["{b"], "B"))
     convert_range(lake, hours(0, 1))

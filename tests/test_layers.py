@@ -60,6 +60,25 @@ def test_weeks_begin_on_monday_and_copies_add_no_volume(spark):
     ]
 
 
+def test_rebuilding_silver_and_gold_doubles_nothing(spark, lake):
+    updates = frame(spark, BRONZE, [update(0), update(0), update(1, sent=20), update(2, 3)])
+    for _ in range(2):
+        layers.build_silver(lake, updates)
+        layers.build_hourly_bars(lake, lake.silver.read())
+        assert values(lake.hourly_bars.read(), "close_price", "base_volume") == [(3, 4)]
+
+
+def test_trade_bars_end_where_the_count_is_reached(spark):
+    counts = [4, 6, 0, 25, 4, 1, 1]
+    archive = frame(spark, ARCHIVE, [candle(n - 3, trade_count=c) for n, c in enumerate(counts)])
+    assert values(bars.trade_bars(archive, 10), "bar_start", "bar_end", "trade_count") == [
+        (at(-3), at(-1), 10),
+        (at(-1), at(1), 25),
+        (at(1), at(3), 5),
+        (at(3), at(4), 1),
+    ]
+
+
 def test_backfill_adds_only_missing_candles_and_only_once(spark, lake):
     layers.build_silver(lake, frame(spark, BRONZE, [update(0, 1), update(1, 2, sent=20)]))
     offers = [fetched(0, 5), fetched(1, 6), fetched(1, 7, 2), fetched(2, 8, fetched_at=at(2, 30))]
@@ -95,7 +114,8 @@ def test_refining_resumes_and_keeps_the_other_hours_of_the_day(lake):
 
 
 def test_an_older_revision_never_brings_a_withdrawn_candle_back(spark, lake):
-    revisions.store_archive(lake, frame(spark, ARCHIVE, [candle(0, 1), candle(1, 2), candle(60, 3)]))
+    archive = frame(spark, ARCHIVE, [candle(0, 1), candle(1, 2), candle(60, 3)])
+    revisions.store_archive(lake, archive)
     other_hour = {path for path in data_files(lake.archive.path) if "hour=01" in path}
     changes = frame(spark, REVISION, [revision(0, None, 9), revision(0, 5, 1, batch_no=2)])
     for _ in range(2):
@@ -109,7 +129,7 @@ def test_a_later_batch_adds_a_version_and_changes_no_earlier_one(spark, lake):
     changes = [revision(0, 5, 1, batch_no=3), revision(1, None, 2, batch_no=8)]
     revisions.commit_versions(lake, archive, frame(spark, REVISION, changes[:1]))
     revisions.commit_versions(lake, archive, frame(spark, REVISION, changes))
-    closes = [values(revisions.candles_at(lake, version), "close_price") for version in (0, 1, None)]
+    closes = [values(revisions.candles_at(lake, n), "close_price") for n in (0, 1, None)]
     assert closes == [[1, 2], [2, 5], [5]]
 
 

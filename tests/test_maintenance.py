@@ -45,7 +45,8 @@ def test_repair_rebuilds_only_partitions_that_miss_late_lines(lake):
     ]
     assert values(lake.bronze.read().where("symbol = 'AAA'"), START) == [ms(0), ms(1)]
     assert untouched < data_files(lake.bronze.path)
-    assert values(maintenance.repair_late_hours(lake).where("was_rebuilt"), "date") == ["2025-03-31"]
+    findings = maintenance.repair_late_hours(lake)
+    assert values(findings.where("was_rebuilt"), "date") == ["2025-03-31"]
 
 
 def test_retention_drops_only_what_a_final_candle_supersedes(spark, lake):
@@ -65,7 +66,7 @@ def test_retention_drops_only_what_a_final_candle_supersedes(spark, lake):
 
 
 def test_a_versioned_partition_belongs_to_its_newest_commit(spark, lake):
-    lake.bronze.replace_partitions(frame(spark, BRONZE, [update(-1, 1), update(0, 2), update(1, 3)]))
+    lake.bronze.append(frame(spark, BRONZE, [update(-1, 1), update(0, 2), update(1, 3)]))
     assert migration.migrate_bronze(lake) == migration.migrate_bronze(lake) == 0
     rerun = frame(spark, BRONZE, [update(5, 4, ingestion_time=at(6, 2))])
     lake.versioned_bronze.commit(rerun, "rerun")
@@ -77,3 +78,20 @@ def test_a_versioned_partition_belongs_to_its_newest_commit(spark, lake):
     lake.bronze.replace_partitions(rerun)
     with pytest.raises(RuntimeError, match="no longer equals"):
         migration.migrate_bronze(lake)
+
+
+def test_a_run_that_commits_during_a_schema_change_is_not_lost(spark, lake, monkeypatch):
+    lake.bronze.append(frame(spark, BRONZE, [update(0, 1)]))
+    migration.migrate_bronze(lake)
+    store_raw(lake, candle_file(5, [0, 1]))
+    read = migration.bronze_at
+
+    def read_and_be_overtaken(lake, version):
+        if version == 0:
+            convert_range(lake, HourRange(at(0), at(60)), versioned=True)
+        return read(lake, version)
+
+    monkeypatch.setattr(migration, "bronze_at", read_and_be_overtaken)
+    assert migration.add_latency(lake, "latency", "2025-04-01") == 2
+    assert values(read(lake), "close_price", "latency_ms") == [(11, -120_000), (11, -60_000)]
+    assert values(lake.bronze.read(), "close_price") == [1]

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql.types import BinaryType
 
+from candlelake.functions.jsontext import outline
 from candlelake.operators.bronze import envelope_table
 from candlelake.operators.messages import quotes, with_reject_reason, wrap
 from candlelake.schema import INT, LONG, TEXT, TIMESTAMP, record
@@ -86,6 +87,8 @@ def test_validity_agrees_with_a_strict_parser_on_damaged_messages(spark):
     assert values(wrap(messages).where("line IS NOT NULL"), "message") == valid
     judged = with_reject_reason(messages)
     assert values(judged.where("reason IS DISTINCT FROM 'invalid_json'"), "message") == valid
+    outlined = values(messages.withColumn("shape", outline(messages.message)), "message", "shape")
+    assert [text for text, blanked in outlined if _is_json(blanked)] == valid
 
 
 def test_an_envelope_is_one_compact_line_that_keeps_the_message(spark):
@@ -127,7 +130,7 @@ def test_kafka_records_get_ids_that_are_unique_across_partitions(spark):
         key=binary, value=binary, topic=TEXT, partition=INT, offset=LONG, timestamp=TIMESTAMP
     )
     common = {"topic": "candles", "offset": 5, "timestamp": at()}
-    records = [{**common, "partition": 0, "key": b"aaa", "value": b"{}"}, {**common, "partition": 1}]
-    messages = from_kafka_records(frame(spark, columns, records))
+    records = [{"partition": 0, "key": b"aaa", "value": b"{}"}, {"partition": 1}]
+    messages = from_kafka_records(frame(spark, columns, [common | own for own in records]))
     assert values(messages, "stream", "message") == [("aaa", "{}"), ("candles", "")]
     assert len(set(values(messages, "message_id"))) == 2

@@ -78,10 +78,8 @@ def test_a_forecast_ignores_its_own_candle_and_later_ones(spark, odd_dir, model,
     factor = F.when(F.col(START) >= moment, 3).otherwise(1)
     names = ("quote_volume", "taker_buy_base_volume")
     changed = archive.withColumns({name: (F.col(name) * factor).cast(VOLUME) for name in names})
-    before, after = (
-        model(rows).where(F.col(START) <= moment).select(*KEY, output) for rows in (archive, changed)
-    )
-    assert_same_rows(after, before)
+    before, after = (model(rows).where(F.col(START) <= moment) for rows in (archive, changed))
+    assert_same_rows(after.select(*KEY, output), before.select(*KEY, output))
 
 
 def test_volatility_models_equal_least_squares(spark, any_dir):

@@ -1,41 +1,54 @@
-"""Every ready-made query against the plain SQL that states its result."""
+"""Every ready-made query against the plain SQL that states its result, and on empty tables."""
 
 from __future__ import annotations
 
 import inspect
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from candlelake.plans.catalog import all_queries
 from candlelake.sources.raw_zone import NoRawInput
-from tests.compare import assert_matches_sql, sql_for
+from tests.compare import assert_same_table, run_sql, sql_for
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if sql_for(query)]
 NEED_RAW_INPUT = ("hour_range_scan", "previous_hour_scan", "raw_to_bronze", "hourly_bronze_run")
 
 
-@pytest.mark.dataset
-@pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_the_dataset(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_for(QUERIES[name]))
-
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The results that the selected tests will ask for. Small queries are best run side by side."""
 
-@pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, sql_for(QUERIES[name]))
+    def run(name: str, folder: str) -> pa.Table:
+        return QUERIES[name](spark, folder).toArrow()
 
+    selected = (item for item in request.session.items if "results" in item.fixturenames)
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", NEED_RAW_INPUT)
-def test_a_range_job_fails_without_raw_input(spark, empty_dir, name):
-    with pytest.raises(NoRawInput):
-        QUERIES[name](spark, empty_dir)
 
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_RAW_INPUT])
-def test_runs_on_empty_tables(spark, empty_dir, name):
-    rows_at_zero = 8 if name == "quality_report" else 0
-    assert len(QUERIES[name](spark, empty_dir).collect()) == rows_at_zero
+@pytest.mark.parametrize("tables", ["odd_dir", pytest.param("data_dir", marks=pytest.mark.dataset)])
+@pytest.mark.parametrize("name", STATED)
+def test_matches_sql(request, results, name, tables):
+    expected = run_sql(request.getfixturevalue(tables), sql_for(QUERIES[name]))
+    assert_same_table(results[name, tables].result(), expected)
+
+
+@pytest.mark.parametrize("tables", ["empty_dir"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_no_rows_or_a_clear_error(results, name, tables):
+    outcome = results[name, tables]
+    if name in NEED_RAW_INPUT:
+        assert isinstance(outcome.exception(), NoRawInput)
+    elif name == "quality_report":
+        assert outcome.result()["violation_count"].to_pylist() == [0] * 8
+    else:
+        assert len(outcome.result()) == 0
 
 
 def test_every_query_says_what_it_returns():

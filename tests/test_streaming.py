@@ -40,7 +40,8 @@ def deliver(spark, lake, tmp_path) -> Callable:
 
     def run(job: Callable, rows: DataFrame, **settings) -> None:
         rows.write.parquet(inbox, mode="append")
-        job(lake, spark.readStream.schema(rows.schema).parquet(inbox), **settings).awaitTermination()
+        stream = spark.readStream.schema(rows.schema).parquet(inbox)
+        job(lake, stream, **settings).awaitTermination()
 
     return run
 
@@ -127,7 +128,8 @@ def test_an_open_update_never_reopens_a_stored_candle(spark, lake, deliver):
 
 def test_a_correction_replaces_what_a_close_gave_to_its_bar(spark, lake, deliver):
     deliver(candles.track_bars, frame(spark, BRONZE, [update(0, 9), update(1, 2), update(60, 5)]))
-    deliver(candles.track_bars, frame(spark, BRONZE, [update(0, 3, sent=70), update(60, 0, sent=70)]))
+    corrections = [update(0, 3, sent=70), update(60, 0, sent=70)]
+    deliver(candles.track_bars, frame(spark, BRONZE, corrections))
     live = values(lake.live_bars.read(), "bar_start", "high_price", "base_volume", "candle_count")
     assert live == [(at(0), 3, 4, 2)]
 
@@ -147,7 +149,8 @@ def test_an_alert_is_raised_by_a_late_lead_and_withdrawn_by_a_correction(spark,
 
 def test_a_candle_is_overdue_only_after_its_deadline(spark, lake, deliver):
     deliver(candles.track_closings, frame(spark, BRONZE, [update(n, sent=20) for n in range(3)]))
-    deliver(candles.track_closings, frame(spark, BRONZE, [update(0, sent=150), update(1, sent=151)]))
+    closes = [update(0, sent=150), update(1, sent=151)]
+    deliver(candles.track_closings, frame(spark, BRONZE, closes))
     stored = lake.closings.read()
     assert values(overdue(stored, now_ms=ms(2, 150)), START, "status") == [(ms(1), "late")]
     assert values(overdue(stored), START, "status") == [(ms(1), "late"), (ms(2), "never")]

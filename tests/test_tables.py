@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from candlelake.schema import DOUBLE, FOLDER, LONG, TEXT, record
 from candlelake.session import concurrently
 from candlelake.sources.table import Table
-from candlelake.sources.versioned import VersionedTable
+from candlelake.sources.versioned import Overtaken, VersionedTable
 from tests.rows import data_files, frame, ms, values
 
 COUNTER = record(name=TEXT, time_ms=LONG, total=LONG)
@@ -161,6 +161,13 @@ def test_a_half_written_version_is_invisible(spark, versions, monkeypatch):
     assert values(versions.read(), "name") == ["a", "b"]
 
 
+def test_rows_computed_from_an_old_version_cannot_bury_a_newer_one(spark, versions):
+    versions.commit(_counts(spark, ("a", 0, 1)), "first", as_version=0)
+    with pytest.raises(Overtaken):
+        versions.commit(_counts(spark, ("stale", 0, 1)), "second", as_version=0)
+    assert values(versions.read(), "name") == ["a"]
+
+
 def test_overlapping_writers_each_get_a_version(spark, versions):
     writers = (partial(versions.commit, _counts(spark, (name, 0, 1)), name) for name in "abcdef")
     numbers = concurrently(spark, *writers)

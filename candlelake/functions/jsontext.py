@@ -99,5 +99,6 @@ def convert(text: Column, kind: DataType) -> Column:
     if kind != LONG:
         return text.try_cast(kind)
     # A whole number may also be spelled with a zero fraction or an exponent.
-    number = text.try_cast("decimal(38,18)")
-    return F.coalesce(text.try_cast(kind), F.when(number % 1 == 0, number.try_cast(kind)))
+    written_out = text.try_cast("decimal(38,18)").try_cast(TEXT)
+    digits = F.substring_index(written_out, "." + "0" * 18, 1)
+    return F.coalesce(text.try_cast(kind), digits.try_cast(kind))

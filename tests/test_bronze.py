@@ -27,6 +27,8 @@ CONVERSIONS = [
     ("v", "12345678901234567890.12345678", "base_volume", Decimal("12345678901234567890.12345678")),
     ("n", '"42"', "trade_count", 42),
     ("n", "42.0", "trade_count", 42),
+    ("n", "0.0", "trade_count", 0),
+    ("n", "-1.5e12", "trade_count", -1_500_000_000_000),
     ("n", "42.5", "trade_count", None),
     ("L", "9223372036854775807", "last_trade_id", 2**63 - 1),
     ("L", "9223372036854775808", "last_trade_id", None),

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlelake import session
-from candlelake.operators.bronze import accepted, sort_out, to_bronze
+from candlelake.operators.bronze import accepted, of_run, sort_out, to_bronze, with_lag
 from candlelake.plans.catalog import all_queries
+from candlelake.plans.settings import CONVERTED_HOURS
 from candlelake.sources.datasets import load
 from candlelake.sources.raw_zone import with_folder
 
@@ -52,6 +53,14 @@ def test_conversion_parses_once_without_shuffle_or_python(spark, odd_dir, plan):
         assert "Exchange" not in text and "Python" not in text
 
 
+def test_the_code_generated_for_a_run_is_small_enough_to_be_compiled(spark, odd_dir, plan):
+    """The JVM interprets methods of more than 8,000 bytes, which slows down every row."""
+    lines = with_folder(load(spark, odd_dir, "raw_lines"))
+    for rows in (of_run(sort_out(lines), CONVERTED_HOURS, ["AAA"]), with_lag(lines)):
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(-?\d+)", plan(rows, "codegen"))]
+        assert sizes and all(0 < size < 8000 for size in sizes)
+
+
 def test_filters_and_columns_reach_the_scan(spark, odd_dir, plan):
     text = plan(QUERIES["candle_gaps"](spark, odd_dir), "formatted")
     assert "EqualTo(is_closed,true)" in text
@@ -81,7 +90,7 @@ def test_only_a_lookup_of_checked_size_is_broadcast(spark, plan):
 
 
 def test_a_scan_with_enough_splits_is_not_dealt_out(spark):
-    wide, narrow = spark.range(100, numPartitions=4), spark.range(100, numPartitions=1)
+    wide, narrow = spark.range(100, numPartitions=8), spark.range(100, numPartitions=1)
     assert session.spread(wide) is wide
     assert session.spread(narrow).select(F.spark_partition_id()).distinct().count() == 4
 

@@ -1,13 +1,13 @@
-"""Columns that are computed where they are written.
+"""Steps that the optimizer does not look through.
 
-Spark moves a column's expression into the filters and aggregates that use it. That is mostly a
-gain, but not for the values here. Nothing is moved across an explode, so each is exploded from an
-array of one.
+Spark moves expressions into the filters and aggregates that use them, and leaves out shuffles that
+it can do without. That is a gain except in the cases here. It does neither across an explode, so
+each of them explodes an array of one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,3 +19,11 @@ def once(value: Column) -> Column:
 def packed(*names: str) -> Column:
     """A struct in binary form, which an aggregate can hash and keep without unpacking decimals."""
     return once(F.struct(*names))
+
+
+def splittable(lookup: DataFrame) -> DataFrame:
+    """An aggregate that is about to be joined, on its own key, to rows that may have a hot key.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle.
+    """
+    return lookup.select(F.inline(F.array(F.struct(*lookup.columns))))

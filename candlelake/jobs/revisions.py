@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlelake.functions.barriers import splittable
 from candlelake.functions.clock import HOUR_MS, date_and_hour, floor_to
 from candlelake.operators.bars import archive_bars, bars
 from candlelake.operators.revisions import absorb, revise, standing, unrevised, winners
@@ -77,4 +78,4 @@ def refresh_archive_bars(lake: Lake, archive: DataFrame, revisions: DataFrame) -
         return stored.join(touched, key, "left_anti").unionByName(refreshed)
 
     touched_bars = revisions.select("symbol", bar_start.alias("bar_start")).distinct()
-    lake.archive_bars.merge(touched_bars, recompute)
+    lake.archive_bars.merge(splittable(touched_bars), recompute)

@@ -25,7 +25,7 @@ LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 # A distinct-count sketch has 2 ** 15 buckets: 32 KiB at most, with a standard error of 0.6%.
 SKETCH_BITS = 15
 
-_RECEIPTS = Series(("stream",), "time", 300 * SECOND_US)
+_RECEIPTS = Series(("stream",), "time", 60 * SECOND_US)
 
 
 def latency_ms() -> Column:

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlelake.functions.barriers import splittable
 from candlelake.functions.conditions import positive
 from candlelake.operators.graph import connected_components
 from candlelake.operators.tiles import TILE_SYMBOLS, PairSums, map_tile_pairs, weekly_returns
@@ -125,4 +126,5 @@ def clusters(
         .withColumn("cluster", F.coalesce("root", "symbol"))
     )
     size = (F.zeroifnull("followers") + 1).alias("cluster_size")
-    return members.join(sizes, "cluster", "left").select("symbol", "cluster", size, "link_count")
+    sized = members.join(splittable(sizes), "cluster", "left")
+    return sized.select("symbol", "cluster", size, "link_count")

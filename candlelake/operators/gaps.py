@@ -62,7 +62,7 @@ def request_plan(updates: DataFrame, fetched: DataFrame, request_minutes: int =
     gaps = candle_gaps(one_minute(updates))
     lost = expand(gaps, "time", F.col("gap_start_ms"), F.col("gap_end_ms") - MINUTE_MS, MINUTE_MS)
     supplied = fetched_after_close(one_minute(fetched)).select("symbol", F.col(START).alias("time"))
-    missing = lost.select("symbol", "time").join(supplied, ["symbol", "time"], "left_anti")
+    missing = lost.select("symbol", "time").join(supplied.distinct(), supplied.columns, "left_anti")
 
     time, deadline = F.col("time"), F.col("deadline")
     opened_at = F.when(time < deadline, deadline - length).otherwise(time)

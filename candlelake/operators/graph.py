@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlelake.functions.barriers import splittable
 from candlelake.session import materialize
 
 
@@ -30,7 +31,7 @@ def _is_stars(links: DataFrame) -> bool:
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("smallest"))
+    return splittable(links.groupBy("node").agg(F.min("root").alias("smallest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlelake.functions.barriers import splittable
 from candlelake.operators.selection import best_per_key
 from candlelake.schema import ARCHIVE, LONG, MEASURES, MINUTE_KEY, REVISED, TIMESTAMP
 
@@ -56,8 +57,9 @@ def change_feed(archive: DataFrame, revisions: DataFrame) -> DataFrame:
     per_batch = revisions.groupBy(*MINUTE_KEY, "batch_no").agg(
         F.max(F.struct(*REVISION_RANK, candle)).alias("winner")
     )
+    revised = splittable(revisions.select(*MINUTE_KEY).distinct())
     originals = (
-        archive.join(revisions.select(*MINUTE_KEY).distinct(), list(MINUTE_KEY), "left_semi")
+        archive.join(revised, list(MINUTE_KEY), "left_semi")
         .select(*ARCHIVE.names)
         .distinct()
         .select(*MINUTE_KEY, measures.alias("original"))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlelake.functions.barriers import splittable
 from candlelake.functions.clock import MINUTE_MS, floor_to
 from candlelake.functions.conditions import any_of, positive, present
 from candlelake.operators.selection import best_per_key, expand
@@ -63,7 +64,7 @@ def candle_states(updates: DataFrame) -> DataFrame:
 def without_superseded(updates: DataFrame, cutoff_ms: int) -> DataFrame:
     """Reduce each closed candle that starts before the cutoff to its final update."""
     finals = final_candles(updates.where(F.col(START) < cutoff_ms), updates.columns)
-    unsettled = updates.join(finals.select(*CANDLE_KEY), list(CANDLE_KEY), "left_anti")
+    unsettled = updates.join(splittable(finals.select(*CANDLE_KEY)), list(CANDLE_KEY), "left_anti")
     return finals.unionByName(unsettled).select(*updates.columns)
 
 

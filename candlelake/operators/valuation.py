@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlelake.functions.barriers import splittable
 from candlelake.functions.clock import DAY_MS, HOUR_MS, floor_to, parse_date_ms, utc_date
 from candlelake.functions.conditions import positive, present
 from candlelake.operators.series import BLOCK, MINUTES, Series
@@ -127,7 +128,7 @@ def turnover_in_currency(
     crossed = routed.where(present("leg")).drop("price")
     leg_closes = priced.select(
         F.col("symbol").alias("leg"), START, F.col("close_price").cast("double").alias("price")
-    ).join(routes.select("leg").distinct(), "leg", "left_semi")
+    ).join(splittable(routes.select("leg").distinct()), "leg", "left_semi")
     candles = MINUTES.blocks(routed.where(~present("leg"))).unionByName(
         MINUTES.blocks(crossed).join(_LEG_PRICES.latest_at(crossed, leg_closes), ["leg", START])
     )

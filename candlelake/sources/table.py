@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
+from candlelake.functions.barriers import splittable
 from candlelake.functions.clock import date_and_hour
 from candlelake.schema import LONG, TEXT, TIMESTAMP, record
 from candlelake.sources.datasets import literal_rows
@@ -166,7 +167,7 @@ class Table:
         at_risk = self.stored_periods(periods)
         stored, covering = self.read(at_risk), at_risk
         if self.partition_by != self._period_columns:
-            touched = self._with_period(changes).select(*self.partition_by).distinct()
+            touched = splittable(self._with_period(changes).select(*self.partition_by).distinct())
             stored = self._with_period(stored).join(touched, touched.columns, "left_semi")
             covering = []
         merged = combine(stored.select(*self.schema.names), changes)

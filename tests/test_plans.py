@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from candlelake import session
 from candlelake.operators.bronze import accepted, of_run, sort_out, to_bronze, with_lag
+from candlelake.operators.silver import UPDATE_RANK, without_superseded
 from candlelake.plans.catalog import all_queries
 from candlelake.plans.settings import CONVERTED_HOURS
+from candlelake.schema import START
 from candlelake.sources.datasets import load
 from candlelake.sources.raw_zone import with_folder
 
@@ -79,6 +81,25 @@ def test_a_series_is_scanned_once_and_never_ordered_as_a_whole(spark, odd_dir, p
         assert "block#" in window or "offset#" in window
 
 
+def test_a_join_splits_a_candle_that_has_a_third_of_all_rows(spark, plan):
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    large.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    large.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    large.conf.set("spark.sql.shuffle.partitions", 32)
+    number = F.col("id")
+    updates = large.range(0, 90_000, numPartitions=4).select(
+        F.lit("AAA").alias("symbol"),
+        F.lit("1m").alias("interval"),
+        F.when(number % 3 == 0, 0).otherwise(number).alias(START),
+        (number % 2 == 0).alias("is_closed"),
+        *(F.xxhash64(number, F.lit(name)).alias(name) for name in UPDATE_RANK),
+    )
+    kept = without_superseded(updates, cutoff_ms=90_000)
+    assert len(kept.toArrow()) == 60_001
+    assert "skew=true" in plan(kept)
+
+
 def test_a_ranking_is_cut_down_before_its_shuffle(spark, odd_dir, plan):
     assert re.search("WindowGroupLimit.*Partial", plan(QUERIES["top_movers"](spark, odd_dir)))
 

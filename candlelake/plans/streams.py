@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlelake.functions.clock import HOUR_MS, floor_to
 from candlelake.jobs.conversion import convert_all
 from candlelake.jobs.landing import Flush
 from candlelake.operators.arrivals import overdue
@@ -25,7 +24,7 @@ from candlelake.schema import CANDLE_KEY, FOLDER, SILVER
 from candlelake.sources.datasets import load, load_stream
 from candlelake.sources.lake import Lake
 from candlelake.sources.raw_zone import restore_files
-from candlelake.sources.replay import deliveries, portion_number, replay
+from candlelake.sources.replay import deliveries, portions, replay
 from candlelake.streaming import candles, ingest, monitors
 
 Job = Callable[[Lake, DataFrame], StreamingQuery]
@@ -96,9 +95,8 @@ def stream_raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert raw files as they appear, not once an hour, and return the bronze table."""
     lake = Lake.scratch(spark)
     lines = load(spark, data_dir, "raw_lines")
-    half = portion_number(lines, floor_to(F.unix_millis("flushed_at"), HOUR_MS), count=2)
-    for number in range(2):
-        restore_files(lines.where(half == number), lake.raw)
+    for half in portions(lines, F.date_trunc("hour", "flushed_at"), count=2):
+        restore_files(half, lake.raw)
         if lake.raw.is_written():
             ingest.convert_continuously(lake).awaitTermination()
     return lake.bronze.read()

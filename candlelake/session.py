@@ -47,6 +47,7 @@ STARTUP_SETTINGS = {
 }
 
 BROADCAST_ROWS = 500_000
+BATCH_BYTES_PER_TASK = 128 * 2**20
 
 _settings_lock = threading.Lock()
 
@@ -78,6 +79,11 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def batch_limit(spark: SparkSession) -> dict[str, int]:
+    """The option that makes a file stream work off a backlog in batches that the cluster holds."""
+    return {"maxBytesPerTrigger": task_count(spark) * BATCH_BYTES_PER_TASK}
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a small scan to all cores, ahead of work that is costly per row.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlelake import schema
-from candlelake.session import prepare
+from candlelake.session import batch_limit, prepare
 
 TABLES = {
     "feed_messages": schema.FEED_MESSAGE,
@@ -32,8 +32,9 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a dataset as a stream of its files."""
+    reader = prepare(spark).readStream.schema(TABLES[name]).options(**batch_limit(spark))
     # As a glob pattern the path may be a single file; otherwise a stream demands a folder.
-    return prepare(spark).readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def literal_rows(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.schema import FEED_MESSAGE
+from candlelake.session import batch_limit
 
 FEED_FORMATS = ("parquet", "json", "kafka")
 
@@ -27,10 +28,11 @@ def read_feed(
     """
     if not source:
         raise ValueError("The source of the feed is not set")
-    reader = spark.readStream.format(source_format).options(**(options or {}))
+    reader, options = spark.readStream.format(source_format), dict(options or {})
     if source_format == "kafka":
-        return from_kafka_records(reader.option("subscribe", source).load())
-    return reader.schema(FEED_MESSAGE).load(source)
+        return from_kafka_records(reader.load(subscribe=source, **options))
+    limit = {} if "maxFilesPerTrigger" in options else batch_limit(spark)
+    return reader.schema(FEED_MESSAGE).load(source, **(limit | options))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

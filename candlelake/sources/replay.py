@@ -9,35 +9,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlelake.session import work_folder
-from candlelake.sources.storage import Storage
 
 PORTIONS = 3
 
 
-def portion_number(rows: DataFrame, time: Column, count: int) -> Column:
-    """Numbers from 0 that cut ``rows`` into ``count`` consecutive portions of about equal size.
+def portions(rows: DataFrame, arrival: Column, count: int) -> list[DataFrame]:
+    """Cut ``rows`` into ``count`` portions of about equal size, in order of their ``arrival``.
 
-    Rows with the same integer ``time`` share a portion; those without one are in the first.
+    Rows with the same timestamp share a portion; those without one are in the first.
     """
-    shares = [step / count for step in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(time, shares, 100)).first()[0] if shares else None
-    return sum((F.when(time > cut, 1).otherwise(0) for cut in cuts or ()), F.lit(0))
+    shares = [step / count for step in range(1, count + 1)]
+    quantiles = rows.agg(F.percentile_approx(F.unix_micros(arrival), shares, 100)).first()[0]
+    cuts = [F.timestamp_micros(F.lit(cut)) for cut in (quantiles or [0] * count)[:-1]]
+    after = [F.lit(True), *(arrival > cut for cut in cuts)]
+    until = [*((arrival <= cut) | arrival.isNull() for cut in cuts), F.lit(True)]
+    return [rows.where(begun & not_ended) for begun, not_ended in zip(after, until)]
 
 
 def deliveries(rows: DataFrame, arrival: str, count: int = PORTIONS) -> Iterator[DataFrame]:
     """Add one portion of ``rows`` after another to a file stream, yielding the stream each time."""
     spark = rows.sparkSession
-    folder = work_folder(spark)
-    storage = Storage(spark, folder)
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    numbered = rows.withColumn("portion", portion_number(rows, F.unix_micros(arrival), count))
-    numbered.write.partitionBy("portion").parquet(waiting)
-    storage.make_folder(inbox)
-    stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
-    for number in range(count):
-        if storage.exists(f"{waiting}/portion={number}"):
-            storage.move(f"{waiting}/portion={number}", f"{inbox}/{number}")
-        yield stream
+    inbox = work_folder(spark)
+    for portion in portions(rows, F.col(arrival), count):
+        portion.write.parquet(inbox, mode="append")
+        yield spark.readStream.schema(rows.schema).parquet(inbox)
 
 
 def replay(

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -40,9 +44,6 @@ class Storage:
         finally:
             stream.close()
 
-    def make_folder(self, path: str) -> None:
-        self._files.mkdirs(self._path(path))
-
     def move(self, source: str, target: str) -> None:
         if not self.try_move(source, target):
             raise OSError(f"Could not move {source} to {target}")
@@ -50,6 +51,9 @@ class Storage:
     def try_move(self, source: str, target: str) -> bool:
         return self._files.rename(self._path(source), self._path(target))
 
-    def discard(self, own_folder: str) -> None:
-        """Remove a scratch folder that the caller has just made under a unique name."""
-        self._files.delete(self._path(own_folder), True)
+    @contextmanager
+    def scratch_folder(self, parent: str) -> Iterator[str]:
+        """A new folder under a unique name. It is removed after use, but kept after a failure."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        yield folder
+        self._files.delete(self._path(folder), True)

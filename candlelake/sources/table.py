@@ -25,6 +25,7 @@ from pyspark.sql.types import BinaryType, StructType
 from candlelake.functions.barriers import splittable
 from candlelake.functions.clock import date_and_hour
 from candlelake.schema import LONG, TEXT, TIMESTAMP, record
+from candlelake.session import batch_limit
 from candlelake.sources.datasets import literal_rows
 from candlelake.sources.folders import folder_pattern
 from candlelake.sources.storage import Storage
@@ -86,9 +87,8 @@ class Table:
         if not self.is_written():
             raise FileNotFoundError(f"{self.path} needs a first file to tell its partitions by")
         reader = self.spark.readStream.format(self.file_format).schema(self._stored_schema)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.load(self.path, lineSep="\n").select(*self.schema.names)
+        limit = {"maxFilesPerTrigger": max_files} if max_files else batch_limit(self.spark)
+        return reader.load(self.path, lineSep="\n", **limit).select(*self.schema.names)
 
     def files(self, periods: Sequence[Period] | None = None) -> DataFrame:
         """The partition values and ``file_size`` of the data files. No file is opened."""
@@ -253,13 +253,12 @@ class Table:
 
         So the new content is staged first, and the next writer finishes the job if this one dies.
         """
-        stage = f"{self.path}/_progress/staged/{uuid.uuid4().hex}"
-        rows.select(*self.schema.names).write.parquet(stage)
-        plan = json.dumps({"covering": covering, "name": name})
-        self._storage.write_text(f"{stage}/_draft", plan)
-        self._storage.move(f"{stage}/_draft", f"{stage}/_pending")
-        self._publish(stage)
-        self._storage.discard(stage)
+        with self._storage.scratch_folder(f"{self.path}/_progress/staged") as stage:
+            rows.select(*self.schema.names).write.parquet(stage)
+            plan = json.dumps({"covering": covering, "name": name})
+            self._storage.write_text(f"{stage}/_draft", plan)
+            self._storage.move(f"{stage}/_draft", f"{stage}/_pending")
+            self._publish(stage)
 
     def _publish(self, stage: str) -> None:
         plan = json.loads(self._storage.read_text(f"{stage}/_pending"))

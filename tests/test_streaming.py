@@ -13,6 +13,8 @@ from candlelake.jobs.landing import Flush
 from candlelake.operators.arrivals import overdue
 from candlelake.operators.feed import connections
 from candlelake.schema import BRONZE, START
+from candlelake.sources.feed import read_feed
+from candlelake.sources.replay import portions
 from candlelake.sources.table import Table
 from candlelake.streaming import candles, ingest, monitors
 from tests.rows import (
@@ -56,6 +58,23 @@ def _fail_after(monkeypatch, method: str) -> None:
     monkeypatch.setattr(Table, method, store_and_fail)
 
 
+@pytest.mark.parametrize("count", [1, 3, 20])
+def test_portions_hold_every_row_once_and_in_order(spark, count):
+    rows = frame(spark, BRONZE, [{}, {}, *(update(n // 2) for n in range(9))])
+    cut = [values(portion, START) for portion in portions(rows, rows.ingestion_time, count)]
+    assert len(cut) == count and sum(cut, []) == values(rows, START)
+
+
+def test_a_backlog_is_collected_in_several_batches(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr("candlelake.session.BATCH_BYTES_PER_TASK", 1)
+    for second in range(2):
+        feed(spark, ["{}"], [second]).coalesce(1).write.json(f"{tmp_path}/feed", mode="append")
+    flushes = []
+    messages = read_feed(spark, f"{tmp_path}/feed", "json")
+    ingest.collect(lake, messages, on_flush=flushes.append).awaitTermination()
+    assert flushes == [Flush(landed=1, rejected=0)] * 2
+
+
 def test_an_empty_batch_writes_no_file(spark, lake, deliver):
     flushes = []
     deliver(ingest.collect, feed(spark, []))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,10 @@ from candlelake.operators.silver import without_superseded
 from candlelake.schema import CANDLE_KEY, FOLDER, START
 from candlelake.session import broadcast_if_small, cached, materialize, task_count
 from candlelake.sources.lake import Lake
+from candlelake.sources.table import Period
 
 COMPACTED_FILE_BYTES = 128 * 2**20
+DAY = timedelta(days=1)
 
 
 def compact_raw(
@@ -54,18 +57,22 @@ def repair_late_hours(lake: Lake, since: date | None = None) -> DataFrame:
     With ``since``, only candles from that day on are checked. Raw is then read from the day before,
     because a collector whose clock is behind files lines early.
     """
-    lines = lake.raw.read()
+    raw_days = bronze_days = None
     if since:
-        lines = lines.where(_from_day(since - timedelta(days=1)))
-    with cached(with_lag(lines).where(_from_day(since))) as rows:
-        return rebuild_late_partitions(lake, rows)
+        raw_days = _days(since - DAY, datetime.now(timezone.utc).date() + DAY)
+        bronze_days = raw_days[1:]
+    rows = with_lag(lake.raw.read(raw_days))
+    with cached(rows.where(F.col("date") >= since.isoformat()) if since else rows) as checked:
+        return rebuild_late_partitions(lake, checked, bronze_days)
 
 
-def rebuild_late_partitions(lake: Lake, rows: DataFrame) -> DataFrame:
+def rebuild_late_partitions(
+    lake: Lake, rows: DataFrame, days: Sequence[Period] | None = None
+) -> DataFrame:
     """Rebuild the bronze partitions that lack lines which the hourly runs did not read.
 
-    ``rows`` are all raw lines ``with_lag``. Returns, for each partition that they fall into, the
-    rows stored before, the greatest lag and whether it was rebuilt.
+    ``rows`` are all raw lines ``with_lag``, or all of some ``days``. Returns, for each partition
+    that they fall into, the rows stored before, the greatest lag and whether it was rebuilt.
     """
     expected = rows.groupBy(*FOLDER).agg(
         F.count("*").alias("lines"),
@@ -74,7 +81,7 @@ def rebuild_late_partitions(lake: Lake, rows: DataFrame) -> DataFrame:
     )
     stored = F.zeroifnull("count")
     findings = materialize(
-        expected.join(lake.bronze.read().groupBy(*FOLDER).count(), list(FOLDER), "left").select(
+        expected.join(lake.bronze.read(days).groupBy(*FOLDER).count(), list(FOLDER), "left").select(
             *FOLDER,
             stored.alias("rows_before"),
             "max_lag_hours",
@@ -90,14 +97,14 @@ def expire_updates(lake: Lake, cutoff: datetime, since: date | None = None) -> N
     """Keep only the final update of each closed candle that starts before ``cutoff``.
 
     Only partitions with something to drop are rewritten, so a second run touches no file. Days
-    before ``since`` are not even read.
+    before ``since`` are not even listed.
     """
     lake.bronze.recover()
-    cutoff_ms = epoch_ms(cutoff)
-    is_old = (F.col("date") <= as_utc(cutoff).date().isoformat()) & (F.col(START) < cutoff_ms)
+    cutoff_ms, last_day = epoch_ms(cutoff), as_utc(cutoff).date()
+    is_old = (F.col("date") <= last_day.isoformat()) & (F.col(START) < cutoff_ms)
     bloated = (
-        lake.bronze.read()
-        .where(_from_day(since) & is_old & present(*CANDLE_KEY))
+        lake.bronze.read(_days(since, last_day) if since else None)
+        .where(is_old & present(*CANDLE_KEY))
         .groupBy(*FOLDER, "interval", START)
         .agg((F.bool_or("is_closed") & (F.count("*") > 1)).alias("has_superseded"))
         .where("has_superseded")
@@ -108,5 +115,5 @@ def expire_updates(lake: Lake, cutoff: datetime, since: date | None = None) -> N
         lake.bronze.merge(bloated, lambda stored, _: without_superseded(stored, cutoff_ms))
 
 
-def _from_day(first: date | None) -> Column:
-    return F.col("date") >= first.isoformat() if first else F.lit(True)
+def _days(first: date, last: date) -> list[Period]:
+    return [((first + n * DAY).isoformat(),) for n in range((last - first).days + 1)]

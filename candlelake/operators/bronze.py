@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, VariantType
@@ -69,9 +70,12 @@ def _routed(lines: DataFrame) -> DataFrame:
     return open_candle_envelopes(lines).withColumn("route", once(route))
 
 
-@cache
-def _conversions() -> tuple[dict[str, Column], dict[str, Column]]:
-    """The columns converted from a routed envelope, and those derived from them in turn."""
+@lru_cache(maxsize=1)
+def _conversions(_context: SparkContext) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The columns converted from a routed envelope, and those derived from them in turn.
+
+    Building this many columns takes longer than planning a run, so they are kept for the context.
+    """
     converted = {name: payload_value(name) for name in PAYLOAD_COLUMNS if name not in MINUTE_KEY}
     converted |= {name: F.col(f"route.{name}") for name in MINUTE_KEY}
     converted["ingestion_time"] = F.col("ingestion_time").try_cast("timestamp")
@@ -81,7 +85,7 @@ def _conversions() -> tuple[dict[str, Column], dict[str, Column]]:
 
 
 def _typed(routed: DataFrame, *keep: str) -> DataFrame:
-    converted, derived = _conversions()
+    converted, derived = _conversions(routed.sparkSession.sparkContext)
     return routed.withColumns(converted).withColumns(derived).select(*BRONZE.names, *keep)
 
 

@@ -26,6 +26,10 @@ class Storage:
         """Whether any path matches a glob pattern."""
         return bool(self._files.globStatus(self._path(pattern)))
 
+    def first_match(self, pattern: str) -> str | None:
+        found = self._files.globStatus(self._path(pattern))
+        return found[0].getPath().toString() if found else None
+
     def glob(self, pattern: str) -> list[str]:
         found = self._files.globStatus(self._path(pattern)) or ()
         return [status.getPath().toString() for status in found]

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from itertools import compress
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
@@ -70,7 +70,7 @@ class Table:
     ) -> DataFrame:
         """The rows of the table, or of some periods and symbols. Other periods are not even listed.
 
-        Before the first write there are no rows.
+        A date without an hour stands for the whole day. Before the first write there are no rows.
         """
         paths = self._paths(periods, symbols)
         if not paths:
@@ -202,12 +202,14 @@ class Table:
         derived = {name: TEXT for name in self.partition_by if name not in self.schema.names}
         return record(*self.schema, **derived)
 
-    def _with_period(self, rows: DataFrame) -> DataFrame:
-        if self.clock is None:
-            return rows
+    @cached_property
+    def _period_values(self) -> dict[str, Column]:
         is_timestamp = self.schema[self.clock].dataType == TIMESTAMP
         values = date_and_hour(F.unix_millis(self.clock) if is_timestamp else self.clock)
-        return rows.withColumns({name: values[name] for name in self._period_columns})
+        return {name: values[name] for name in self._period_columns}
+
+    def _with_period(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(self._period_values) if self.clock else rows
 
     def _folders(self, period: Period, symbols: Sequence[str] = ()) -> str:
         wanted = {name: [value] for name, value in zip(self._period_columns, period)}
@@ -236,13 +238,13 @@ class Table:
         file_prefix: str = "part",
         rebalance: bool = True,
     ) -> None:
-        old_folders = [self._folders(period) for period in self.stored_periods(covering)]
-        prefix = f"{file_prefix}-{uuid.uuid4().hex[:8]}"
-        writer = self._writer(rows, prefix, rebalance)
+        folders = map(self._folders, covering)
+        old_files = {folder: self._storage.first_match(f"{folder}/[^._]*") for folder in folders}
+        writer = self._writer(rows, file_prefix, rebalance)
         writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
         # Spark has replaced only the partitions that got a row.
-        for folder in old_folders:
-            if not self._storage.matches(f"{folder}/{prefix}-*"):
+        for folder, old_file in old_files.items():
+            if old_file and self._storage.exists(old_file):
                 no_rows = literal_rows(self.spark, self.schema).drop(*self.partition_by)
                 no_rows.write.save(folder, self.file_format, mode="overwrite")
 

@@ -65,6 +65,11 @@ def test_a_covered_period_without_rows_is_emptied(spark, table):
     assert values(table.read(), "name") == ["c", "d"]
 
 
+def test_a_date_alone_reads_its_whole_day(spark, table):
+    table.replace_partitions(_counts(spark, ("a", -1, 1), ("b", 0, 1), ("c", 60, 1)))
+    assert values(table.read([("2025-04-01",), ("2025-04-02",)]), "name") == ["b", "c"]
+
+
 def test_awkward_symbols_survive_as_folder_names(spark, tmp_path):
     symbols = ["007", "a", "A", " a ", "a/b", "a=b%20", "a,b", "{a}", "[a]*?", "a\\b", "a:b", "é"]
     table = Table(spark, str(tmp_path / "filed"), FILED, FOLDER)

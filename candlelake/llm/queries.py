@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm import bpe, jaccard
+from candlelake.llm import bpe, embeddings, jaccard, lines, mixing, quality, secret_scan, warc
 from candlelake.llm.corpus import load
+from candlelake.session import work_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+JUNK, TOXIC, CLEAN = 0, 1, 2
 
 
 def standard_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
@@ -19,6 +21,18 @@ def standard_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def standard_quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """A model of three grades: junk, readable but toxic, and clean. Unclear labels are ignored."""
+    readable = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, CLEAN)
+    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, readable)
+    return quality.fit_quality_model(docs, labels.select("doc_id", grade.alias("grade")))
+
+
+def standard_mix(docs: DataFrame) -> DataFrame:
+    """The plan for 150% of the words, sources weighing 5, 2 and 1 in turn, two copies at most."""
+    return mixing.plan_mix(docs, mixing.cyclic_weights(docs, (5, 2, 1)), scale=1.5, max_copies=2)
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component when 3-word shingle sets link at a similarity of 0.9."""
     return jaccard.jaccard_join(load(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
@@ -35,3 +49,53 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(decimal_ids, 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives in the shared folder, and list the records read back."""
+    folder = work_folder(spark)
+    warc.write_archives(load(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    return warc.read_archives(spark, folder).select(*columns)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the generic ones."""
+    docs = load(spark, data_dir, "documents")
+    label = F.concat_ws(":", "kind", "start", "end").alias("label")
+    spans = secret_scan.find_secrets(docs).groupBy("doc_id")
+    listed = spans.agg(F.sort_array(F.collect_list(F.struct("start", "rule", label))).alias("all"))
+    generic = secret_scan.GENERIC_RULES
+
+    def labels(first_rule: int, last_rule: int) -> Column:
+        of_rules = F.filter("all", lambda span: span["rule"].between(first_rule, last_rule))
+        return F.coalesce(of_rules["label"], F.array())
+
+    counts = [F.size(labels(n, n)).cast("long").alias(f"n_{r.kind}") for n, r in enumerate(generic)]
+    digest = F.sha2(F.array_join(labels(0, len(generic) - 1), ","), 256).alias("base_sha256")
+    every = F.array_join(labels(0, len(secret_scan.RULES) - 1), ",").alias("spans")
+    return docs.select("doc_id").join(listed, "doc_id", "left").select("doc_id", *counts, digest, every)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the standard mix takes."""
+    columns = "doc_id", "size", "source_size", "target", "taken", "copies", "source"
+    return standard_mix(load(spark, data_dir, "documents")).select(*columns)
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and component at a cosine of 0.95."""
+    vectors = load(spark, data_dir, "embeddings")
+    return embeddings.near_duplicate_vectors(vectors, embeddings.Descent(threshold=0.95))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines that occurred before."""
+    return lines.delete_repeated_runs(load(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade and probability of being clean, and whether it is kept."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    model = standard_quality_model(docs, load(spark, data_dir, "labels"))
+    return quality.grade_documents(docs, model, min_grade=CLEAN).drop("text")

@@ -28,13 +28,17 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
-def word_hashes(texts: pa.Array, fold: bytes = AT_WHITE_SPACE) -> Ragged:
-    """One row per text, with a hash for each of its words in order."""
+def word_hashes(
+    texts: pa.Array, fold: bytes = AT_WHITE_SPACE, stem_bytes: int | None = None
+) -> Ragged:
+    """One row per text, with a hash for each of its words in order, or for the words' stems."""
     encoded = utf8(texts)
     joined = b" ".join([b"", *encoded, b" " * 8]).translate(fold)
     is_space = np.frombuffer(joined, np.uint8) == SPACE
     edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
     starts, ends = edges[0::2], edges[1::2]
+    if stem_bytes:
+        ends = np.minimum(ends, starts + stem_bytes)
 
     # A word is read eight bytes at a time, each piece salted with its distance from the end.
     piece_counts = (ends - starts + 7) >> 3

@@ -1,23 +1,26 @@
 """The common factors of the symbols' returns: principal components of their covariance.
 
-The history is read once, into tiles of the covariance matrix. Its leading eigenvectors are then
-found by a restarted block Krylov method. Matrix and vectors both stay on the executors, cut by
-symbol; each pass brings back only the inner products of the vectors, a matrix of fixed size.
+The leading eigenvectors are found by a restarted block Krylov method, which needs the covariance C
+only as a product with some vectors V. With the returns X of symbols by buckets, that product is
+X(XᵀV) less a correction for the means. C itself is never formed, so a pass is linear in the returns.
+Returns and vectors stay on the executors, cut by symbol and week; each pass brings back only the
+inner products of the vectors, a matrix of fixed size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.operators.series import BLOCK
-from candlelake.operators.tiles import TILE_SYMBOLS, PairSums, map_tile_pairs, weekly_returns
+from candlelake.operators.tiles import TILE_SYMBOLS, dense_returns, weekly_returns
 from candlelake.schema import DOUBLE, INT, TEXT, record
 from candlelake.session import materialize
 from candlelake.sources.datasets import literal_rows
@@ -32,9 +35,7 @@ MAX_PASSES = 200
 # Relative to the largest value, anything below this is floating-point noise.
 _NEGLIGIBLE = 1e-10
 
-_TILE_SCHEMA = (
-    "tile int, other int, symbols array<string>, matrix binary, trace double, vectors binary"
-)
+_BLOCK_SCHEMA = f"tile int, {BLOCK} long, traded array<string>, returns binary"
 _VECTOR_SCHEMA = "tile int, symbols array<string>, vectors binary, products array<double>"
 
 
@@ -48,17 +49,22 @@ def return_factors(
     """
     if factors > NEW_VECTORS:
         raise ValueError(f"At most {NEW_VECTORS} factors can be extracted")
-    tiles = _covariance_tiles(archive, tile_symbols)
-    trace = tiles.agg(F.sum("trace")).first()[0]
+    weeks = weekly_returns(archive)
+    buckets = weeks.select(BLOCK, F.explode("slot")).distinct().count()
+    totals = _totals(weeks, buckets)
+    symbol_count, trace = totals.agg(F.count("*"), F.sum("variance")).first()
     if not trace:
         return literal_rows(archive.sparkSession, LOADING)
 
-    vectors = tiles.where(F.col("tile") == F.col("other"))
-    mix = np.eye(KEPT_VECTORS + NEW_VECTORS)
+    tile = F.pmod(F.hash("symbol"), F.lit(math.ceil(symbol_count / tile_symbols)))
+    by_tile_and_week = weeks.withColumn("tile", tile).groupBy("tile", BLOCK)
+    blocks = materialize(by_tile_and_week.applyInPandas(_block, _BLOCK_SCHEMA))
+    vectors = totals.withColumn("tile", tile).groupBy("tile").applyInPandas(_start, _VECTOR_SCHEMA)
+    products = _inner_products(vectors)
+    mix = np.eye(len(products), KEPT_VECTORS + NEW_VECTORS)
     for _ in range(MAX_PASSES):
-        vectors = materialize(_multiply(tiles, vectors, mix))
-        products = vectors.agg(Summarizer.sum(array_to_vector("products"))).first()[0].toArray()
-        products = products.reshape(2 * mix.shape[1] + 1, -1)
+        vectors = materialize(_multiply(blocks, vectors, mix, products[-2] @ mix, buckets))
+        products = _inner_products(vectors)
         values, estimates, residuals = _best_estimates(products)
         count = min(factors, int((values > _NEGLIGIBLE * trace).sum()))
         errors = np.sqrt(np.abs(np.diag(residuals.T @ products @ residuals)))
@@ -68,59 +74,76 @@ def return_factors(
     raise RuntimeError(f"The factors did not converge in {MAX_PASSES} passes")
 
 
-def _covariance_tiles(archive: DataFrame, tile_symbols: int) -> DataFrame:
-    """All tiles of the sample covariance matrix. Those on its diagonal carry start vectors."""
-    weeks = weekly_returns(archive)
-    buckets = weeks.select(BLOCK, F.explode("slot")).distinct().count()
+def _totals(weeks: DataFrame, buckets: int) -> DataFrame:
+    """The ``total`` and the ``variance`` of each symbol's returns."""
+
+    def power_sum(power: int) -> Column:
+        return F.sum(F.aggregate("log_return", F.lit(0.0), lambda total, x: total + x**power))
+
+    centred = power_sum(2) - power_sum(1) ** 2 / max(buckets, 1)
+    variance = F.when(centred > 1e-14 * power_sum(2), centred / max(buckets - 1, 1))
+    return weeks.groupBy("symbol").agg(power_sum(1).alias("total"), variance.alias("variance"))
+
 
-    def covariance(sums: PairSums) -> pd.DataFrame:
-        products = sums.moments[-1]
-        centred = products - np.outer(sums.left_totals, sums.right_totals) / buckets
-        matrix = np.where(abs(centred) > 1e-14 * abs(products), centred, 0) / max(buckets - 1, 1)
-        tile = (sums.left_tile, sums.right_tile, sums.left, matrix.tobytes())
-        if sums.is_diagonal:
-            start = _start_vectors(matrix, np.random.default_rng(sums.left_tile))
-            return pd.DataFrame([(*tile, matrix.trace(), start.tobytes())])
-        mirrored = (sums.right_tile, sums.left_tile, sums.right, matrix.T.tobytes())
-        return pd.DataFrame([(*tile, 0.0, b""), (*mirrored, 0.0, b"")])
+def _block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    symbols, returns, _ = dense_returns(rows)
+    return pd.DataFrame([(*key, symbols, returns.tobytes())])
 
-    return materialize(map_tile_pairs(weeks, covariance, _TILE_SCHEMA, tile_symbols))
 
+def _vector_row(tile: int, symbols: list[str], *columns: np.ndarray) -> pd.DataFrame:
+    """A tile's part of the columns V, CV, the symbols' totals and all ones."""
+    matrix = np.column_stack([*columns, np.ones(len(symbols))])
+    return pd.DataFrame([(tile, symbols, matrix.tobytes(), (matrix.T @ matrix).ravel())])
 
-def _start_vectors(matrix: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Random mixes of a tile's own leading eigenvectors, which saves passes, and some noise."""
-    leading = np.linalg.eigh(matrix).eigenvectors[:, -NEW_VECTORS:]
-    mixes = leading @ random.standard_normal((leading.shape[1], KEPT_VECTORS))
-    return np.hstack([mixes, random.standard_normal((len(matrix), NEW_VECTORS))])
 
+def _start(key: tuple, totals: pd.DataFrame) -> pd.DataFrame:
+    rows = totals.sort_values("symbol")
+    basis = np.random.default_rng(key).standard_normal((len(rows), KEPT_VECTORS + NEW_VECTORS))
+    return _vector_row(key[0], list(rows["symbol"]), basis, 0 * basis, rows["total"])
 
-def _multiply(tiles: DataFrame, vectors: DataFrame, mix: np.ndarray) -> DataFrame:
-    """Form the basis V = ``vectors @ mix`` and return, per tile, the columns V, CV and all ones."""
 
-    def tile_row(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        image = 0
+def _inner_products(vectors: DataFrame) -> np.ndarray:
+    flat = vectors.agg(Summarizer.sum(array_to_vector("products"))).first()[0].toArray()
+    return flat.reshape(math.isqrt(len(flat)), -1)
+
+
+def _multiply(
+    blocks: DataFrame, vectors: DataFrame, mix: np.ndarray, basis_totals: np.ndarray, buckets: int
+) -> DataFrame:
+    """The next columns, for the basis V = ``vectors @ mix``. ``basis_totals`` is the sum of XᵀV."""
+
+    def operands(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         for part in (part for frame in frames for part in frame.itertuples()):
-            basis = np.frombuffer(part.vectors).reshape(-1, len(mix)) @ mix
-            image = image + np.frombuffer(part.matrix).reshape(-1, len(basis)) @ basis
-            if part.tile == part.other:
-                own, own_basis = part, basis
-        columns = np.hstack([own_basis, image, np.ones((len(image), 1))])
-        products = (columns.T @ columns).ravel()
-        yield pd.DataFrame([(own.tile, own.symbols, columns.tobytes(), products)])
+            columns = np.frombuffer(part.vectors).reshape(-1, len(mix))
+            returns = np.frombuffer(part.returns).reshape(len(part.traded), -1)
+            yield part, columns, np.searchsorted(part.symbols, part.traded), returns
+
+    def score_week(key: tuple, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        scores = sum(x.T @ (columns[rows] @ mix) for _, columns, rows, x in operands(frames))
+        yield pd.DataFrame([(*key, scores.tobytes())])
+
+    def project_tile(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        image = None
+        for part, columns, rows, x in operands(frames):
+            if image is None:
+                image = -np.outer(columns[:, -2], basis_totals) / buckets
+            image[rows] += x @ np.frombuffer(part.scores).reshape(x.shape[1], -1)
+        image /= max(buckets - 1, 1)
+        yield _vector_row(part.tile, part.symbols, columns @ mix, image, columns[:, -2])
 
-    factors = vectors.select(F.col("tile").alias("other"), "vectors")
-    operands = tiles.drop("vectors").join(factors, "other")
-    return operands.groupBy("tile").applyInPandas(tile_row, _VECTOR_SCHEMA)
+    paired = blocks.join(vectors.drop("products"), "tile")
+    weekly = paired.groupBy(BLOCK).applyInPandas(score_week, f"{BLOCK} long, scores binary")
+    return paired.join(weekly, BLOCK).groupBy("tile").applyInPandas(project_tile, _VECTOR_SCHEMA)
 
 
 def _best_estimates(products: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The Rayleigh-Ritz step, from the inner products of the columns V, CV and all ones.
+    """The Rayleigh-Ritz step, from the inner products of the columns of ``_vector_row``.
 
     Returns estimated eigenvalues in descending order, and the mixes of those columns that give the
     estimated eigenvectors and their residuals.
     """
-    size = len(products) // 2
-    gram, projected = products[:size, :size], products[:size, size:-1]
+    size = len(products) // 2 - 1
+    gram, projected = products[:size, :size], products[:size, size:-2]
     lengths = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), np.inf))
     weights, directions = np.linalg.eigh(gram / np.outer(lengths, lengths))
     independent = weights > _NEGLIGIBLE * weights.max()
@@ -129,7 +152,7 @@ def _best_estimates(products: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nd
     values, rotation = np.linalg.eigh(orthonormal.T @ (projected + projected.T) @ orthonormal / 2)
     values, best = values[::-1], (orthonormal @ rotation)[:, ::-1]
     best = best * np.where(products[-1, :size] @ best < 0, -1, 1)
-    unused = np.zeros((1, len(values)))
+    unused = np.zeros((2, len(values)))
     return values, np.vstack([best, 0 * best, unused]), np.vstack([-best * values, best, unused])
 
 

@@ -32,6 +32,12 @@ def split_time(candles: DataFrame, training_share: Fraction = TRAINING_SHARE) ->
     return 0 if first is None else first + math.ceil(training_share * (last - first))
 
 
+def _split(candles: DataFrame, spans: tuple[int, ...]) -> tuple[Column, Column]:
+    """Whether a candle is for learning, and whether the features of a held-out one can reach it."""
+    time = split_time(candles)
+    return F.col(START) < time, F.col(START) >= time - max(spans) * MINUTE_MS
+
+
 def _recent_mean(name: str, minutes: int) -> Column:
     """The mean over the candles of the last ``minutes``, as a difference of two running sums."""
 
@@ -67,8 +73,8 @@ def forecast_turnover(archive: DataFrame) -> DataFrame:
     candles = archive.where(positive("close_price") & (F.col("quote_volume") >= 0)).select(
         *MINUTE_KEY, F.log1p("quote_volume").alias("actual")
     )
-    is_early = F.col(START) < split_time(candles)
-    held_out = _examples(candles, ("actual",), TURNOVER_MINUTES).where(~is_early)
+    is_early, is_in_view = _split(candles, TURNOVER_MINUTES)
+    held_out = _examples(candles.where(is_in_view), ("actual",), TURNOVER_MINUTES).where(~is_early)
     baseline = F.col("inputs")[0]
     early = _examples(candles.where(is_early), ("actual",), TURNOVER_MINUTES)
     with cached(early.select("features", "actual")) as training:
@@ -104,8 +110,8 @@ def classify_direction(archive: DataFrame) -> DataFrame:
         examples = _examples(rows, tuple(signals), PRESSURE_MINUTES).where("direction != 0")
         return examples.withColumn("went_up", F.col("direction") > 0)
 
-    is_early = F.col(START) < split_time(candles)
-    held_out = moves(candles).where(~is_early)
+    is_early, is_in_view = _split(candles, PRESSURE_MINUTES)
+    held_out = moves(candles.where(is_in_view)).where(~is_early)
     label = F.col("went_up").cast("double").alias("label")
     with cached(moves(candles.where(is_early)).select("features", label)) as training:
         examples, rises = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()

@@ -1,13 +1,17 @@
 """Calm and turbulent periods, from a hidden Markov model with two states.
 
-Returns are scaled by their symbol's mean size, so one model fits all symbols. It is learned by
-Baum-Welch: tasks compute expected counts over blocks of a few hours, and each pass brings back
-only their sum.
+Returns are scaled by their symbol's mean size, so one model fits all symbols. In each state they
+follow Student's t distribution, whose heavy tails keep one bad print from becoming a period.
+
+A series is cut into blocks of a few hours. All that a block means to the others is a 2×2 matrix:
+how well it is explained for each state before it and at its end. Only those are chained per symbol,
+so learning (Baum-Welch) and decoding (Viterbi) give exactly what they would over the whole series.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,17 +25,16 @@ from candlelake.operators.series import BLOCK, MINUTES, Fold, Series
 from candlelake.schema import MINUTE_KEY, START
 from candlelake.session import materialize
 
+log = logging.getLogger(__name__)
+
 REGIMES = ("calm", "turbulent")
 
-# A scaled size is capped here, so that one bad print does not become a state of its own.
-SIZE_CAP = 6.0
+DEGREES_OF_FREEDOM = 5
 VARIANCE_FLOOR = 0.05
 # Learning ends when a pass gains less log-likelihood per return than this.
 TOLERANCE = 2e-4
-MAX_PASSES = 30
+MAX_PASSES = 100
 
-# A block is decoded with this much of its neighbours in view, far more than the model remembers.
-CONTEXT_MS = 2 * HOUR_MS
 _STRETCHES = Series(("symbol",), START, 6 * HOUR_MS)
 _RUNS = Series(("symbol",), "period_start_ms", DAY_MS)
 
@@ -39,70 +42,64 @@ _RUNS = Series(("symbol",), "period_start_ms", DAY_MS)
 _BLOCKS_AT_ONCE = 1024
 
 _COUNTS = ("likelihood", "w0", "w1", "s0", "s1", "t00", "t01", "t10", "t11")
+_BLOCK_KEY = f"symbol string, {BLOCK} bigint"
 _RUN_SCHEMA = (
     "symbol string, period_start_ms bigint, period_end_ms bigint, state int,"
     " return_count bigint, squares double"
 )
 
+# How two log-probabilities of alternative paths become one: by their sum, or by the greater.
+Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
+_NO_STEP = np.array([[0.0, -np.inf], [-np.inf, 0.0]])
+
 
 @dataclass(frozen=True)
 class RegimeModel:
-    """The variance of scaled returns in each state, and the chances of changing state."""
+    """The squared scale of returns in each state, and the chances of changing state."""
 
     variances: np.ndarray
     transitions: np.ndarray
 
-    def densities(self, sizes: np.ndarray) -> np.ndarray:
-        """Per step, sequence and state. A padded step is equally likely in both states."""
-        normal = np.exp(-0.5 * sizes[..., None] ** 2 / self.variances) / np.sqrt(self.variances)
-        return np.nan_to_num(normal, nan=1.0)
-
-    def expected_counts(self, sizes: np.ndarray, counted: np.ndarray) -> np.ndarray:
-        """The forward-backward algorithm over a matrix of steps by sequences, as ``_COUNTS``."""
-        densities = self.densities(sizes)
-        forward, scale = np.empty_like(densities), np.empty((*sizes.shape, 1))
-        belief = np.full(densities.shape[1:], 0.5)
-        for step, density in enumerate(densities):
-            scale[step] = (belief * density).sum(axis=1, keepdims=True)
-            forward[step] = belief * density / scale[step]
-            belief = forward[step] @ self.transitions
-        backward, evidence = np.ones_like(densities), densities / scale
-        for step in range(len(sizes) - 1, 0, -1):
-            backward[step - 1] = (evidence[step] * backward[step]) @ self.transitions.T
-
-        posterior = (forward * backward)[counted]
-        moves = forward[:-1][counted[1:]].T @ (evidence * backward)[1:][counted[1:]]
-        parts = (posterior.sum(axis=0), sizes[counted] ** 2 @ posterior, moves * self.transitions)
-        return np.concatenate([[np.log(scale[counted]).sum()], *map(np.ravel, parts)])
-
-    def likeliest_states(self, sizes: np.ndarray) -> np.ndarray:
-        """The Viterbi algorithm over a matrix of steps by sequences."""
-        densities, transitions = np.log(self.densities(sizes)), np.log(self.transitions)
-        came_from, best = np.zeros(densities.shape, dtype=np.int8), densities[0]
-        for step in range(1, len(sizes)):
-            routes = best[:, :, None] + transitions
-            is_padding = np.isnan(sizes[step])[:, None]
-            came_from[step] = np.where(is_padding, (0, 1), routes.argmax(axis=1))
-            best = np.where(is_padding, best, routes.max(axis=1) + densities[step])
-        states = np.empty(sizes.shape, dtype=np.int32)
-        states[-1] = best.argmax(axis=1)
-        for step in range(len(sizes) - 1, 0, -1):
-            states[step - 1] = came_from[step, np.arange(sizes.shape[1]), states[step]]
-        return states
-
-
-def volatility_regimes(archive: DataFrame) -> DataFrame:
+    def steps(self, sizes: np.ndarray) -> np.ndarray:
+        """For each size, the log-probability of every move together with it. NaN is no step."""
+        spread = np.log1p(sizes[..., None] ** 2 / (DEGREES_OF_FREEDOM * self.variances))
+        densities = -0.5 * ((DEGREES_OF_FREEDOM + 1) * spread + np.log(self.variances))
+        moves = np.log(self.transitions) + densities[..., None, :]
+        return np.where(np.isnan(moves), _NO_STEP, moves)
+
+    def expected_counts(self, blocks: pd.DataFrame) -> np.ndarray:
+        """The forward-backward algorithm over blocks with their borders, as ``_COUNTS``."""
+        sizes = _matrix(blocks["size"])
+        steps, is_step = self.steps(sizes), ~np.isnan(sizes)
+        before, after = _sweep(steps, *_borders_of(blocks), np.logaddexp)
+        joint = (before[:-1, ..., None] + steps + after[1:, :, None, :])[is_step]
+        moves = np.exp(joint - joint.max(axis=(1, 2), keepdims=True))
+        moves /= moves.sum(axis=(1, 2), keepdims=True)
+        states, squares = moves.sum(axis=1), sizes[is_step][:, None] ** 2
+        tempered = squares * (DEGREES_OF_FREEDOM + 1) / (DEGREES_OF_FREEDOM + squares / self.variances)
+        sums = (part.sum(axis=0).ravel() for part in (states, states * tempered, moves))
+        return np.concatenate([[np.logaddexp(*before[-1].T).sum()], *sums])
+
+    def likeliest_states(self, blocks: pd.DataFrame) -> np.ndarray:
+        """Per step and block, the state that the best path through the whole series is in."""
+        before, after = _sweep(self.steps(_matrix(blocks["size"])), *_borders_of(blocks), np.maximum)
+        return (before + after)[1:].argmax(axis=2).astype(np.int32)
+
+
+def volatility_regimes(archive: DataFrame, model: RegimeModel | None = None) -> DataFrame:
     """Cut each symbol's minute returns into alternating calm and turbulent periods.
 
-    ``volatility`` is the root mean square of a period's returns; its end is exclusive.
+    ``volatility`` is the root mean square of a period's returns; its end is exclusive. Unless a
+    ``model`` is given, it is learned from the archive.
     """
     stretches = materialize(_stretches(archive))
-    model = learn(stretches)
+    model = model or learn(stretches)
 
     def decode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (_runs(frame, model) for frame in _slices(frames))
 
-    decoded = materialize(stretches.mapInPandas(decode, _RUN_SCHEMA))
+    bordered = _with_borders(stretches, model, np.maximum)
+    decoded = materialize(bordered.mapInPandas(decode, _RUN_SCHEMA))
     runs = _RUNS.with_previous(_RUNS.blocks(decoded))
     is_new = ~F.col("state").eqNullSafe(F.col("previous.state"))
     return (
@@ -119,7 +116,7 @@ def volatility_regimes(archive: DataFrame) -> DataFrame:
 
 def learn(stretches: DataFrame) -> RegimeModel:
     """Fit the model, starting from a calm and a turbulent state that each last about 50 minutes."""
-    model = RegimeModel(np.array([1.0, 4.0]), np.array([[0.98, 0.02], [0.02, 0.98]]))
+    model = RegimeModel(np.array([0.7, 3.0]), np.array([[0.98, 0.02], [0.02, 0.98]]))
     previous_fit = -np.inf
     for _ in range(MAX_PASSES):
         likelihood, *sums = _total_counts(stretches, model)
@@ -136,37 +133,77 @@ def learn(stretches: DataFrame) -> RegimeModel:
         if fit - previous_fit < TOLERANCE:
             break
         previous_fit = fit
+    else:
+        log.warning("The regime model has not converged in %d passes", MAX_PASSES)
     return model
 
 
 def _total_counts(stretches: DataFrame, model: RegimeModel) -> tuple:
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in _slices(frames):
-            counts = model.expected_counts(_matrix(frame["size"]), _matrix(frame["is_own"]) == 1)
-            yield pd.DataFrame([counts], columns=_COUNTS)
+            yield pd.DataFrame([model.expected_counts(frame)], columns=_COUNTS)
 
-    schema = ", ".join(f"{name} double" for name in _COUNTS)
-    per_batch = stretches.select("size", "is_own").mapInPandas(count, schema)
+    bordered = _with_borders(stretches.select("symbol", BLOCK, "size"), model, np.logaddexp)
+    per_batch = bordered.mapInPandas(count, ", ".join(f"{name} double" for name in _COUNTS))
     return per_batch.agg(*map(F.sum, _COUNTS)).first()
 
 
 def _stretches(archive: DataFrame) -> DataFrame:
-    """One row per symbol and block, with arrays of its returns and those of its context."""
-    size = F.abs("log_return")
+    """One row per symbol and block, with arrays of its returns."""
+    size, fields = F.abs("log_return"), (START, "log_return", "size")
     scaled = MINUTES.with_totals(minute_returns(archive), mean_size=F.avg(size)).select(
-        *MINUTE_KEY,
-        "log_return",
-        F.least(F.zeroifnull(F.try_divide(size, "mean_size")), F.lit(SIZE_CAP)).alias("size"),
+        *MINUTE_KEY, "log_return", F.zeroifnull(F.try_divide(size, "mean_size")).alias("size")
     )
-    step = F.struct(START, "log_return", "size", _STRETCHES.is_own.alias("is_own"))
     return (
-        _STRETCHES.split(scaled, before=CONTEXT_MS, after=CONTEXT_MS)
+        _STRETCHES.split(scaled)
         .groupBy("symbol", BLOCK)
-        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
-        .select("symbol", *(f"steps.{name}" for name in (START, "log_return", "size", "is_own")))
+        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("steps"))
+        .select("symbol", BLOCK, *(f"steps.{name}" for name in fields))
     )
 
 
+def _with_borders(stretches: DataFrame, model: RegimeModel, combine: Combine) -> DataFrame:
+    """Add what all the blocks ``before`` a block, and all ``after`` it, say about its two ends."""
+
+    def summarize(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in _slices(frames):
+            summary = _NO_STEP
+            for step in model.steps(_matrix(frame["size"])):
+                summary = _advance(summary, step[:, None], combine)
+            yield frame[["symbol", BLOCK]].assign(summary=list(summary.reshape(-1, 4)))
+
+    def chain(series: pd.DataFrame) -> pd.DataFrame:
+        blocks, even = series.sort_values(BLOCK), np.zeros(2)
+        sides = _sweep(np.stack(blocks["summary"]).reshape(-1, 2, 2), even, even, combine)
+        before, after = (side - combine(*side.T)[:, None] for side in sides)
+        return blocks[["symbol", BLOCK]].assign(before=list(before[:-1]), after=list(after[1:]))
+
+    sizes = stretches.select("symbol", BLOCK, "size")
+    series = sizes.mapInPandas(summarize, f"{_BLOCK_KEY}, summary array<double>").groupBy("symbol")
+    borders = series.applyInPandas(chain, f"{_BLOCK_KEY}, before array<double>, after array<double>")
+    return stretches.join(borders, ["symbol", BLOCK])
+
+
+def _borders_of(blocks: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    return np.stack(blocks["before"]), np.stack(blocks["after"])
+
+
+def _advance(belief: np.ndarray, step: np.ndarray, combine: Combine) -> np.ndarray:
+    """The log-probabilities of the two states after a step, from those before it."""
+    return combine(belief[..., :1] + step[..., 0, :], belief[..., 1:] + step[..., 1, :])
+
+
+def _sweep(
+    steps: np.ndarray, first: np.ndarray, last: np.ndarray, combine: Combine
+) -> tuple[np.ndarray, np.ndarray]:
+    """At each border between steps, what the steps before say of the states, and those after."""
+    before, after = [first], [last]
+    for onward, backward in zip(steps, steps.swapaxes(-1, -2)[::-1]):
+        before.append(_advance(before[-1], onward, combine))
+        after.append(_advance(after[-1], backward, combine))
+    return np.stack(before), np.stack(after[::-1])
+
+
 def _slices(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for first in range(0, len(frame), _BLOCKS_AT_ONCE):
@@ -182,10 +219,10 @@ def _matrix(arrays: pd.Series) -> np.ndarray:
 
 
 def _runs(stretches: pd.DataFrame, model: RegimeModel) -> pd.DataFrame:
-    """The runs of one state among each block's own returns."""
-    own = _matrix(stretches["is_own"]).T == 1
+    """The runs of one state in each block."""
+    own = ~np.isnan(_matrix(stretches["size"]).T)
     stretch = own.nonzero()[0]
-    states = model.likeliest_states(_matrix(stretches["size"])).T[own]
+    states = model.likeliest_states(stretches).T[own]
     starts = _matrix(stretches[START]).T[own].astype(np.int64)
     first = np.flatnonzero(np.diff(2 * stretch + states, prepend=-1))
     counts = np.diff(first, append=len(states))

@@ -26,8 +26,7 @@ from candlelake.session import materialize
 TILE_SYMBOLS = 256
 
 _SUMS_SCHEMA = (
-    "left_tile int, right_tile int, left array<string>, right array<string>,"
-    " left_totals binary, right_totals binary, moments binary"
+    "left_tile int, right_tile int, left array<string>, right array<string>, moments binary"
 )
 _MOMENTS = 6
 
@@ -37,15 +36,13 @@ class PairSums:
     """Sums of returns for each symbol of ``left`` with each of ``right``, both sorted.
 
     ``moments`` stacks six matrices of sums over the buckets that a pair shares: 1, x, y, x², y²
-    and xy. The totals are each symbol's sum over all of its buckets.
+    and xy.
     """
 
     left_tile: int
     right_tile: int
     left: np.ndarray
     right: np.ndarray
-    left_totals: np.ndarray
-    right_totals: np.ndarray
     moments: np.ndarray
 
     @property
@@ -88,7 +85,7 @@ def map_tile_pairs(
     return weekly.groupBy("left_tile", "right_tile").applyInPandas(add_up, schema)
 
 
-def _dense(rows: pd.DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
+def dense_returns(rows: pd.DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
     """A tile's symbols, their returns with zeros where there are none, and where there are some."""
     rows = rows.sort_values("symbol")
     values = np.zeros((len(rows), BUCKETS.width // BUCKET_MS))
@@ -101,12 +98,11 @@ def _dense(rows: pd.DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
 
 def _multiply(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     left_tile, right_tile, _ = key
-    left, x, has_x = _dense(rows[rows["tile"] == left_tile])
-    right, y, has_y = _dense(rows[rows["tile"] == right_tile])
+    left, x, has_x = dense_returns(rows[rows["tile"] == left_tile])
+    right, y, has_y = dense_returns(rows[rows["tile"] == right_tile])
     factors = ((has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y))
     moments = np.stack([a @ b.T for a, b in factors])
-    sums = (x.sum(axis=1), y.sum(axis=1), moments)
-    return pd.DataFrame([(left_tile, right_tile, left, right, *(part.tobytes() for part in sums))])
+    return pd.DataFrame([(left_tile, right_tile, left, right, moments.tobytes())])
 
 
 def _from_row(row) -> PairSums:
@@ -115,8 +111,6 @@ def _from_row(row) -> PairSums:
         row.right_tile,
         np.asarray(row.left, dtype=object),
         np.asarray(row.right, dtype=object),
-        np.frombuffer(row.left_totals),
-        np.frombuffer(row.right_totals),
         np.frombuffer(row.moments).reshape(_MOMENTS, len(row.left), len(row.right)),
     )
 
@@ -124,11 +118,8 @@ def _from_row(row) -> PairSums:
 def _add(one: PairSums, other: PairSums) -> PairSums:
     """Add the sums of two periods, in which different symbols may have traded."""
     left, right = np.union1d(one.left, other.left), np.union1d(one.right, other.right)
-    left_totals, right_totals = np.zeros(len(left)), np.zeros(len(right))
     moments = np.zeros((_MOMENTS, len(left), len(right)))
     for part in (one, other):
         rows, columns = np.searchsorted(left, part.left), np.searchsorted(right, part.right)
-        left_totals[rows] += part.left_totals
-        right_totals[columns] += part.right_totals
         moments[:, rows[:, None], columns] += part.moments
-    return PairSums(one.left_tile, one.right_tile, left, right, left_totals, right_totals, moments)
+    return PairSums(one.left_tile, one.right_tile, left, right, moments)

@@ -191,6 +191,35 @@ def test_a_planted_turbulent_period_is_found_across_block_borders(spark):
         assert starts == pytest.approx([ms(1), ms(1000), ms(1600)], rel=0, abs=10 * 60_000)
 
 
+def test_regimes_of_a_sparse_symbol_equal_a_decode_of_the_whole_series(spark):
+    chance = np.random.default_rng(2)
+    returns = chance.normal(0, np.repeat([0.001, 0.003, 0.001, 0.003], 30))
+    returns[10] = 0.05
+    # Each return is alone in its block, hours from the next.
+    closes = np.round(100 * np.exp(returns), 8)
+    rows = [candle(500 * n + m, price) for n, c in enumerate(closes) for m, price in enumerate((100, c))]
+    model = regimes.RegimeModel(np.array([0.2, 2.0]), np.array([[0.97, 0.03], [0.04, 0.96]]))
+    sizes = np.abs(np.log(closes / 100))
+
+    paths = [(0.0, []), (0.0, [])]
+    for step in model.steps(sizes / sizes.mean()):
+        paths = [
+            max((score + step[old, new], [*path, new]) for old, (score, path) in enumerate(paths))
+            for new in (0, 1)
+        ]
+    expected = [regimes.REGIMES[state] for state in max(paths)[1]]
+    result = regimes.volatility_regimes(frame(spark, ARCHIVE, rows), model)
+    periods = values(result, "period_no", "regime", "return_count")
+    assert [regime for _, regime, count in periods for _ in range(count)] == expected
+    assert len(periods) == 4
+
+
+def test_a_regime_fit_that_is_cut_short_says_so(spark, monkeypatch, caplog):
+    monkeypatch.setattr(regimes, "MAX_PASSES", 1)
+    regimes.volatility_regimes(_walk(spark, {"A": np.full(50, 0.001)}))
+    assert "has not converged" in caplog.text
+
+
 def test_regimes_alternate_and_hold_every_return_once(spark, any_dir):
     returns = _candles(any_dir, MINUTE_RETURNS_SQL).groupby("symbol")
     result = learning.volatility_regimes(spark, any_dir).toPandas().sort_values("period_no")

@@ -7,15 +7,16 @@ import logging
 import signal
 import threading
 from argparse import Namespace
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from candlelake import schema
-from candlelake.hours import epoch_ms
-from candlelake.jobs import conversion, layers, maintenance, migration, revisions
+from candlelake.jobs import conversion, layers, maintenance, reprocessing, retention, revisions
 from candlelake.jobs import hourly as hourly_runs
 from candlelake.operators import arrivals, feed, gaps, quality, raw_reports
 from candlelake.operators.bronze import envelope_table, partition_summary
@@ -24,7 +25,7 @@ from candlelake.session import build_session
 from candlelake.sources.feed import read_feed
 from candlelake.sources.lake import Lake
 from candlelake.sources.raw_zone import filed_lines, scan_hours
-from candlelake.streaming import candles, ingest, monitors
+from candlelake.streaming import candles, collector_log, ingest, monitors
 
 log = logging.getLogger(__name__)
 
@@ -62,31 +63,40 @@ def collect(settings: Namespace) -> None:
     """Land a stream of feed messages in the raw zone, each in an envelope, exactly once."""
     lake = _lake(settings)
     messages, pace = _feed(lake, settings), _pace(settings)
-    _serve(ingest.collect(lake, messages, pace, settings.flush_seconds, settings.source_system))
+    # Messages are seen only once per batch, so the feed may seem quiet for that long too.
+    watchdog = collector_log.Watchdog(settings.flush_seconds + settings.silence_seconds)
+    landing = settings.flush_seconds, settings.source_system, watchdog.note, settings.silence_seconds
+    _serve(ingest.collect(lake, messages, pace, *landing), every_second=watchdog.check)
 
 
 def convert(settings: Namespace) -> None:
     """Rebuild the bronze partitions of a range of hours from the raw zone."""
     lake = _lake(settings)
-    conversion.convert_range(
-        lake, settings.hours, settings.symbols, settings.lookahead_hours, settings.versioned
-    )
+    conversion.convert_range(lake, settings.hours, settings.symbols, settings.lookahead_hours)
 
 
 def hourly(settings: Namespace) -> None:
     """Convert the last complete UTC hour. Schedule it after the next hour's first flush."""
-    hour = hourly_runs.run_last_complete_hour(_lake(settings), _now(settings))
+    scope = settings.symbols, settings.lookahead_hours
+    hour = hourly_runs.run_last_complete_hour(_lake(settings), _now(settings), *scope)
     log.info("Run %s has converted %s", hour.label, hour)
 
 
 def catch_up(settings: Namespace) -> None:
     """Make the hourly runs of a range that have not succeeded yet."""
-    lake = _lake(settings)
-    outcomes = hourly_runs.catch_up(lake, settings.hours, settings.max_runs, settings.at_once)
+    scope = settings.max_runs, settings.at_once, settings.symbols, settings.lookahead_hours
+    outcomes = hourly_runs.catch_up(_lake(settings), settings.hours, *scope)
     if failed := [label for label, status in outcomes.items() if status == hourly_runs.FAILED]:
         raise JobFailed(f"These runs found no input: {', '.join(failed)}")
 
 
+def reprocess(settings: Namespace) -> None:
+    """Rebuild the hours that a table of requests names, and report on each symbol and hour."""
+    lake = _lake(settings)
+    requests = _parquet(lake, settings.requests, schema.RUN_REQUEST)
+    _emit(reprocessing.reprocess(lake, requests, settings.lookahead_hours), settings)
+
+
 def follow(settings: Namespace) -> None:
     """Append raw files to bronze as they appear, instead of once an hour."""
     _serve(ingest.convert_continuously(_lake(settings), _pace(settings), settings.max_files))
@@ -123,22 +133,17 @@ def screen(settings: Namespace) -> None:
 
 
 def load_archive(settings: Namespace) -> None:
-    """Store the downloaded minute history, with its hourly bars and bars of every chart width."""
+    """Add downloaded minute history, with its hourly bars and bars of every chart width."""
     lake = _lake(settings)
-    archive = _parquet(lake, settings.archive, schema.ARCHIVE)
-    revisions.store_archive(lake, archive)
-    revisions.build_archive_bars(lake, archive)
-    layers.build_chart_bars(lake, archive)
+    revisions.load_archive(lake, _parquet(lake, settings.archive, schema.ARCHIVE))
 
 
 def revise(settings: Namespace) -> None:
-    """Apply revisions to the loaded history and its hourly bars, keeping a version per batch."""
+    """Apply revisions to the loaded history and its bars, keeping a version per batch."""
     lake = _lake(settings)
-    archive = _parquet(lake, settings.archive, schema.ARCHIVE)
     changes = _parquet(lake, settings.revisions, schema.REVISION)
-    revisions.merge_revisions(lake, changes)
-    revisions.commit_versions(lake, archive, changes)
-    revisions.refresh_archive_bars(lake, archive, changes)
+    revisions.apply_revisions(lake, changes)
+    revisions.commit_versions(lake, _parquet(lake, settings.archive, schema.ARCHIVE), changes)
 
 
 def track(settings: Namespace) -> None:
@@ -167,12 +172,7 @@ def repair(settings: Namespace) -> None:
 
 def expire(settings: Namespace) -> None:
     """Shrink old bronze partitions to the final update of each closed candle."""
-    maintenance.expire_updates(_lake(settings), settings.cutoff, settings.since)
-
-
-def migrate(settings: Namespace) -> None:
-    """Copy bronze into a versioned table, and check the copy."""
-    log.info("Bronze is stored as version %d", migration.migrate_bronze(_lake(settings)))
+    retention.expire_updates(_lake(settings), settings.cutoff, settings.since)
 
 
 def scan(settings: Namespace) -> None:
@@ -197,15 +197,16 @@ def report(settings: Namespace) -> None:
 
 
 def status(settings: Namespace) -> None:
-    """Show the history of hourly runs, or what ``monitor`` and ``track closings`` have stored."""
+    """Show the runs and their rejects, the collector's log, or what the live views have stored."""
     lake, silence = _lake(settings), settings.silence_seconds
-    now_ms = epoch_ms(_now(settings))
     views = {
         "runs": lambda: lake.runs.read().orderBy("finished_at", ascending=False),
+        "rejects": lambda: conversion.rejected_lines(lake),
+        "collector": lambda: collector_log.read_log(lake).orderBy("logged_at", ascending=False),
         "throughput": lambda: lake.windows.read().orderBy("window_start", ascending=False),
         "sessions": lambda: feed.connections(lake.sessions.read(), silence),
         "quotes": lambda: monitors.quote_board(lake, silence),
-        "overdue": lambda: arrivals.overdue(lake.closings.read(), now_ms, silence),
+        "overdue": lambda: lake.overdue.read().where(F.col("deadline") < _now(settings)),
     }
     _emit(views[settings.view](), settings)
 
@@ -260,7 +261,7 @@ def _emit(result: DataFrame, settings: Namespace) -> None:
         result.show(settings.show, truncate=False)
 
 
-def _serve(stream: StreamingQuery) -> None:
+def _serve(stream: StreamingQuery, every_second: Callable[[], None] | None = None) -> None:
     """Wait until the stream ends or the process is asked to stop. A restart loses nothing."""
     stopping = threading.Event()
     handlers = {
@@ -269,6 +270,8 @@ def _serve(stream: StreamingQuery) -> None:
     }
     try:
         while not stream.awaitTermination(1):
+            if every_second:
+                every_second()
             if stopping.is_set():
                 log.info("Stopping; a restart goes on from the checkpoint")
                 stream.stop()

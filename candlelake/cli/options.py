@@ -14,6 +14,7 @@ from candlelake.hours import HourRange, as_utc
 from candlelake.jobs.conversion import LOOKAHEAD_HOURS
 from candlelake.jobs.hourly import RUNS_AT_ONCE
 from candlelake.jobs.layers import LAYERS
+from candlelake.jobs.reprocessing import REQUEST_LOOKAHEAD_HOURS
 from candlelake.operators.messages import FLUSH_SECONDS, SILENCE_SECONDS, SOURCE_SYSTEM
 from candlelake.operators.raw_reports import RANGE_SETTINGS
 from candlelake.plans.catalog import all_queries
@@ -53,26 +54,22 @@ def build_parser() -> ArgumentParser:
 
 
 def _add_ingestion(add: Callable[..., ArgumentParser]) -> None:
-    collect = add(commands.collect, _lake, _feed, _pace)
+    collect = add(commands.collect, _lake, _feed, _pace, _silence)
     collect.add_argument("--source-system", default=SOURCE_SYSTEM, help="name put in envelopes")
 
-    convert = add(commands.convert, _lake, _range, _symbols)
-    convert.add_argument(
-        "--lookahead-hours",
-        type=_at_least(0),
-        default=LOOKAHEAD_HOURS,
-        help="raw hours to read after the range, for lines that were flushed late",
-    )
-    convert.add_argument("--versioned", action="store_true", help="commit to the migrated table")
-
-    add(commands.hourly, _lake, _as_of)
+    add(commands.convert, _lake, _range, _symbols, _lookahead)
+    add(commands.hourly, _lake, _as_of, _symbols, _lookahead)
 
-    catch_up = add(commands.catch_up, _lake, _range)
+    catch_up = add(commands.catch_up, _lake, _range, _symbols, _lookahead)
     catch_up.add_argument("--max-runs", type=_at_least(1), help="stop after so many hours")
     catch_up.add_argument(
         "--at-once", type=_at_least(1), default=RUNS_AT_ONCE, help="hours to run side by side"
     )
 
+    reprocess = add(commands.reprocess, _lake, _output)
+    reprocess.add_argument("--requests", required=True, type=_text, help="Parquet of requests")
+    _lookahead(reprocess, REQUEST_LOOKAHEAD_HOURS)
+
     follow = add(commands.follow, _lake, _pace)
     follow.add_argument("--max-files", type=_at_least(1), help="most raw files in one batch")
 
@@ -106,8 +103,6 @@ def _add_upkeep(add: Callable[..., ArgumentParser]) -> None:
     expire = add(commands.expire, _lake, _since)
     expire.add_argument("--cutoff", required=True, type=_moment, help="later candles stay whole")
 
-    add(commands.migrate, _lake)
-
 
 def _add_reports(add: Callable[..., ArgumentParser]) -> None:
     add(commands.scan, _lake, _range, _symbols, _output)
@@ -117,7 +112,8 @@ def _add_reports(add: Callable[..., ArgumentParser]) -> None:
     report.add_argument("name", choices=[*commands.RAW_REPORTS, *commands.BRONZE_REPORTS])
 
     status = add(commands.status, _lake, _as_of, _silence, _output)
-    status.add_argument("view", choices=("runs", "throughput", "sessions", "quotes", "overdue"))
+    views = "runs", "rejects", "collector", "throughput", "sessions", "quotes", "overdue"
+    status.add_argument("view", choices=views)
 
     query = add(commands.query, _optional_range, _symbols, _as_of, _output)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see list-queries")
@@ -187,6 +183,11 @@ def _symbols(parser: ArgumentParser) -> None:
     )
 
 
+def _lookahead(parser: ArgumentParser, default: int = LOOKAHEAD_HOURS) -> None:
+    purpose = "raw hours to read after the range, for lines that were flushed late"
+    parser.add_argument("--lookahead-hours", type=_at_least(0), default=default, help=purpose)
+
+
 def _as_of(parser: ArgumentParser) -> None:
     parser.add_argument("--as-of", type=_moment, help="ISO-8601 time to take as the present")
 

@@ -14,7 +14,8 @@ _STRICT_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
-_STRING_OR_SPACE = r'("(?:[^"\\]++|\\.)*+")|[ \t\r\n]++'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING_OR_SPACE = rf"({_STRING})|[ \t\r\n]++"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
 
 
@@ -59,9 +60,25 @@ def quote_long_numbers(text: Column, keys: str) -> Column:
 
     Only the values of keys that end in one of the letters ``keys`` are changed.
     """
-    long_number = rf':\s*+(?=[-0-9.]{{17}})(?<=[{keys}]"\s{{0,16}}:\s{{0,16}})({_NUMBER})'
-    quoted = F.regexp_replace(text, long_number, ':"$1"')
-    return F.when(text.rlike(long_number), quoted).otherwise(text)
+    long_number = rf'([{keys}]"\s*+:\s*+)(?=[-0-9.]{{17}})({_NUMBER})'
+    quoted = F.regexp_replace(text, long_number, '$1"$2"')
+    return F.when(text.rlike(r":\s*+[-0-9.]{17}"), quoted).otherwise(text)
+
+
+def shield_numbers(text: Column, tag: str) -> Column:
+    """Turn the numbers of a JSON text into strings that start with ``tag``, if a variant would round.
+
+    A variant holds a number exactly only if it has no exponent and at most 38 digits.
+    """
+    next_number = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})(?=\s*+[,\]}}])'
+    shielded = F.regexp_replace(text, next_number, f'$1"{tag}$2"')
+    return F.when(text.rlike(r"[:,\[]\s*+-?(?:[0-9.]{38}|[0-9.]++[eE])"), shielded).otherwise(text)
+
+
+def unshield_numbers(text: Column, tag: str) -> Column:
+    """Undo ``shield_numbers`` in a JSON text, or in the text of a single value."""
+    restored = F.regexp_replace(text, f'"?{tag}([^"]*+)"?', "$1")
+    return F.when(text.contains(tag), restored).otherwise(text)
 
 
 def compact(text: Column) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +17,8 @@ def units(price: Column) -> Column:
     """A price as a whole number of its smallest steps, held in a double.
 
     Such numbers are exact up to prices of about twenty million. Equal fractions of them therefore
-    divide to the same double, which keeps ties between returns intact.
+    divide to the same double, which keeps ties between returns intact. For larger prices, take
+    differences and compare in decimal first.
     """
     return F.rint(price.cast("double") * UNITS_PER_PRICE)
 
@@ -29,6 +33,23 @@ def is_off_step(price: Column, step: Column) -> Column:
     return F.when(is_exact, remainder != 0).otherwise(price % step != 0)
 
 
+def product_exceeds(a: Column, b: Column, c: Column, d: Column) -> Column:
+    """Whether ``a * b > c * d``, exactly, although no decimal may hold the products.
+
+    All are whole numbers: ``a`` and ``c`` of up to 26 digits, ``b`` and ``d`` positive with up to 20.
+    """
+    half, widest = 10**10, "decimal(38,0)"
+
+    def difference(part: Callable[[Column], Column]) -> Column:
+        return a.cast(widest) * part(b) - c.cast(widest) * part(d)
+
+    upper = difference(lambda factor: F.call_function("div", factor, F.lit(half)))
+    # Beyond this the upper digits decide alone, so cutting them off there keeps the sign.
+    decisive = F.lit(Decimal(10**27))
+    bounded = F.least(F.greatest(upper, -decisive), decisive)
+    return bounded * half + difference(lambda factor: factor % half) > 0
+
+
 def per_positive(amount: Column, divisor: Column) -> Column:
     """``amount / divisor`` as a double, null unless the divisor is positive.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 HOUR = timedelta(hours=1)
 
@@ -24,13 +24,18 @@ def epoch_ms(moment: datetime) -> int:
     return (as_utc(moment) - as_utc(datetime(1970, 1, 1))) // timedelta(milliseconds=1)
 
 
-def _parse_bound(side: str, date: str | None, hour: str | None) -> datetime:
-    for name, value, pattern in (("date", date, DATE_PATTERN), ("hour", hour, HOUR_PATTERN)):
+def _parse_bound(side: str, day: str | None, hour: str | None) -> datetime:
+    for name, value, pattern in (("date", day, DATE_PATTERN), ("hour", hour, HOUR_PATTERN)):
         if not value:
             raise ValueError(f"The {side} {name} is not set")
         if not re.fullmatch(pattern, value):
             raise ValueError(f"{value!r} is not a valid {side} {name}")
-    return as_utc(datetime.fromisoformat(date)) + int(hour) * HOUR
+    return as_utc(datetime.fromisoformat(day)) + int(hour) * HOUR
+
+
+def days_from(first: date, last: date) -> list[tuple[str]]:
+    """The ``date`` partition values of the days ``first`` to ``last``."""
+    return [((first + timedelta(n)).isoformat(),) for n in range((last - first).days + 1)]
 
 
 @dataclass(frozen=True)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import datetime, timezone
 from functools import partial
@@ -11,7 +13,7 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from candlelake.hours import HourRange
-from candlelake.jobs.conversion import convert_range
+from candlelake.jobs.conversion import LOOKAHEAD_HOURS, convert_range
 from candlelake.session import concurrently
 from candlelake.sources.datasets import literal_rows
 from candlelake.sources.lake import Lake
@@ -25,25 +27,34 @@ SUCCEEDED, FAILED = "succeeded", "failed"
 RUNS_AT_ONCE = 3
 
 
-def run_hour(lake: Lake, hour: HourRange) -> None:
+def run_hour(
+    lake: Lake, hour: HourRange, symbols: Sequence[str] = (), lookahead_hours: int = LOOKAHEAD_HOURS
+) -> None:
     """Convert one hour and record how it went."""
     try:
-        conversion = convert_range(lake, hour)
+        conversion = convert_range(lake, hour, symbols, lookahead_hours)
     except Exception as error:
-        _record(lake, hour, status=FAILED, error=str(error))
+        _record(lake, hour, symbols=list(symbols), status=FAILED, error=str(error))
         raise
-    _record(lake, hour, status=SUCCEEDED, **asdict(conversion))
+    _record(lake, hour, symbols=list(symbols), status=SUCCEEDED, **asdict(conversion))
 
 
-def run_last_complete_hour(lake: Lake, as_of: datetime) -> HourRange:
+def run_last_complete_hour(
+    lake: Lake, as_of: datetime, symbols: Sequence[str] = (), lookahead_hours: int = LOOKAHEAD_HOURS
+) -> HourRange:
     """Convert the newest hour that has ended by ``as_of``, and return it."""
     hour = HourRange.last_complete(as_of)
-    run_hour(lake, hour)
+    run_hour(lake, hour, symbols, lookahead_hours)
     return hour
 
 
 def catch_up(
-    lake: Lake, hours: HourRange, max_runs: int | None = None, at_once: int = RUNS_AT_ONCE
+    lake: Lake,
+    hours: HourRange,
+    max_runs: int | None = None,
+    at_once: int = RUNS_AT_ONCE,
+    symbols: Sequence[str] = (),
+    lookahead_hours: int = LOOKAHEAD_HOURS,
 ) -> dict[str, str]:
     """Run the hours of the range that have not succeeded yet, oldest first and a few at once.
 
@@ -53,28 +64,33 @@ def catch_up(
 
     def attempt(hour: HourRange) -> tuple[str, str]:
         try:
-            run_hour(lake, hour)
+            run_hour(lake, hour, symbols, lookahead_hours)
         except NoRawInput as error:
             log.error("Run %s failed: %s", hour.label, error)
             return hour.label, FAILED
         return hour.label, SUCCEEDED
 
-    runs = (partial(attempt, hour) for hour in pending_hours(lake, hours)[:max_runs])
+    runs = (partial(attempt, hour) for hour in pending_hours(lake, hours, symbols)[:max_runs])
     return dict(concurrently(lake.spark, *runs, at_once=at_once))
 
 
-def pending_hours(lake: Lake, hours: HourRange) -> list[HourRange]:
-    """The hours of the range that no run has succeeded for."""
-    wanted = hours.hours()
-    in_range = F.col("run_label").between(wanted[0].label, wanted[-1].label)
-    successes = lake.runs.read().where(in_range & (F.col("status") == SUCCEEDED))
+def pending_hours(lake: Lake, hours: HourRange, symbols: Sequence[str] = ()) -> list[HourRange]:
+    """The hours of the range in which no run for all symbols, or for all those named, succeeded."""
+    covers = F.size("symbols") == 0
+    if symbols:
+        covers |= F.size(F.array_except(F.lit(list(symbols)), "symbols")) == 0
+    successes = lake.runs.read(hours.periods()).where(covers & (F.col("status") == SUCCEEDED))
     done = {row.run_label for row in successes.select("run_label").distinct().collect()}
-    return [hour for hour in wanted if hour.label not in done]
+    return [hour for hour in hours.hours() if hour.label not in done]
 
 
-def _record(lake: Lake, hour: HourRange, **outcome: object) -> None:
+def _record(
+    lake: Lake, hour: HourRange, missing_hours: list[str] | None = None, **outcome: object
+) -> None:
     """Each attempt is a partition of its own, so runs that overlap do not disturb each other."""
-    entry = {"run_label": hour.label, "attempt": uuid.uuid4().hex, **outcome}
-    entry["finished_at"] = datetime.now(timezone.utc)
-    row = literal_rows(lake.spark, lake.runs.schema, [entry])
+    entry = {"run_label": hour.label, "hour_start": hour.start, "attempt": uuid.uuid4().hex}
+    entry |= {"finished_at": datetime.now(timezone.utc), **outcome}
+    # There can be an entry for every symbol, which as single literals would be slow to build.
+    missing = F.from_json(F.lit(json.dumps(missing_hours)), "array<string>")
+    row = literal_rows(lake.spark, lake.runs.schema, [entry]).withColumn("missing_hours", missing)
     lake.runs.replace_partitions(row, rebalance=False)

@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.operators.messages import FLUSH_SECONDS, SOURCE_SYSTEM, with_reject_reason, wrap
-from candlelake.session import cached, concurrently, spread
+from candlelake.session import broadcast_if_small, cached, concurrently, spread
 from candlelake.sources.lake import Lake
+from candlelake.sources.raw_files import write_files
 
 log = logging.getLogger(__name__)
 
+# A flush of one symbol with more lines than this is dealt into several files.
+FILE_LINES = 250_000
+
+_FLUSH = ["symbol", "flushed_at"]
+
 
 @dataclass(frozen=True)
 class Flush:
@@ -28,27 +35,52 @@ def land_messages(
     name: str | None = None,
     flush_seconds: int = FLUSH_SECONDS,
     source_system: str = SOURCE_SYSTEM,
+    keep_log: bool = False,
 ) -> Flush:
     """Append the messages that are JSON to the raw zone and the others to the rejects.
 
-    A batch with a ``name`` is landed once, however often it is tried. An empty one writes no file.
+    Files are named ``part-<flush time>-<unique>.jsonl``. A batch with a ``name`` is landed once,
+    however often it is tried. An empty one writes no file. ``keep_log`` adds to ``lake.flushes``.
     """
     is_landed = F.col("line").isNotNull()
     wrapped = wrap(spread(messages), flush_seconds, source_system)
     with cached(wrapped.withColumn("message", F.when(~is_landed, F.col("message")))) as batch:
-        flush = Flush(*batch.agg(F.count_if(is_landed), F.count_if(~is_landed)).first())
-        writes = []
+        counts = map(F.count_if, (is_landed, ~is_landed, "is_too_long"))
+        landed, rejected, too_long = batch.agg(*counts).first()
+        flush, lines, writes = Flush(landed, rejected), batch.where(is_landed), []
+        sizes = lines.groupBy(*_FLUSH).agg(F.count("*").alias("record_count"))
+        if too_long:
+            log.warning("Filing %d messages as unknown: their symbol is too long", too_long)
         if flush.landed:
             log.info("Landing %d messages in %s", flush.landed, lake.raw.path)
-            writes.append(partial(lake.raw.append, batch.where(is_landed), name))
+            filed = _in_files(lines, name or uuid.uuid4().hex, sizes if landed > FILE_LINES else None)
+            writes.append(partial(write_files, filed, lake.raw))
         if flush.rejected:
             log.warning("Setting aside %d messages that are not JSON", flush.rejected)
             rejects = batch.where(~is_landed).withColumn("reason", F.lit("invalid_json"))
             writes.append(partial(lake.rejected_messages.append, rejects, name))
         concurrently(lake.spark, *writes)
+        if keep_log and flush.landed:
+            lake.flushes.append(sizes, name)
     return flush
 
 
+def file_prefix() -> Column:
+    """How the names of the files flushed at ``flushed_at`` begin."""
+    return F.concat_ws("-", F.lit("part"), F.date_format("flushed_at", "yyyyMMdd'T'HHmmss"))
+
+
+def _in_files(lines: DataFrame, batch_name: str, sizes: DataFrame | None) -> DataFrame:
+    """Add ``file_name`` and ``line_no``. A batch that is replayed gives the very same files."""
+    file = [F.lit(batch_name), *_FLUSH]
+    if sizes is not None:
+        lines = lines.join(broadcast_if_small(sizes), _FLUSH, "left")
+        files = F.ceil(F.col("record_count") / FILE_LINES)
+        file.append(F.pmod(F.xxhash64("message_id", "line"), files))
+    file_name = F.concat(file_prefix(), F.lit("-"), F.md5(F.concat_ws(" ", *file)), F.lit(".jsonl"))
+    return lines.withColumns({"file_name": file_name, "line_no": F.col("message_id")})
+
+
 def split_messages(lake: Lake, messages: DataFrame) -> None:
     """Store whole days of messages in two tables: usable candle updates, and the rest with why."""
     is_usable = F.col("reason").isNull()

@@ -1,4 +1,4 @@
-"""Building the silver and gold layers. Each job replaces the periods that its input covers."""
+"""Building the silver and gold layers. A job replaces only what its input covers."""
 
 from __future__ import annotations
 
@@ -23,17 +23,16 @@ LAYERS = ("bronze", "silver", "gold")
 
 
 def build_silver(lake: Lake, updates: DataFrame) -> None:
-    """Store the final candles. Backfill an hour again after rebuilding it."""
-    lake.silver.replace_partitions(with_origin(final_candles(updates), "live"))
+    """Store the final candles. Others stay, so a backfilled one goes only when a live one comes."""
+    lake.silver.replace_rows(with_origin(final_candles(updates), "live"))
 
 
 def backfill_silver(lake: Lake, fetched: DataFrame) -> None:
-    """Add fetched candles to silver where it has none. Only hours that gain one are rewritten."""
+    """Add fetched candles to silver where it has none. No stored file is rewritten."""
     lake.silver.recover()
     offered = with_origin(supplied_candles(fetched), "backfill")
     stored = lake.silver.read(lake.silver.periods_of(fetched))
-    with cached(offered.join(stored, list(lake.silver.key), "left_anti")) as missing:
-        lake.silver.merge(missing, DataFrame.unionByName)
+    lake.silver.append(offered.join(stored, list(lake.silver.key), "left_anti"))
 
 
 def screen_silver(lake: Lake, updates: DataFrame, fetched: DataFrame) -> None:
@@ -54,7 +53,7 @@ def build_hourly_bars(lake: Lake, candles: DataFrame) -> None:
 
 
 def build_chart_bars(lake: Lake, archive: DataFrame) -> None:
-    """Store the minute history as bars of every chart width."""
+    """Store whole weeks of the whole market's minute history as bars of every chart width."""
     lake.chart_bars.replace_partitions(chart_bars(archive))
 
 

@@ -1,22 +1,20 @@
-"""Upkeep of the raw and bronze zones: compaction, repair after late files, and retention."""
+"""Upkeep of the raw and bronze zones: compaction, and repair after late files."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.functions.conditions import present
-from candlelake.hours import HourRange, as_utc, epoch_ms
-from candlelake.jobs.conversion import LOOKAHEAD_HOURS
-from candlelake.operators.bronze import with_lag
-from candlelake.operators.silver import without_superseded
+from candlelake.hours import HourRange, days_from
+from candlelake.jobs.retention import retained, stored_cutoff_ms
+from candlelake.operators.bronze import converted, with_lag
+from candlelake.operators.silver import UPDATE_RANK
 from candlelake.schema import CANDLE_KEY, FOLDER, START
-from candlelake.session import broadcast_if_small, cached, materialize, task_count
+from candlelake.session import broadcast_if_small, materialize, task_count
 from candlelake.sources.lake import Lake
-from candlelake.sources.table import Period
 
 COMPACTED_FILE_BYTES = 128 * 2**20
 DAY = timedelta(days=1)
@@ -46,74 +44,61 @@ def compact_raw(
     lake.compacted_raw.replace_partitions(lines.repartition(tasks, *output_file), rebalance=False)
 
 
-def is_on_time() -> Column:
-    """The row lies in a raw folder that the hourly run of its candle reads."""
-    return F.col("lag_hours").between(0, LOOKAHEAD_HOURS)
-
-
 def repair_late_hours(lake: Lake, since: date | None = None) -> DataFrame:
     """Check bronze against the raw zone with ``rebuild_late_partitions``.
 
     With ``since``, only candles from that day on are checked. Raw is then read from the day before,
     because a collector whose clock is behind files lines early.
     """
-    raw_days = bronze_days = None
-    if since:
-        raw_days = _days(since - DAY, datetime.now(timezone.utc).date() + DAY)
-        bronze_days = raw_days[1:]
-    rows = with_lag(lake.raw.read(raw_days))
-    with cached(rows.where(F.col("date") >= since.isoformat()) if since else rows) as checked:
-        return rebuild_late_partitions(lake, checked, bronze_days)
-
-
-def rebuild_late_partitions(
-    lake: Lake, rows: DataFrame, days: Sequence[Period] | None = None
-) -> DataFrame:
-    """Rebuild the bronze partitions that lack lines which the hourly runs did not read.
-
-    ``rows`` are all raw lines ``with_lag``, or all of some ``days``. Returns, for each partition
-    that they fall into, the rows stored before, the greatest lag and whether it was rebuilt.
-    """
-    expected = rows.groupBy(*FOLDER).agg(
-        F.count("*").alias("lines"),
-        F.max("lag_hours").alias("max_lag_hours"),
-        F.bool_or(~is_on_time()).alias("has_late_lines"),
-    )
-    stored = F.zeroifnull("count")
-    findings = materialize(
-        expected.join(lake.bronze.read(days).groupBy(*FOLDER).count(), list(FOLDER), "left").select(
-            *FOLDER,
-            stored.alias("rows_before"),
-            "max_lag_hours",
-            (F.col("has_late_lines") & (stored < F.col("lines"))).alias("was_rebuilt"),
-        )
-    )
-    damaged = broadcast_if_small(findings.where("was_rebuilt").select(*FOLDER))
-    lake.bronze.replace_partitions(rows.join(damaged, list(FOLDER), "left_semi"))
-    return findings
+    return rebuild_late_partitions(lake, lake.raw.read(since and _until_now(since - DAY)), since)
 
 
-def expire_updates(lake: Lake, cutoff: datetime, since: date | None = None) -> None:
-    """Keep only the final update of each closed candle that starts before ``cutoff``.
+def rebuild_late_partitions(lake: Lake, lines: DataFrame, since: date | None = None) -> DataFrame:
+    """Rebuild the bronze partitions that lack one of the raw ``lines``, whenever it was flushed.
 
-    Only partitions with something to drop are rewritten, so a second run touches no file. Days
-    before ``since`` are not even listed.
+    A line that retention has dropped, or would drop, is not lacking. Only the raw folders that feed
+    a damaged partition are converted in full. Returns, for each partition that lines fall into, the
+    rows stored before, the greatest lag and whether it was rebuilt.
     """
     lake.bronze.recover()
-    cutoff_ms, last_day = epoch_ms(cutoff), as_utc(cutoff).date()
-    is_old = (F.col("date") <= last_day.isoformat()) & (F.col(START) < cutoff_ms)
-    bloated = (
-        lake.bronze.read(_days(since, last_day) if since else None)
-        .where(is_old & present(*CANDLE_KEY))
-        .groupBy(*FOLDER, "interval", START)
-        .agg((F.bool_or("is_closed") & (F.count("*") > 1)).alias("has_superseded"))
-        .where("has_superseded")
-        .select(*FOLDER)
-        .distinct()
+    seen, stored = with_lag(lines), lake.bronze.read(since and _until_now(since))
+    if since:
+        seen = seen.where(F.col("date") >= since.isoformat())
+    findings = materialize(_compare(seen, stored, stored_cutoff_ms(lake)))
+
+    damaged = findings.where("was_rebuilt")
+    feeding = damaged.select(F.inline("raw_folders")).distinct()
+    if raw_hours := [" ".join(period) for period in lake.raw.periods_of(feeding)]:
+        in_hours = lines.where(F.concat_ws(" ", "date", "hour").isin(raw_hours))
+        in_folders = in_hours.join(broadcast_if_small(feeding), list(FOLDER), "left_semi")
+        partitions = broadcast_if_small(damaged.select(*FOLDER))
+        rows = converted(in_folders).join(partitions, list(FOLDER), "left_semi")
+        lake.bronze.replace_partitions(retained(lake, rows))
+    return findings.drop("raw_folders")
+
+
+def _compare(seen: DataFrame, stored: DataFrame, cutoff_ms: int | None) -> DataFrame:
+    """Count a partition's rows, but for a closed candle before the cutoff compare the final one."""
+    is_old = F.lit(False) if cutoff_ms is None else present(*CANDLE_KEY) & (F.col(START) < cutoff_ms)
+    candle = F.struct(*(F.when(is_old, F.col(name)).alias(name) for name in ("interval", START)))
+    final = F.max(F.when(is_old & F.col("is_closed"), F.struct(*UPDATE_RANK)))
+
+    def tally(rows: DataFrame, side: str, *more: Column) -> DataFrame:
+        totals = F.count("*").alias(f"{side}_rows"), final.alias(f"{side}_final")
+        return rows.groupBy(*FOLDER, candle.alias("candle")).agg(*totals, *more)
+
+    origins = F.max("lag_hours").alias("lag"), F.collect_set("raw_folder").alias("folders")
+    both = tally(seen, "raw", *origins).join(tally(stored, "stored"), [*FOLDER, "candle"], "left")
+    stored_rows, stored_final = F.zeroifnull("stored_rows"), F.col("stored_final")
+    is_outdated = F.coalesce(stored_final < F.col("raw_final"), F.lit(False))
+    lacks = F.when(stored_final.isNull(), stored_rows < F.col("raw_rows")).otherwise(is_outdated)
+    return both.groupBy(*FOLDER).agg(
+        F.sum(stored_rows).alias("rows_before"),
+        F.max("lag").alias("max_lag_hours"),
+        F.bool_or(lacks).alias("was_rebuilt"),
+        F.array_distinct(F.flatten(F.collect_set("folders"))).alias("raw_folders"),
     )
-    with cached(bloated):
-        lake.bronze.merge(bloated, lambda stored, _: without_superseded(stored, cutoff_ms))
 
 
-def _days(first: date, last: date) -> list[Period]:
-    return [((first + n * DAY).isoformat(),) for n in range((last - first).days + 1)]
+def _until_now(first: date) -> list[tuple[str]]:
+    return days_from(first, datetime.now(timezone.utc).date() + DAY)

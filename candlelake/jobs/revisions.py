@@ -1,40 +1,73 @@
-"""Applying revisions to the stored archive, to its versions and to the bars made from it."""
+"""Loading downloads and applying revisions to the archive, its versions and the bars made of it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.functions.barriers import splittable
-from candlelake.functions.clock import HOUR_MS, date_and_hour, floor_to
+from candlelake.functions.clock import DAY_MS, HOUR_MS, floor_to
+from candlelake.hours import as_utc, days_from, epoch_ms
+from candlelake.jobs.layers import build_chart_bars
 from candlelake.operators.bars import archive_bars, bars
-from candlelake.operators.revisions import absorb, revise, standing, unrevised, winners
+from candlelake.operators.revisions import (
+    absorb,
+    add_downloads,
+    revise,
+    standing,
+    unrevised,
+    winners,
+    with_version_spans,
+)
 from candlelake.schema import ARCHIVE, REVISED, START
+from candlelake.session import cached
 from candlelake.sources.lake import BAR_KEY, Lake
+from candlelake.sources.table import Period
 
 
-def revision_batches(revisions: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Each delivery of revisions with its number, in ascending order."""
-    numbers = sorted(row.batch_no for row in revisions.select("batch_no").distinct().collect())
-    for number in numbers:
-        yield number, revisions.where(F.col("batch_no") == number)
+def load_archive(lake: Lake, archive: DataFrame) -> None:
+    """Add a download to the stored archive, and rebuild from there the bars that it falls in.
+
+    Loading a history in parts therefore gives the same tables as loading it at once.
+    """
+    periods = store_archive(lake, archive)
+    stored = standing(lake.archive.read(periods)).withColumn("bar_start", _bar_start())
+    build_archive_bars(lake, stored.join(_bars_of(archive), list(BAR_KEY), "left_semi"))
+    _rebuild_chart_bars(lake, periods)
 
 
-def _distinct_candles(archive: DataFrame) -> DataFrame:
-    return unrevised(archive.select(*ARCHIVE.names).distinct())
+def apply_revisions(lake: Lake, revisions: DataFrame) -> None:
+    """Merge revisions into the stored archive, and bring the bars that they fall in up to date."""
+    periods = merge_revisions(lake, revisions)
+    refresh_archive_bars(lake, standing(lake.archive.read(periods)), revisions)
+    _rebuild_chart_bars(lake, periods)
 
 
-def store_archive(lake: Lake, archive: DataFrame) -> None:
-    """Store downloaded candles without their copies, replacing the hours that they cover."""
-    lake.archive.replace_partitions(_distinct_candles(archive))
+def store_archive(lake: Lake, archive: DataFrame) -> list[Period]:
+    """Merge downloaded candles into the archive by key. Returns the periods touched."""
+    return lake.archive.merge(unrevised(archive), add_downloads)
 
 
-def merge_revisions(lake: Lake, revisions: DataFrame) -> None:
-    """Merge revisions into the stored archive, batch by batch, rewriting only the hours touched."""
+def revision_batches(revisions: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    """Each delivery of revisions with its number, in ascending order.
+
+    The revisions are read once. Cached in the order of their batches, all but one can be skipped.
+    """
+    with cached(revisions.sortWithinPartitions("batch_no")) as ordered:
+        numbers = ordered.select("batch_no").distinct().repartition(1).sortWithinPartitions("batch_no")
+        for (number,) in numbers.toLocalIterator():
+            yield number, ordered.where(F.col("batch_no") == number)
+
+
+def merge_revisions(lake: Lake, revisions: DataFrame) -> list[Period]:
+    """Merge revisions into the stored archive, batch by batch. Returns the periods rewritten."""
+    touched = set()
     for _, batch in revision_batches(revisions):
-        lake.archive.merge(batch, absorb)
+        touched.update(lake.archive.merge(batch, absorb))
+    return list(touched)
 
 
 def commit_versions(lake: Lake, archive: DataFrame, revisions: DataFrame) -> None:
@@ -42,25 +75,28 @@ def commit_versions(lake: Lake, archive: DataFrame, revisions: DataFrame) -> Non
 
     A version stores only its own winners, so keeping all versions costs little more than one.
     """
-    date = date_and_hour(START)["date"]
-    lake.archive_versions.commit(_distinct_candles(archive).withColumn("date", date), "archive")
+    lake.archive_versions.commit(unrevised(archive.select(*ARCHIVE.names).distinct()), "archive")
     for number, batch in revision_batches(revisions):
-        lake.archive_versions.commit(winners(batch).withColumn("date", date), f"batch {number}")
+        lake.archive_versions.commit(winners(batch), f"batch {number}")
 
 
 def candles_at(lake: Lake, version: int | None = None) -> DataFrame:
     """The archive as it stood at ``version``, by default the newest."""
     versions = lake.archive_versions
-    if version is None:
-        version = versions.newest_version()
-    downloaded = versions.read(0).select(*REVISED.names)
-    return revise(downloaded, versions.read(version, since=1)) if version else standing(downloaded)
+    return revise(versions.read(0).drop("version"), versions.read(version, since=1))
+
+
+def candle_history(lake: Lake) -> DataFrame:
+    """All versions at once: each candle that ever stood, with the span of versions it stood in."""
+    versions = lake.archive_versions
+    newest = versions.newest_version()
+    return with_version_spans(versions.read(0), versions.read(newest, since=1), newest)
 
 
 def build_archive_bars(lake: Lake, archive: DataFrame) -> None:
-    """Store the hourly bars of the archive as downloaded."""
+    """Store the hourly bars of candles, which must be all of their symbols' hours."""
     fresh = archive_bars(archive, HOUR_MS).withColumn("is_refreshed", F.lit(False))
-    lake.archive_bars.replace_partitions(fresh)
+    lake.archive_bars.replace_rows(fresh)
 
 
 def refresh_archive_bars(lake: Lake, archive: DataFrame, revisions: DataFrame) -> None:
@@ -68,14 +104,42 @@ def refresh_archive_bars(lake: Lake, archive: DataFrame, revisions: DataFrame) -
 
     ``revisions`` must hold all revisions so far of the hours that it touches.
     """
-    key = list(BAR_KEY)
-    bar_start = F.timestamp_millis(floor_to(START, HOUR_MS))
+    key, touched_bars = list(BAR_KEY), _bars_of(revisions)
+    nearby = archive.where(starts_on(lake.archive_bars.periods_of(touched_bars)))
 
     def recompute(stored: DataFrame, touched: DataFrame) -> DataFrame:
-        originals = archive.withColumn("bar_start", bar_start).join(touched, key, "left_semi")
+        originals = nearby.withColumn("bar_start", _bar_start()).join(touched, key, "left_semi")
         candles = winners(unrevised(originals).unionByName(revisions.select(*REVISED.names)))
         refreshed = bars(standing(candles), HOUR_MS).withColumn("is_refreshed", F.lit(True))
         return stored.join(touched, key, "left_anti").unionByName(refreshed)
 
-    touched_bars = revisions.select("symbol", bar_start.alias("bar_start")).distinct()
-    lake.archive_bars.merge(splittable(touched_bars), recompute)
+    lake.archive_bars.merge(touched_bars, recompute)
+
+
+def starts_on(days: Sequence[Period]) -> Column:
+    """Whether a candle starts on one of the days, as plain ranges that a scan can skip files by."""
+
+    def within(midnights: list[int]) -> Column:
+        if midnights[-1] - midnights[0] < len(midnights) * DAY_MS:
+            return F.col(START).between(midnights[0], midnights[-1] + DAY_MS - 1)
+        half = len(midnights) // 2
+        return within(midnights[:half]) | within(midnights[half:])
+
+    starts = sorted({epoch_ms(as_utc(datetime.fromisoformat(day))) for day, *_ in days})
+    return within(starts) if starts else F.lit(False)
+
+
+def _bar_start() -> Column:
+    return F.timestamp_millis(floor_to(START, HOUR_MS))
+
+
+def _bars_of(candles: DataFrame) -> DataFrame:
+    return splittable(candles.select("symbol", _bar_start().alias("bar_start")).distinct())
+
+
+def _rebuild_chart_bars(lake: Lake, periods: Sequence[Period]) -> None:
+    """The widest bar is a week, so all days of the weeks touched are read."""
+    days = (date.fromisoformat(day) for day, *_ in periods)
+    mondays = {day - timedelta(day.weekday()) for day in days}
+    weeks = [day for monday in mondays for day in days_from(monday, monday + timedelta(6))]
+    build_chart_bars(lake, standing(lake.archive.read(weeks)))

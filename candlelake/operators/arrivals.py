@@ -117,14 +117,11 @@ def closings(seen: DataFrame) -> DataFrame:
     return seen.groupBy(*MINUTE_KEY).agg(F.min("first_closed_at").alias("first_closed_at"))
 
 
-def overdue(
-    candles: DataFrame, now_ms: int | None = None, grace_seconds: int = SILENCE_SECONDS
-) -> DataFrame:
-    """The ``closings`` that missed their deadline. Without ``now_ms`` all deadlines have passed."""
-    deadline_ms = F.col(START) + (MINUTE_MS + grace_seconds * SECOND_MS)
-    due = candles if now_ms is None else candles.where(deadline_ms < now_ms)
-    deadline, closed_at = F.timestamp_millis(deadline_ms), F.col("first_closed_at")
-    return due.where(closed_at.isNull() | (closed_at > deadline)).select(
+def overdue(candles: DataFrame, grace_seconds: int = SILENCE_SECONDS) -> DataFrame:
+    """The ``closings`` that missed their deadline, or will have unless a closed update comes."""
+    deadline = F.timestamp_millis(F.col(START) + (MINUTE_MS + grace_seconds * SECOND_MS))
+    closed_at = F.col("first_closed_at")
+    return candles.where(closed_at.isNull() | (closed_at > deadline)).select(
         *MINUTE_KEY,
         deadline.alias("deadline"),
         closed_at,

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 
 from pyspark import SparkContext
@@ -21,19 +22,26 @@ from candlelake.functions.clock import (
     whole_seconds,
 )
 from candlelake.functions.conditions import first_true
-from candlelake.functions.jsontext import quote_long_numbers, with_json
-from candlelake.hours import HourRange
+from candlelake.functions.jsontext import (
+    quote_long_numbers,
+    shield_numbers,
+    unshield_numbers,
+    with_json,
+)
 from candlelake.operators.messages import (
     CONVERTED_KEYS,
-    PAYLOAD,
-    WIRE_PAYLOAD,
+    PAYLOAD_COLUMNS,
     is_named,
+    payload_types,
     payload_value,
 )
-from candlelake.schema import BRONZE, FOLDER, MINUTE_KEY, PAYLOAD_KEYS, START, TEXT, record
+from candlelake.schema import BRONZE, CANDLE_KEY, FOLDER, MINUTE_KEY, START, TEXT, record
+from candlelake.sources.folders import is_too_long
 
 ENVELOPE_FIELDS = ("ingestion_time", "source_system", "stream")
-PAYLOAD_COLUMNS = tuple(PAYLOAD_KEYS.values())
+
+# What tells which candle an update belongs to, and whether it is that candle's final one.
+IDENTIFYING_COLUMNS = (*CANDLE_KEY, "is_closed", "event_time_ms", "last_trade_id")
 
 
 def _unwrap(lines: DataFrame, text: Column, wire: DataType, renamed: DataType) -> DataFrame:
@@ -49,25 +57,32 @@ def open_envelopes(lines: DataFrame) -> DataFrame:
     return _unwrap(lines, F.col("line"), VariantType(), VariantType())
 
 
-def open_candle_envelopes(lines: DataFrame) -> DataFrame:
-    """Like ``open_envelopes``, with ``payload`` as a struct of the keys that bronze keeps."""
-    return _unwrap(lines, quote_long_numbers(F.col("line"), CONVERTED_KEYS), WIRE_PAYLOAD, PAYLOAD)
+def open_candle_envelopes(lines: DataFrame, columns: Sequence[str] = PAYLOAD_COLUMNS) -> DataFrame:
+    """Like ``open_envelopes``, with ``payload`` as a struct of the keys that fill ``columns``."""
+    text = quote_long_numbers(F.col("line"), CONVERTED_KEYS)
+    return _unwrap(lines, text, *payload_types(columns))
 
 
 def envelope_table(lines: DataFrame) -> DataFrame:
-    """Raw lines as their folder, their envelope fields and the payload's JSON text."""
-    return open_envelopes(lines.select(*FOLDER, "line")).select(
+    """Raw lines as their folder, their envelope fields and the payload's JSON text.
+
+    Every number keeps its exact value, however long it is.
+    """
+    tag = f"~{uuid.uuid4().hex}"
+    text = shield_numbers(F.col("line"), tag)
+    fields = {name: F.col(name) for name in ENVELOPE_FIELDS} | {"payload": F.col("payload_text")}
+    opened = _unwrap(lines.select(*FOLDER, "line"), text, VariantType(), VariantType())
+    return opened.withColumn("payload_text", once(F.to_json("payload"))).select(
         *FOLDER,
-        *ENVELOPE_FIELDS,
-        F.to_json("payload").alias("payload"),
+        *(unshield_numbers(value, tag).alias(name) for name, value in fields.items()),
         (~F.col("is_json")).alias("is_corrupt"),
     )
 
 
-def _routed(lines: DataFrame) -> DataFrame:
+def _routed(lines: DataFrame, columns: Sequence[str] = PAYLOAD_COLUMNS) -> DataFrame:
     """Open the envelopes and add ``route``: the symbol and start, which rows are filtered by."""
     route = F.struct(*(payload_value(name).alias(name) for name in MINUTE_KEY))
-    return open_candle_envelopes(lines).withColumn("route", once(route))
+    return open_candle_envelopes(lines, columns).withColumn("route", once(route))
 
 
 @lru_cache(maxsize=1)
@@ -76,17 +91,12 @@ def _conversions(_context: SparkContext) -> tuple[dict[str, Column], dict[str, C
 
     Building this many columns takes longer than planning a run, so they are kept for the context.
     """
-    converted = {name: payload_value(name) for name in PAYLOAD_COLUMNS if name not in MINUTE_KEY}
-    converted |= {name: F.col(f"route.{name}") for name in MINUTE_KEY}
-    converted["ingestion_time"] = F.col("ingestion_time").try_cast("timestamp")
+    values = {name: payload_value(name) for name in PAYLOAD_COLUMNS if name not in MINUTE_KEY}
+    values |= {name: F.col(f"route.{name}") for name in MINUTE_KEY}
+    values["ingestion_time"] = F.col("ingestion_time").try_cast("timestamp")
     times = ("event_time", "kline_start_time", "kline_close_time")
     derived = {name: whole_seconds(f"{name}_ms") for name in times} | date_and_hour(START)
-    return converted, derived
-
-
-def _typed(routed: DataFrame, *keep: str) -> DataFrame:
-    converted, derived = _conversions(routed.sparkSession.sparkContext)
-    return routed.withColumns(converted).withColumns(derived).select(*BRONZE.names, *keep)
+    return values, derived
 
 
 def to_bronze(lines: DataFrame, *keep: str) -> DataFrame:
@@ -94,56 +104,50 @@ def to_bronze(lines: DataFrame, *keep: str) -> DataFrame:
 
     No row is dropped: a value that cannot be converted is null, as are all those of a broken line.
     """
-    return _typed(_routed(lines.select("line", *keep)), *keep)
+    values, derived = _conversions(lines.sparkSession.sparkContext)
+    routed = _routed(lines.select("line", *keep))
+    return routed.withColumns(values).withColumns(derived).select(*BRONZE.names, *keep)
 
 
-def sort_out(lines: DataFrame) -> DataFrame:
-    """``to_bronze`` with the struct ``reject``, set where a row fits no bronze partition.
+def identify(lines: DataFrame, *keep: str) -> DataFrame:
+    """Like ``to_bronze``, but far cheaper: only the identifying columns and the ingestion time."""
+    values, _ = _conversions(lines.sparkSession.sparkContext)
+    columns = (values[name].alias(name) for name in (*IDENTIFYING_COLUMNS, "ingestion_time"))
+    return _routed(lines.select("line", *keep), IDENTIFYING_COLUMNS).select(*columns, *keep)
 
-    It holds the line, its raw folder and the reason.
-    """
+
+def converted(lines: DataFrame) -> DataFrame:
+    """The bronze rows of the lines that fit a partition. All other lines are ``rejected``."""
+    return partitionable(to_bronze(lines))
+
+
+def rejected(lines: DataFrame) -> DataFrame:
+    """The lines that fit no partition, with their raw folder and the reason. Two keys are parsed."""
+    symbol = F.col("route.symbol")
     reason = first_true(
         {
             "invalid_json": ~F.col("is_json"),
-            "no_symbol": ~is_named(F.col("route.symbol")),
+            "no_symbol": ~is_named(symbol),
             "no_start": utc_date(f"route.{START}").isNull(),
+            "long_symbol": is_too_long(symbol),
         }
     )
-    reject = F.when(reason.isNotNull(), F.struct("line", *FOLDER, reason.alias("reason")))
-    routed = _routed(lines.select("line", *FOLDER))
-    return _typed(routed.withColumn("reject", once(reject)), "reject")
-
-
-def of_run(sorted_out: DataFrame, hours: HourRange, symbols: Sequence[str] = ()) -> DataFrame:
-    """The rows that a run answers for. A reject has no candle time and goes by its raw folder."""
-    starts_within = F.col(START).between(hours.start_ms, hours.end_ms - 1)
-    if symbols:
-        starts_within &= F.col("symbol").isin(*symbols)
-    periods = [" ".join(period) for period in hours.periods()]
-    flush_hour = F.concat_ws(" ", "reject.date", "reject.hour")
-    flushed_within = flush_hour.between(periods[0], periods[-1])
-    return sorted_out.where((F.col("reject").isNull() & starts_within) | flushed_within)
-
-
-def accepted(sorted_out: DataFrame) -> DataFrame:
-    return sorted_out.where(F.col("reject").isNull()).drop("reject")
-
-
-def rejected(sorted_out: DataFrame) -> DataFrame:
-    return sorted_out.where(F.col("reject").isNotNull()).select("reject.*")
+    routed = _routed(lines.select("line", *FOLDER), MINUTE_KEY).withColumn("reason", once(reason))
+    return routed.where(F.col("reason").isNotNull()).select("line", *FOLDER, "reason")
 
 
 def partitionable(updates: DataFrame) -> DataFrame:
-    """The updates that have a symbol and a start, with ``date`` and ``hour`` set from the start."""
-    placed = updates.withColumns(date_and_hour(START))
-    return placed.where((F.col("symbol") != "") & F.col("date").isNotNull())
+    """The updates whose symbol and start name a folder, with that ``date`` and ``hour``."""
+    placed, symbol = updates.withColumns(date_and_hour(START)), F.col("symbol")
+    return placed.where((symbol != "") & ~is_too_long(symbol) & F.col("date").isNotNull())
 
 
-def with_lag(lines: DataFrame) -> DataFrame:
-    """Raw lines as bronze rows with ``lag_hours``: the hour of their folder less the candle's."""
-    flushed = lines.withColumn("flush_hour_ms", parse_hour_ms("date", "hour"))
-    lag = steps(F.col("flush_hour_ms") - floor_to(START, HOUR_MS), HOUR_MS)
-    return partitionable(to_bronze(flushed, "flush_hour_ms")).withColumn("lag_hours", lag)
+def with_lag(lines: DataFrame, parse: Callable[..., DataFrame] = identify) -> DataFrame:
+    """Usable lines with their ``raw_folder`` and ``lag_hours``, its hour less the candle's."""
+    filed = lines.withColumn("raw_folder", F.struct(*FOLDER))
+    flush_hour_ms = parse_hour_ms("raw_folder.date", "raw_folder.hour")
+    lag = steps(flush_hour_ms - floor_to(START, HOUR_MS), HOUR_MS)
+    return partitionable(parse(filed, "raw_folder")).withColumn("lag_hours", lag)
 
 
 def partition_summary(bronze: DataFrame, *by: str, **aggregates: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlelake.functions.clock import HOUR_MS, floor_to, hour_of_day, utc_date
 from candlelake.functions.conditions import positive
-from candlelake.functions.prices import UNITS_PER_PRICE, per_positive, units
+from candlelake.functions.prices import UNITS_PER_PRICE, per_positive, product_exceeds, units
 from candlelake.operators.returns import minute_returns
 from candlelake.operators.risk import QUANTILE_ACCURACY
 from candlelake.operators.series import BLOCK, MARKET, MINUTES, Fold
@@ -73,8 +73,7 @@ def intraday_seasonality(archive: DataFrame) -> DataFrame:
 
 def top_movers(archive: DataFrame, places: int = 5) -> DataFrame:
     """The symbols that gained and lost most in each hour."""
-    opening = F.min_by(units(F.col("open_price")), START)
-    closing = F.max_by(units(F.col("close_price")), START)
+    opening, closing = F.min_by("open_price", START), F.max_by("close_price", START)
     minute = ((F.col(START) - floor_to(START, HOUR_MS)) / 60_000).cast("int")
     minute_bit = F.call_function("shiftleft", F.lit(1).cast("long"), minute)
     # None of these aggregates is changed by copies of a candle, so copies need not be removed.
@@ -82,7 +81,7 @@ def top_movers(archive: DataFrame, places: int = 5) -> DataFrame:
         archive.where(positive(*PRICES))
         .groupBy("symbol", F.timestamp_millis(floor_to(START, HOUR_MS)).alias("hour_start"))
         .agg(
-            ((closing - opening) / opening).alias("change_ratio"),
+            (units(closing - opening) / units(opening)).alias("change_ratio"),
             F.bit_count(F.bit_or(minute_bit)).cast("long").alias("candle_count"),
         )
     )
@@ -99,11 +98,11 @@ def top_movers(archive: DataFrame, places: int = 5) -> DataFrame:
 
 def breadth_index(archive: DataFrame, base_level: float = 100.0) -> DataFrame:
     """Rising and falling symbols per minute, and an equal-weighted index of their growth."""
-    growth = F.col("growth")
+    growth, change = F.col("growth"), F.col("change")
     minutes = minute_returns(archive).groupBy(START).agg(
-        F.count_if(growth > 1).alias("advancers"),
-        F.count_if(growth < 1).alias("decliners"),
-        F.count_if(growth == 1).alias("unchanged"),
+        F.count_if(change > 0).alias("advancers"),
+        F.count_if(change < 0).alias("decliners"),
+        F.count_if(change == 0).alias("unchanged"),
         F.avg(growth).alias("mean_growth"),
     )
     chained = MARKET.running(MARKET.blocks(minutes), growth=Fold.product(F.col("mean_growth")))
@@ -128,21 +127,18 @@ def breakaways(
     own_move, lead_move = (
         per_positive(F.col(f"{side}_change"), F.col(f"{side}_open")) for side in ("own", "lead")
     )
-    # Cross-multiplied integers settle a move right at the threshold. They overflow only for prices
-    # in the billions, where doubles decide.
     numerator, denominator = threshold.as_integer_ratio()
-    gap = F.try_subtract(
-        F.try_multiply("own_change", "lead_open"), F.try_multiply("lead_change", "own_open")
-    )
-    allowed = F.try_multiply(F.try_multiply("own_open", "lead_open"), F.lit(numerator))
-    breaks_away = F.coalesce(
-        F.try_multiply(F.abs(gap), F.lit(denominator)) > allowed,
-        F.abs(own_move - lead_move) > float(threshold),
-    )
+
+    def exceeds(scale: int) -> Column:
+        """Cross-multiplied integers settle even a move right at the threshold."""
+        own_margin = F.col("own_change") * scale - F.col("own_open") * numerator
+        lead_change = F.col("lead_change") * scale
+        return product_exceeds(own_margin, F.col("lead_open"), lead_change, F.col("own_open"))
+
     lead = moves(candles.where(F.col("symbol") == lead_symbol), "lead").drop("symbol")
     return (
         moves(candles, "own")
         .join(lead, START)
-        .where(breaks_away)
+        .where(exceeds(denominator) | exceeds(-denominator))
         .select(*MINUTE_KEY, own_move.alias("own_move"), lead_move.alias("lead_move"))
     )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import StructType, VariantType
 
 from candlelake.functions.clock import SECOND_MS, date_and_hour, floor_to, iso_utc
 from candlelake.functions.conditions import first_true
@@ -16,6 +18,7 @@ from candlelake.functions.jsontext import (
     with_json,
 )
 from candlelake.schema import BRONZE, CANDLE_KEYS, MESSAGE_KEYS, PAYLOAD_KEYS, START, TEXT, record
+from candlelake.sources.folders import is_too_long
 
 SOURCE_SYSTEM = "exchange"
 UNKNOWN_SYMBOL = "UNKNOWN"
@@ -25,19 +28,26 @@ SILENCE_SECONDS = 90
 # Values are parsed as text and converted afterwards, so that one bad value costs no other. The
 # symbol is a variant because only a JSON string may name a folder.
 _TYPES = {name: VariantType() if name == "symbol" else TEXT for name in MESSAGE_KEYS.values()}
-WIRE_PAYLOAD = record(
-    **{key: _TYPES[name] for key, name in MESSAGE_KEYS.items()},
-    k=record(**dict.fromkeys(CANDLE_KEYS, TEXT)),
-)
-PAYLOAD = record(**_TYPES, candle=record(**dict.fromkeys(CANDLE_KEYS.values(), TEXT)))
 
+PAYLOAD_COLUMNS = tuple(PAYLOAD_KEYS.values())
 CONVERTED_KEYS = "".join(key for key, name in PAYLOAD_KEYS.items() if BRONZE[name].dataType != TEXT)
 
 
+def payload_types(columns: Collection[str] = PAYLOAD_COLUMNS) -> tuple[StructType, StructType]:
+    """The keys that fill some bronze columns: as they are sent, and under the columns' names."""
+    outer = {key: name for key, name in MESSAGE_KEYS.items() if name in columns}
+    inner = {key: name for key, name in CANDLE_KEYS.items() if name in columns}
+    sent, named = (record(**dict.fromkeys(names, TEXT)) for names in (inner, inner.values()))
+    return (
+        record(**{key: _TYPES[name] for key, name in outer.items()}, k=sent),
+        record(**{name: _TYPES[name] for name in outer.values()}, candle=named),
+    )
+
+
 def with_payload(messages: DataFrame) -> DataFrame:
     """Add ``is_json`` and the struct ``payload``, parsed from ``message``."""
     text = quote_long_numbers(F.col("message"), CONVERTED_KEYS)
-    return with_json(messages, text, "payload", WIRE_PAYLOAD, PAYLOAD)
+    return with_json(messages, text, "payload", *payload_types())
 
 
 def payload_text(column: str) -> Column:
@@ -75,7 +85,8 @@ def wrap(
     """Add each message's envelope ``line`` and the ``symbol``, ``date`` and ``hour`` of its folder.
 
     The message goes into the line as it came, apart from white space between tokens. The line is
-    null if the message is not JSON. The folder's time is that of the next flush after the message.
+    null if the message is not JSON. The folder's time is ``flushed_at``, that of the next flush after
+    the message. A symbol that is absent, or ``is_too_long`` for a folder, is filed as unknown.
     """
     head = F.to_json(
         F.struct(
@@ -91,11 +102,13 @@ def wrap(
     flush_time = floor_to(F.unix_millis("received_at"), flush_ms) + flush_ms
     return (
         with_json(messages, F.col("message"), "payload", record(s=VariantType()))
-        .withColumn("symbol", string_value(F.col("payload.s")))
+        .withColumn("symbol", F.nullif(string_value(F.col("payload.s")), F.lit("")))
+        .withColumn("is_too_long", is_too_long(F.col("symbol")))
         .withColumns(
             {
                 "line": F.when(F.col("is_json"), line),
-                "symbol": F.coalesce(F.nullif("symbol", F.lit("")), F.lit(UNKNOWN_SYMBOL)),
+                "symbol": F.when(~F.col("is_too_long"), F.col("symbol")).otherwise(UNKNOWN_SYMBOL),
+                "flushed_at": F.timestamp_millis(flush_time),
                 **date_and_hour(flush_time),
             }
         )

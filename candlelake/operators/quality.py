@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -87,26 +88,39 @@ def screen(finals: DataFrame, supplied: DataFrame) -> tuple[DataFrame, DataFrame
 
 
 def duplicate_deliveries(updates: DataFrame) -> DataFrame:
-    """Per stream: exact copies, updates received again later, and closes that contradict."""
+    """Per stream: exact copies, updates received again later, and closes that contradict.
+
+    Deliveries, contents and candles are counted in one shuffle, in which a content is its digest.
+    """
     content = [name for name in updates.columns if name != "ingestion_time"]
-    rows = updates.where(present("stream")).groupBy(*updates.columns).count()
-    contents = rows.groupBy(*content).agg(
-        F.sum("count").alias("rows"), F.count("*").alias("deliveries")
-    )
-    close = F.when(F.col("is_closed"), F.struct(*MEASURES))
-    candles = contents.groupBy("stream", *CANDLE_KEY).agg(
-        F.sum("rows").alias("rows"),
-        F.sum("deliveries").alias("deliveries"),
-        F.count("*").alias("contents"),
-        (F.min(close) != F.max(close)).alias("has_conflict"),
-    )
-    return candles.groupBy("stream").agg(
-        F.sum("rows").alias("row_count"),
-        (F.sum("rows") - F.sum("deliveries")).alias("copy_count"),
-        (F.sum("deliveries") - F.sum("contents")).alias("redelivery_count"),
-        F.count_if(present(*CANDLE_KEY)).alias("candle_count"),
-        F.count_if(present(*CANDLE_KEY) & F.col("has_conflict")).alias("conflict_count"),
-    )
+    rows = updates.where(present("stream")).select(
+        "stream",
+        *CANDLE_KEY,
+        _digest(content).alias("content"),
+        "ingestion_time",
+        F.when(F.col("is_closed"), _digest(MEASURES)["high"]).alias("close"),
+    )
+    delivery = ["stream", *CANDLE_KEY, "content", "ingestion_time"]
+    groups = rows.groupingSets([delivery, delivery[:-1], delivery[:-2]], *delivery).agg(
+        F.bit_count(F.grouping_id()).alias("depth"),
+        F.count("*").alias("rows"),
+        (F.min("close") != F.max("close")).alias("has_conflict"),
+    )
+    is_delivery, is_content, is_candle = (F.col("depth") == depth for depth in range(3))
+    row_count, is_candle = F.sum(F.when(is_delivery, F.col("rows"))), is_candle & present(*CANDLE_KEY)
+    return groups.groupBy("stream").agg(
+        row_count.alias("row_count"),
+        (row_count - F.count_if(is_delivery)).alias("copy_count"),
+        (F.count_if(is_delivery) - F.count_if(is_content)).alias("redelivery_count"),
+        F.count_if(is_candle).alias("candle_count"),
+        F.count_if(is_candle & F.col("has_conflict")).alias("conflict_count"),
+    )
+
+
+def _digest(names: Sequence[str]) -> Column:
+    """128 bits of hash. Spark's hashes skip nulls, so where those lie is hashed too."""
+    parts = [*names, *map(F.isnull, names)]
+    return F.struct(*(F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")))
 
 
 def trade_id_breaks(updates: DataFrame) -> DataFrame:

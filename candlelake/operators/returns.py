@@ -16,19 +16,24 @@ BUCKETS = Series(("symbol",), "bucket", WEEK_MS)
 
 
 def _closes(archive: DataFrame, *extra: Column) -> DataFrame:
-    close = units(F.col("close_price")).alias("close")
+    close = F.col("close_price").alias("close")
     return archive.where(positive("close_price")).select(*MINUTE_KEY, close, *extra)
 
 
 def _with_growth(closes: DataFrame, series: Series, step: int) -> DataFrame:
-    """Add ``growth``, the close over the close exactly one step earlier, and ``log_return``."""
+    """Add the exact ``change`` from the close one step earlier, ``growth`` and ``log_return``."""
     is_adjacent = F.lag(series.time).over(series.window) == F.col(series.time) - step
-    growth = F.when(is_adjacent, F.col("close") / F.lag("close").over(series.window))
+    close, earlier = F.col("close"), F.col("earlier_close")
+    # A quotient near 1 has lost the last digits of a large price, which the difference still has.
+    relative = units(F.col("change")) / units(earlier)
+    log_return = F.when(F.col("growth") > 0.5, F.log1p(relative)).otherwise(F.log("growth"))
     return (
         series.blocks(closes, before=step)
-        .withColumn("growth", growth)
+        .withColumn("earlier_close", F.when(is_adjacent, F.lag("close").over(series.window)))
         .where(series.is_own)
-        .withColumn("log_return", F.log("growth"))
+        .withColumns({"change": close - earlier, "growth": units(close) / units(earlier)})
+        .withColumn("log_return", log_return)
+        .drop("earlier_close")
     )
 
 

@@ -43,11 +43,34 @@ def revise(candles: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def absorb(stored: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The ``winners`` among stored ones and new revisions. Only revised candles are ranked."""
-    key = list(MINUTE_KEY)
-    revised = revisions.select(*key).distinct()
-    rivals = stored.join(revised, key, "left_semi").unionByName(revisions.select(*REVISED.names))
-    return stored.join(revised, key, "left_anti").unionByName(winners(rivals))
+    """The ``winners`` among stored ones and new revisions. The stored ones are read once."""
+    return winners(stored.unionByName(revisions.select(*REVISED.names)))
+
+
+def add_downloads(stored: DataFrame, downloaded: DataFrame) -> DataFrame:
+    """Stored winners and new ``unrevised`` candles. These replace older downloads, but no revision."""
+    rows = stored.withColumn("is_new", F.lit(False))
+    rows = rows.unionByName(downloaded.withColumn("is_new", F.lit(True)))
+    return best_per_key(rows, MINUTE_KEY, (*REVISION_RANK, "is_new")).drop("is_new")
+
+
+def with_version_spans(downloaded: DataFrame, revised: DataFrame, newest: int) -> DataFrame:
+    """Every candle that ever stood, from its ``version`` to its ``last_version``.
+
+    ``downloaded`` is version 0, and ``revised`` has the winners of each later version's own batch.
+    """
+    key, rank = list(MINUTE_KEY), F.struct(*REVISION_RANK)
+    # A candle has at most one row per version here.
+    in_order = Window.partitionBy(*key).orderBy("version")
+    ranked = revised.withColumn("to_beat", F.max(rank).over(in_order.rowsBetween(-newest - 1, -1)))
+    takeovers = ranked.where(F.col("to_beat").isNull() | (rank > F.col("to_beat"))).drop("to_beat")
+    first_revised = revised.groupBy(*key).agg(F.min("version").alias("until"))
+    spans = downloaded.join(first_revised, key, "left").unionByName(
+        takeovers.withColumn("until", F.lead("version").over(in_order))
+    )
+    last_version = F.coalesce(F.col("until") - 1, F.lit(newest)).alias("last_version")
+    columns = *ARCHIVE.names, "revision_id", "version", last_version
+    return spans.where(~F.col("is_withdrawn")).select(*columns)
 
 
 def change_feed(archive: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from candlelake.functions.clock import DAY_MS, HOUR_MS, floor_to, parse_date_ms,
 from candlelake.functions.conditions import positive, present
 from candlelake.operators.series import BLOCK, MINUTES, Series
 from candlelake.schema import MINUTE_KEY, START
-from candlelake.session import materialize
+from candlelake.session import broadcast_if_small, materialize
 
 ALL = "ALL"
 
@@ -31,29 +31,28 @@ def rate_summary(rates: DataFrame) -> DataFrame:
 
 def triangular_spreads(archive: DataFrame, instruments: DataFrame, main_asset: str) -> DataFrame:
     """Per hour, how far each cross price strays from what its legs in the main asset imply."""
+    names = ("cross_symbol", "base_leg", "quote_leg")
     legs = instruments.where(F.col("quote_asset") == main_asset)
-    crosses = instruments.select("symbol", "base_asset", "quote_asset")
-    for side in ("base_asset", "quote_asset"):
-        crosses = crosses.join(legs.select(F.col("base_asset").alias(side)), side, "left_semi")
-    traded = archive.where(positive("close_price", "trade_count")).select(
-        *MINUTE_KEY, F.col("close_price").cast("double").alias("close")
+    listed = instruments.select(F.col("symbol").alias(names[0]), "base_asset", "quote_asset")
+    for side in ("base", "quote"):
+        leg = legs.select("symbol", "base_asset").toDF(f"{side}_leg", f"{side}_asset")
+        listed = listed.join(leg, f"{side}_asset")
+    are_different = F.size(F.array_distinct(F.array(*names))) == len(names)
+    triangles = broadcast_if_small(listed.where(are_different).select(*names))
+    members = triangles.select(F.explode(F.array(*names)).alias("symbol"))
+    traded = materialize(
+        archive.where(positive("close_price", "trade_count"))
+        .join(members, "symbol", "left_semi")
+        .select(*MINUTE_KEY, F.col("close_price").cast("double"))
+        .distinct()
     )
-
-    def leg_closes(side: str) -> DataFrame:
-        asset = f"{side}_asset"
-        by_asset = legs.select("symbol", F.col("base_asset").alias(asset))
-        closes = traded.join(by_asset.join(crosses, asset, "left_semi"), "symbol").distinct()
-        return closes.withColumnsRenamed({"symbol": f"{side}_leg", "close": f"{side}_close"})
-
-    names = ("cross_symbol", "base_leg", "quote_leg")
-    spread = F.abs(F.col("close") * F.col("quote_close") / F.col("base_close") - 1)
+    cross, base, quote = (traded.toDF(name, START, f"{name}_close") for name in names)
+    implied = F.col("cross_symbol_close") * F.col("quote_leg_close")
+    spread = F.abs(implied / F.col("base_leg_close") - 1)
     return (
-        traded.join(crosses, "symbol")
-        .distinct()
-        .withColumnRenamed("symbol", "cross_symbol")
-        .join(leg_closes("base"), ["base_asset", START])
-        .join(leg_closes("quote"), ["quote_asset", START])
-        .where(F.size(F.array_distinct(F.array(*names))) == len(names))
+        cross.join(triangles, "cross_symbol")
+        .join(base, ["base_leg", START])
+        .join(quote, ["quote_leg", START])
         .groupBy(*names, F.timestamp_millis(floor_to(START, HOUR_MS)).alias("hour_start"))
         .agg(
             F.count("*").alias("minute_count"),

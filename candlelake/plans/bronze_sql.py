@@ -1,5 +1,6 @@
 """The results of the queries in ``bronze``, stated in DuckDB SQL."""
 
+from candlelake.plans.raw_sql import RANGE_REQUEST_CHECK_SQL
 from candlelake.plans.shared_sql import (
     CANDLE_KEY,
     NEWEST_FIRST,
@@ -100,11 +101,38 @@ BRONZE_RETENTION_SQL = f"""
         count(*) FILTER (stays AND is_closed IS NOT TRUE) AS open_rows_after
     FROM judged GROUP BY ALL"""
 
-TABLE_FORMAT_MIGRATION_SQL = f"""
-    SELECT version, symbol, date, hour, {_COUNTS},
-        count(epoch_ms(ingestion_time) - event_time_ms) FILTER (version > 0
-            AND date >= '2025-03-30')
-            AS latency_count,
-        if(version > 0, 27, 26) AS column_count
-    FROM (SELECT *, unnest([0, 1, 2]) AS version FROM ({BRONZE_PARQUET_SINK_SQL}))
-    GROUP BY 1, 2, 3, 4"""
+REQUESTED_REPROCESSING_SQL = f"""
+    WITH hours AS (
+        SELECT symbol, unnest(range(epoch_ms(start_time), epoch_ms(end_time), 3600000)) AS hour_ms
+        FROM ({RANGE_REQUEST_CHECK_SQL}) JOIN run_requests USING (request_id) WHERE status = 'ok'
+    ), covered AS (
+        SELECT symbol, {date_and_hour("hour_ms")}, count(*) AS request_count FROM hours GROUP BY ALL
+    ), folders AS (
+        SELECT DISTINCT symbol, {date_and_hour("epoch_us(flushed_at) // 1000")}, 'found' AS found
+        FROM raw_lines
+    ), written AS (
+        SELECT symbol, date, hour, count(*) AS new_rows FROM ({PLACED_LINES_SQL})
+        WHERE lag_hours BETWEEN 0 AND 3 GROUP BY ALL
+    ), earlier AS (
+        SELECT symbol, date, hour, count(*) AS old_rows FROM ({BRONZE_PARQUET_SINK_SQL}) GROUP BY ALL
+    )
+    SELECT symbol, date, hour, request_count, coalesce(found, 'missing') AS folder_status,
+        new_rows IS NOT NULL AS was_written, coalesce(new_rows, old_rows, 0) AS row_count
+    FROM covered LEFT JOIN folders USING (symbol, date, hour)
+        LEFT JOIN written USING (symbol, date, hour) LEFT JOIN earlier USING (symbol, date, hour)"""
+
+SCHEDULED_LAKE_UPKEEP_SQL = f"""
+    WITH scheduled AS (
+        SELECT own_symbol AS symbol, {date_and_hour("start_ms")}, count(*) AS scheduled_rows
+        FROM ({ROUTED_LINES_SQL})
+        WHERE epoch_us(flushed_at) - start_ms::HUGEINT // 3600000 * 3600000000
+            BETWEEN 0 AND 67 * 60000000::BIGINT
+        GROUP BY 1, 2, 3
+    ), candles AS (
+        SELECT symbol, date, hour, count(*) AS lines,
+            date < '2025-04-01' AND "interval" IS NOT NULL AND bool_or(is_closed) AS is_settled
+        FROM ({PLACED_LINES_SQL}) GROUP BY date, hour, {CANDLE_KEY}
+    )
+    SELECT symbol, date, hour, coalesce(max(scheduled_rows), 0) AS scheduled_rows,
+        sum(lines)::BIGINT AS repaired_rows, sum(if(is_settled, 1, lines))::BIGINT AS final_rows
+    FROM candles LEFT JOIN scheduled USING (symbol, date, hour) GROUP BY 1, 2, 3"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlelake.jobs import layers
-from candlelake.operators import bars, indicators
+from candlelake.operators import backtest, bars, indicators
 from candlelake.operators.silver import final_candles
 from candlelake.schema import MEASURES
 from candlelake.sources.datasets import load
@@ -63,3 +63,8 @@ def ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
 def rsi_atr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14-candle relative strength index and average true range."""
     return indicators.strength_and_range(load(spark, data_dir, "candle_archive"))
+
+
+def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades of holding a symbol while its 20-candle mean is above its 60-candle mean."""
+    return backtest.crossover_trades(load(spark, data_dir, "candle_archive"))

@@ -112,3 +112,27 @@ RSI_ATR_SQL = f"""
     SELECT symbol, kline_start_time_ms,
         if(gain + loss = 0, 50, 100 * gain / (gain + loss)) AS rsi, atr
     FROM moves LEFT JOIN walk USING (symbol, place)"""
+
+STRATEGY_BACKTEST_SQL = f"""
+    WITH signals AS (
+        SELECT *, row_number() OVER ({BY_START}) >= 60
+            AND 3 * sum(close_price) OVER ({BY_START} ROWS 19 PRECEDING)
+                > sum(close_price) OVER ({BY_START} ROWS 59 PRECEDING) AS is_on
+        FROM ({PRICED_CANDLES_SQL})
+    ), orders AS (
+        SELECT *, lag(is_on, 1, false) OVER ({BY_START}) AS buys,
+            max(kline_start_time_ms) OVER (PARTITION BY symbol) AS last_ms,
+            arg_max(close_price, kline_start_time_ms) OVER (PARTITION BY symbol) AS last_close
+        FROM signals QUALIFY buys <> lag(is_on, 2, false) OVER ({BY_START})
+    ), trades AS (
+        SELECT symbol, kline_start_time_ms AS entry_ms,
+            coalesce(lead(kline_start_time_ms) OVER ({BY_START}), last_ms) AS exit_ms,
+            open_price AS entry_price,
+            coalesce(lead(open_price) OVER ({BY_START}), last_close) AS exit_price,
+            lead(open_price) OVER ({BY_START}) IS NULL AS is_forced,
+            exit_price::DOUBLE / entry_price::DOUBLE * 0.999 * 0.999 AS growth
+        FROM orders QUALIFY buys
+    )
+    SELECT symbol, row_number() OVER by_entry AS trade_no, * EXCLUDE (symbol),
+        product(growth) OVER by_entry AS equity
+    FROM trades WINDOW by_entry AS (PARTITION BY symbol ORDER BY entry_ms)"""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,18 +26,21 @@ def candle_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candle_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commit a version per batch of revisions, then read each back and summarise it by symbol."""
+    """Commit a version per batch of revisions, then summarise every version by symbol."""
     lake = Lake.scratch(spark)
     jobs.commit_versions(lake, *_inputs(spark, data_dir))
-    snapshots = (
-        jobs.candles_at(lake, commit.version).withColumn("version", F.lit(commit.version))
-        for commit in lake.archive_versions.history()
-    )
-    return reduce(DataFrame.unionByName, snapshots).groupBy("version", "symbol").agg(
+    # Candles with the same span are added up first, so only those sums are repeated per version.
+    spans = jobs.candle_history(lake).groupBy("symbol", "version", "last_version").agg(
         F.count("*").alias("candle_count"),
         F.count("revision_id").alias("revised_count"),
         F.sum("base_volume").alias("base_volume"),
-        F.max_by("close_price", START).alias("last_close"),
+        F.max(F.struct(START, "close_price")).alias("last"),
+    )
+    sums = (F.sum(name).alias(name) for name in ("candle_count", "revised_count", "base_volume"))
+    return (
+        spans.withColumn("version", F.explode(F.sequence("version", "last_version")))
+        .groupBy("version", "symbol")
+        .agg(*sums, F.max("last")["close_price"].alias("last_close"))
     )
 
 

@@ -14,3 +14,4 @@ COVERED_HOURS = HourRange.parse("2025-03-31", "20", "2025-04-01", "5")
 
 SCHEDULED_AT = datetime(2025, 4, 1, 0, 7, tzinfo=timezone.utc)
 RETENTION_CUTOFF = datetime(2025, 3, 30, tzinfo=timezone.utc)
+UPKEEP_CUTOFF = datetime(2025, 4, 1, tzinfo=timezone.utc)

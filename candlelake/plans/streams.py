@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlelake.jobs.conversion import convert_all
 from candlelake.jobs.landing import Flush
-from candlelake.operators.arrivals import overdue
 from candlelake.operators.bronze import ENVELOPE_FIELDS, envelope_table
 from candlelake.operators.feed import connections
+from candlelake.operators.messages import FLUSH_SECONDS, SILENCE_SECONDS
 from candlelake.operators.raw_reports import landing_report
 from candlelake.plans.settings import LEAD_SYMBOL
 from candlelake.schema import CANDLE_KEY, FOLDER, SILVER
@@ -25,7 +25,7 @@ from candlelake.sources.datasets import load, load_stream
 from candlelake.sources.lake import Lake
 from candlelake.sources.raw_zone import restore_files
 from candlelake.sources.replay import deliveries, portions, replay
-from candlelake.streaming import candles, ingest, monitors
+from candlelake.streaming import candles, collector_log, ingest, monitors
 
 Job = Callable[[Lake, DataFrame], StreamingQuery]
 
@@ -78,12 +78,25 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     except StreamingQueryException as error:
         if RehearsedFailure.__name__ not in str(error):
             raise
+    else:
+        raise RuntimeError("The rehearsed failure did not happen")
     everything = next(arriving)
     ingest.collect(lake, everything).awaitTermination()
     ingest.collect(lake, everything).awaitTermination()
     return landing_report(lake.raw.read(), lake.rejected_messages.read())
 
 
+def stream_collector_log(
+    spark: SparkSession,
+    data_dir: str,
+    flush_seconds: int = FLUSH_SECONDS,
+    silence_seconds: int = SILENCE_SECONDS,
+) -> DataFrame:
+    """The collector's own log: each flush with the name of its files, and each silence of a feed."""
+    job = partial(ingest.collect, flush_seconds=flush_seconds, silence_seconds=silence_seconds)
+    return collector_log.read_log(_replay_feed(spark, data_dir, job))
+
+
 def feed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole way in: collect the feed, convert the raw zone, and return the bronze table."""
     lake = _collect_feed(spark, data_dir)
@@ -131,7 +144,7 @@ def stream_gold_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unclosed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candles whose closed update came more than 90 seconds after their end, or never."""
     lake = _replay_updates(spark, data_dir, candles.track_closings, (*CANDLE_KEY, "ingestion_time"))
-    return overdue(lake.closings.read())
+    return lake.overdue.read()
 
 
 def stream_relative_moves(

@@ -30,6 +30,23 @@ STREAM_RESUME_SQL = f"""
         FROM ({PARSED_MESSAGES_SQL})
     ) GROUP BY stream"""
 
+STREAM_COLLECTOR_LOG_SQL = f"""
+    WITH flushes AS (
+        SELECT symbol, count(*) AS record_count,
+            (epoch_us(ingestion_time::TIMESTAMPTZ) // 300000000 + 1) * 300000 AS flush_ms
+        FROM ({STREAM_RAW_INGEST_SQL}) GROUP BY ALL
+    ), arrivals AS (
+        SELECT stream, received_at + INTERVAL 90 SECONDS AS due, max(received_at) OVER () AS newest,
+            lead(received_at) OVER (PARTITION BY stream ORDER BY received_at) AS following
+        FROM (SELECT DISTINCT stream, received_at FROM feed_messages)
+    )
+    SELECT 'flush' AS event, symbol AS subject, {instant("flush_ms")} AS logged_at, record_count,
+        strftime(epoch_ms(flush_ms), 'part-%Y%m%dT%H%M%S') AS file_prefix
+    FROM flushes
+    UNION ALL
+    SELECT 'silence', stream, due, NULL, NULL FROM arrivals
+    WHERE due < newest AND (following IS NULL OR following > due)"""
+
 FEED_TO_BRONZE_SQL = f"""
     SELECT * EXCLUDE (message_id) FROM ({_TYPED_MESSAGES})
     WHERE symbol <> '' AND kline_start_time_ms IS NOT NULL"""

@@ -25,7 +25,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# These only affect speed, and give way to any value that the session already has.
+# These only affect speed. They are for sessions that the library starts, and give way to any value
+# that such a session already has.
 TUNING_SETTINGS = {
     # One symbol can dominate a table, so splitting a skewed join is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -58,18 +59,19 @@ cloudpickle.register_pickle_by_value(candlelake)
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and storage access come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
-    return prepare(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
-
-
-def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the library relies on to a running session."""
-    for key, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(key, value)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     # Tables have a folder per symbol and hour: list them with a task per core, not per folder.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
     for key, value in {**TUNING_SETTINGS, **listing}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    return prepare(spark)
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Apply the settings that results depend on to a running session."""
+    for key, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(key, value)
     return spark
 
 

@@ -1,14 +1,20 @@
-"""The names of partition folders, and glob patterns that match them."""
+"""The names of partition folders."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Characters that Spark writes as %XX in the name of a partition folder, and its name for null.
 _ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+# Local file systems and HDFS allow no longer name.
+NAME_BYTES = 255
+
 
 def folder_name(column: str, value: str | None) -> str:
     """The name that Spark gives to the partition folder of ``value``."""
@@ -16,9 +22,18 @@ def folder_name(column: str, value: str | None) -> str:
     return f"{column}={escaped}"
 
 
-def folder_pattern(column: str, values: Sequence[str | None]) -> str:
-    """A glob pattern for the folders of some values, or of all values if none is given."""
-    names = [folder_name(column, value) for value in values] or [f"{column}=*"]
-    if len(names) == 1:
-        return names[0]
-    return "{" + ",".join(re.sub(r"[,}]", r"\\\g<0>", name) for name in names) + "}"
+def folder_values(folder: str) -> tuple[str, ...]:
+    """The values in a relative path of partition folders."""
+    return tuple(unquote(name.partition("=")[2]) for name in folder.split("/"))
+
+
+def is_too_long(symbol: Column) -> Column:
+    """Whether no folder can be named after ``symbol``. An escaped character takes three bytes."""
+    room = NAME_BYTES - len("symbol=")
+    escaped = F.regexp_replace(symbol, _ESCAPED.pattern, "%XX")
+    return (F.octet_length(symbol) > room // 3) & (F.octet_length(escaped) > room)
+
+
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches only ``path``. Spark's readers take every path for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)

@@ -18,6 +18,7 @@ from candlelake.schema import (
     PRICE,
     RAW_LINE,
     REVISED,
+    RUN_REQUEST,
     SILVER,
     TEXT,
     TIMESTAMP,
@@ -27,14 +28,20 @@ from candlelake.session import prepare, work_folder
 from candlelake.sources.table import Table
 from candlelake.sources.versioned import VersionedTable
 
-DAY, HOUR = ("date",), ("date", "hour")
+DAY, HOUR, BUCKET_DAY = ("date",), ("date", "hour"), ("date", "bucket")
 BAR_KEY = ("symbol", "bar_start")
+SESSION_KEY = ("stream", "session_start")
 
 REJECTED_MESSAGE = record(*FEED_MESSAGE, reason=TEXT)
-REJECTED_LINE = record(*RAW_LINE, reason=TEXT)
+REJECTED_LINE = record(*RAW_LINE, reason=TEXT, run=TEXT)
+REFUSED_REQUEST = record(*RUN_REQUEST, reason=TEXT, run=TEXT)
+FLUSH = record(symbol=TEXT, flushed_at=TIMESTAMP, record_count=LONG)
+SILENCE = record(stream=TEXT, session_end=TIMESTAMP, logged_at=TIMESTAMP)
 RUN = record(
     run_label=TEXT,
+    hour_start=TIMESTAMP,
     attempt=TEXT,
+    symbols=ArrayType(TEXT),
     status=TEXT,
     row_count=LONG,
     rejected_count=LONG,
@@ -66,6 +73,13 @@ QUOTE = record(
     symbol=TEXT, message_id=LONG, event_time_ms=LONG, close_price=PRICE, received_at=TIMESTAMP
 )
 CLOSING = record(symbol=TEXT, kline_start_time_ms=LONG, first_closed_at=TIMESTAMP)
+OVERDUE = record(
+    symbol=TEXT,
+    kline_start_time_ms=LONG,
+    deadline=TIMESTAMP,
+    first_closed_at=TIMESTAMP,
+    status=TEXT,
+)
 BREAKAWAY = record(symbol=TEXT, kline_start_time_ms=LONG, own_move=DOUBLE, lead_move=DOUBLE)
 REFRESHED_BAR = record(*BAR, is_refreshed=FLAG)
 CHART_BAR = record(*record(symbol=TEXT, timeframe=TEXT), *BAR[1:])
@@ -76,6 +90,7 @@ class Lake:
 
     Raw and bronze have a folder per symbol and hour. Later layers hold about sixty rows per symbol
     and hour, so they are partitioned by time alone and sorted by symbol inside their files.
+    Revisions crowd into some symbols, so the archive is divided by day and bucket of symbols.
     """
 
     def __init__(
@@ -95,13 +110,12 @@ class Lake:
         self.accepted_messages = self._log("raw/messages", FEED_MESSAGE, "received_at")
 
         self.bronze = Table(spark, bronze_uri or f"{root}/bronze/updates", BRONZE, FOLDER)
-        self.versioned_bronze = VersionedTable(spark, f"{root}/bronze/versioned", HOUR)
 
         self.silver = self._keyed("silver/candles", SOURCED_CANDLE, HOUR, CANDLE_KEY)
         self.sound_silver = self._keyed("silver/sound_candles", SOURCED_CANDLE, HOUR, CANDLE_KEY)
         self.candle_states = self._keyed("silver/states", CANDLE_STATE, HOUR, CANDLE_KEY)
-        self.archive = self._keyed("silver/archive", REVISED, HOUR, MINUTE_KEY)
-        self.archive_versions = VersionedTable(spark, f"{root}/silver/archive_versions", DAY)
+        self.archive = self._keyed("silver/archive", REVISED, BUCKET_DAY, MINUTE_KEY)
+        self.archive_versions = VersionedTable(spark, f"{root}/silver/archive_versions", REVISED)
 
         self.hourly_bars = self._keyed("gold/hourly_bars", BAR, DAY, BAR_KEY)
         self.archive_bars = self._keyed("gold/archive_bars", REFRESHED_BAR, DAY, BAR_KEY)
@@ -112,13 +126,18 @@ class Lake:
 
         self.rejected_messages = self._log("audit/not_json", REJECTED_MESSAGE, "received_at")
         self.unusable_messages = self._log("audit/not_candles", REJECTED_MESSAGE, "received_at")
-        self.rejected_lines = Table(spark, f"{root}/audit/rejected_lines", REJECTED_LINE, HOUR)
-        self.runs = Table(spark, f"{root}/audit/runs", RUN, ("run_label", "attempt"))
+        self.rejected_lines = self._audit("rejected_lines", REJECTED_LINE, (*HOUR, "run"))
+        self.refused_requests = self._audit("refused_requests", REFUSED_REQUEST, ("run",))
+        self.runs = self._audit("runs", RUN, (*HOUR, "attempt"), "hour_start")
+        self.flushes = self._log("audit/flushes", FLUSH, "flushed_at")
+        self.silences = self._keyed("audit/silences", SILENCE, DAY, ("stream", "session_end"))
         self.quarantine = self._keyed("audit/quarantine", QUARANTINED, HOUR, CANDLE_KEY)
         self.sketches = self._keyed("audit/sketches", ARRIVAL_SKETCH, DAY, ("hour_start_ms",))
-        self.windows = self._keyed("audit/windows", FLUSH_WINDOW, DAY, ("stream", "window_start"))
-        self.sessions = self._keyed("audit/sessions", SESSION, DAY, ("stream", "session_start"))
+        self.windows = self._keyed("audit/windows", FLUSH_WINDOW, HOUR, ("stream", "window_start"))
+        self.sessions = self._keyed("audit/sessions", SESSION, DAY, SESSION_KEY)
+        self.collector_sessions = self._keyed("audit/collector_sessions", SESSION, DAY, SESSION_KEY)
         self.closings = self._keyed("audit/closings", CLOSING, HOUR, MINUTE_KEY)
+        self.overdue = self._keyed("audit/overdue", OVERDUE, HOUR, MINUTE_KEY)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -139,6 +158,11 @@ class Lake:
     def _log(self, name: str, schema: StructType, clock: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, DAY, clock)
 
+    def _audit(
+        self, name: str, schema: StructType, partition_by: tuple[str, ...], clock: str | None = None
+    ) -> Table:
+        return Table(self.spark, f"{self.root}/audit/{name}", schema, partition_by, clock)
+
     def _keyed(
         self, name: str, schema: StructType, partition_by: tuple[str, ...], key: tuple[str, ...]
     ) -> Table:

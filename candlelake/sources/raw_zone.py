@@ -3,61 +3,75 @@
 from __future__ import annotations
 
 import logging
-import uuid
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
-from pathlib import Path
+from datetime import datetime
+from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.functions.clock import date_and_hour, parse_hour_ms
-from candlelake.hours import HourRange
-from candlelake.schema import FOLDER
-from candlelake.sources.folders import folder_name
+from candlelake.hours import HOUR, HourRange, as_utc
+from candlelake.operators.messages import UNKNOWN_SYMBOL
+from candlelake.sources.folders import folder_values
 from candlelake.sources.lake import Lake
+from candlelake.sources.raw_files import write_files
 from candlelake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-_FILE = (*FOLDER, "file_name")
-
 
 class NoRawInput(FileNotFoundError):
-    """Not one hour of a range has a raw folder."""
+    """A range has no raw folder, or no line of a symbol that was asked for."""
 
 
 @dataclass(frozen=True)
 class RawScan:
+    """The lines of a range, and for each symbol the stretches in which it has no folder."""
+
     lines: DataFrame
-    missing_hours: list[str]
+    missing_hours: dict[str, list[HourRange]]
 
 
-def scan_hours(raw: Table, hours: HourRange, symbols: Sequence[str] = ()) -> RawScan:
+def scan_hours(
+    raw: Table, hours: HourRange, symbols: Sequence[str] = (), all_folders: bool = False
+) -> RawScan:
     """The lines flushed in ``hours``, for all symbols unless some are named.
 
-    Hours without a folder are reported and skipped. A range without any is an error, because it
-    means that the collector is down or that the range or the location is wrong.
+    With ``all_folders``, naming symbols narrows only the report. Hours in which a symbol has no
+    folder are reported and skipped. A range without any is an error, because it means that the
+    collector is down or that the range or the location is wrong. Each folder is listed once.
     """
-    wanted = hours.periods()
-    found = raw.stored_periods(wanted, symbols)
+    listed = raw.symbols() if all_folders or not symbols else symbols
+    found = raw.partitions(hours.periods(), listed)
     if not found:
         raise NoRawInput(f"{raw.path} has no folder for {hours}")
-    missing = [" ".join(period) for period in sorted(set(wanted) - set(found))]
-    if missing:
-        log.warning("Skipping hours without a raw folder: %s", ", ".join(missing))
-    return RawScan(raw.read(found, symbols), missing)
+    starts = defaultdict(list)
+    for symbol, date, hour in map(folder_values, found):
+        starts[symbol].append(as_utc(datetime.fromisoformat(f"{date}T{hour}")))
+    expected = symbols or [symbol for symbol in listed if symbol != UNKNOWN_SYMBOL]
+    missing = {symbol: gaps for symbol in expected if (gaps := _gaps(hours, starts[symbol]))}
+    for symbol, gaps in missing.items():
+        log.warning("%s has no raw folder for %s", symbol, ", ".join(map(str, gaps)))
+    return RawScan(raw.read_partitions(found), missing)
+
+
+def _gaps(hours: HourRange, starts: list[datetime]) -> list[HourRange]:
+    neighbours = pairwise([hours.start - HOUR, *sorted(starts), hours.end])
+    return [HourRange(before + HOUR, after) for before, after in neighbours if after - before > HOUR]
+
+
+def folder_time() -> Column:
+    """The beginning of a raw folder's hour."""
+    return F.timestamp_millis(parse_hour_ms("date", "hour"))
 
 
 def filed_lines(raw: Table, hours: HourRange | None = None) -> DataFrame:
     """The raw zone as the table of lines that reports take. ``flushed_at`` is the folder's hour."""
     lines = raw.read(hours.periods() if hours else None, with_file_name=True)
-    flushed_at = F.timestamp_millis(parse_hour_ms("date", "hour")).alias("flushed_at")
-    return lines.select("file_name", "symbol", flushed_at, "line")
+    return lines.select("file_name", "symbol", folder_time().alias("flushed_at"), "line")
 
 
 def with_folder(lines: DataFrame) -> DataFrame:
@@ -66,23 +80,8 @@ def with_folder(lines: DataFrame) -> DataFrame:
 
 
 def restore_files(lines: DataFrame, raw: Table) -> None:
-    """Write a table of lines (file_name, line_no, symbol, flushed_at, line) into the raw zone.
-
-    On a mounted file system each file gets back its own name and line order. Elsewhere Spark's
-    writer puts the same lines into the same folders under names of its own.
-    """
-    scheme, _, folder = raw.qualified_path.partition(":")
-    if scheme != "file":
-        raw.append(with_folder(lines))
-        return
-
-    def write_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _write_files(Path(folder), batches)
-        return iter(())
-
-    ordered = with_folder(lines).repartition(*_FILE).sortWithinPartitions(*_FILE, "line_no")
-    written = ordered.select(*_FILE, "line").mapInArrow(write_task, "unused int")
-    written.write.format("noop").mode("append").save()
+    """Write a table of lines (file_name, line_no, symbol, flushed_at, line) into the raw zone."""
+    write_files(with_folder(lines), raw)
 
 
 def restored_lake(lines: DataFrame) -> Lake:
@@ -90,26 +89,3 @@ def restored_lake(lines: DataFrame) -> Lake:
     lake = Lake.scratch(lines.sparkSession)
     restore_files(lines, lake.raw)
     return lake
-
-
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], str]]:
-    """The file and the text of each run of lines that belong to the same file."""
-    for batch in filter(len, batches):
-        differs = [pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _FILE]
-        cuts = np.flatnonzero(np.any(differs, axis=0)) + 1
-        for first, end in pairwise([0, *cuts, len(batch)]):
-            text = "\n".join(batch["line"][first:end].to_numpy(zero_copy_only=False))
-            yield [batch[name][first].as_py() for name in _FILE], text + "\n"
-
-
-def _write_files(root: Path, batches: Iterator[pa.RecordBatch]) -> None:
-    """Stream lines into hidden drafts and rename each when whole, so a retried task is harmless."""
-    for (*values, file_name), pieces in groupby(_pieces(batches), key=lambda piece: piece[0]):
-        if Path(file_name).name != file_name or file_name.startswith((".", "_")):
-            raise ValueError(f"Spark would not read a file named {file_name!r}")
-        folder = root.joinpath(*map(folder_name, FOLDER, values))
-        folder.mkdir(parents=True, exist_ok=True)
-        draft = folder / f".{uuid.uuid4().hex}"
-        with draft.open("w", encoding="utf-8", newline="") as file:
-            file.writelines(text for _, text in pieces)
-        draft.rename(folder / file_name)

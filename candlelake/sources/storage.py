@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from candlelake.sources.folders import literal_pattern
+
+LISTING_THREADS = 32
+FOLDERS_PER_THREAD = 16
+
 
 class Storage:
     """The Hadoop file system that holds ``uri``: a mounted folder, HDFS, ``s3a://`` and so on."""
@@ -15,6 +21,8 @@ class Storage:
     def __init__(self, spark: SparkSession, uri: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(uri).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
 
     def qualify(self, path: str) -> str:
         return self._files.makeQualified(self._path(path)).toString()
@@ -22,17 +30,35 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
-    def matches(self, pattern: str) -> bool:
-        """Whether any path matches a glob pattern."""
-        return bool(self._files.globStatus(self._path(pattern)))
-
-    def first_match(self, pattern: str) -> str | None:
-        found = self._files.globStatus(self._path(pattern))
-        return found[0].getPath().toString() if found else None
+    def has_child(self, folder: str, prefix: str) -> bool:
+        """Whether a name in ``folder`` starts with ``prefix``. The listing stops at the first."""
+        if not self.exists(folder):
+            return False
+        statuses = self._files.listStatusIterator(self._path(folder))
+        while statuses.hasNext():
+            if statuses.next().getPath().getName().startswith(prefix):
+                return True
+        return False
 
     def glob(self, pattern: str) -> list[str]:
-        found = self._files.globStatus(self._path(pattern)) or ()
-        return [status.getPath().toString() for status in found]
+        """The paths that match. They leave the JVM as one string, not in a call for each."""
+        statuses = self._files.globStatus(self._path(pattern))
+        if statuses is None:
+            return []
+        joined = self._as_sequence(self._paths_of(statuses)).mkString("\0")
+        return joined.split("\0") if joined else []
+
+    def children(self, folder: str) -> list[str]:
+        """The names in a folder; none if it does not exist."""
+        return [path.rpartition("/")[2] for path in self.glob(f"{literal_pattern(folder)}/*")]
+
+    def children_of_all(self, folders: Sequence[str]) -> list[list[str]]:
+        """``children`` for many folders side by side, as a remote store is slow to answer."""
+        threads = min(len(folders) // FOLDERS_PER_THREAD, LISTING_THREADS)
+        if threads < 2:
+            return list(map(self.children, folders))
+        with ThreadPoolExecutor(threads) as pool:
+            return list(pool.map(self.children, folders))
 
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
@@ -48,13 +74,15 @@ class Storage:
         finally:
             stream.close()
 
+    def write_atomically(self, path: str, text: str) -> None:
+        """Write a new file that no reader can see half done."""
+        self.write_text(f"{path}-draft", text)
+        self.move(f"{path}-draft", path)
+
     def move(self, source: str, target: str) -> None:
-        if not self.try_move(source, target):
+        if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
-    def try_move(self, source: str, target: str) -> bool:
-        return self._files.rename(self._path(source), self._path(target))
-
     @contextmanager
     def scratch_folder(self, parent: str) -> Iterator[str]:
         """A new folder under a unique name. It is removed after use, but kept after a failure."""

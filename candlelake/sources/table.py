@@ -3,9 +3,9 @@
 Spark's own readers and writers do all the work, and any other engine can read the folders. Writers
 that replace different partitions may overlap; one that appends or merges must be the only one.
 
-Partitions end in ``date``, or in ``date`` and ``hour``; those values are called a *period*. Periods
-are the only thing ever collected from the data, so that list is bounded by the calendar however
-many symbols and rows there are.
+The ``date`` of a partition and its ``hour``, or its ``bucket`` of symbols, are called a *period*.
+Periods are the only thing ever collected from the data, so that list is bounded by the calendar
+however many symbols and rows there are.
 """
 
 from __future__ import annotations
@@ -13,26 +13,28 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import compress
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from candlelake.functions.barriers import splittable
 from candlelake.functions.clock import date_and_hour
 from candlelake.schema import LONG, TEXT, TIMESTAMP, record
-from candlelake.session import batch_limit
+from candlelake.session import batch_limit, materialize
 from candlelake.sources.datasets import literal_rows
-from candlelake.sources.folders import folder_pattern
+from candlelake.sources.folders import folder_name, folder_values, literal_pattern
 from candlelake.sources.storage import Storage
 
 Period = Sequence[str]
 
-LISTING_THREADS = 16
+# Part of the stored layout: a table written with one number cannot be merged with another.
+SYMBOL_BUCKETS = 16
+
+# Up to this many days are looked into directly, without listing all the days that are stored.
+_FEW_DAYS = 8
 
 _FILE_STATUS = record(path=TEXT, modificationTime=TIMESTAMP, length=LONG, content=BinaryType())
 
@@ -60,7 +62,7 @@ class Table:
         return self._storage.qualify(self.path)
 
     def is_written(self) -> bool:
-        return self._storage.matches(f"{self.path}/{self.partition_by[0]}=*")
+        return self._storage.has_child(self.path, f"{self.partition_by[0]}=")
 
     def read(
         self,
@@ -72,15 +74,11 @@ class Table:
 
         A date without an hour stands for the whole day. Before the first write there are no rows.
         """
-        paths = self._paths(periods, symbols)
-        if not paths:
-            schema = record(*self.schema, file_name=TEXT) if with_file_name else self.schema
-            return literal_rows(self.spark, schema)
-        reader = self.spark.read.format(self.file_format).schema(self._stored_schema)
-        rows = reader.load(paths, basePath=self.path, lineSep="\n")
-        if symbols:
-            rows = rows.where(F.col("symbol").isin(*symbols))
-        return rows.select(*self.schema.names, *(["_metadata.file_name"] if with_file_name else []))
+        return self._load(self._paths(periods, symbols), with_file_name)
+
+    def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
+        """The rows of some of the folders that ``partitions`` has found."""
+        return self._load(self._patterns(partitions))
 
     def read_stream(self, max_files: int | None = None) -> DataFrame:
         """The rows of an append-only table as its files appear."""
@@ -95,23 +93,41 @@ class Table:
         partitions, paths = dict.fromkeys(self.partition_by, TEXT), self._paths(periods)
         if not paths:
             return literal_rows(self.spark, record(**partitions, file_size=LONG))
+        size = F.col("length").alias("file_size")
         listing = self.spark.read.format("binaryFile").schema(record(*_FILE_STATUS, **partitions))
-        return listing.load(paths).select(*partitions, F.col("length").alias("file_size"))
+        return listing.load(paths, basePath=self.path).select(*partitions, size)
 
     def periods_of(self, rows: DataFrame) -> list[Period]:
         """The periods that ``rows`` fall into."""
         periods = self._with_period(rows).select(*self._period_columns).distinct()
         return [tuple(period) for period in periods.collect()]
 
-    def stored_periods(
-        self, periods: Sequence[Period], symbols: Sequence[str] = ()
-    ) -> list[Period]:
-        """Those of ``periods`` that have a folder, for any of ``symbols`` if some are given."""
-        patterns = [self._folders(period, symbols) for period in periods]
-        if len(patterns) <= LISTING_THREADS:
-            return list(compress(periods, map(self._storage.matches, patterns)))
-        with ThreadPoolExecutor(LISTING_THREADS) as pool:
-            return list(compress(periods, pool.map(self._storage.matches, patterns)))
+    def symbols(self) -> list[str]:
+        """The symbols that have a folder."""
+        names = self._storage.children(self.path)
+        return [folder_values(name)[0] for name in names if name.startswith("symbol=")]
+
+    def partitions(
+        self, periods: Sequence[Period] | None = None, symbols: Sequence[str] = ()
+    ) -> list[str]:
+        """The stored partitions, or those of some periods and symbols, as relative paths."""
+        wanted = {self._names(period) for period in ([()] if periods is None else periods)}
+        leading_there = {names[:length] for names in wanted for length in range(len(names))}
+        days = sorted({names[0] for names in wanted if names})
+        skipped = self.partition_by[0] == "symbol"
+
+        def is_wanted(names: tuple[str, ...]) -> bool:
+            return names in leading_there or any(names[:n] in wanted for n in range(len(names) + 1))
+
+        found = [(folder_name("symbol", symbol),) for symbol in dict.fromkeys(symbols)] or [()]
+        for column in self.partition_by[len(found[0]) :]:
+            if column == "date" != self.partition_by[-1] and 0 < len(days) <= _FEW_DAYS:
+                listed = [days] * len(found)
+            else:
+                listed = self._storage.children_of_all(["/".join([self.path, *at]) for at in found])
+            below = ((*at, name) for at, names in zip(found, listed) for name in names)
+            found = [at for at in below if at[-1].startswith(f"{column}=") and is_wanted(at[skipped:])]
+        return ["/".join(names) for names in found]
 
     def append(self, rows: DataFrame, name: str | None = None) -> None:
         """Add ``rows`` as new files. Appending them again under the same ``name`` adds nothing.
@@ -126,7 +142,7 @@ class Table:
             landed = stored.where(F.col("file_name").startswith(prefix)).drop("file_name")
             rows = rows.select(*self.schema.names).exceptAll(landed)
         elif name:
-            self._set_marker("started", name)
+            self.set_marker("started", name)
         # With an attempt number of its own, the commit ignores task output that a crash has left.
         attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
         self._writer(rows, prefix).save(self.path, mode="append", **attempt)
@@ -137,16 +153,31 @@ class Table:
         covering: Sequence[Period] = (),
         file_prefix: str = "part",
         rebalance: bool = True,
+        counter: Observation | None = None,
     ) -> None:
         """Replace the partitions that ``rows`` fall into and leave all others untouched.
 
         Periods in ``covering`` are emptied if ``rows`` has nothing for them. Turn ``rebalance``
-        off if the rows are already spread over tasks as the files should be.
+        off if the rows are already spread over tasks as the files should be. A ``counter`` is told
+        the number of ``rows``.
         """
         if covering and self.partition_by != self._period_columns:
             raise ValueError(f"A period of {self.path} is more than one partition")
         self.recover()
-        self._replace(rows, covering, file_prefix, rebalance)
+        covered = ["/".join(self._names(period)) for period in covering]
+        self._replace(self._writer(rows, file_prefix, rebalance, counter), covered)
+
+    def replace_rows(self, rows: DataFrame) -> None:
+        """Store ``rows`` in place of those with the same key, and keep all others."""
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.join(new, list(self.key), "left_anti").unionByName(new)
+
+        self.recover()
+        if self.is_written():
+            self.merge(materialize(rows.select(*self.schema.names)), combine)
+        else:
+            self._replace(self._writer(rows))
 
     def merge(
         self,
@@ -164,8 +195,8 @@ class Table:
         periods = self.periods_of(changes)
         if not periods or (name and self._has_marker("merged", name)):
             return periods
-        at_risk = self.stored_periods(periods)
-        stored, covering = self.read(at_risk), at_risk
+        at_risk = self.partitions(periods)
+        stored, covering = self.read_partitions(at_risk), at_risk
         if self.partition_by != self._period_columns:
             touched = splittable(self._with_period(changes).select(*self.partition_by).distinct())
             stored = self._with_period(stored).join(touched, touched.columns, "left_semi")
@@ -174,7 +205,7 @@ class Table:
         if at_risk or name:
             self._replace_through_stage(merged, covering, name)
         else:
-            self._replace(merged)
+            self._replace(self._writer(merged))
         return periods
 
     def upsert(
@@ -189,13 +220,20 @@ class Table:
         for plan in self._storage.glob(f"{self.path}/_progress/staged/*/_pending"):
             self._publish(plan.removesuffix("/_pending"))
 
+    def markers(self, kind: str) -> list[str]:
+        """The names that have been noted with the table under ``kind``."""
+        return self._storage.children(f"{self.path}/_progress/{kind}")
+
+    def set_marker(self, kind: str, name: str) -> None:
+        self._storage.write_text(f"{self.path}/_progress/{kind}/{name}")
+
     @cached_property
     def _storage(self) -> Storage:
         return Storage(self.spark, self.path)
 
     @property
     def _period_columns(self) -> tuple[str, ...]:
-        return tuple(name for name in self.partition_by if name in ("date", "hour"))
+        return tuple(name for name in self.partition_by if name in ("date", "hour", "bucket"))
 
     @property
     def _stored_schema(self) -> StructType:
@@ -206,50 +244,61 @@ class Table:
     def _period_values(self) -> dict[str, Column]:
         is_timestamp = self.schema[self.clock].dataType == TIMESTAMP
         values = date_and_hour(F.unix_millis(self.clock) if is_timestamp else self.clock)
+        values["bucket"] = F.pmod(F.hash("symbol"), F.lit(SYMBOL_BUCKETS)).cast(TEXT)
         return {name: values[name] for name in self._period_columns}
 
     def _with_period(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(self._period_values) if self.clock else rows
 
-    def _folders(self, period: Period, symbols: Sequence[str] = ()) -> str:
-        wanted = {name: [value] for name, value in zip(self._period_columns, period)}
-        wanted["symbol"] = symbols
-        levels = (folder_pattern(name, wanted.get(name, ())) for name in self.partition_by)
-        return "/".join([self.path, *levels])
+    def _names(self, period: Period) -> tuple[str, ...]:
+        return tuple(map(folder_name, self._period_columns, period))
+
+    def _patterns(self, partitions: Sequence[str]) -> list[str]:
+        return [literal_pattern(f"{self.path}/{partition}") for partition in partitions]
 
     def _paths(self, periods: Sequence[Period] | None, symbols: Sequence[str] = ()) -> list[str]:
-        if periods is None:
+        if periods is None and not symbols:
             return [self.path] if self.is_written() else []
-        return [self._folders(period, symbols) for period in self.stored_periods(periods, symbols)]
+        return self._patterns(self.partitions(periods, symbols))
 
-    def _writer(self, rows: DataFrame, file_prefix: str, rebalance: bool = True) -> DataFrameWriter:
+    def _load(self, paths: list[str], with_file_name: bool = False) -> DataFrame:
+        if not paths:
+            schema = record(*self.schema, file_name=TEXT) if with_file_name else self.schema
+            return literal_rows(self.spark, schema)
+        reader = self.spark.read.format(self.file_format).schema(self._stored_schema)
+        rows = reader.load(paths, basePath=self.path, lineSep="\n")
+        return rows.select(*self.schema.names, *(["_metadata.file_name"] if with_file_name else []))
+
+    def _writer(
+        self,
+        rows: DataFrame,
+        file_prefix: str = "part",
+        rebalance: bool = True,
+        counter: Observation | None = None,
+    ) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
         rows = self._with_period(rows).select(*self._stored_schema.names)
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
+        if counter:
+            rows = rows.observe(counter, F.count("*").alias("rows"))
         writer = rows.sortWithinPartitions(*self.partition_by, *self.key).write
         writer = writer.format(self.file_format).partitionBy(*self.partition_by)
         return writer.option("mapreduce.output.basename", file_prefix)
 
-    def _replace(
-        self,
-        rows: DataFrame,
-        covering: Sequence[Period] = (),
-        file_prefix: str = "part",
-        rebalance: bool = True,
-    ) -> None:
-        folders = map(self._folders, covering)
-        old_files = {folder: self._storage.first_match(f"{folder}/[^._]*") for folder in folders}
-        writer = self._writer(rows, file_prefix, rebalance)
+    def _replace(self, writer: DataFrameWriter, covering: Sequence[str] = ()) -> None:
+        folders = [f"{self.path}/{partition}" for partition in covering]
+        old_names = self._storage.children_of_all(folders)
         writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
         # Spark has replaced only the partitions that got a row.
-        for folder, old_file in old_files.items():
-            if old_file and self._storage.exists(old_file):
+        for folder, names in zip(folders, old_names):
+            old_file = next((name for name in names if name[0] not in "._"), None)
+            if old_file and self._storage.exists(f"{folder}/{old_file}"):
                 no_rows = literal_rows(self.spark, self.schema).drop(*self.partition_by)
                 no_rows.write.save(folder, self.file_format, mode="overwrite")
 
     def _replace_through_stage(
-        self, rows: DataFrame, covering: Sequence[Period], name: str | None
+        self, rows: DataFrame, covering: Sequence[str], name: str | None
     ) -> None:
         """Replacing a folder is not atomic, and the old rows of a merge exist nowhere else.
 
@@ -258,19 +307,16 @@ class Table:
         with self._storage.scratch_folder(f"{self.path}/_progress/staged") as stage:
             rows.select(*self.schema.names).write.parquet(stage)
             plan = json.dumps({"covering": covering, "name": name})
-            self._storage.write_text(f"{stage}/_draft", plan)
-            self._storage.move(f"{stage}/_draft", f"{stage}/_pending")
+            self._storage.write_atomically(f"{stage}/_pending", plan)
             self._publish(stage)
 
     def _publish(self, stage: str) -> None:
         plan = json.loads(self._storage.read_text(f"{stage}/_pending"))
-        self._replace(self.spark.read.schema(self.schema).parquet(stage), plan["covering"])
+        staged = self.spark.read.schema(self.schema).parquet(stage)
+        self._replace(self._writer(staged), plan["covering"])
         if plan["name"]:
-            self._set_marker("merged", plan["name"])
+            self.set_marker("merged", plan["name"])
         self._storage.move(f"{stage}/_pending", f"{stage}/_done")
 
     def _has_marker(self, kind: str, name: str) -> bool:
         return self._storage.exists(f"{self.path}/_progress/{kind}/{name}")
-
-    def _set_marker(self, kind: str, name: str) -> None:
-        self._storage.write_text(f"{self.path}/_progress/{kind}/{name}")

@@ -1,121 +1,55 @@
-"""A Parquet table that only ever gains commits, so every earlier version stays readable.
+"""A Parquet table with one folder per version, so that every earlier version stays readable.
 
-    data/commit=<id>/<partitions>/   the rows of one commit, written by Spark
-    versions/<number>/<id>.json      the commit's label and the table's schema from then on
-
-Rows become visible when the small folder under ``versions`` is renamed into place, after they are
-all written. Overlapping writers rely on that rename being atomic, as it is on HDFS and on mounted
-file systems. On an object store, run one writer at a time.
+A version counts once its marker file exists, which is written last. There is one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlelake.schema import TEXT, record
+from candlelake.schema import INT, record
+from candlelake.sources.datasets import literal_rows
 from candlelake.sources.storage import Storage
 
 
-class Overtaken(RuntimeError):
-    """Another writer has committed since the version that some rows were computed from."""
-
-
-@dataclass(frozen=True)
-class Commit:
-    version: int
-    commit_id: str
-    label: str
-    schema: StructType
-
-
-def widen(current: StructType, incoming: StructType) -> StructType:
-    """The current columns followed by the new ones. A column cannot change its type."""
-    types = {field.name: field.dataType for field in current}
-    for field in incoming:
-        if types.setdefault(field.name, field.dataType) != field.dataType:
-            raise TypeError(f"{field.name} is stored as {types[field.name]}, not {field.dataType}")
-    return record(**types)
-
-
 class VersionedTable:
-    """An append-only log of commits. What a later row means for an earlier one is up to readers."""
+    """Each version holds the rows that it added. What they mean for earlier ones is up to readers."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: tuple[str, ...]) -> None:
-        self.spark = spark
-        self.path = path
-        self.partition_by = partition_by
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self.spark, self.path, self.schema = spark, path, schema
         self._storage = Storage(spark, path)
-        self._commits: dict[str, Commit] = {}
-
-    def history(self) -> list[Commit]:
-        """All commits, oldest first. Versions count from 0 without holes."""
-        paths = self._storage.glob(f"{self.path}/versions/[0-9]*/*.json")
-        return sorted(map(self._read_commit, paths), key=lambda commit: commit.version)
-
-    def commit(self, rows: DataFrame, label: str, as_version: int | None = None) -> int:
-        """Add ``rows`` as the next version and return its number.
-
-        A label is committed once: repeating it returns the earlier version. New columns are added
-        to the schema and read as null in older rows. Rows computed from the table itself must
-        directly follow the version that was read: pass that number plus one as ``as_version``.
-        """
-        commit_id = uuid.uuid4().hex
-        pending = None
-        while True:
-            history = self.history()
-            for commit in history:
-                if commit.label == label:
-                    return commit.version
-            if as_version not in (None, len(history)):
-                raise Overtaken(f"{self.path} already has a version {as_version}")
-            schema = widen(history[-1].schema if history else record(), rows.schema)
-            if pending is None:
-                writer = rows.hint("rebalance", *self.partition_by).write
-                writer.partitionBy(*self.partition_by).parquet(self._data(commit_id))
-                pending = f"{self.path}/versions/_{commit_id}"
-            entry = json.dumps({"label": label, "schema": schema.jsonValue()})
-            self._storage.write_text(f"{pending}/{commit_id}.json", entry)
-
-            target = f"{self.path}/versions/{len(history)}"
-            self._storage.try_move(pending, target)
-            if self._storage.exists(f"{target}/{commit_id}.json"):
-                return len(history)
-            if not self._storage.matches(f"{target}/*.json"):
-                raise OSError(f"Could not publish {target}")
-            # Another writer took the number. Renaming onto its folder moves ours inside it.
-            if self._storage.exists(f"{target}/_{commit_id}"):
-                pending = f"{target}/_{commit_id}"
+        self._labels: list[str] = []
 
     def newest_version(self) -> int:
-        return len(self.history()) - 1
+        """Versions count from 0 without holes, so only markers not seen yet are looked for."""
+        while self._storage.exists(marker := self._marker(len(self._labels))):
+            self._labels.append(self._storage.read_text(marker))
+        return len(self._labels) - 1
+
+    def commit(self, rows: DataFrame, label: str) -> int:
+        """Add ``rows`` as the next version and return its number. A label is committed once."""
+        version = self.newest_version() + 1
+        if label in self._labels:
+            return self._labels.index(label)
+        rows.select(*self.schema.names).write.parquet(self._folder(version), mode="overwrite")
+        self._storage.write_atomically(self._marker(version), label)
+        return version
 
     def read(self, version: int | None = None, since: int = 0) -> DataFrame:
-        """The rows of the commits ``since`` to ``version``, each with the version that added it."""
-        history = self.history()
+        """The rows of the versions ``since`` to ``version``, each with the one that added it."""
         if version is None:
-            version = len(history) - 1
-        if not 0 <= since <= version < len(history):
-            raise LookupError(f"{self.path} has no versions {since} to {version}")
-        schema = history[version].schema
-        commit_ids = [commit.commit_id for commit in history[since : version + 1]]
-        reader = self.spark.read.schema(record(*schema, commit=TEXT))
-        rows = reader.option("basePath", f"{self.path}/data").parquet(*map(self._data, commit_ids))
-        added_in = F.array_position(F.lit(commit_ids), F.col("commit")) + (since - 1)
-        return rows.select(*schema.names, added_in.cast("int").alias("version"))
-
-    def _data(self, commit_id: str) -> str:
-        return f"{self.path}/data/commit={commit_id}"
-
-    def _read_commit(self, path: str) -> Commit:
-        if path not in self._commits:
-            version, commit_id = path.removesuffix(".json").split("/")[-2:]
-            entry = json.loads(self._storage.read_text(path))
-            schema = StructType.fromJson(entry["schema"])
-            self._commits[path] = Commit(int(version), commit_id, entry["label"], schema)
-        return self._commits[path]
+            version = self.newest_version()
+        if not self._storage.exists(self._marker(version)):
+            raise LookupError(f"{self.path} has no version {version}")
+        schema = record(*self.schema, version=INT)
+        if since > version:
+            return literal_rows(self.spark, schema)
+        folders = map(self._folder, range(since, version + 1))
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/version={version}"
+
+    def _marker(self, version: int) -> str:
+        return f"{self._folder(version)}/_label"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlelake.functions.clock import HOUR_MS, MINUTE_MS
-from candlelake.operators.arrivals import closings, sightings
+from candlelake.operators.arrivals import closings, overdue, sightings
 from candlelake.operators.bars import bars
 from candlelake.operators.market import breakaways
 from candlelake.operators.silver import (
@@ -42,13 +42,15 @@ def track_candles(
 def track_closings(
     lake: Lake, updates: DataFrame, every_seconds: int | None = None
 ) -> StreamingQuery:
-    """Keep in ``lake.closings`` which candles were seen and when each first closed.
+    """Keep in ``lake.overdue`` the candles that closed late or have not closed yet.
 
-    ``arrivals.overdue`` turns that table into alerts.
+    An alert is due once its ``deadline`` has passed. ``lake.closings`` remembers when each candle
+    first closed, and a batch computes again only the alerts of the hours that it touches.
     """
 
     def store(batch: DataFrame, _name: str) -> None:
-        lake.closings.upsert(batch, closings)
+        if hours := lake.closings.upsert(batch, closings):
+            lake.overdue.replace_partitions(overdue(lake.closings.read(hours)), covering=hours)
 
     return start(sightings(updates), lake.checkpoint("closings"), store, every_seconds)
 

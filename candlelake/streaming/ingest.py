@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from candlelake.functions.clock import DAY_MS, SECOND_MS
 from candlelake.jobs.landing import Flush, land_messages
-from candlelake.operators.bronze import accepted, rejected, sort_out
+from candlelake.operators.bronze import converted, rejected
 from candlelake.operators.messages import FLUSH_SECONDS, SOURCE_SYSTEM
-from candlelake.session import cached
 from candlelake.sources.lake import Lake
+from candlelake.streaming.collector_log import record_silences
 from candlelake.streaming.runner import start
 
 
@@ -22,17 +24,24 @@ def collect(
     flush_seconds: int = FLUSH_SECONDS,
     source_system: str = SOURCE_SYSTEM,
     on_flush: Callable[[Flush], object] | None = None,
+    silence_seconds: int | None = None,
 ) -> StreamingQuery:
     """Land every message of a replayable stream in the raw zone exactly once.
 
     ``on_flush`` gets the counts of each batch when it is stored but not yet marked as done. If it
-    raises, the collector stops, and takes that batch up again when it is restarted.
+    raises, the collector stops, and takes that batch up again when it is restarted. With
+    ``silence_seconds`` it also keeps the log of flushes and silences in ``collector_log``.
     """
     if not flush_seconds or flush_seconds < 0:
         raise ValueError("The flush interval must be a positive number of seconds")
+    keep_log = silence_seconds is not None
+    if keep_log and not 0 < silence_seconds * SECOND_MS < DAY_MS:
+        raise ValueError("The silence timeout must be positive and shorter than a day")
 
     def store(batch: DataFrame, name: str) -> None:
-        flush = land_messages(lake, batch, name, flush_seconds, source_system)
+        flush = land_messages(lake, batch, name, flush_seconds, source_system, keep_log)
+        if keep_log:
+            record_silences(lake, batch, name, silence_seconds)
         if on_flush:
             on_flush(flush)
 
@@ -45,8 +54,7 @@ def convert_continuously(
     """Append each raw file to bronze once, as it appears. Use this instead of the hourly runs."""
 
     def store(lines: DataFrame, name: str) -> None:
-        with cached(sort_out(lines)) as rows:
-            lake.bronze.append(accepted(rows), name)
-            lake.rejected_lines.append(rejected(rows), name)
+        lake.bronze.append(converted(lines), name)
+        lake.rejected_lines.append(rejected(lines).withColumn("run", F.lit("follow")), name)
 
     return start(lake.raw.read_stream(max_files), lake.checkpoint("convert"), store, every_seconds)

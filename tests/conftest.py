@@ -40,6 +40,8 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
 
 @pytest.fixture(scope="session")
 def data_dir(request: pytest.FixtureRequest) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of datasets")
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--dataset"))
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from decimal import Decimal
 
-from candlelake.operators.bronze import accepted, rejected, sort_out, to_bronze
+from candlelake.operators.bronze import converted, envelope_table, rejected, to_bronze
 from candlelake.schema import BRONZE, INT, RAW_LINE, TEXT, record
 from tests.rows import at, envelope, frame, ms, payload, values
 
@@ -102,10 +103,34 @@ def test_every_line_is_accepted_or_rejected_with_its_raw_folder(spark):
         envelope(payload(0, "")): "no_symbol",
         envelope(payload(0, t=None)): "no_start",
         envelope(payload(0, t=2**62)): "no_start",
+        envelope(payload(0, "X" * 249)): "long_symbol",
+        envelope(payload(0, "/" * 83)): "long_symbol",
     }
     folder = {"symbol": "OTHER", "date": "2025-05-05", "hour": "05"}
     lines = [{"line": line, **folder} for line in (envelope(payload(0)), *reasons)]
-    rows = sort_out(frame(spark, RAW_LINE, lines))
-    assert values(accepted(rows), *folder) == [("AAA", "2025-04-01", "00")]
+    rows = frame(spark, RAW_LINE, lines)
+    assert values(converted(rows), *folder) == [("AAA", "2025-04-01", "00")]
     assert dict(values(rejected(rows), "line", "reason")) == reasons
     assert set(values(rejected(rows), *folder)) == {tuple(folder.values())}
+
+
+def test_a_long_number_is_exact_after_any_white_space(spark):
+    gaps = [" " * count for count in (0, 16, 17, 5000)]
+    lines = [f'{{"payload":{{"k":{{"v"{gap}:{gap}123456789012.12345678}}}}}}' for gap in gaps]
+    assert {row["base_volume"] for row in _convert(spark, lines)} == {Decimal("123456789012.12345678")}
+
+
+def test_a_scanned_payload_keeps_the_value_of_every_number(spark):
+    def exact(text: str) -> object:
+        return json.loads(text, parse_float=Decimal)
+
+    mixed = f'{{"a": [ 1e400, -{"123" * 15}, 0.{"7" * 50} ], "b\\"":"x:1e5, \\"2e3", "c": 5}}'
+    valid = ["1E-400", mixed, json.dumps([1.5e300] * 20_000)]
+    payloads = [*valid, "[1e400, 01]", "[1e400, {2:3}]", "[1e400 2]", "[1e400, 1.]"]
+    rows = [
+        {"hour": str(place), "line": f'{{"stream":7,"payload":{text}}}'}
+        for place, text in enumerate(payloads)
+    ]
+    found = envelope_table(frame(spark, RAW_LINE, rows)).orderBy("hour").collect()
+    assert [row.is_corrupt for row in found] == [text not in valid for text in payloads]
+    assert [(row.stream, exact(row.payload)) for row in found[:3]] == [("7", exact(t)) for t in valid]

@@ -84,10 +84,17 @@ def test_a_range_without_input_fails(command):
     assert "failed" in command("status runs")
 
 
+def test_a_mistyped_symbol_fails(lake, command):
+    store_raw(lake, candle_file(5, [0], "UNKNOWN"))
+    command(f"convert {FIRST_HOUR} --symbol TYPO", status=1)
+    command("hourly --as-of 2025-04-01T01:07 --symbol TYPO --lookahead-hours 2", status=1)
+
+
 def test_from_the_feed_to_hourly_bars(spark, lake, command, source, tmp_path):
     command(f"collect --source {source} --once --source-system venue")
     command("hourly --as-of 2025-04-01T01:07")
     assert values(lake.bronze.read(), "source_system") == ["venue"] * 4
+    assert "part-20250401T000500" in command("status collector")
     assert "venue" in command(f"scan {FIRST_HOUR} --symbol AAA")
     assert "found" in command(f"coverage {FIRST_HOUR}")
     assert "symbol=AAA/date=2025-04-01/hour=00/" in command("report manifest")
@@ -134,9 +141,8 @@ def test_upkeep_of_zones_outside_the_lake(spark, lake, command, tmp_path):
     assert "AAA" in command(f"repair {elsewhere} --since 2025-04-01")
     command(f"expire {elsewhere} --cutoff 2025-04-02")
     command("compact")
-    command("migrate")
     assert len(data_files(lake.compacted_raw.path)) == 1
-    assert lake.versioned_bronze.read().count() == 2
+    assert lake.bronze.read().count() == 2
 
 
 def test_the_archive_is_loaded_and_revised(spark, lake, command, tmp_path):

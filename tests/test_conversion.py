@@ -2,22 +2,41 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from candlelake.hours import HourRange
 from candlelake.jobs import hourly
-from candlelake.jobs.conversion import Conversion, bronze_with_run_label, convert_range
-from candlelake.schema import START
+from candlelake.jobs.conversion import (
+    Conversion,
+    bronze_with_run_label,
+    convert_all,
+    convert_range,
+    rejected_lines,
+)
+from candlelake.jobs.reprocessing import reprocess
+from candlelake.schema import BRONZE, RUN_REQUEST, START
+from candlelake.sources.raw_files import arrow_uri
 from candlelake.sources.raw_zone import NoRawInput, scan_hours
-from tests.rows import at, candle_file, data_files, ms, raw_file, store_raw, values
+from candlelake.sources.storage import Storage
+from tests.rows import at, candle_file, data_files, frame, ms, raw_file, store_raw, update, values
 
 
 def hours(first: int, end: int) -> HourRange:
     return HourRange(at(60 * first), at(60 * end))
 
 
+def filed_under(symbol: str, rows: list[dict]) -> list[dict]:
+    return [{**row, "symbol": symbol} for row in rows]
+
+
+def test_every_storage_scheme_has_a_spelling_for_the_file_writer():
+    paths = ["file:/a b/c", "hdfs://node:8020/raw", "s3a://bucket/raw"]
+    assert list(map(arrow_uri, paths)) == ["file:///a%20b/c", paths[1], "s3://bucket/raw"]
+
+
 def test_files_are_restored_under_their_names_and_in_line_order(lake):
     store_raw(lake, raw_file(427, ["b", "a", "é"])[::-1])
     path = "symbol=AAA/date=2025-04-01/hour=07/part427.jsonl"
@@ -30,7 +49,7 @@ def test_a_scan_lists_only_its_own_folders_and_reports_missing_hours(lake):
     scan = scan_hours(lake.raw, hours(0, 3), ["A"])
     assert values(scan.lines, "line", "hour") == [("A 0", "00"), ("A 120", "02")]
     assert len(scan.lines.inputFiles()) == 2
-    assert scan.missing_hours == ["2025-04-01 01"]
+    assert scan.missing_hours == {"A": [hours(1, 2)]}
     with pytest.raises(NoRawInput):
         scan_hours(lake.raw, hours(1, 2))
     with pytest.raises(NoRawInput):
@@ -53,32 +72,89 @@ def test_a_run_does_not_cut_down_the_hour_before_it(lake):
 def test_a_rerun_doubles_neither_rows_nor_rejects(lake):
     store_raw(lake, candle_file(5, [0, 0, -1]), raw_file(10, ["{torn"]), candle_file(200, [1]))
     for _ in range(2):
-        assert convert_range(lake, hours(0, 1)) == Conversion(2, 1, ["2025-04-01 01"])
+        assert convert_range(lake, hours(0, 1)) == Conversion(2, 1, [f"AAA {hours(1, 2)}"])
     assert values(lake.bronze.read(), START) == [ms(0), ms(0)]
     assert values(lake.rejected_lines.read(), "line", "reason") == [("{torn", "invalid_json")]
     assert convert_range(lake, hours(0, 1), lookahead_hours=3).row_count == 3
 
 
-def test_a_rejected_line_belongs_to_the_run_of_its_raw_hour(lake):
-    store_raw(lake, raw_file(5, ["{first"]), raw_file(65, ["{second"]))
-    convert_range(lake, hours(0, 1))
-    assert values(lake.rejected_lines.read(), "line") == ["{first"]
+def test_the_rejects_of_every_hour_read_are_kept_and_read_once(lake):
+    store_raw(lake, raw_file(5, ["{first"]), raw_file(65, ["{second"] * 2))
+    assert convert_range(lake, hours(0, 1)).rejected_count == 3
+    assert values(rejected_lines(lake), "line") == ["{first", "{second", "{second"]
+    store_raw(lake, raw_file(90, ["{third"]))
     convert_range(lake, hours(1, 2))
-    assert values(lake.rejected_lines.read(), "line") == ["{first", "{second"]
+    assert values(rejected_lines(lake), "line") == ["{first", "{second", "{second", "{third"]
+
+
+def test_a_run_lists_each_folder_once_and_reports_a_dead_symbol(lake, monkeypatch, caplog):
+    store_raw(lake, candle_file(5, [0]), candle_file(65, [59]), candle_file(-100, [-101], "DEAD"))
+    listings, glob = Counter(), Storage.glob
+
+    def counting_glob(storage: Storage, pattern: str) -> list[str]:
+        listings[pattern] += pattern.startswith(lake.raw.path)
+        return glob(storage, pattern)
+
+    monkeypatch.setattr(Storage, "glob", counting_glob)
+    hourly.run_hour(lake, hours(0, 1))
+    assert sorted((+listings).values()) == [1, 1, 1]
+    assert values(lake.runs.read(), "missing_hours") == [[f"DEAD {hours(0, 2)}"]]
+    assert "DEAD has no raw folder" in caplog.text
+
+
+def test_a_stale_partition_is_replaced_and_its_neighbours_stay(spark, lake):
+    lake.bronze.append(frame(spark, BRONZE, [update(7, 1), update(7, 2, "B"), update(60, 3)]))
+    store_raw(lake, candle_file(5, [0]))
+    convert_all(lake)
+    assert values(lake.bronze.read(), "close_price") == [2, 3, 11]
 
 
 def test_a_run_for_one_symbol_leaves_the_others_alone(lake):
     store_raw(lake, candle_file(5, [0], "B"), raw_file(6, ["{b"], "B"))
     convert_range(lake, hours(0, 1))
     before = data_files(lake.bronze.path)
-    misfiled = [{**row, "symbol": "UNKNOWN"} for row in candle_file(7, [1], "A")]
+    misfiled = filed_under("UNKNOWN", candle_file(7, [1], "A"))
+    misfiled += filed_under("B", candle_file(8, [2], "A"))
     store_raw(lake, candle_file(5, [0], "A"), raw_file(6, ["{a"], "A"), misfiled)
     convert_range(lake, hours(0, 1), ["A"])
     assert before < data_files(lake.bronze.path)
-    assert values(lake.bronze.read(), "symbol") == ["A", "A", "B"]
+    assert values(lake.bronze.read(), "symbol") == ["A", "A", "A", "B"]
     assert values(lake.rejected_lines.read(), "line") == ["{a", "{b"]
 
 
+def test_a_symbol_needs_a_folder_or_a_line(lake):
+    store_raw(lake, filed_under("UNKNOWN", candle_file(5, [0], "A")))
+    with pytest.raises(NoRawInput, match="TYPO"):
+        convert_range(lake, hours(0, 1), ["A", "TYPO"])
+    assert convert_range(lake, hours(0, 1), ["A"]).row_count == 1
+
+
+def test_a_run_for_one_symbol_does_not_finish_the_hour_for_all(lake):
+    store_raw(lake, candle_file(5, [0], "A"), candle_file(5, [0], "B"))
+    hourly.run_hour(lake, hours(0, 1), ["A"])
+    pending = [hourly.pending_hours(lake, hours(0, 1), wanted) for wanted in (["A"], ["A", "B"], [])]
+    assert list(map(len, pending)) == [0, 1, 1]
+
+
+def test_overlapping_requests_are_carried_out_once_and_bad_ones_recorded(spark, lake):
+    def request(number: int, symbol: str, start: str, end: str) -> dict:
+        return dict(zip(RUN_REQUEST.names, (number, symbol, "2025-04-01", start, "2025-04-01", end)))
+
+    lake.bronze.append(frame(spark, BRONZE, [update(0), update(60), update(0, symbol="B")]))
+    untouched = {path for path in data_files(lake.bronze.path) if "AAA/date=2025-04-01/hour=00" not in path}
+    store_raw(lake, candle_file(5, [0]), filed_under("B", candle_file(200, [1])), candle_file(250, [2]))
+    wishes = [("AAA", "0", "1"), ("AAA", "0", "2"), ("AAA", "2", "1"), ("C", "0", "1")]
+    requests = [request(number, *wish) for number, wish in enumerate(wishes)]
+    report = reprocess(lake, frame(spark, RUN_REQUEST, requests))
+    assert values(report, *report.columns[2:]) == [
+        ("00", 2, "found", True, 2),
+        ("01", 1, "missing", False, 1),
+    ]
+    refused = values(lake.refused_requests.read(), "request_id", "reason")
+    assert refused == [(2, "empty_range"), (3, "no_input")]
+    assert untouched < data_files(lake.bronze.path)
+
+
 def test_catching_up_resumes_and_retries_only_what_failed(lake):
     store_raw(lake, candle_file(5, [0]), candle_file(185, [179]))
     assert hourly.catch_up(lake, hours(0, 3), max_runs=1) == {"2025040100": "succeeded"}

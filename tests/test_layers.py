@@ -9,6 +9,8 @@ from candlelake.jobs import layers, revisions
 from candlelake.operators import bars, silver
 from candlelake.operators.revisions import change_feed, standing
 from candlelake.schema import ARCHIVE, BRONZE, FETCHED_CANDLE, REVISION, START
+from candlelake.sources.lake import Lake
+from tests.compare import assert_same_rows
 from tests.rows import (
     DAY,
     at,
@@ -89,6 +91,32 @@ def test_backfill_adds_only_missing_candles_and_only_once(spark, lake):
     assert data_files(lake.silver.path) == files
 
 
+def test_a_rebuild_keeps_backfilled_candles_until_the_feed_has_them(spark, lake):
+    layers.backfill_silver(lake, frame(spark, FETCHED_CANDLE, [fetched(1, 6), fetched(2, 7)]))
+    layers.build_silver(lake, frame(spark, BRONZE, [update(0, 1), update(2, 3)]))
+    stored = values(lake.silver.read(), "close_price", "origin")
+    assert stored == [(1, "live"), (3, "live"), (6, "backfill")]
+
+
+def test_loading_an_archive_in_parts_equals_loading_it_at_once(spark, lake, tmp_path):
+    parts = [[candle(0, 1), candle(1, 2)], [candle(0, 3, "B"), candle(1, 2), candle(DAY, 4)]]
+    for part in parts:
+        revisions.load_archive(lake, frame(spark, ARCHIVE, part))
+    joint = Lake(spark, str(tmp_path / "joint"))
+    revisions.load_archive(joint, frame(spark, ARCHIVE, sum(parts, [])))
+    for table in ("archive", "archive_bars", "chart_bars"):
+        assert_same_rows(getattr(lake, table).read(), getattr(joint, table).read())
+    weeks = lake.chart_bars.read().where("timeframe = '1w'")
+    assert values(weeks, "symbol", "candle_count") == [("AAA", 3), ("B", 1)]
+
+
+def test_a_new_download_replaces_an_old_one_but_no_revision(spark, lake):
+    revisions.store_archive(lake, frame(spark, ARCHIVE, [candle(0, 8), candle(1, 9)]))
+    revisions.merge_revisions(lake, frame(spark, REVISION, [revision(0, 5, 1)]))
+    revisions.store_archive(lake, frame(spark, ARCHIVE, [candle(0, 1), candle(1, 2)]))
+    assert values(standing(lake.archive.read()), "close_price") == [2, 5]
+
+
 def test_screening_repairs_with_sound_candles_and_releases_corrected_ones(spark, lake):
     rows = [update(0, 1), update(1, 0), update(2, 3, low_price=4)]
     spares = frame(spark, FETCHED_CANDLE, [fetched(1, 7), fetched(2, 8), fetched(2, 0, 2)])
@@ -114,14 +142,15 @@ def test_refining_resumes_and_keeps_the_other_hours_of_the_day(lake):
 
 
 def test_an_older_revision_never_brings_a_withdrawn_candle_back(spark, lake):
-    archive = frame(spark, ARCHIVE, [candle(0, 1), candle(1, 2), candle(60, 3)])
+    archive = frame(spark, ARCHIVE, [candle(0, 1), candle(1, 2)])
+    revisions.store_archive(lake, frame(spark, ARCHIVE, [candle(DAY, 3), candle(0, 4, "B")]))
+    other_day_and_bucket = data_files(lake.archive.path)
     revisions.store_archive(lake, archive)
-    other_hour = {path for path in data_files(lake.archive.path) if "hour=01" in path}
     changes = frame(spark, REVISION, [revision(0, None, 9), revision(0, 5, 1, batch_no=2)])
     for _ in range(2):
         revisions.merge_revisions(lake, changes)
-    assert values(standing(lake.archive.read()), "close_price") == [2, 3]
-    assert other_hour < data_files(lake.archive.path)
+    assert values(standing(lake.archive.read()), "close_price") == [2, 3, 4]
+    assert other_day_and_bucket < data_files(lake.archive.path)
 
 
 def test_a_later_batch_adds_a_version_and_changes_no_earlier_one(spark, lake):

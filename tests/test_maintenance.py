@@ -1,11 +1,9 @@
-"""Compaction, repair, retention and migration of the raw and bronze zones."""
+"""Compaction, repair and retention of the raw and bronze zones."""
 
 from __future__ import annotations
 
-import pytest
-
 from candlelake.hours import HourRange
-from candlelake.jobs import maintenance, migration
+from candlelake.jobs import hourly, maintenance, retention
 from candlelake.jobs.conversion import convert_range
 from candlelake.schema import BRONZE, START
 from tests.compare import assert_same_rows
@@ -14,8 +12,10 @@ from tests.rows import (
     at,
     candle_file,
     data_files,
+    envelope,
     frame,
     ms,
+    payload,
     raw_file,
     store_raw,
     update,
@@ -58,40 +58,34 @@ def test_retention_drops_only_what_a_final_candle_supersedes(spark, lake):
     lake.bronze.replace_partitions(frame(spark, BRONZE, rows))
     lean = {path for path in data_files(lake.bronze.path) if "symbol=B" in path}
 
-    maintenance.expire_updates(lake, cutoff=at(30))
+    retention.expire_updates(lake, cutoff=at(30))
     assert values(lake.bronze.read(), "close_price") == [3, 4, 4, 5, 5, 6, 7, 8]
     after = data_files(lake.bronze.path)
-    maintenance.expire_updates(lake, cutoff=at(30))
+    retention.expire_updates(lake, cutoff=at(30))
     assert lean < after == data_files(lake.bronze.path)
 
 
-def test_a_versioned_partition_belongs_to_its_newest_commit(spark, lake):
-    lake.bronze.append(frame(spark, BRONZE, [update(-1, 1), update(0, 2), update(1, 3)]))
-    assert migration.migrate_bronze(lake) == migration.migrate_bronze(lake) == 0
-    rerun = frame(spark, BRONZE, [update(5, 4, ingestion_time=at(6, 2))])
-    lake.versioned_bronze.commit(rerun, "rerun")
-    migration.add_latency(lake, "latency", "2025-04-01")
-
-    assert_same_rows(migration.bronze_at(lake, 0), lake.bronze.read())
-    assert values(migration.bronze_at(lake), "close_price", "latency_ms") == [(1, None), (4, 2000)]
+def test_repair_finds_a_line_that_came_just_after_its_run(lake):
+    store_raw(lake, candle_file(5, [0, 1, 2]))
+    hourly.run_last_complete_hour(lake, at(67))
+    store_raw(lake, candle_file(90, [59]))
+    assert values(maintenance.repair_late_hours(lake), "rows_before", "was_rebuilt") == [(3, True)]
+    assert values(lake.bronze.read(), START) == [ms(0), ms(1), ms(2), ms(59)]
 
-    lake.bronze.replace_partitions(rerun)
-    with pytest.raises(RuntimeError, match="no longer equals"):
-        migration.migrate_bronze(lake)
 
+def test_no_job_revives_expired_rows_but_a_late_correction_counts(lake):
+    def sent_after(*seconds: int) -> list[str]:
+        return [envelope(payload(0, sent=second)) for second in seconds]
 
-def test_a_run_that_commits_during_a_schema_change_is_not_lost(spark, lake, monkeypatch):
-    lake.bronze.append(frame(spark, BRONZE, [update(0, 1)]))
-    migration.migrate_bronze(lake)
-    store_raw(lake, candle_file(5, [0, 1]))
-    read = migration.bronze_at
-
-    def read_and_be_overtaken(lake, version):
-        if version == 0:
-            convert_range(lake, HourRange(at(0), at(60)), versioned=True)
-        return read(lake, version)
+    store_raw(lake, raw_file(5, sent_after(20, 60, 60)), raw_file(300, sent_after(40)))
+    maintenance.repair_late_hours(lake)
+    retention.expire_updates(lake, cutoff=at(30))
+    files = data_files(lake.bronze.path)
+    maintenance.repair_late_hours(lake)
+    assert data_files(lake.bronze.path) == files
+    convert_range(lake, HourRange(at(0), at(60)))
+    assert values(lake.bronze.read(), "event_time_ms") == [ms(0, 60)]
 
-    monkeypatch.setattr(migration, "bronze_at", read_and_be_overtaken)
-    assert migration.add_latency(lake, "latency", "2025-04-01") == 2
-    assert values(read(lake), "close_price", "latency_ms") == [(11, -120_000), (11, -60_000)]
-    assert values(lake.bronze.read(), "close_price") == [1]
+    store_raw(lake, raw_file(400, sent_after(70)))
+    maintenance.repair_late_hours(lake)
+    assert values(lake.bronze.read(), "event_time_ms") == [ms(0, 70)]

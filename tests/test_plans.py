@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlelake import session
-from candlelake.operators.bronze import accepted, of_run, sort_out, to_bronze, with_lag
+from candlelake.jobs.revisions import starts_on
+from candlelake.operators.bronze import converted, rejected, to_bronze, with_lag
 from candlelake.operators.silver import UPDATE_RANK, without_superseded
 from candlelake.plans.catalog import all_queries
-from candlelake.plans.settings import CONVERTED_HOURS
 from candlelake.schema import START
 from candlelake.sources.datasets import load
 from candlelake.sources.raw_zone import with_folder
+from tests.rows import DAY, ms
 
 QUERIES = all_queries()
 
@@ -49,7 +50,7 @@ def plan(capsys):
 
 def test_conversion_parses_once_without_shuffle_or_python(spark, odd_dir, plan):
     lines = with_folder(load(spark, odd_dir, "raw_lines"))
-    for rows in (to_bronze(lines), accepted(sort_out(lines)).where("close_price > 0")):
+    for rows in (to_bronze(lines), converted(lines).where("close_price > 0"), rejected(lines)):
         text = plan(rows)
         assert text.count("from_json(") == 1
         assert "Exchange" not in text and "Python" not in text
@@ -58,7 +59,7 @@ def test_conversion_parses_once_without_shuffle_or_python(spark, odd_dir, plan):
 def test_the_code_generated_for_a_run_is_small_enough_to_be_compiled(spark, odd_dir, plan):
     """The JVM interprets methods of more than 8,000 bytes, which slows down every row."""
     lines = with_folder(load(spark, odd_dir, "raw_lines"))
-    for rows in (of_run(sort_out(lines), CONVERTED_HOURS, ["AAA"]), with_lag(lines)):
+    for rows in (converted(lines).where("symbol = 'AAA'"), rejected(lines), with_lag(lines)):
         sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(-?\d+)", plan(rows, "codegen"))]
         assert sizes and all(0 < size < 8000 for size in sizes)
 
@@ -69,6 +70,30 @@ def test_filters_and_columns_reach_the_scan(spark, odd_dir, plan):
     assert not any("price" in columns for columns in re.findall("ReadSchema: (.*)", text))
 
 
+@pytest.mark.parametrize("name", ["volume_forecast", "direction_classifier"])
+def test_forecasts_scan_only_the_end_of_the_history(spark, odd_dir, plan, name):
+    scans = re.findall("PushedFilters: (.*)", plan(QUERIES[name](spark, odd_dir), "formatted"))
+    assert scans and all(f"GreaterThanOrEqual({START}," in pushed for pushed in scans)
+
+
+def test_the_days_of_a_refresh_reach_the_scan(spark, odd_dir, plan):
+    days = [("2025-04-01",), ("2025-04-11",), ("2025-04-12",)]
+    text = plan(load(spark, odd_dir, "candle_archive").where(starts_on(days)), "formatted")
+    bounds = re.findall(r"\d{13}", re.search("PushedFilters: (.*)", text)[1])
+    assert list(map(int, bounds)) == [ms(0), ms(DAY) - 1, ms(10 * DAY), ms(12 * DAY) - 1]
+
+
+def test_duplicates_are_counted_in_two_shuffles_without_their_prices(spark, odd_dir, plan):
+    text = plan(QUERIES["duplicate_delivery_report"](spark, odd_dir), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", text)
+    assert len(shuffled) == 2 and not any("price" in columns for columns in shuffled)
+
+
+def test_the_plan_for_all_versions_does_not_grow_with_them(spark, odd_dir, plan):
+    result = QUERIES["candle_time_travel"](spark, odd_dir)
+    assert plan(result).count("FileScan") == 3 < result.select("version").distinct().count()
+
+
 @pytest.mark.parametrize("name", PER_CANDLE)
 def test_a_series_is_scanned_once_and_never_ordered_as_a_whole(spark, odd_dir, plan, name):
     result = QUERIES[name](spark, odd_dir)
@@ -116,6 +141,13 @@ def test_a_scan_with_enough_splits_is_not_dealt_out(spark):
     assert session.spread(narrow).select(F.spark_partition_id()).distinct().count() == 4
 
 
+def test_loading_a_table_leaves_the_tuning_of_a_session_alone(spark, odd_dir):
+    other = spark.newSession()
+    before = {key: other.conf.get(key) for key in session.TUNING_SETTINGS}
+    load(other, odd_dir, "fx_rates")
+    assert {key: other.conf.get(key) for key in before} == before != session.TUNING_SETTINGS
+
+
 def test_scratch_space_lies_in_the_folder_that_the_cluster_names(spark, tmp_path):
     session.shared_folder(spark)
     other = spark.newSession()

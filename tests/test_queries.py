@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -27,6 +28,7 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 
     selected = (item for item in request.session.items if "results" in item.fixturenames)
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    cases = [case for case in cases if case[1] != "data_dir" or "TEST_DATA_DIR" in os.environ]
     pool = ThreadPoolExecutor(4)
     yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from candlelake.jobs.landing import Flush
-from candlelake.operators.arrivals import overdue
+from candlelake.jobs.conversion import convert_all, rejected_lines
+from candlelake.jobs.landing import Flush, land_messages
 from candlelake.operators.feed import connections
 from candlelake.schema import BRONZE, START
 from candlelake.sources.feed import read_feed
 from candlelake.sources.replay import portions
 from candlelake.sources.table import Table
-from candlelake.streaming import candles, ingest, monitors
+from candlelake.streaming import candles, collector_log, ingest, monitors
 from tests.rows import (
     at,
     candle_file,
@@ -97,6 +98,45 @@ def test_a_failed_collector_lands_repeats_but_no_replay(spark, lake, deliver, mo
     assert (lake.raw.read().count(), lake.rejected_messages.read().count()) == (4, 2)
 
 
+def test_files_are_named_by_their_flush_and_a_large_flush_has_several(spark, lake, monkeypatch):
+    monkeypatch.setattr("candlelake.jobs.landing.FILE_LINES", 20)
+    for _ in range(2):
+        land_messages(lake, feed(spark, ['{"s":"A"}'] * 61, [*range(60), 300]), "batch")
+    pattern = r"symbol=A/date=2025-04-01/hour=00/part-20250401T(\d{6})-[0-9a-f]{32}\.jsonl"
+    times = sorted(re.fullmatch(pattern, path)[1] for path in data_files(lake.raw.path))
+    assert times == ["000500"] * 3 + ["001000"] and lake.raw.read().count() == 61
+
+
+def test_a_symbol_too_long_for_a_folder_stops_nothing(spark, lake, deliver, caplog):
+    symbols = ["A", "X" * 248, "X" * 300]
+    deliver(ingest.collect, feed(spark, [json.dumps(payload(0, symbol)) for symbol in symbols]))
+    assert values(lake.raw.read(), "symbol") == ["A", "UNKNOWN", symbols[1]]
+    assert "symbol is too long" in caplog.text
+    assert convert_all(lake).row_count == 2
+    assert values(rejected_lines(lake), "reason") == ["long_symbol"]
+
+
+def test_a_silence_is_logged_while_it_lasts_and_withdrawn_if_disproved(spark, lake, deliver, caplog):
+    def silences_after(stream: str, *seconds: float) -> list[tuple]:
+        messages = feed(spark, ["{}"] * len(seconds), seconds).replace("feed", stream)
+        deliver(ingest.collect, messages, silence_seconds=90)
+        return values(collector_log.read_log(lake).where("event = 'silence'"), "subject", "logged_at")
+
+    assert silences_after("quiet", -30) == []
+    assert silences_after("busy", 3 * 86_400) == [("quiet", at(0, 60))]
+    assert "quiet was silent" in caplog.text
+    assert silences_after("quiet", 60) == [("quiet", at(0, 150))]
+
+
+def test_the_watchdog_warns_when_no_message_comes_at_all(caplog):
+    now = 0
+    watchdog = collector_log.Watchdog(90, clock=lambda: now)
+    for now, landed, warnings in [(80, 1, 0), (170, 0, 0), (171, 0, 1), (200, 0, 1), (300, 0, 2)]:
+        watchdog.note(Flush(landed, rejected=0))
+        watchdog.check()
+        assert caplog.text.count("no message") == warnings
+
+
 def test_each_raw_file_is_converted_once(lake, monkeypatch):
     store_raw(lake, candle_file(5, [0, 0]), raw_file(6, [TORN]))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -170,6 +210,7 @@ def test_a_candle_is_overdue_only_after_its_deadline(spark, lake, deliver):
     deliver(candles.track_closings, frame(spark, BRONZE, [update(n, sent=20) for n in range(3)]))
     closes = [update(0, sent=150), update(1, sent=151)]
     deliver(candles.track_closings, frame(spark, BRONZE, closes))
-    stored = lake.closings.read()
-    assert values(overdue(stored, now_ms=ms(2, 150)), START, "status") == [(ms(1), "late")]
-    assert values(overdue(stored), START, "status") == [(ms(1), "late"), (ms(2), "never")]
+    assert values(lake.overdue.read(), "deadline", "status") == [
+        (at(1, 150), "late"),
+        (at(2, 150), "never"),
+    ]

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.schema import DOUBLE, FOLDER, LONG, TEXT, record
-from candlelake.session import concurrently
+from candlelake.schema import FOLDER, LONG, TEXT, record
+from candlelake.sources.storage import Storage
 from candlelake.sources.table import Table
-from candlelake.sources.versioned import Overtaken, VersionedTable
+from candlelake.sources.versioned import VersionedTable
 from tests.rows import data_files, frame, ms, values
 
 COUNTER = record(name=TEXT, time_ms=LONG, total=LONG)
@@ -43,7 +41,7 @@ def table(spark, tmp_path) -> Table:
 
 @pytest.fixture
 def versions(spark, tmp_path) -> VersionedTable:
-    return VersionedTable(spark, str(tmp_path / "versions"), ("name",))
+    return VersionedTable(spark, str(tmp_path / "versions"), COUNTER)
 
 
 def test_a_table_is_empty_before_its_first_write(table):
@@ -106,7 +104,7 @@ def test_a_named_merge_is_applied_once(spark, table):
     assert values(table.read(), "total") == [2]
 
 
-@pytest.mark.parametrize("step", ["_publish", "_set_marker"])
+@pytest.mark.parametrize("step", ["_publish", "set_marker"])
 def test_a_merge_that_crashed_is_finished_and_not_repeated(spark, table, monkeypatch, step):
     table.replace_partitions(_counts(spark, ("a", 0, 1), ("kept", 0, 7)))
     changes = _counts(spark, ("a", 0, 1), ("b", 60, 1))
@@ -141,40 +139,23 @@ def test_a_partition_with_most_rows_is_written_by_several_tasks(spark, table):
     assert table.read().count() == 90_000
 
 
-def test_earlier_versions_keep_their_rows_and_columns(spark, versions):
+def test_earlier_versions_keep_their_rows(spark, versions):
     assert versions.commit(_counts(spark, ("a", 0, 1)), "first") == 0
-    wider = _counts(spark, ("b", 0, 2)).withColumn("note", F.lit("new"))
-    assert versions.commit(wider, "second") == 1
-    assert versions.commit(wider, "first") == 0
-    assert versions.read(0).columns == [*COUNTER.names, "version"]
-    assert values(versions.read(0), "name") == ["a"]
-    assert values(versions.read(), "name", "note", "version") == [("a", None, 0), ("b", "new", 1)]
-    assert values(versions.read(since=1), "name", "version") == [("b", 1)]
+    assert versions.commit(_counts(spark, ("b", 0, 2)), "second") == 1
+    reopened = VersionedTable(spark, versions.path, COUNTER)
+    assert reopened.commit(_counts(spark, ("c", 0, 3)), "first") == 0
+    assert values(reopened.read(0), "name") == ["a"]
+    assert values(reopened.read(), "name", "version") == [("a", 0), ("b", 1)]
+    assert values(reopened.read(since=1), "name", "version") == [("b", 1)]
     with pytest.raises(LookupError):
-        versions.read(2)
-    with pytest.raises(TypeError, match="total"):
-        versions.commit(wider.withColumn("total", F.col("total").cast(DOUBLE)), "third")
+        reopened.read(2)
 
 
 def test_a_half_written_version_is_invisible(spark, versions, monkeypatch):
     versions.commit(_counts(spark, ("a", 0, 1)), "first")
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr("candlelake.sources.storage.Storage.try_move", _crash)
+        patch.setattr(Storage, "move", _crash)
         versions.commit(_counts(spark, ("lost", 0, 1)), "second")
     assert values(versions.read(), "name") == ["a"]
     assert versions.commit(_counts(spark, ("b", 0, 1)), "second") == 1
     assert values(versions.read(), "name") == ["a", "b"]
-
-
-def test_rows_computed_from_an_old_version_cannot_bury_a_newer_one(spark, versions):
-    versions.commit(_counts(spark, ("a", 0, 1)), "first", as_version=0)
-    with pytest.raises(Overtaken):
-        versions.commit(_counts(spark, ("stale", 0, 1)), "second", as_version=0)
-    assert values(versions.read(), "name") == ["a"]
-
-
-def test_overlapping_writers_each_get_a_version(spark, versions):
-    writers = (partial(versions.commit, _counts(spark, (name, 0, 1)), name) for name in "abcdef")
-    numbers = concurrently(spark, *writers)
-    assert sorted(numbers) == list(range(6))
-    assert values(versions.read(), "name", "version") == list(zip("abcdef", numbers))

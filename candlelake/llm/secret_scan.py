@@ -17,8 +17,8 @@ from candlelake.session import broadcast_if_small
 class Rule:
     """A Java regular expression that matches no empty text.
 
-    Its matches are taken from the left and do not overlap. Then those are dropped whose capture
-    ``group`` has fewer than ``min_length`` characters.
+    Its matches are taken from the left and do not overlap. The secret is the capture ``group``,
+    which must end where the match does, and counts if it has ``min_length`` characters.
     """
 
     kind: str
@@ -45,7 +45,7 @@ FORMAT_RULES = (
     Rule("github_token", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
-    Rule("url_password", r"://[^\s/:@]+:[^\s/:@]{6,}@"),
+    Rule("url_password", r"://[^\s/:@]+:([^\s/:@]+)(?=@)", group=1, min_length=6),
 )
 
 RULES = GENERIC_RULES + FORMAT_RULES
@@ -54,9 +54,9 @@ RULES = GENERIC_RULES + FORMAT_RULES
 def find_secrets(
     docs: DataFrame, rules: Sequence[Rule] = RULES, postings: DataFrame | None = None
 ) -> DataFrame:
-    """One row per match: ``doc_id``, the ``rule``'s place and ``kind``, ``start`` and ``end``.
+    """One row per secret: ``doc_id``, the ``rule``'s place and ``kind``, ``start`` and ``end``.
 
-    A span covers the whole match, in code points from 0 with an exclusive end. A rule runs only on
+    A span covers the secret alone, in code points from 0 with an exclusive end. A rule runs only on
     the documents that hold its mandatory trigrams, or on all if it has none. ``postings`` may be a
     stored full index of ``docs``; otherwise one is built for these rules.
 
@@ -90,7 +90,7 @@ def find_secrets(
         "document.doc_id",
         "rule",
         F.lit([rule.kind for rule in rules])[F.col("rule")].alias("kind"),
-        (F.col("end") - F.col("match")).alias("start"),
+        (F.col("end") - F.col("group")).alias("start"),
         "end",
     )
 

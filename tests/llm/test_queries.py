@@ -70,7 +70,7 @@ def test_token_digests_are_those_of_the_library(spark, corpus, texts, tokenizer_
 
 
 def test_secrets_are_listed_for_every_document(spark, corpus, texts):
-    found, generic = by_id(queries.secret_findings(spark, corpus)), "assign:2:24,hex:8:24"
+    found, generic = by_id(queries.secret_findings(spark, corpus)), "assign:8:24,hex:8:24"
     assert found[SECRET] == (SECRET, 1, 0, 1, sha256(generic), f"{generic},slack_token:25:43")
     assert found[NO_TEXT] == (NO_TEXT, 0, 0, 0, sha256(""), "") and found.keys() == texts.keys()
 

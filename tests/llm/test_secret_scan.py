@@ -25,7 +25,7 @@ PATTERNS += [r"\bkey(?!s)\W?val", "(abc)?def", "né(e|s)abc", "(ab|cd){5}e", "(a
 
 def scan_plainly(rows, rules) -> list[tuple]:
     return [
-        (doc_id, number, rule.kind, match.start(), match.end())
+        (doc_id, number, rule.kind, *match.span(rule.group))
         for doc_id, text in set(rows)
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)

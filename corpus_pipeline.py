@@ -39,9 +39,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, and count them."""
-    encoded = bpe.encode(docs, queries.standard_vocabulary())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Replace each text by its ``token_ids``, with their number and a digest of their decoding.
+
+    The digest lets a trainer verify that it reads the ids with the same vocabulary.
+    """
+    vocabulary = queries.standard_vocabulary()
+    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    summary = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("text", 256)}
+    return decoded.withColumns(summary).drop("text")
 
 
 STAGES = [

@@ -1,10 +1,11 @@
 """Near-duplicate vectors by NN-descent (Dong, Charikar and Li, 2011).
 
 Each vector keeps a list of its best neighbours so far. The lists start from the cells of random
-hyperplanes. In each pass the neighbours of a vector, and the vectors that list it, are compared with
-each other, since a neighbour's neighbour is likely a neighbour too. A list that fills up with
-duplicates is enlarged, so the number of links is not limited. After each pass the links of some probe
-vectors are audited against brute force, and the search ends only when that recall is high enough.
+hyperplanes. In each pass the neighbours of a vector, and the vectors that list it, are compared
+with each other, since a neighbour's neighbour is likely a neighbour too. A list that fills up with
+duplicates is enlarged, so the number of links is not limited. After each pass the links of some
+probe vectors are audited against brute force, and the search ends only when that recall is high
+enough.
 """
 
 from __future__ import annotations
@@ -72,9 +73,9 @@ class Descent:
 def near_duplicate_vectors(embeddings: DataFrame, search: Descent = Descent()) -> DataFrame:
     """Link the ``embedding`` vectors whose cosine, in double precision, reaches the threshold.
 
-    Returns one row per ``vec_id`` with ``n_links``, ``component_id`` (the smallest id that its links
-    reach), ``kept`` (whether that is its own) and the ``audited_recall`` of the whole search. No link
-    is false. A search that misses its target recall in ``max_passes`` raises an error.
+    Returns one row per ``vec_id`` with ``n_links``, ``component_id`` (the smallest id that its
+    links reach), ``kept`` (whether that is its own) and the ``audited_recall`` of the whole search.
+    No link is false. A search that misses its target recall in ``max_passes`` raises an error.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and vectors of different lengths never link. Rows that share an id are one, with their greatest
@@ -83,7 +84,8 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Descent = Descent()) -
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     usable = F.when(is_finite & F.exists(vector, lambda value: value != 0), vector)
-    named = embeddings.select(F.col("vec_id").cast("long"), usable.alias("vector")).dropna(subset="vec_id")
+    identified = embeddings.where(F.col("vec_id").isNotNull())
+    named = identified.select(F.col("vec_id").cast("long"), usable.alias("vector"))
     with staging(embeddings.sparkSession) as stage:
         rows = stage(named.groupBy("vec_id").agg(F.max("vector").alias("vector")))
         equal = rows.dropna().groupBy("vector")
@@ -150,7 +152,7 @@ class _Search:
                 # The descent is stuck, so fresh cells give it new neighbours to start from.
                 graph = self._improve(graph, self._random_cells(number))
         if recall < settings.target_recall:
-            raise RuntimeError(f"The recall is only {recall:.3f} after {settings.max_passes} passes")
+            raise RuntimeError(f"The recall is only {recall:.3f} after the last pass")
         return self._links(graph), recall
 
     def _hash(self, number: int, column: str) -> Column:
@@ -234,5 +236,6 @@ class _Search:
         audited = found.join(self.true_links, "id", "full").fillna({"found": 0})
         per_probe = F.avg(F.col("found") / F.col("true"))
         per_link = F.sum(F.when(F.col("true") > 0, F.col("found"))) / F.sum("true")
-        total, recall = audited.agg(F.sum("found"), F.least(per_probe, per_link, F.lit(1.0))).first()
+        lowest = F.least(per_probe, per_link, F.lit(1.0))
+        total, recall = audited.agg(F.sum("found"), lowest).first()
         return total or 0, recall

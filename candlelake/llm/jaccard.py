@@ -170,9 +170,9 @@ class _Jaccard:
     def part_keys(self, sets: Ragged) -> Ragged:
         """Hashes of parts of each set, at least one of which it shares with every linked set.
 
-        A pair meets in the band of its smaller set, so a set visits each band that a smaller partner
-        could lie in. There it offers one part more than can differ, the fullest ones first, as
-        those are the least likely to agree by chance.
+        A pair meets in the band of its smaller set, so a set visits each band that a smaller
+        partner could lie in. There it offers one part more than can differ, the fullest ones first,
+        as those are the least likely to agree by chance.
         """
         sizes = sets.lengths
         smallest_partner = -(-sizes * self.threshold.numerator // self.threshold.denominator)

@@ -43,8 +43,8 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
     around them. Blank lines neither count nor interrupt a run, and go with the line before them.
     Adds ``n_lines`` and ``n_deleted``; every row stays, if only with an empty text.
 
-    A null text stays null and has no lines. A null id is the smallest. Exactly repeated rows are one
-    document, and all get its result.
+    A null text stays null and has no lines. A null id is the smallest. Exactly repeated rows are
+    one document, and all get its result.
     """
     row = F.col("row")
     for name in ("text", "n_lines", "n_deleted"):
@@ -56,7 +56,8 @@ def without_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int =
     """As :func:`delete_repeated_runs`, but it adds no column and drops rows that lose all words."""
     rows = _shortened(docs, min_lines, min_words)
     remaining = rows.where((F.col("n_deleted") == 0) | F.col("text").rlike(r"\S"))
-    return remaining.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.col("text"))
+    return remaining.select(row.alias("row")).select("row.*")
 
 
 def _shortened(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
@@ -88,7 +89,8 @@ def _later_runs(positions: DataFrame) -> DataFrame:
     extended = matches.select("document", "fingerprint", F.inline("extensions"))
     place = F.struct("document", "first")
     earliest = extended.groupBy("fingerprint", "run").agg(F.min(place).alias("earliest"))
-    later = extended.join(splittable(earliest), ["fingerprint", "run"]).where(place > F.col("earliest"))
+    compared = extended.join(splittable(earliest), ["fingerprint", "run"])
+    later = compared.where(place > F.col("earliest"))
     numbers = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))
     return later.groupBy("document").agg(numbers.alias("deleted"))
 
@@ -122,9 +124,10 @@ class _Winnowing:
         found = set()
         for place, words in enumerate(words_before):
             end = min(place + self.min_lines, bisect_left(words_before, words + self.min_words))
-            start = max(place - self.min_lines, bisect_right(words_before, words - self.min_words) - 1)
+            enough_from = bisect_right(words_before, words - self.min_words) - 1
+            start = max(place - self.min_lines, enough_from)
             found |= {(place, end), (start, place)}
-        return sorted((start, end) for start, end in found if 0 <= start and end < len(words_before))
+        return sorted((start, end) for start, end in found if 0 <= start < end < len(words_before))
 
 
 def _signed(digest: bytes) -> int:

@@ -34,7 +34,8 @@ def plan_mix(
     """Decide how many copies of each document the mix takes.
 
     The sources share ``scale`` times all words by the ``weight`` that ``weights`` gives each
-    ``source``. None gets more than ``max_copies`` times its own words; the excess goes to the others.
+    ``source``. None gets more than ``max_copies`` times its own words; the excess goes to the
+    others.
 
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, the source's ``target``,
     ``copies`` and ``taken`` (words, copies counted). The result depends on the seed and the rows,

@@ -23,7 +23,7 @@ STEM_BYTES = 6
 AT_NON_LETTERS = folding(string.whitespace + string.punctuation + string.digits)
 BYTE_CLASSES = (string.ascii_uppercase, string.digits, " ", "\n", *string.punctuation)
 
-# Shares are taken as if a text had this many more plain bytes or words, which calms very short ones.
+# Shares are taken as if a text had this many more plain bytes or words, which calms short ones.
 PADDING = 20
 
 FEATURES = "struct<slots: array<int>, values: array<float>>"
@@ -40,6 +40,7 @@ class QualityModel:
     weights: np.ndarray
 
     def score(self, text: Column) -> Column:
+        """The weighted sum of a text's features. A null or blank text is below every threshold."""
         table = np.zeros(WORD_SLOTS + len(BYTE_CLASSES) + 2, np.float32)
         table[self.slots] = self.weights
 
@@ -47,7 +48,7 @@ class QualityModel:
             slots, values = _features(texts)
             return pa.array(np.bincount(slots.owners(), table[slots.values] * values, len(texts)))
 
-        return map_texts(weigh, "double", text)
+        return F.when(text.rlike(r"\S"), map_texts(weigh, "double", text)).otherwise(-np.inf)
 
     def tail_probability(self, score: Column, grade: float) -> Column:
         """The probability of ``grade`` or a better one."""
@@ -72,10 +73,11 @@ def fit_quality_model(
     """Learn from ``ratings``, which give some ``doc_id`` a numeric ``grade``; higher is better.
 
     The fit takes a random ``max_examples`` of the rated documents, and of their features the
-    ``max_weights`` that go most clearly with the grade. ``penalty`` is the cost of a unit of weight.
+    ``max_weights`` that go most clearly with the grade. ``penalty`` is the cost of a unit of
+    weight.
 
     Ratings with a null, or of unknown documents, are ignored, and of several for one document the
-    lowest counts. With fewer than two grades there is nothing to learn, and all texts score 0.
+    lowest counts. With fewer than two grades there is nothing to learn, and all weights are 0.
     """
     rated = ratings.select("doc_id", F.col("grade").cast("double")).dropna()
     known = rated.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -103,12 +105,14 @@ def grade_documents(
 ) -> DataFrame:
     """Add ``expected_grade``, the ``tail_probability`` of ``min_grade`` or better, and ``kept``.
 
-    Every row's whole text is graded, without a shuffle. A null text is graded as an empty one. A
-    model that saw no rating keeps everything, with a null expected grade.
+    Every row's whole text is graded, without a shuffle. A null or blank text gets the lowest grade.
+    A model that saw no rating keeps everything, with a null expected grade.
     """
-    scored, score = docs.withColumn("expected_grade", model.score(F.col("text"))), "expected_grade"
-    tail = model.tail_probability(F.col(score), min_grade)
-    graded = scored.withColumns({score: model.expected_grade(F.col(score)), "tail_probability": tail})
+    # The score waits in a column that is replaced anyway, so it can clash with no other.
+    scored = docs.withColumn("expected_grade", model.score(F.col("text")))
+    score = F.col("expected_grade")
+    grade, tail = model.expected_grade(score), model.tail_probability(score, min_grade)
+    graded = scored.withColumns({"expected_grade": grade, "tail_probability": tail})
     return graded.withColumn("kept", F.col("tail_probability") >= min_probability)
 
 
@@ -116,14 +120,16 @@ def select_documents(
     docs: DataFrame, model: QualityModel, min_grade: float, min_probability: float = 0.5
 ) -> DataFrame:
     """The rows that :func:`grade_documents` keeps, with their own columns only."""
-    return docs.where(model.tail_probability(model.score(F.col("text")), min_grade) >= min_probability)
+    tail = model.tail_probability(model.score(F.col("text")), min_grade)
+    return docs.where(tail >= min_probability)
 
 
 def _features(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     """Each text's feature slots, and their values.
 
     Words and their stems, which inflected forms share, are hashed to slots. The slots after those
-    hold the shape of the text. Every value is the square root of a share, so length does not matter.
+    hold the shape of the text. Every value is the square root of a share, so length does not
+    matter.
     """
     words = word_hashes(texts, AT_NON_LETTERS)
     word_counts = words.lengths + PADDING
@@ -183,8 +189,8 @@ def _fit(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest likelihood under an L1 penalty, by proximal Adam.
 
-    The parameters are the weights, the first threshold and the gaps to the later ones. Gaps are kept
-    positive, and with them the thresholds in order.
+    The parameters are the weights, the first threshold and the gaps to the later ones. Gaps are
+    kept positive, and with them the thresholds in order.
     """
     owners, cuts = columns.owners(), levels.max()
     share_below = np.cumsum(np.bincount(levels))[:-1] / len(levels)

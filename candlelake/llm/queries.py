@@ -60,7 +60,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the generic ones."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of generic ones."""
     docs = load(spark, data_dir, "documents")
     label = F.concat_ws(":", "kind", "start", "end").alias("label")
     spans = secret_scan.find_secrets(docs).groupBy("doc_id")
@@ -74,7 +74,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.size(labels(n, n)).cast("long").alias(f"n_{r.kind}") for n, r in enumerate(generic)]
     digest = F.sha2(F.array_join(labels(0, len(generic) - 1), ","), 256).alias("base_sha256")
     every = F.array_join(labels(0, len(secret_scan.RULES) - 1), ",").alias("spans")
-    return docs.select("doc_id").join(listed, "doc_id", "left").select("doc_id", *counts, digest, every)
+    found = docs.select("doc_id").join(listed, "doc_id", "left")
+    return found.select("doc_id", *counts, digest, every)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

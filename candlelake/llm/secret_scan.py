@@ -105,4 +105,5 @@ def _lengths(rule: Rule) -> Column:
         "match": F.regexp_extract_all("text", F.lit(rule.pattern), 0),
         "group": F.regexp_extract_all("text", F.lit(rule.pattern), rule.group),
     }
-    return F.arrays_zip(*(F.transform(parts, F.length).alias(name) for name, parts in texts.items()))
+    lengths = (F.transform(parts, F.length).alias(name) for name, parts in texts.items())
+    return F.arrays_zip(*lengths)

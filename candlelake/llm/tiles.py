@@ -93,7 +93,9 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Tile]:
             yield Tile(group, rows, left, right)
 
 
-def _as_batches(parts: Iterator[Sequence[np.ndarray]], names: list[str]) -> Iterator[pa.RecordBatch]:
+def _as_batches(
+    parts: Iterator[Sequence[np.ndarray]], names: list[str]
+) -> Iterator[pa.RecordBatch]:
     """Gather the results of many small tiles into few batches."""
 
     def batch() -> pa.RecordBatch:

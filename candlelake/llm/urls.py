@@ -22,7 +22,7 @@ PRIOR_URLS = 20
 
 
 def host(url: Column) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; or empty."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A-Z lower-cased; or empty."""
     return F.translate(_part(url, 1), string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -77,7 +77,8 @@ def fit_url_model(
     for name, suffix in _suffixes(F.col("url")).items():
         counts = F.count("*").alias(f"{name}_urls"), F.sum("label").alias(f"{name}_blocked")
         suffixes[name] = broadcast_if_small(examples.groupBy(suffix.alias(name)).agg(*counts))
-    sample = examples.distinct().orderBy(F.xxhash64(F.lit(seed), "url", "label")).limit(max_examples)
+    shuffled = examples.distinct().orderBy(F.xxhash64(F.lit(seed), "url", "label"))
+    sample = shuffled.limit(max_examples)
     training = UrlModel(None, suffixes, block_share).with_features(sample).drop("url")
     booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=64, seed=seed)
     return UrlModel(booster.fit(materialize(training)), suffixes, block_share)

@@ -53,8 +53,8 @@ def write_archives(
 ) -> None:
     """Write one record per row of ``page_id``, ``url`` and ``html`` into a new folder.
 
-    Among equal payloads of at least ``min_revisit_bytes``, the page with the largest id is stored as
-    a response and the others as revisits of it. An archive is closed after ``archive_bytes`` of
+    Among equal payloads of at least ``min_revisit_bytes``, the page with the largest id is stored
+    as a response and the others as revisits of it. An archive is closed after ``archive_bytes`` of
     records.
 
     A null ``html`` is an empty payload, a null ``url`` is ``about:blank`` and a null id is the

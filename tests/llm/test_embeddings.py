@@ -32,12 +32,14 @@ def vectors() -> np.ndarray:
 
 def true_links(vectors: np.ndarray) -> dict[int, set[int]]:
     units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
-    return {n: set(np.flatnonzero(units @ unit >= 0.95).tolist()) - {n} for n, unit in enumerate(units)}
+    is_link = units @ units.T >= 0.95
+    return {n: set(np.flatnonzero(row).tolist()) - {n} for n, row in enumerate(is_link)}
 
 
 def test_a_full_audit_drives_the_search_to_every_link(spark, monkeypatch, vectors):
     monkeypatch.setattr(embeddings, "BLOCK_VECTORS", 90)
-    result = near_duplicate_vectors(table(spark, enumerate(vectors.tolist())), Descent(target_recall=1))
+    rows = table(spark, enumerate(vectors.tolist()))
+    result = near_duplicate_vectors(rows, Descent(target_recall=1))
     links = true_links(vectors)
     roots = smallest_reachable(links)
     assert max(map(len, links.values())) >= 200

@@ -26,7 +26,8 @@ def test_estimates_are_unbiased_and_close(spark, layout, words):
     originals = [prose(chance, words) for _ in range(200)]
     pairs = [(text, mutated(chance, text, chance.randint(1, words // 10))) for text in originals]
     sets = [[shingles_of(text, layout.shingle_words) for text in pair] for pair in pairs]
-    errors = np.subtract(estimates(spark, layout, pairs), [len(a & b) / len(a | b) for a, b in sets])
+    exact = [len(one & other) / len(one | other) for one, other in sets]
+    errors = np.subtract(estimates(spark, layout, pairs), exact)
     assert abs(errors.mean()) < 0.01 and errors.std() < 0.045
 
 
@@ -40,7 +41,7 @@ def test_equal_texts_are_alike_wherever_they_lie(spark):
     pairs = [*zip(ODD_TEXTS, ODD_TEXTS), (None, " "), ("One  two", "one\ntwo")]
     assert set(estimates(spark, MinHash(), pairs)) == {1.0}
     docs = documents(spark, enumerate(ODD_TEXTS * 3)).withColumn("fingerprint", F.col("doc_id"))
-    found = with_fingerprints(docs.repartition(5)).select("text", "fingerprint").distinct().collect()
+    found = with_fingerprints(docs.repartition(5)).drop("doc_id").distinct().collect()
     assert [len(row.fingerprint) for row in found] == [256] * len(ODD_TEXTS)
 
 

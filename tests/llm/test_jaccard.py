@@ -56,9 +56,10 @@ def all_pairs(texts: dict, width: int, threshold: Fraction) -> dict[int, tuple]:
 
 
 @pytest.mark.parametrize(
-    ("width", "threshold", "block_sets"), [(3, "0.9", 2048), (5, "0.8", 7), (2, "0.3", 30), (1, "1", 9)]
+    ("width", "threshold", "block_sets"),
+    [(3, "0.9", 2048), (5, "0.8", 7), (2, "0.3", 30), (1, "1", 9)],
 )
-def test_the_join_equals_a_comparison_of_all_pairs(spark, monkeypatch, width, threshold, block_sets):
+def test_the_join_equals_comparing_all_pairs(spark, monkeypatch, width, threshold, block_sets):
     monkeypatch.setattr(jaccard, "BLOCK_SETS", block_sets)
     texts = families()
     result = jaccard.jaccard_join(documents(spark, texts.items()), width, float(threshold))

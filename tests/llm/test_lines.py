@@ -19,7 +19,8 @@ def delete_plainly(texts: list[str | None], min_lines: int, min_words: int) -> l
         for start in range(len(filled)):
             for end in range(start + 1, len(filled) + 1):
                 run = tuple(every[number].strip() for number in filled[start:end])
-                if run in seen and (len(run) >= min_lines or len(b" ".join(run).split()) >= min_words):
+                is_long = len(run) >= min_lines or len(b" ".join(run).split()) >= min_words
+                if is_long and run in seen:
                     deleted.update(range(filled[start], [*filled, len(every)][end]))
                 seen.add(run)
         kept = b"\n".join(line for number, line in enumerate(every) if number not in deleted)
@@ -34,7 +35,8 @@ def test_exactly_the_runs_seen_before_are_deleted(spark, min_lines, min_words):
     stock += ["", " ", "menu", " menu\r"] * 6
     texts = ["\n".join(chance.choices(stock, k=chance.randint(1, 25))) for _ in range(150)]
     texts += [f"new {n}\n{texts[n]}\nend {n}" for n in range(30)] + ODD_TEXTS * 2 + ["again\n" * 40]
-    found = by_id(lines.delete_repeated_runs(documents(spark, enumerate(texts)), min_lines, min_words))
+    docs = documents(spark, enumerate(texts))
+    found = by_id(lines.delete_repeated_runs(docs, min_lines, min_words))
     assert [found[n].text for n in range(len(texts))] == delete_plainly(texts, min_lines, min_words)
 
 

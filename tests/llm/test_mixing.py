@@ -54,7 +54,7 @@ def test_the_last_fraction_of_a_source_is_rounded_without_bias(spark):
 
 
 def test_odd_rows_are_planned_and_repeated_with_their_columns(spark):
-    rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", "z"), (2, "a", None), (3, "b", "unweighed")]
+    rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", "z"), (2, "a", None), (3, "b", "w")]
     docs = spark.createDataFrame([*rows, (4, "c", "")], "doc_id long, source string, text string")
     docs = docs.withColumns({name: F.lit(name) for name in ("size", "copies", "unit", "row")})
     plan = mixing.plan_mix(docs, weighing(spark, a=1.0, c=1.0, absent=9.0), scale=5)

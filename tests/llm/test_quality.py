@@ -28,7 +28,8 @@ def rated_texts(seed: int, count: int) -> list[tuple[int, str, int]]:
             words[::15] = chance.choices(["grump,", "Snarl", "oaf."], k=len(words[::15]))
         return " ".join(words)
 
-    return [(n, text(grade), grade) for n, grade in enumerate(chance.choices([1, 2, 5, 5], k=count))]
+    grades = chance.choices([1, 2, 5, 5], k=count)
+    return [(number, text(grade), grade) for number, grade in enumerate(grades)]
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +66,7 @@ def test_odd_texts_are_graded_row_by_row(spark, model):
     docs = documents(spark, [(None, text) for text in ODD_TEXTS * 2])
     docs = docs.withColumns({"kept": F.lit("replaced"), "expected_grade": F.lit("replaced")})
     grades = [row.expected_grade for row in quality.grade_documents(docs, model, 5).collect()]
-    assert grades == grades[: len(ODD_TEXTS)] * 2 and grades[0] == grades[1]
+    assert grades == grades[: len(ODD_TEXTS)] * 2 and grades[:3] == [1, 1, 1]
     assert all(1 <= grade <= 5 for grade in grades)
     assert quality.grade_documents(documents(spark, []), model, 5).collect() == []
 

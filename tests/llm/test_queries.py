@@ -31,7 +31,8 @@ def sha256(text: str) -> str:
 
 def write_corpus(spark, folder, **tables) -> str:
     for name, schema in TABLES.items():
-        spark.createDataFrame(tables.get(name, []), schema).write.parquet(f"{folder}/{name}.parquet")
+        rows = spark.createDataFrame(tables.get(name, []), schema)
+        rows.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -78,12 +79,14 @@ def test_secrets_are_listed_for_every_document(spark, corpus, texts):
 def test_the_other_reports_find_what_was_planted(spark, corpus, texts):
     components = queries.near_duplicate_components(spark, corpus).where("doc_id != component_id")
     assert {row.doc_id: row.component_id for row in components.collect()} == {COPY: 0, NEAR_COPY: 1}
-    assert by_id(queries.deduplicated_lines(spark, corpus).where("n_deleted > 0")).keys() == {COPY, QUOTING}
+    shortened = queries.deduplicated_lines(spark, corpus).where("n_deleted > 0")
+    assert by_id(shortened).keys() == {COPY, QUOTING}
     rejected = by_id(queries.quality_grades(spark, corpus).where("NOT kept")).keys()
     assert rejected - {NO_TEXT} == set(range(JUNK, JUNK + 20))
     assert by_id(queries.source_mix(spark, corpus)).keys() == texts.keys()
     records = queries.archived_pages(spark, corpus).drop("payload_digest").collect()
-    assert sorted(records) == [(1, 0, "revisit", 2), (2, 0, "response", None), (3, 2, "response", None)]
+    responses = [(2, 0, "response", None), (3, 2, "response", None)]
+    assert sorted(records) == [(1, 0, "revisit", 2), *responses]
     vectors = sorted(row[:3] for row in queries.embedding_components(spark, corpus).collect())
     assert vectors == [(1, 1, 1), (2, 2, 1), (3, 1, 1), (4, 0, 4)]
 
@@ -96,7 +99,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, corpus, texts, tokenizer
         result = stage(spark, docs, corpus)
         outputs.append(result.collect())
         docs = spark.createDataFrame(outputs[-1], result.schema)
-    clean, shortened, distinct, mixed, encoded = (Counter(r.doc_id for r in rows) for rows in outputs)
+    counts = (Counter(row.doc_id for row in rows) for rows in outputs)
+    clean, shortened, distinct, mixed, encoded = counts
 
     assert texts.keys() - clean.keys() - {NO_TEXT} == set(range(JUNK, JUNK + 20))
     assert clean - shortened == {COPY: 1}

@@ -55,9 +55,10 @@ def test_the_longest_fitting_rule_decides(spark, model):
         ("shop.test/en/", "", "", None),
         (None, "", "", None),
     ] * 2
-    pages = spark.createDataFrame([(n, case[0]) for n, case in enumerate(cases)], "n int, url string")
+    pages = spark.createDataFrame([(n, case[0]) for n, case in enumerate(cases)], ["n", "url"])
     pages = pages.withColumns({name: F.lit(name) for name in ("host", "features", "row")})
-    for row, case in zip(urls.judge_urls(pages, RULES, model).sort("n").collect(), cases, strict=True):
+    judged = urls.judge_urls(pages, RULES, model).sort("n").collect()
+    for row, case in zip(judged, cases, strict=True):
         by_model = "block" if row.block_probability >= 0.5 else "allow"
         assert (row.url, row.host, row.path, row.rule) == case
         assert row.verdict == RULES.get(row.rule, by_model) and row.features == "features"
@@ -65,7 +66,8 @@ def test_the_longest_fitting_rule_decides(spark, model):
 
 def test_the_features_of_one_url(spark, model):
     row = model.with_features(spark.createDataFrame([("x://aa-1/b/c?d&e",)], "url string")).first()
-    lengths, digits, entropies, counts = [16, 4, 4, 4], [1 / 16, 1 / 4], [3.375, 1.5], [2, 2, 1, 1, 0]
+    lengths, counts = [16, 4, 4, 4], [2, 2, 1, 1, 0]
+    digits, entropies = [1 / 16, 1 / 4], [3.375, 1.5]
     assert list(row.features[:13]) == pytest.approx([*lengths, *digits, *entropies, *counts])
 
 

@@ -64,11 +64,12 @@ def test_any_record_can_be_read_alone_with_the_leading_dictionary(spark, tmp_pat
     assert record.startswith(b"WARC/1.1\r\n") and record.endswith(row.payload + b"\r\n\r\n")
     assert b"WARC-Date: 2025-01-02T00:00:00Z\r\n" in record
     assert len(content) - row.offset < len(zstandard.compress(record)) / 2
-    assert reader.stream_reader(io.BytesIO(content), read_across_frames=True).read().endswith(record)
+    whole = reader.stream_reader(io.BytesIO(content), read_across_frames=True)
+    assert whole.read().endswith(record)
 
 
 def test_odd_ids_and_urls_cannot_break_a_header(spark, tmp_path):
-    rows = [(None, None, "a"), (1, "http://é.test/\r\nPage-ID: 9", "a"), (2, "u", "b"), (2, "u", "b")]
+    rows = [(None, None, "a"), (1, "http://é.test/\r\nPage-ID: 9", "a"), *[(2, "u", "b")] * 2]
     found = round_trip(spark, tmp_path, rows).orderBy("page_id").collect()
     assert [row[:4] for row in found] == [
         (None, "about:blank", "revisit", 1),

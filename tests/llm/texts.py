@@ -26,7 +26,8 @@ ODD_TEXTS = [
 
 
 def prose(chance: random.Random, words: int) -> str:
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    spelled = (chance.choices(SYLLABLES, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def mutated(chance: random.Random, text: str, changes: int) -> str:

@@ -65,8 +65,9 @@ def collect(settings: Namespace) -> None:
     messages, pace = _feed(lake, settings), _pace(settings)
     # Messages are seen only once per batch, so the feed may seem quiet for that long too.
     watchdog = collector_log.Watchdog(settings.flush_seconds + settings.silence_seconds)
-    landing = settings.flush_seconds, settings.source_system, watchdog.note, settings.silence_seconds
-    _serve(ingest.collect(lake, messages, pace, *landing), every_second=watchdog.check)
+    landing = settings.flush_seconds, settings.source_system
+    stream = ingest.collect(lake, messages, pace, *landing, watchdog.note, settings.silence_seconds)
+    _serve(stream, every_second=watchdog.check)
 
 
 def convert(settings: Namespace) -> None:

@@ -66,7 +66,7 @@ def quote_long_numbers(text: Column, keys: str) -> Column:
 
 
 def shield_numbers(text: Column, tag: str) -> Column:
-    """Turn the numbers of a JSON text into strings that start with ``tag``, if a variant would round.
+    """Turn a JSON text's numbers into strings that start with ``tag``, if a variant would round.
 
     A variant holds a number exactly only if it has no exponent and at most 38 digits.
     """

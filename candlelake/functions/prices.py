@@ -36,7 +36,7 @@ def is_off_step(price: Column, step: Column) -> Column:
 def product_exceeds(a: Column, b: Column, c: Column, d: Column) -> Column:
     """Whether ``a * b > c * d``, exactly, although no decimal may hold the products.
 
-    All are whole numbers: ``a`` and ``c`` of up to 26 digits, ``b`` and ``d`` positive with up to 20.
+    All are whole: ``a`` and ``c`` have up to 26 digits, ``b`` and ``d`` are positive with up to 20.
     """
     half, widest = 10**10, "decimal(38,0)"
 

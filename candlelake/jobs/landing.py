@@ -53,7 +53,8 @@ def land_messages(
             log.warning("Filing %d messages as unknown: their symbol is too long", too_long)
         if flush.landed:
             log.info("Landing %d messages in %s", flush.landed, lake.raw.path)
-            filed = _in_files(lines, name or uuid.uuid4().hex, sizes if landed > FILE_LINES else None)
+            known_sizes = sizes if landed > FILE_LINES else None
+            filed = _in_files(lines, name or uuid.uuid4().hex, known_sizes)
             writes.append(partial(write_files, filed, lake.raw))
         if flush.rejected:
             log.warning("Setting aside %d messages that are not JSON", flush.rejected)

@@ -79,7 +79,7 @@ def rebuild_late_partitions(lake: Lake, lines: DataFrame, since: date | None = N
 
 def _compare(seen: DataFrame, stored: DataFrame, cutoff_ms: int | None) -> DataFrame:
     """Count a partition's rows, but for a closed candle before the cutoff compare the final one."""
-    is_old = F.lit(False) if cutoff_ms is None else present(*CANDLE_KEY) & (F.col(START) < cutoff_ms)
+    is_old = present(*CANDLE_KEY) & (F.col(START) < F.lit(cutoff_ms))
     candle = F.struct(*(F.when(is_old, F.col(name)).alias(name) for name in ("interval", START)))
     final = F.max(F.when(is_old & F.col("is_closed"), F.struct(*UPDATE_RANK)))
 

@@ -2,9 +2,9 @@
 
 The leading eigenvectors are found by a restarted block Krylov method, which needs the covariance C
 only as a product with some vectors V. With the returns X of symbols by buckets, that product is
-X(XᵀV) less a correction for the means. C itself is never formed, so a pass is linear in the returns.
-Returns and vectors stay on the executors, cut by symbol and week; each pass brings back only the
-inner products of the vectors, a matrix of fixed size.
+X(XᵀV) less a correction for the means. C itself is never formed, so a pass is linear in the
+returns. Returns and vectors stay on the executors, cut by symbol and week; each pass brings back
+only the inner products of the vectors, a matrix of fixed size.
 """
 
 from __future__ import annotations

@@ -76,13 +76,15 @@ class RegimeModel:
         moves = np.exp(joint - joint.max(axis=(1, 2), keepdims=True))
         moves /= moves.sum(axis=(1, 2), keepdims=True)
         states, squares = moves.sum(axis=1), sizes[is_step][:, None] ** 2
-        tempered = squares * (DEGREES_OF_FREEDOM + 1) / (DEGREES_OF_FREEDOM + squares / self.variances)
+        trust = (DEGREES_OF_FREEDOM + 1) / (DEGREES_OF_FREEDOM + squares / self.variances)
+        tempered = trust * squares
         sums = (part.sum(axis=0).ravel() for part in (states, states * tempered, moves))
         return np.concatenate([[np.logaddexp(*before[-1].T).sum()], *sums])
 
     def likeliest_states(self, blocks: pd.DataFrame) -> np.ndarray:
         """Per step and block, the state that the best path through the whole series is in."""
-        before, after = _sweep(self.steps(_matrix(blocks["size"])), *_borders_of(blocks), np.maximum)
+        steps = self.steps(_matrix(blocks["size"]))
+        before, after = _sweep(steps, *_borders_of(blocks), np.maximum)
         return (before + after)[1:].argmax(axis=2).astype(np.int32)
 
 
@@ -180,7 +182,8 @@ def _with_borders(stretches: DataFrame, model: RegimeModel, combine: Combine) ->
 
     sizes = stretches.select("symbol", BLOCK, "size")
     series = sizes.mapInPandas(summarize, f"{_BLOCK_KEY}, summary array<double>").groupBy("symbol")
-    borders = series.applyInPandas(chain, f"{_BLOCK_KEY}, before array<double>, after array<double>")
+    schema = f"{_BLOCK_KEY}, before array<double>, after array<double>"
+    borders = series.applyInPandas(chain, schema)
     return stretches.join(borders, ["symbol", BLOCK])
 
 

@@ -19,8 +19,8 @@ def crossover_trades(
 ) -> DataFrame:
     """Hold a symbol while its last ``fast`` closes average more than its last ``slow`` ones.
 
-    Every order is filled at the open of the next candle. A position still held at the end is sold at
-    the last close and marked ``is_forced``. ``equity`` compounds a symbol's trades, net of fees.
+    Every order is filled at the open of the next candle. A position still held at the end is sold
+    at the last close and marked ``is_forced``. ``equity`` compounds a symbol's trades, net of fees.
     """
     if not 0 < fast < slow:
         raise ValueError("The fast mean must be shorter than the slow one")

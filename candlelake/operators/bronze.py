@@ -122,7 +122,7 @@ def converted(lines: DataFrame) -> DataFrame:
 
 
 def rejected(lines: DataFrame) -> DataFrame:
-    """The lines that fit no partition, with their raw folder and the reason. Two keys are parsed."""
+    """The lines that fit no partition, with their raw folder and why. Only two keys are parsed."""
     symbol = F.col("route.symbol")
     reason = first_true(
         {

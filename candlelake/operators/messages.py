@@ -85,8 +85,9 @@ def wrap(
     """Add each message's envelope ``line`` and the ``symbol``, ``date`` and ``hour`` of its folder.
 
     The message goes into the line as it came, apart from white space between tokens. The line is
-    null if the message is not JSON. The folder's time is ``flushed_at``, that of the next flush after
-    the message. A symbol that is absent, or ``is_too_long`` for a folder, is filed as unknown.
+    null if the message is not JSON. The folder's time is ``flushed_at``, that of the next flush
+    after the message. A symbol that is absent, or ``is_too_long`` for a folder, is filed as
+    unknown.
     """
     head = F.to_json(
         F.struct(

@@ -107,7 +107,8 @@ def duplicate_deliveries(updates: DataFrame) -> DataFrame:
         (F.min("close") != F.max("close")).alias("has_conflict"),
     )
     is_delivery, is_content, is_candle = (F.col("depth") == depth for depth in range(3))
-    row_count, is_candle = F.sum(F.when(is_delivery, F.col("rows"))), is_candle & present(*CANDLE_KEY)
+    is_candle &= present(*CANDLE_KEY)
+    row_count = F.sum(F.when(is_delivery, F.col("rows")))
     return groups.groupBy("stream").agg(
         row_count.alias("row_count"),
         (row_count - F.count_if(is_delivery)).alias("copy_count"),

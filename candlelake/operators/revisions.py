@@ -48,7 +48,7 @@ def absorb(stored: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def add_downloads(stored: DataFrame, downloaded: DataFrame) -> DataFrame:
-    """Stored winners and new ``unrevised`` candles. These replace older downloads, but no revision."""
+    """Stored winners and new ``unrevised`` candles, which replace downloads but no revision."""
     rows = stored.withColumn("is_new", F.lit(False))
     rows = rows.unionByName(downloaded.withColumn("is_new", F.lit(True)))
     return best_per_key(rows, MINUTE_KEY, (*REVISION_RANK, "is_new")).drop("is_new")

@@ -114,7 +114,8 @@ REQUESTED_REPROCESSING_SQL = f"""
         SELECT symbol, date, hour, count(*) AS new_rows FROM ({PLACED_LINES_SQL})
         WHERE lag_hours BETWEEN 0 AND 3 GROUP BY ALL
     ), earlier AS (
-        SELECT symbol, date, hour, count(*) AS old_rows FROM ({BRONZE_PARQUET_SINK_SQL}) GROUP BY ALL
+        SELECT symbol, date, hour, count(*) AS old_rows
+        FROM ({BRONZE_PARQUET_SINK_SQL}) GROUP BY ALL
     )
     SELECT symbol, date, hour, request_count, coalesce(found, 'missing') AS folder_status,
         new_rows IS NOT NULL AS was_written, coalesce(new_rows, old_rows, 0) AS row_count

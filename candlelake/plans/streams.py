@@ -92,7 +92,7 @@ def stream_collector_log(
     flush_seconds: int = FLUSH_SECONDS,
     silence_seconds: int = SILENCE_SECONDS,
 ) -> DataFrame:
-    """The collector's own log: each flush with the name of its files, and each silence of a feed."""
+    """The collector's own log: each flush with its files' name, and each silence of a feed."""
     job = partial(ingest.collect, flush_seconds=flush_seconds, silence_seconds=silence_seconds)
     return collector_log.read_log(_replay_feed(spark, data_dir, job))
 

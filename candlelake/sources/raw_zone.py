@@ -60,7 +60,7 @@ def scan_hours(
 
 def _gaps(hours: HourRange, starts: list[datetime]) -> list[HourRange]:
     neighbours = pairwise([hours.start - HOUR, *sorted(starts), hours.end])
-    return [HourRange(before + HOUR, after) for before, after in neighbours if after - before > HOUR]
+    return [HourRange(last + HOUR, start) for last, start in neighbours if start - last > HOUR]
 
 
 def folder_time() -> Column:

@@ -126,7 +126,8 @@ class Table:
             else:
                 listed = self._storage.children_of_all(["/".join([self.path, *at]) for at in found])
             below = ((*at, name) for at, names in zip(found, listed) for name in names)
-            found = [at for at in below if at[-1].startswith(f"{column}=") and is_wanted(at[skipped:])]
+            folders = (at for at in below if at[-1].startswith(f"{column}="))
+            found = [at for at in folders if is_wanted(at[skipped:])]
         return ["/".join(names) for names in found]
 
     def append(self, rows: DataFrame, name: str | None = None) -> None:

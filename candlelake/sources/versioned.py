@@ -14,7 +14,7 @@ from candlelake.sources.storage import Storage
 
 
 class VersionedTable:
-    """Each version holds the rows that it added. What they mean for earlier ones is up to readers."""
+    """A version holds the rows that it added. What they mean for earlier ones is up to readers."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self.spark, self.path, self.schema = spark, path, schema

@@ -1,4 +1,4 @@
-"""What the collector tells about itself: the flushes that it landed and the feeds that fell silent."""
+"""The collector's own log: the flushes that it landed and the feeds that fell silent."""
 
 from __future__ import annotations
 
@@ -66,7 +66,7 @@ def record_silences(lake: Lake, messages: DataFrame, name: str, silence_seconds:
         new = warnings.join(lake.silences.read(days), list(lake.silences.key), "left_anti")
         newest = new.select("stream", F.col("session_end").cast("string").alias("since"))
         for stream, since in newest.orderBy(F.desc("since")).take(NAMED_WARNINGS):
-            log.warning("%s was silent for over %d seconds after %s", stream, silence_seconds, since)
+            log.warning("%s was silent for over %d s after %s", stream, silence_seconds, since)
         lake.silences.replace_partitions(warnings, covering=days)
 
 

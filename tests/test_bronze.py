@@ -117,7 +117,8 @@ def test_every_line_is_accepted_or_rejected_with_its_raw_folder(spark):
 def test_a_long_number_is_exact_after_any_white_space(spark):
     gaps = [" " * count for count in (0, 16, 17, 5000)]
     lines = [f'{{"payload":{{"k":{{"v"{gap}:{gap}123456789012.12345678}}}}}}' for gap in gaps]
-    assert {row["base_volume"] for row in _convert(spark, lines)} == {Decimal("123456789012.12345678")}
+    volumes = {row["base_volume"] for row in _convert(spark, lines)}
+    assert volumes == {Decimal("123456789012.12345678")}
 
 
 def test_a_scanned_payload_keeps_the_value_of_every_number(spark):
@@ -133,4 +134,5 @@ def test_a_scanned_payload_keeps_the_value_of_every_number(spark):
     ]
     found = envelope_table(frame(spark, RAW_LINE, rows)).orderBy("hour").collect()
     assert [row.is_corrupt for row in found] == [text not in valid for text in payloads]
-    assert [(row.stream, exact(row.payload)) for row in found[:3]] == [("7", exact(t)) for t in valid]
+    assert [exact(row.payload) for row in found[:3]] == list(map(exact, valid))
+    assert {row.stream for row in found[:3]} == {"7"}

@@ -132,17 +132,20 @@ def test_a_symbol_needs_a_folder_or_a_line(lake):
 def test_a_run_for_one_symbol_does_not_finish_the_hour_for_all(lake):
     store_raw(lake, candle_file(5, [0], "A"), candle_file(5, [0], "B"))
     hourly.run_hour(lake, hours(0, 1), ["A"])
-    pending = [hourly.pending_hours(lake, hours(0, 1), wanted) for wanted in (["A"], ["A", "B"], [])]
+    pending = [hourly.pending_hours(lake, hours(0, 1), list(wanted)) for wanted in ("A", "AB", "")]
     assert list(map(len, pending)) == [0, 1, 1]
 
 
 def test_overlapping_requests_are_carried_out_once_and_bad_ones_recorded(spark, lake):
     def request(number: int, symbol: str, start: str, end: str) -> dict:
-        return dict(zip(RUN_REQUEST.names, (number, symbol, "2025-04-01", start, "2025-04-01", end)))
+        settings = "2025-04-01", start, "2025-04-01", end
+        return dict(zip(RUN_REQUEST.names, (number, symbol, *settings)))
 
     lake.bronze.append(frame(spark, BRONZE, [update(0), update(60), update(0, symbol="B")]))
-    untouched = {path for path in data_files(lake.bronze.path) if "AAA/date=2025-04-01/hour=00" not in path}
-    store_raw(lake, candle_file(5, [0]), filed_under("B", candle_file(200, [1])), candle_file(250, [2]))
+    requested = "symbol=AAA/date=2025-04-01/hour=00"
+    untouched = {path for path in data_files(lake.bronze.path) if requested not in path}
+    late, too_late = filed_under("B", candle_file(200, [1])), candle_file(250, [2])
+    store_raw(lake, candle_file(5, [0]), late, too_late)
     wishes = [("AAA", "0", "1"), ("AAA", "0", "2"), ("AAA", "2", "1"), ("C", "0", "1")]
     requests = [request(number, *wish) for number, wish in enumerate(wishes)]
     report = reprocess(lake, frame(spark, RUN_REQUEST, requests))

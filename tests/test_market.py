@@ -36,7 +36,8 @@ def listing(*symbols: str) -> list[dict]:
 
 
 def test_a_triangle_counts_only_minutes_in_which_all_three_traded(run):
-    archive = [candle(n, 10, "A/QUNO") for n in (0, 0, 1, 2)] + [candle(n, 2, "B/QUNO") for n in (0, 1)]
+    archive = [candle(n, 10, "A/QUNO") for n in (0, 0, 1, 2)]
+    archive += [candle(n, 2, "B/QUNO") for n in (0, 1)]
     archive += [candle(0, 5, "A/B"), candle(1, 6, "A/B"), candle(2, 9, "A/B")]
     archive.append(candle(2, 2, "B/QUNO", trade_count=0))
     instruments = listing("A/QUNO", "B/QUNO", "A/B")
@@ -59,7 +60,8 @@ def test_turnover_takes_the_last_known_price_and_rate(run):
 def test_turnover_rolls_up_within_a_quote_asset(run):
     archive = [candle(0, 1, "A/Q"), candle(0, 1, "A/Q"), candle(0, 1, "B/Q", quote_volume=60)]
     archive += [candle(DAY, 1, "A/Q"), candle(0, 1, "UNLISTED")]
-    assert run(market.turnover_rollup, candle_archive=archive, instruments=listing("A/Q", "B/Q")) == [
+    instruments = listing("A/Q", "B/Q")
+    assert run(market.turnover_rollup, candle_archive=archive, instruments=instruments) == [
         ("asset", "Q", "ALL", "ALL", 100, 9, 2, None),
         ("day", "Q", "2025-04-01", "ALL", 80, 6, 2, 0.8),
         ("day", "Q", "2025-04-02", "ALL", 20, 3, 1, 0.2),

@@ -197,7 +197,8 @@ def test_regimes_of_a_sparse_symbol_equal_a_decode_of_the_whole_series(spark):
     returns[10] = 0.05
     # Each return is alone in its block, hours from the next.
     closes = np.round(100 * np.exp(returns), 8)
-    rows = [candle(500 * n + m, price) for n, c in enumerate(closes) for m, price in enumerate((100, c))]
+    rows = [candle(500 * n, 100) for n in range(len(closes))]
+    rows += [candle(500 * n + 1, close) for n, close in enumerate(closes)]
     model = regimes.RegimeModel(np.array([0.2, 2.0]), np.array([[0.97, 0.03], [0.04, 0.96]]))
     sizes = np.abs(np.log(closes / 100))
 

@@ -116,11 +116,12 @@ def test_a_symbol_too_long_for_a_folder_stops_nothing(spark, lake, deliver, capl
     assert values(rejected_lines(lake), "reason") == ["long_symbol"]
 
 
-def test_a_silence_is_logged_while_it_lasts_and_withdrawn_if_disproved(spark, lake, deliver, caplog):
+def test_a_silence_is_logged_at_once_and_withdrawn_if_disproved(spark, lake, deliver, caplog):
     def silences_after(stream: str, *seconds: float) -> list[tuple]:
         messages = feed(spark, ["{}"] * len(seconds), seconds).replace("feed", stream)
         deliver(ingest.collect, messages, silence_seconds=90)
-        return values(collector_log.read_log(lake).where("event = 'silence'"), "subject", "logged_at")
+        silences = collector_log.read_log(lake).where("event = 'silence'")
+        return values(silences, "subject", "logged_at")
 
     assert silences_after("quiet", -30) == []
     assert silences_after("busy", 3 * 86_400) == [("quiet", at(0, 60))]

@@ -136,7 +136,7 @@ def screen(settings: Namespace) -> None:
 def load_archive(settings: Namespace) -> None:
     """Add downloaded minute history, with its hourly bars and bars of every chart width."""
     lake = _lake(settings)
-    revisions.load_archive(lake, _parquet(lake, settings.archive, schema.ARCHIVE))
+    revisions.load_archive(lake, _parquet(lake, settings.archive, schema.ARCHIVE), settings.buckets)
 
 
 def revise(settings: Namespace) -> None:

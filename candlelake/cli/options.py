@@ -19,6 +19,7 @@ from candlelake.operators.messages import FLUSH_SECONDS, SILENCE_SECONDS, SOURCE
 from candlelake.operators.raw_reports import RANGE_SETTINGS
 from candlelake.plans.catalog import all_queries
 from candlelake.sources.feed import FEED_FORMATS
+from candlelake.sources.table import SYMBOL_BUCKETS
 
 
 def parse(argv: Sequence[str] | None = None) -> Namespace:
@@ -84,7 +85,11 @@ def _add_layers(add: Callable[..., ArgumentParser]) -> None:
 
     add(commands.backfill, _lake, _fetched)
     add(commands.screen, _lake, _fetched, _optional_range)
-    add(commands.load_archive, _lake, _archive)
+
+    load = add(commands.load_archive, _lake, _archive)
+    load.add_argument(
+        "--buckets", type=_at_least(1), default=SYMBOL_BUCKETS, help="of symbols, for a new archive"
+    )
 
     revise = add(commands.revise, _lake, _archive)
     revise.add_argument("--revisions", required=True, type=_text, help="all revisions so far")

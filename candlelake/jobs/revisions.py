@@ -25,14 +25,17 @@ from candlelake.operators.revisions import (
 from candlelake.schema import ARCHIVE, REVISED, START
 from candlelake.session import cached
 from candlelake.sources.lake import BAR_KEY, Lake
-from candlelake.sources.table import Period
+from candlelake.sources.table import SYMBOL_BUCKETS, Period
 
 
-def load_archive(lake: Lake, archive: DataFrame) -> None:
+def load_archive(lake: Lake, archive: DataFrame, buckets: int = SYMBOL_BUCKETS) -> None:
     """Add a download to the stored archive, and rebuild from there the bars that it falls in.
 
-    Loading a history in parts therefore gives the same tables as loading it at once.
+    Loading a history in parts therefore gives the same tables as loading it at once. The first load
+    fixes the number of ``buckets``: the more there are, the less a revision rewrites.
     """
+    if not lake.archive.is_written() and not lake.archive.markers("buckets"):
+        lake.archive.set_marker("buckets", str(buckets))
     periods = store_archive(lake, archive)
     stored = standing(lake.archive.read(periods)).withColumn("bar_start", _bar_start())
     build_archive_bars(lake, stored.join(_bars_of(archive), list(BAR_KEY), "left_semi"))
@@ -66,7 +69,7 @@ def merge_revisions(lake: Lake, revisions: DataFrame) -> list[Period]:
     """Merge revisions into the stored archive, batch by batch. Returns the periods rewritten."""
     touched = set()
     for _, batch in revision_batches(revisions):
-        touched.update(lake.archive.merge(batch, absorb))
+        touched.update(lake.archive.amend(batch, absorb))
     return list(touched)
 
 

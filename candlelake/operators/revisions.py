@@ -43,7 +43,7 @@ def revise(candles: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def absorb(stored: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The ``winners`` among stored ones and new revisions. The stored ones are read once."""
+    """The ``winners`` among stored ones and new revisions."""
     return winners(stored.unionByName(revisions.select(*REVISED.names)))
 
 

@@ -30,8 +30,11 @@ from candlelake.sources.storage import Storage
 
 Period = Sequence[str]
 
-# Part of the stored layout: a table written with one number cannot be merged with another.
-SYMBOL_BUCKETS = 16
+# A table with a ``bucket`` partition has this many, unless its marker ``buckets`` says otherwise.
+SYMBOL_BUCKETS = 8
+
+# The partition value under which ``amend`` stages the rows that are about to change.
+_CHANGING = "changing"
 
 # Up to this many days are looked into directly, without listing all the days that are stored.
 _FEW_DAYS = 8
@@ -209,6 +212,28 @@ class Table:
             self._replace(self._writer(merged))
         return periods
 
+    def amend(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> list[Period]:
+        """A ``merge`` for sparse changes: ``combine`` gets only the stored rows with their keys.
+
+        All other rows of the touched partitions are read once and written once. They are staged in
+        their final layout, and moved in when the combined rows have replaced the partitions. If
+        this is cut off earlier, the next writer puts the old rows back, so it must be run again.
+        """
+        self.recover()
+        periods = self.periods_of(changes)
+        at_risk = self.partitions(periods)
+        keys = splittable(changes.select(*self.key, F.lit(_CHANGING).alias("aside")).distinct())
+        stored = self._with_period(self.read_partitions(at_risk)).join(keys, list(self.key), "left")
+        split = stored.withColumns({name: F.coalesce("aside", name) for name in self.partition_by})
+        with self._storage.scratch_folder(f"{self.path}/_progress/staged") as stage:
+            self._placed_writer(split).save(stage)
+            aside = "/".join(folder_name(name, _CHANGING) for name in self.partition_by)
+            self._plan(stage, covering=at_risk, aside=aside)
+            self._publish(stage, lambda rows: combine(rows, changes))
+        return periods
+
     def upsert(
         self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], name: str | None = None
     ) -> list[Period]:
@@ -245,7 +270,9 @@ class Table:
     def _period_values(self) -> dict[str, Column]:
         is_timestamp = self.schema[self.clock].dataType == TIMESTAMP
         values = date_and_hour(F.unix_millis(self.clock) if is_timestamp else self.clock)
-        values["bucket"] = F.pmod(F.hash("symbol"), F.lit(SYMBOL_BUCKETS)).cast(TEXT)
+        if "bucket" in self.partition_by:
+            buckets = max(map(int, self.markers("buckets")), default=SYMBOL_BUCKETS)
+            values["bucket"] = F.pmod(F.hash("symbol"), F.lit(buckets)).cast(TEXT)
         return {name: values[name] for name in self._period_columns}
 
     def _with_period(self, rows: DataFrame) -> DataFrame:
@@ -270,7 +297,10 @@ class Table:
         rows = reader.load(paths, basePath=self.path, lineSep="\n")
         return rows.select(*self.schema.names, *(["_metadata.file_name"] if with_file_name else []))
 
-    def _writer(
+    def _writer(self, rows: DataFrame, *options: object) -> DataFrameWriter:
+        return self._placed_writer(self._with_period(rows), *options)
+
+    def _placed_writer(
         self,
         rows: DataFrame,
         file_prefix: str = "part",
@@ -278,7 +308,7 @@ class Table:
         counter: Observation | None = None,
     ) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        rows = self._with_period(rows).select(*self._stored_schema.names)
+        rows = rows.select(*self._stored_schema.names)
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         if counter:
@@ -307,17 +337,28 @@ class Table:
         """
         with self._storage.scratch_folder(f"{self.path}/_progress/staged") as stage:
             rows.select(*self.schema.names).write.parquet(stage)
-            plan = json.dumps({"covering": covering, "name": name})
-            self._storage.write_atomically(f"{stage}/_pending", plan)
+            self._plan(stage, covering=covering, name=name)
             self._publish(stage)
 
-    def _publish(self, stage: str) -> None:
-        plan = json.loads(self._storage.read_text(f"{stage}/_pending"))
-        staged = self.spark.read.schema(self.schema).parquet(stage)
-        self._replace(self._writer(staged), plan["covering"])
-        if plan["name"]:
+    def _plan(self, stage: str, **plan: object) -> None:
+        self._storage.write_atomically(f"{stage}/_pending", json.dumps(plan))
+
+    def _publish(self, stage: str, change: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Replace partitions by the staged rows, or by those ``aside`` and the other files."""
+        storage = self._storage
+        plan = json.loads(storage.read_text(f"{stage}/_pending"))
+        if not storage.exists(f"{stage}/_replaced"):
+            source = f"{stage}/{plan.get('aside', '')}"
+            rows = self.spark.read.schema(self.schema).parquet(*filter(storage.exists, [source]))
+            self._replace(self._writer(change(rows) if change else rows), plan["covering"])
+            storage.write_text(f"{stage}/_replaced")
+        if "aside" in plan:
+            for partition in plan["covering"]:
+                for file in storage.children(f"{stage}/{partition}"):
+                    storage.move(f"{stage}/{partition}/{file}", f"{self.path}/{partition}/{file}")
+        if plan.get("name"):
             self.set_marker("merged", plan["name"])
-        self._storage.move(f"{stage}/_pending", f"{stage}/_done")
+        storage.move(f"{stage}/_pending", f"{stage}/_done")
 
     def _has_marker(self, kind: str, name: str) -> bool:
         return self._storage.exists(f"{self.path}/_progress/{kind}/{name}")

@@ -148,7 +148,7 @@ def test_upkeep_of_zones_outside_the_lake(spark, lake, command, tmp_path):
 def test_the_archive_is_loaded_and_revised(spark, lake, command, tmp_path):
     frame(spark, ARCHIVE, [candle(0, 1)]).write.parquet(f"{tmp_path}/archive")
     frame(spark, REVISION, [revision(0, 2, 1)]).write.parquet(f"{tmp_path}/revisions")
-    command(f"load-archive --archive {tmp_path}/archive")
+    command(f"load-archive --archive {tmp_path}/archive --buckets 1000")
     command(f"revise --archive {tmp_path}/archive --revisions {tmp_path}/revisions")
     assert values(lake.archive.read(), "close_price") == [2]
     assert values(lake.archive_bars.read(), "close_price") == [2]

@@ -125,6 +125,46 @@ def test_a_partition_lost_while_being_replaced_is_recovered(spark, table, monkey
     assert values(table.read(), "name") == ["a", "kept"]
 
 
+def _add_to(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return _add_up(stored.unionByName(changes))
+
+
+def test_amending_writes_only_the_changed_rows_a_second_time(spark, table):
+    table.replace_partitions(_counts(spark, ("a", 0, 1), ("kept", 0, 7), ("also", 60, 8)))
+    rivals = []
+
+    def note_and_add(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        rivals.append(values(stored, "name"))
+        return _add_to(stored, changes)
+
+    table.amend(_counts(spark, ("a", 0, 1), ("b", 60, 1)), note_and_add)
+    table.amend(_counts(spark, ("c", 120, 1)), note_and_add)
+    assert rivals == [["a"], []]
+    stored = dict(values(table.read(), "name", "total"))
+    assert stored == {"a": 2, "b": 1, "c": 1, "kept": 7, "also": 8}
+
+
+@pytest.mark.parametrize(
+    ("step", "target", "total"),
+    [("write_text", "_replaced", 1), ("move", "hour=01", 2), ("move", "_done", 2)],
+)
+def test_a_crashed_amendment_is_undone_or_finished(spark, table, monkeypatch, step, target, total):
+    table.replace_partitions(_counts(spark, ("a", 0, 1), ("kept", 0, 7), ("also", 60, 8)))
+    original = getattr(Storage, step)
+
+    def crash_at_target(storage: Storage, *arguments: str) -> None:
+        if any(f"/{target}" in argument for argument in arguments):
+            raise Crash
+        original(storage, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Storage, step, crash_at_target)
+        table.amend(_counts(spark, ("a", 0, 1), ("b", 60, 1)), _add_to)
+    table.recover()
+    added = [("b", 1)] * (total - 1)
+    assert values(table.read(), "name", "total") == [("a", total), ("also", 8), *added, ("kept", 7)]
+
+
 def test_a_partition_with_most_rows_is_written_by_several_tasks(spark, table):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")

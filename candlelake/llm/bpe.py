@@ -1,8 +1,9 @@
 """Encoding texts as byte-level BPE token ids, and decoding them again.
 
 The vocabulary is a JSON file in the format of the ``tokenizers`` library, whose results these
-operators reproduce. That library only normalizes and splits, as the file prescribes, and it sees
-each distinct word of a batch once. The merges run in :mod:`candlelake.llm.pair_index`.
+operators reproduce. A partition's texts are cut into chunks, and each distinct word among those is
+merged once, in :mod:`candlelake.llm.pair_index`. A chunk of Latin letters is a word as it stands.
+The library only normalizes and splits the other chunks, where its Unicode tables matter.
 Neither operator shuffles.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+import string
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -23,7 +25,7 @@ from tokenizers import Tokenizer
 
 from candlelake.llm.arrays import Ragged, slices
 from candlelake.llm.pair_index import Merges
-from candlelake.llm.shingles import SPACE, utf8
+from candlelake.llm.shingles import SPACE
 
 # One pair index covers this much of a partition's text, which bounds a task's memory.
 INDEX_BYTES = 8 * 2**20
@@ -39,6 +41,18 @@ BYTE_OF_LETTER = {chr(byte): byte for byte in PRINTABLE_BYTES} | {
 # The bytes that a white-space character can end in. U+3000 is the last such character.
 WHITE_SPACE_ENDINGS = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
 
+# No UTF-8 text holds this byte, so it tells an added token from a word that is spelled alike.
+ADDED = b"\xff"
+
+MARKS = ".,;:!?"
+ACCENTED = "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100)))).encode()
+LATIN_WORD = f"^ ?[A-Za-z{ACCENTED.decode()}]+$"
+
+# A tokenizer is accepted only if cutting into chunks leaves its ids for this text unchanged.
+PROBE = "The  élan's MixedCase,\n\n it's: 1234.5 ÀÞß! Why?not; a... b.\n" + "".join(
+    f" {chr(code)}x{chr(code)}" for code in range(0x100)
+)
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace ``text`` by ``token_ids``, without added special tokens, truncation or padding.
@@ -94,14 +108,16 @@ class Vocabulary:
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._merges = Merges([(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]])
 
-        # By code point: the id of a letter inside a word, and at its end.
-        self._letter_ids = np.zeros((2, ord(max(BYTE_OF_LETTER)) + 1), np.int32)
-        for letter in BYTE_OF_LETTER:
-            at_end = letter + (model["end_of_word_suffix"] or "")
-            self._letter_ids[:, ord(letter)] = ids[letter], ids[at_end]
+        sample = self._words(" Aa")[0]
+        self._keeps_space, self._keeps_case = sample.startswith(b" "), b"A" in sample
+
+        # The id of each byte inside a word, and at its end.
+        self._byte_ids = np.zeros((2, 256), np.int32)
+        for letter, byte in BYTE_OF_LETTER.items():
+            self._byte_ids[:, byte] = ids[letter], ids[letter + (model["end_of_word_suffix"] or "")]
 
         added = sorted((token["content"] for token in settings["added_tokens"]), key=len)[::-1]
-        self._added_numbers = {token: number for number, token in enumerate(added)}
+        self._added_words = pa.array([ADDED + token.encode() for token in added], pa.binary())
         self._added_ids = np.array([ids[token] for token in added], np.int32)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, added)) or '(?!)'})")
 
@@ -109,16 +125,22 @@ class Vocabulary:
         spellings: list[bytes | None] = [None] * (max(ids.values()) + 2)
         for token, number in ids.items():
             in_bytes = self._spells_bytes and all(letter in BYTE_OF_LETTER for letter in token)
-            spellings[number] = bytes(map(BYTE_OF_LETTER.get, token)) if in_bytes else token.encode()
+            spelling = map(BYTE_OF_LETTER.get, token) if in_bytes else token.encode()
+            spellings[number] = bytes(spelling)
         self._spellings = pa.array(spellings, pa.binary())
 
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        expected = tokenizer.encode(PROBE, add_special_tokens=False).ids
+        if next(self.encode(pa.array([PROBE]))).to_pylist() != [expected]:
+            raise ValueError("Unsupported tokenizer: it splits words in another way")
+
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """The token ids of the texts, in order, a few rows at a time."""
         for indexed in slices(texts, INDEX_BYTES):
             part = texts[indexed]
             chunks_by_text, chunks = _distinct_chunks(part)
-            words_by_chunk, words = self._distinct_words(chunks)
-            ids_by_chunk = words_by_chunk.expand(self._merges.apply(words))
+            ids_by_chunk = self._encode_chunks(chunks)
             for rows in slices(part):
                 some = chunks_by_text.take(np.arange(rows.start, rows.stop))
                 yield some.expand(ids_by_chunk).to_arrow()
@@ -138,52 +160,72 @@ class Vocabulary:
             else:
                 yield pc.binary_join(tokens, b" ").view(pa.string())
 
-    def _distinct_words(self, chunks: pa.Array) -> tuple[Ragged, Ragged]:
-        """The numbers of each chunk's words, and each word's letters as token ids.
-
-        The first numbers belong to the added tokens, which are words of one symbol.
-        """
-        numbers: dict[str, int] = {}
-        found, offsets, reserved = [], [0], len(self._added_ids)
-        normalize = self._normalizer.normalize_str if self._normalizer else str
-        for chunk in chunks.to_numpy(zero_copy_only=False):
-            for stretch in self._added_pattern.split(chunk):
-                if stretch in self._added_numbers:
-                    found.append(self._added_numbers[stretch])
-                    continue
-                for word, _ in self._splitter.pre_tokenize_str(normalize(stretch)):
-                    found.append(numbers.setdefault(word, reserved + len(numbers)))
-            offsets.append(len(found))
-
-        letters = np.frombuffer("".join(numbers).encode("utf-32-le"), "<u4")
-        lengths = np.fromiter(map(len, numbers), np.int64)
-        is_last = np.zeros(len(letters), np.uint8)
-        is_last[np.cumsum(lengths) - 1] = 1
-        words = Ragged.of_lengths(
-            np.concatenate([self._added_ids, self._letter_ids[is_last, letters]]),
-            np.concatenate([np.ones(reserved, np.int64), lengths]),
+    def _words(self, text: str) -> list[bytes]:
+        normalized = self._normalizer.normalize_str(text) if self._normalizer else text
+        words = self._splitter.pre_tokenize_str(normalized)
+        return [bytes(map(BYTE_OF_LETTER.get, word)) for word, _ in words]
+
+    def _split(self, chunks: pa.Array) -> pa.Array:
+        """Each chunk's words and added tokens."""
+
+        def split(chunk: str) -> Iterator[bytes]:
+            for place, stretch in enumerate(self._added_pattern.split(chunk)):
+                yield from [ADDED + stretch.encode()] if place % 2 else self._words(stretch)
+
+        is_latin = pc.match_substring_regex(chunks, LATIN_WORD).to_numpy(zero_copy_only=False)
+        latin = chunks.filter(is_latin)
+        latin = latin if self._keeps_case else pc.utf8_lower(latin)
+        latin = latin if self._keeps_space else pc.ascii_ltrim(latin, " ")
+        singles = pa.ListArray.from_arrays(np.arange(len(latin) + 1), latin.cast(pa.binary()))
+        others = [list(split(chunk)) for chunk in chunks.filter(~is_latin).to_pylist()]
+        both = pa.concat_arrays([singles, pa.array(others, singles.type)])
+        places = np.where(is_latin, np.cumsum(is_latin), len(latin) + np.cumsum(~is_latin))
+        return both.take(places - 1)
+
+    def _encode_chunks(self, chunks: pa.Array) -> Ragged:
+        """The token ids of each chunk."""
+        split, reserved = self._split(chunks), len(self._added_ids)
+        coded = pa.concat_arrays([self._added_words, split.values]).dictionary_encode()
+        words = _as_bytes(coded.dictionary[reserved:])
+        is_last = np.zeros(len(words.values), np.uint8)
+        is_last[words.offsets[1:] - 1] = 1
+        symbols = Ragged.of_lengths(
+            np.concatenate([self._added_ids, self._byte_ids[is_last, words.values]]),
+            np.concatenate([np.ones(reserved, np.int64), words.lengths]),
         )
-        return Ragged(np.array(found, np.int64), np.array(offsets)), words
+        by_chunk = Ragged(coded.indices.to_numpy()[reserved:], split.offsets.to_numpy())
+        return by_chunk.expand(self._merges.apply(symbols))
+
+
+def _as_bytes(texts: pa.Array) -> Ragged:
+    """Each text as a row of bytes. A null text is empty."""
+    filled = texts.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = filled.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(filled) + 1, 8 * filled.offset)
+    return Ragged(np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
 def _distinct_chunks(texts: pa.Array) -> tuple[Ragged, pa.Array]:
     """The numbers of each text's chunks, and the distinct chunks.
 
-    A text is cut wherever a space follows something other than white space. No token spans such a
-    cut, and no normalization looks across it.
+    A text is cut where a space follows anything but white space, and where a punctuation mark
+    follows a letter. No token spans such a cut, and no normalization looks across it.
     """
-    encoded = utf8(texts)
-    text_offsets = np.cumsum([0, *map(len, encoded)])
-    data = np.frombuffer(b"".join(encoded), np.uint8)
-    is_cut = np.zeros(len(data) + 1, bool)
-    ends_a_word = ~np.isin(np.arange(256), WHITE_SPACE_ENDINGS)
-    before_space = np.flatnonzero(data[1:] == SPACE)
-    is_cut[1:][before_space] = ends_a_word[data[before_space]]
-    is_cut[text_offsets] = True
+    cuts_between = np.zeros((256, 256), bool)
+    cuts_between[:, SPACE] = ~np.isin(np.arange(256), WHITE_SPACE_ENDINGS)
+    cuts_between[np.ix_(list(string.ascii_letters.encode()), list(MARKS.encode()))] = True
+
+    rows = _as_bytes(texts)
+    data, is_cut = rows.values, np.zeros(len(rows.values) + 1, bool)
+    before = np.flatnonzero(data[1:] <= ord(max(MARKS)))
+    is_accented = (data[before - 1] == ACCENTED[0]) & np.isin(data[before], list(ACCENTED[1::2]))
+    last_bytes = np.where(is_accented, ord("a"), data[before])
+    is_cut[before + 1] = cuts_between[last_bytes, data[before + 1]]
+    is_cut[rows.offsets] = True
     cuts = np.flatnonzero(is_cut)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     coded = chunks.dictionary_encode()
-    return Ragged(coded.indices.to_numpy(), np.searchsorted(cuts, text_offsets)), coded.dictionary
+    return Ragged(coded.indices.to_numpy(), np.searchsorted(cuts, rows.offsets)), coded.dictionary
 
 
 def _require_supported(settings: dict) -> None:

@@ -22,7 +22,7 @@ class Merges:
                 raise ValueError(f"Merge {rank} uses a token that a later merge makes")
         self.rules = np.array(rules, np.int64).reshape(-1, 3)
         pairs = self._pack(self.rules[:, 0], self.rules[:, 1])
-        self._ranks = np.argsort(pairs)
+        self._ranks = np.argsort(pairs).astype(np.min_scalar_type(len(rules)))
         self._pairs = np.append(pairs[self._ranks], np.iinfo(np.int64).max)
 
     @staticmethod
@@ -69,7 +69,8 @@ class _PairIndex:
         has_rule, ranks = self.merges.find(*pair)
         if not len(ranks):
             return
-        order = np.argsort(ranks)
+        # A stable sort leaves each list in the order of the text, which is kind to the cache.
+        order = np.argsort(ranks, kind="stable")
         starts, ranks = starts[has_rule][order], ranks[order]
         cuts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist(), len(ranks)]
         for rank, (begin, end) in zip(ranks[cuts[:-1]].tolist(), pairwise(cuts)):

@@ -20,6 +20,7 @@ from tests.llm.texts import ODD_TEXTS, documents, prose
 
 TRICKY = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", " ", "  ", "\n", " "]
 TRICKY += [" ", "　", "\x85", "\x1c", "́", "à", "aaaaa", "!!!", "123", "Σ", "İ", "漢"]
+TRICKY += ["Word", " ÀÞß", ".", ",", "?!", "×", "ª"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -79,9 +80,15 @@ def test_merges_out_of_order_are_refused():
         Merges([(1, 0, 2), (0, 0, 1)])
 
 
-def test_a_tokenizer_that_would_give_other_ids_is_refused(tokenizer_dir, tmp_path):
-    description = json.loads((tokenizer_dir / "byte_bpe_50k.json").read_text())
-    description["pre_tokenizer"]["add_prefix_space"] = True
-    (tmp_path / "spaced.json").write_text(json.dumps(description))
-    with pytest.raises(ValueError, match="prefix space"):
-        bpe.Vocabulary(tmp_path / "spaced.json")
+@pytest.mark.parametrize(
+    ("step", "change", "complaint"),
+    [(1, {"add_prefix_space": True}, "prefix space"), (0, {"pattern": {"Regex": ".."}}, "splits")],
+)
+def test_a_tokenizer_that_would_give_other_ids_is_refused(
+    tokenizer_dir, tmp_path, step, change, complaint
+):
+    description = json.loads((tokenizer_dir / "word_bpe_49k.json").read_text())
+    description["pre_tokenizer"]["pretokenizers"][step] |= change
+    (tmp_path / "changed.json").write_text(json.dumps(description))
+    with pytest.raises(ValueError, match=complaint):
+        bpe.Vocabulary(tmp_path / "changed.json")

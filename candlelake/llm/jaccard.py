@@ -7,11 +7,15 @@ only pairs that this bound lets through have their sorted arrays intersected.
 Tiling whole bands would take quadratic time, so a band is first divided by the pigeonhole
 principle: if the hash range is cut into parts, two sets that differ in ``d`` shingles agree on all
 but ``d`` parts. Only sets that agree on some part share a tile, which loses no link.
+
+A crowd of near copies would still be quadratic. So a large group is first compared only with a few
+scouts from its midst. After that, only members outside its main component can add a link that
+matters, and only they are compared with the rest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -24,7 +28,7 @@ from pyspark.sql import functions as F
 from candlelake.functions.barriers import splittable
 from candlelake.llm.arrays import Ragged, map_texts, scramble
 from candlelake.llm.shingles import shingle_sets
-from candlelake.llm.staging import staging
+from candlelake.llm.staging import Stage, staging
 from candlelake.llm.tiles import Tile, compare_in_tiles
 from candlelake.operators.graph import connected_components
 from candlelake.session import broadcast_if_small, materialize
@@ -33,21 +37,25 @@ from candlelake.session import broadcast_if_small, materialize
 BAND_MASK = 63
 
 # A block of a tile holds about this many sets at most, and fewer if they are large.
-BLOCK_SETS = 2048
+BLOCK_SETS = 1024
 BLOCK_SHINGLES = 2**20
+SCOUTS = 128
 
 SKETCH = "struct<n_shingles: long, digest: binary, keys: array<long>>"
 TILE_LINKS = "id long, root long, n_links long"
 
 
-def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = False
+) -> DataFrame:
     """Link all documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
     Words are cut at ASCII white space and have A-Z lower-cased. A text with fewer than
     ``shingle_words`` words is a single shingle. Shingles are compared by 64-bit hashes.
 
-    Returns one row per ``doc_id`` with ``n_shingles``, ``component_id`` (the smallest id that its
-    links reach) and ``n_links`` (the other documents linked to it directly).
+    Returns one row per ``doc_id`` with ``n_shingles`` and ``component_id``, the smallest id that
+    its links reach. ``count_links`` adds ``n_links``, the documents linked to it directly. That
+    takes every pair of a group, so it is quadratic in the size of a crowd of near copies.
 
     A null or wordless text has no shingles and no links. Rows that share an id are one document,
     which has the text with the smallest hash. Rows without an id are left out.
@@ -63,8 +71,16 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
         sketches = stage(sketched.select("id", "version", "sketch.*"))
         classes = stage(_classes_of_equal_sets(sketches))
         memberships = stage(_groups_with_a_common_part(sketches, classes))
-        links = stage(_compare(texts, classes, memberships, measure))
-        return materialize(_per_document(classes, links))
+
+        def compare(taking_part: DataFrame, is_active: Column | bool) -> DataFrame:
+            wanted = classes.join(taking_part, "id", "left_semi")
+            members = _members(texts, wanted, memberships, measure)
+            tiling = _block_rows(), measure.link, TILE_LINKS, is_active
+            return stage(compare_in_tiles(taking_part, members, *tiling))
+
+        if count_links:
+            return materialize(_with_link_counts(classes, compare(memberships, True)))
+        return materialize(_per_document(classes, _components(memberships, compare, stage)))
 
 
 def drop_near_duplicates(
@@ -113,34 +129,57 @@ def _groups_with_a_common_part(sketches: DataFrame, classes: DataFrame) -> DataF
     return keys.join(splittable(shared), "key").select("id", "group").distinct()
 
 
-def _compare(
-    texts: DataFrame, classes: DataFrame, memberships: DataFrame, measure: _Jaccard
+def _members(
+    texts: DataFrame, wanted: DataFrame, memberships: DataFrame, measure: _Jaccard
 ) -> DataFrame:
-    """Shingle the members of groups once more, which is cheaper than storing all sets."""
+    """Shingle the ``wanted`` delegates once more, which is cheaper than storing all sets."""
     groups = memberships.groupBy("id").agg(F.sort_array(F.collect_list("group")).alias("groups"))
-    wanted = classes.join(memberships, "id", "left_semi").select("id", "version", "copies")
-    members = (
-        texts.join(broadcast_if_small(wanted), ["id", "version"])
+    return (
+        texts.join(broadcast_if_small(wanted.select("id", "version", "copies")), ["id", "version"])
         .dropDuplicates(["id"])
         .join(groups, "id")
         .withColumn("shingles", map_texts(measure.sets, "array<long>", F.col("text")))
         .select("id", "copies", "groups", "shingles")
     )
+
+
+def _block_rows() -> Column:
     fitting = BLOCK_SHINGLES / F.pow(2, F.col("group").bitwiseAND(BAND_MASK))
-    block_rows = F.greatest(F.lit(1), F.least(F.lit(BLOCK_SETS), fitting))
-    return compare_in_tiles(memberships, members, block_rows, measure.link, TILE_LINKS)
+    return F.greatest(F.lit(1), F.least(F.lit(BLOCK_SETS), fitting))
 
 
-def _per_document(classes: DataFrame, links: DataFrame) -> DataFrame:
-    roots = connected_components(links.select("id", "root"))
+def _components(
+    memberships: DataFrame, compare: Callable[[DataFrame, Column], DataFrame], stage: Stage
+) -> DataFrame:
+    """The ``root`` of each linked ``node``, without comparing what is known to be connected."""
+    sized = memberships.join(splittable(memberships.groupBy("group").count()), "group")
+    is_scout = F.pmod(F.xxhash64("group", "id"), F.ceil(F.col("count") / SCOUTS)) == 0
+    scouted = stage(sized.select("id", "group", is_scout.alias("is_scout")))
+    roots = connected_components(compare(scouted, F.col("is_scout")).select("id", "root"))
+
+    others = scouted.where(~F.col("is_scout")).join(roots.toDF("id", "root"), "id", "left")
+    placed = others.select("id", "group", F.coalesce("root", "id").alias("root"))
+    sizes = placed.groupBy("group", "root").count().groupBy("group")
+    mains = sizes.agg(F.max(F.struct("count", "root")).alias("main"), F.count("*").alias("parts"))
+    undecided = stage(placed.join(splittable(mains.where(F.col("parts") > 1)), "group"))
+    if undecided.isEmpty():
+        return roots
+    further = compare(undecided, F.col("root") != F.col("main.root"))
+    return connected_components(roots.union(further.select("id", "root")))
+
+
+def _per_document(classes: DataFrame, delegates: DataFrame, *more: Column) -> DataFrame:
+    linked = splittable(delegates.withColumnRenamed("node", "delegate"))
+    component = F.coalesce("root", "delegate").alias("component_id")
+    documents = classes.join(linked, "delegate", "left")
+    return documents.select(F.col("id").alias("doc_id"), "n_shingles", component, *more)
+
+
+def _with_link_counts(classes: DataFrame, links: DataFrame) -> DataFrame:
     degrees = links.groupBy(F.col("id").alias("node")).agg(F.sum("n_links").alias("n_links"))
-    linked = degrees.join(roots, "node", "left").withColumnRenamed("node", "delegate")
-    return classes.join(splittable(linked), "delegate", "left").select(
-        F.col("id").alias("doc_id"),
-        "n_shingles",
-        F.coalesce("root", "delegate").alias("component_id"),
-        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
+    delegates = degrees.join(connected_components(links.select("id", "root")), "node", "left")
+    n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
+    return _per_document(classes, delegates, n_links.alias("n_links"))
 
 
 @dataclass(frozen=True)

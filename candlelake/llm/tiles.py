@@ -43,24 +43,40 @@ Kernel = Callable[[Tile], Iterator[Sequence[np.ndarray]]]
 
 
 def compare_in_tiles(
-    memberships: DataFrame, members: DataFrame, block_rows: Column, kernel: Kernel, schema: str
+    memberships: DataFrame,
+    members: DataFrame,
+    block_rows: Column,
+    kernel: Kernel,
+    schema: str,
+    is_active: Column | bool = True,
 ) -> DataFrame:
     """Run ``kernel`` on tiles that cover every pair of members of a group exactly once.
 
     ``memberships`` has distinct pairs of the integers ``id`` and ``group``, and ``members`` one row
-    per ``id`` with what the kernel needs. ``block_rows`` may depend on ``group``. The kernel yields
-    one array per column of ``schema``.
+    per ``id`` with what the kernel needs. ``block_rows`` may depend on ``group``. Pairs in which
+    neither membership ``is_active`` are left out. The kernel yields an array per column.
     """
-    sizes = memberships.groupBy("group").count().where(F.col("count") > 1)
-    blocks = sizes.select("group", F.ceil(F.col("count") / block_rows).alias("blocks"))
-    own, other = F.pmod(F.xxhash64("id"), "blocks"), F.col("other")
+    memberships = memberships.select("id", "group", F.lit(is_active).alias("is_active"))
+    active, passive = (
+        F.ceil(F.count_if(F.col("is_active") == kind) / block_rows) for kind in (True, False)
+    )
+    sizes = memberships.groupBy("group").agg(
+        F.count("*").alias("size"), active.alias("active"), passive.alias("passive")
+    )
+    layouts = sizes.where((F.col("size") > 1) & (F.col("active") > 0))
+
+    # The active blocks come first. They meet all blocks, and the passive ones meet only them.
+    blocks, dealt, other = F.col("active") + F.col("passive"), F.xxhash64("id"), F.col("other")
+    own = F.when(F.col("is_active"), F.pmod(dealt, "active"))
+    own = own.otherwise(F.col("active") + F.pmod(dealt, "passive"))
+    partners = F.when(F.col("is_active"), blocks).otherwise(F.col("active"))
     seats = (
-        memberships.join(splittable(blocks), "group")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        memberships.join(splittable(layouts), "group")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(
             "id",
             "group",
-            (F.least(own, other) * F.col("blocks") + F.greatest(own, other)).alias("tile"),
+            (F.least(own, other) * blocks + F.greatest(own, other)).alias("tile"),
             F.signum(own - other).cast("byte").alias("side"),
         )
     )

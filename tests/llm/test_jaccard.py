@@ -62,10 +62,37 @@ def all_pairs(texts: dict, width: int, threshold: Fraction) -> dict[int, tuple]:
 def test_the_join_equals_comparing_all_pairs(spark, monkeypatch, width, threshold, block_sets):
     monkeypatch.setattr(jaccard, "BLOCK_SETS", block_sets)
     texts = families()
-    result = jaccard.jaccard_join(documents(spark, texts.items()), width, float(threshold))
+    docs = documents(spark, texts.items())
+    result = jaccard.jaccard_join(docs, width, float(threshold), count_links=True)
     assert by_id(result) == all_pairs(texts, width, Fraction(threshold))
 
 
+@pytest.mark.parametrize(("width", "threshold"), [(3, "0.9"), (5, "0.8")])
+def test_even_very_few_scouts_lose_no_link(spark, monkeypatch, width, threshold):
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 6)
+    monkeypatch.setattr(jaccard, "SCOUTS", 1)
+    texts = families()
+    result = jaccard.jaccard_join(documents(spark, texts.items()), width, float(threshold))
+    expected = all_pairs(texts, width, Fraction(threshold))
+    assert by_id(result) == {key: row[:3] for key, row in expected.items()}
+
+
+def test_a_crowd_of_near_copies_takes_a_few_seats_per_member(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 20)
+    monkeypatch.setattr(jaccard, "SCOUTS", 10)
+    seats, link = spark.sparkContext.accumulator(0), jaccard._Jaccard.link
+
+    def counting_link(measure, tile):
+        seats.add(len(tile.rows))
+        return link(measure, tile)
+
+    monkeypatch.setattr(jaccard._Jaccard, "link", counting_link)
+    text = prose(random.Random(2), 100)
+    crowd = documents(spark, ((number, f"{text} {number}") for number in range(3000)))
+    assert {row.component_id for row in jaccard.jaccard_join(crowd).collect()} == {0}
+    assert 3000 <= seats.value < 10 * 3000
+
+
 def test_a_tie_with_the_threshold_links(spark):
     words = [f"w{number}" for number in range(71)]
     rows = [(size, " ".join(words[:size])) for size in (9, 10, 12, 63, 70)]

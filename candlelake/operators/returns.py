@@ -24,9 +24,9 @@ def _with_growth(closes: DataFrame, series: Series, step: int) -> DataFrame:
     """Add the exact ``change`` from the close one step earlier, ``growth`` and ``log_return``."""
     is_adjacent = F.lag(series.time).over(series.window) == F.col(series.time) - step
     close, earlier = F.col("close"), F.col("earlier_close")
-    # A quotient near 1 has lost the last digits of a large price, which the difference still has.
+    # The quotient cannot hold a move in the last digits of a large price, but the difference can.
     relative = units(F.col("change")) / units(earlier)
-    log_return = F.when(F.col("growth") > 0.5, F.log1p(relative)).otherwise(F.log("growth"))
+    log_return = F.when(F.abs(relative) < 1e-12, F.log1p(relative)).otherwise(F.log("growth"))
     return (
         series.blocks(closes, before=step)
         .withColumn("earlier_close", F.when(is_adjacent, F.lag("close").over(series.window)))

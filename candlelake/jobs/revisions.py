@@ -60,8 +60,8 @@ def revision_batches(revisions: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     The revisions are read once. Cached in the order of their batches, all but one can be skipped.
     """
     with cached(revisions.sortWithinPartitions("batch_no")) as ordered:
-        numbers = ordered.select("batch_no").distinct().repartition(1)
-        for (number,) in numbers.sortWithinPartitions("batch_no").toLocalIterator():
+        numbers = ordered.select("batch_no").distinct().orderBy("batch_no")
+        for (number,) in numbers.toLocalIterator():
             yield number, ordered.where(F.col("batch_no") == number)
 
 

@@ -80,6 +80,7 @@ class Storage:
         self.move(f"{path}-draft", path)
 
     def move(self, source: str, target: str) -> None:
+        self._files.mkdirs(self._path(target).getParent())
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 

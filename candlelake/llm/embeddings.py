@@ -6,6 +6,10 @@ with each other, since a neighbour's neighbour is likely a neighbour too. A list
 duplicates is enlarged, so the number of links is not limited. After each pass the links of some
 probe vectors are audited against brute force, and the search ends only when that recall is high
 enough.
+
+A crowd of near copies would fill the graph with all its pairs. Large crowds show among the probes.
+Vectors within half the threshold's angle of a crowd's centre are certain to link with each other,
+so those links are counted and never stored. Links from a crowd to other vectors are searched for.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlelake.functions.barriers import splittable
 from candlelake.llm.arrays import Ragged, scramble
 from candlelake.llm.staging import Stage, staging
 from candlelake.llm.tiles import Tile, compare_in_tiles
@@ -34,6 +39,9 @@ BLOCK_VECTORS = 1024
 # A pair right at the threshold shares this many starting cells on average.
 SHARED_CELLS = 3
 
+# So many linked probes in one block reveal a crowd.
+CROWD_PROBES = 3
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -53,6 +61,10 @@ class Descent:
     max_passes: int = 20
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1:
+            raise ValueError("The threshold must lie in (0, 1]")
+
     def compare(self, tile: Tile) -> Iterator[tuple[np.ndarray, ...]]:
         """Offer each vector its best neighbours in a tile, and all that reach the threshold."""
         ids = tile.numbers("id")
@@ -90,16 +102,23 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Descent = Descent()) -
         rows = stage(named.groupBy("vec_id").agg(F.max("vector").alias("vector")))
         equal = rows.dropna().groupBy("vector")
         nodes = stage(equal.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-        links, recall = _Search(nodes, search, stage).run()
-
-        roots = connected_components(_towards_smaller_ids(links)).withColumnRenamed("node", "id")
+        descent = _Search(nodes, search, stage)
+        links, recall = descent.run()
+
+        members = descent.crowd_members.join(nodes.select("id", "copies"), "id")
+        totals = F.min("id").alias("other"), F.sum("copies").alias("crowd_size")
+        in_crowds = members.join(splittable(members.groupBy("crowd").agg(*totals)), "crowd")
+        edges = _towards_smaller_ids(links).union(_towards_smaller_ids(in_crowds))
+        roots = connected_components(edges).withColumnRenamed("node", "id")
         partners = links.join(nodes.select(F.col("id").alias("other"), "copies"), "other")
         degrees = partners.groupBy("id").agg(F.sum("copies").alias("degree"))
         described = nodes.join(degrees, "id", "left").join(roots, "id", "left")
+        described = described.join(in_crowds.select("id", "crowd_size"), "id", "left")
+        certain_links = F.coalesce("crowd_size", "copies", F.lit(1)) - 1
         component = F.coalesce("root", "id", "vec_id")
         result = rows.join(described, "vector", "left").select(
             "vec_id",
-            (F.nvl("degree", F.lit(0)) + F.nvl("copies", F.lit(1)) - 1).alias("n_links"),
+            (F.nvl("degree", F.lit(0)) + certain_links).alias("n_links"),
             component.alias("component_id"),
             (component == F.col("vec_id")).alias("kept"),
             F.lit(recall).alias("audited_recall"),
@@ -127,6 +146,36 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
                 yield ids[rows], _normalized(vectors.take(rows).values.reshape(-1, length))
 
 
+class _Crowds:
+    """The centres of crowds among the probes, so far apart that no link joins two crowds."""
+
+    def __init__(self, probes: list[tuple[np.ndarray, np.ndarray]], threshold: float) -> None:
+        angle = math.acos(threshold)
+        self._inside, apart = math.cos(angle / 2) + 1e-12, math.cos(2 * angle)
+        self._centres: list[np.ndarray] = []
+        for _, sample in probes:
+            is_link = sample @ sample.T >= threshold
+            support = is_link.sum(axis=1)
+            while support.max() >= CROWD_PROBES:
+                near = is_link[best := support.argmax()]
+                support[near] = support[best] = 0
+                centre = _normalized(sample[near].mean(axis=0, keepdims=True))
+                if self._cosines(centre).max() < apart:
+                    self._centres.append(centre[0])
+
+    def _cosines(self, vectors: np.ndarray) -> np.ndarray:
+        """A column for each centre, after a first one that stands for no crowd."""
+        cosines = np.full((len(vectors), 1 + len(self._centres)), -np.inf)
+        for number, centre in enumerate(self._centres, start=1):
+            if len(centre) == vectors.shape[1]:
+                cosines[:, number] = vectors @ centre
+        return cosines
+
+    def of(self, vectors: np.ndarray) -> np.ndarray:
+        """The number of each unit vector's crowd, or 0."""
+        return (self._cosines(vectors) >= self._inside).argmax(axis=1)
+
+
 class _Search:
     """The passes over ``nodes``, the distinct vectors. A graph has a row per list entry."""
 
@@ -135,10 +184,12 @@ class _Search:
         self.node_count = nodes.count()
         sample = self.nodes.orderBy(self._hash(-1, "id")).limit(settings.probes).toArrow()
         self.probes = list(_blocks(sample.combine_chunks().to_batches()))
+        self.crowds = _Crowds(self.probes, settings.threshold)
+        self.crowd_members = stage(self._members_of_crowds())
         self.true_links = stage(self._links_of_probes())
 
     def run(self) -> tuple[DataFrame, float]:
-        """The links, each in both directions, and their audited recall."""
+        """The links that are not within a crowd, in both directions, and their audited recall."""
         settings = self.settings
         graph = self._improve(None, self._random_cells(0))
         found, recall = self._audit(graph)
@@ -161,6 +212,15 @@ class _Search:
     def _links(self, graph: DataFrame) -> DataFrame:
         return graph.where(F.col("cosine") >= self.settings.threshold)
 
+    def _members_of_crowds(self) -> DataFrame:
+        crowds = self.crowds
+
+        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for ids, vectors in _blocks(batches):
+                yield pa.record_batch({"id": ids, "crowd": crowds.of(vectors)})
+
+        return self.nodes.mapInArrow(assign, "id long, crowd long").where(F.col("crowd") > 0)
+
     def _random_cells(self, number: int) -> DataFrame:
         """Group the vectors by their sides of random hyperplanes, several times over."""
         bits = max(self.node_count // CELL_VECTORS, 1).bit_length() - 1
@@ -198,11 +258,12 @@ class _Search:
         """Compare the members of each group, and merge what they find into their lists."""
         settings = self.settings
         offers = compare_in_tiles(
-            self.stage(memberships),
+            self.stage(memberships.join(self.crowd_members, "id", "left")),
             self.nodes,
             F.lit(BLOCK_VECTORS),
             settings.compare,
             "id long, other long, cosine double",
+            is_active=F.col("crowd").isNull(),
         )
         entries = (offers if graph is None else offers.union(graph)).repartition("id")
         merged = entries.groupBy("id", "other").agg(F.max("cosine").alias("cosine"))
@@ -217,14 +278,16 @@ class _Search:
 
     def _links_of_probes(self) -> DataFrame:
         """How many links each probe has in truth, by comparing it with all vectors."""
-        probes, threshold = self.probes, self.settings.threshold
+        probes, crowds, threshold = self.probes, self.crowds, self.settings.threshold
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            free_probes = [crowds.of(sample)[:, None] == 0 for _, sample in probes]
             for ids, vectors in _blocks(batches):
-                for probe_ids, sample in probes:
+                is_free = crowds.of(vectors) == 0
+                for (probe_ids, sample), probe_is_free in zip(probes, free_probes):
                     if sample.shape[1] == vectors.shape[1]:
-                        is_link = (sample @ vectors.T >= threshold) & (probe_ids[:, None] != ids)
-                        counts = is_link.sum(axis=1)
+                        is_searched = (probe_ids[:, None] != ids) & (probe_is_free | is_free)
+                        counts = (is_searched & (sample @ vectors.T >= threshold)).sum(axis=1)
                         yield pa.record_batch({"id": probe_ids, "true": counts}).filter(counts > 0)
 
         counted = self.nodes.mapInArrow(count, "id long, true long")

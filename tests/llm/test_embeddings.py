@@ -56,6 +56,16 @@ def test_the_descent_recovers_from_a_poor_start_and_reports_its_recall(spark, mo
     assert found[0].audited_recall == pytest.approx(np.mean(shares), abs=0.04)
 
 
+def test_the_pairs_of_a_large_crowd_are_counted_but_never_stored(spark, caplog):
+    chance = np.random.default_rng(11)
+    crowd = 1 + 0.05 * chance.standard_normal((2000, 32))
+    rows = np.vstack([crowd, crowd[:5], chance.standard_normal((500, 32))])
+    with caplog.at_level("INFO", embeddings.__name__):
+        found = by_id(near_duplicate_vectors(table(spark, enumerate(rows.tolist()))))
+    assert {found[n][1:3] for n in range(2005)} == {(2004, 0)}
+    assert "Pass 1: 0 links" in caplog.text
+
+
 def test_a_missed_recall_is_an_error(spark, monkeypatch, vectors):
     monkeypatch.setattr(embeddings, "SHARED_CELLS", 0.1)
     with pytest.raises(RuntimeError, match="recall is only"):

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from candlelake.llm import bpe
 from candlelake.llm.arrays import Ragged
 from candlelake.llm.pair_index import Merges
-from tests.llm.texts import ODD_TEXTS, documents, prose
+from tests.llm.texts import ODD_TEXTS, STEADY, documents, prose
 
 TRICKY = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", " ", "  ", "\n", " "]
 TRICKY += [" ", "　", "\x85", "\x1c", "́", "à", "aaaaa", "!!!", "123", "Σ", "İ", "漢"]
@@ -41,7 +41,7 @@ def test_a_table_is_encoded_and_decoded_as_the_library_does(spark, tokenizers):
         assert row.text == library.decode(row.token_ids, skip_special_tokens=False)
 
 
-@settings(deadline=None, max_examples=300)
+@settings(STEADY, max_examples=300)
 @given(texts=st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=4)).map("".join)))
 def test_any_text_gets_the_ids_of_the_library(tokenizers, texts):
     vocabulary, library = tokenizers

@@ -8,7 +8,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -17,6 +17,7 @@ from candlelake.llm.arrays import Ragged, scramble
 from candlelake.llm.shingles import shingle_sets
 from tests.llm.texts import (
     ODD_TEXTS,
+    STEADY,
     by_id,
     documents,
     mutated,
@@ -120,7 +121,7 @@ def test_impossible_settings_are_refused(spark, width, threshold):
         jaccard.jaccard_join(documents(spark, []), width, threshold)
 
 
-@settings(deadline=None)
+@STEADY
 @given(st.lists(st.none() | st.text("aAbé\x00 \n", max_size=40), min_size=2), st.integers(1, 5))
 def test_hashed_shingles_overlap_as_the_shingles_do(texts, width):
     hashed = [set(row.tolist()) for row in shingle_sets(pa.array(texts, pa.string()), width)]
@@ -129,7 +130,7 @@ def test_hashed_shingles_overlap_as_the_shingles_do(texts, width):
     assert [len(own & hashed[0]) for own in hashed] == [len(own & plain[0]) for own in plain]
 
 
-@settings(deadline=None)
+@STEADY
 @given(st.sets(st.integers(0, 400)), st.sets(st.integers(0, 400)), st.integers(1, 3))
 def test_signatures_differ_in_no_more_bits_than_their_sets_in_elements(one, other, words):
     hashes = scramble(np.array([*one, *other], np.int64)).view(np.int64)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlelake.llm import trigrams
 from candlelake.llm.secret_scan import RULES, Rule, find_secrets
-from tests.llm.texts import ODD_TEXTS, documents
+from tests.llm.texts import ODD_TEXTS, STEADY, documents
 
 # Made up for the test: pieces that join into secrets and near misses.
 FRAGMENTS = ["token", "TOKEN", "toKen", "Api_Key", "apikey", "passwd", "secret'", "=", " = ", ':"']
@@ -70,10 +70,10 @@ def test_all_rules_but_one_use_the_index():
 
 
 @pytest.mark.parametrize("pattern", [*PATTERNS, *(rule.pattern for rule in RULES)])
-@settings(deadline=None, max_examples=25)
+@settings(STEADY, max_examples=25)
 @given(data=st.data())
-def test_every_match_satisfies_the_query(pattern, data):
-    text = data.draw(st.from_regex(re.compile(pattern, re.ASCII), fullmatch=True))
+def test_every_text_with_a_match_satisfies_the_query(pattern, data):
+    text = data.draw(st.from_regex(re.compile(pattern, re.ASCII)))
     assert satisfies(trigrams.query_for(pattern), text)
 
 

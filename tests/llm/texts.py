@@ -6,8 +6,12 @@ import random
 import re
 import string
 
+from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, SparkSession
 
+# Property tests try the same examples on every run, however busy the machine is.
+STEADY = settings(deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+
 SYLLABLES = ["an", "be", "ci", "do", "er", "fa", "gü", "hi", "jo", "ké", "lu", "mo", "ne", "or"]
 
 ODD_TEXTS = [

@@ -28,8 +28,11 @@ from candlelake.llm.pair_index import Merges
 from candlelake.llm.shingles import SPACE
 
 # One pair index covers this much of a partition's text, which bounds a task's memory.
-INDEX_BYTES = 8 * 2**20
-DECODE_TOKENS = 2**19
+INDEX_BYTES = 4 * 2**20
+DECODE_TOKENS = 2**18
+
+TOKEN_IDS = StructField("token_ids", ArrayType(IntegerType()))
+TEXT = StructField("text", StringType())
 
 # Byte-level vocabularies spell these bytes as themselves, and the others in order from U+0100 on.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -60,9 +63,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null text is empty. A special token's string inside a text becomes that token. Every row is
     encoded, repeated ones too.
     """
-    texts = docs.drop("token_ids").withColumn("text", F.col("text").cast("string"))
-    result = StructField("token_ids", ArrayType(IntegerType()))
-    return _derive(texts, texts.drop("text").schema, "text", vocabulary.encode, result)
+    return _derive(_texts(docs), "text", lambda texts: zip(vocabulary.encode(texts)), TOKEN_IDS)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -71,30 +72,44 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list is empty, and null or unknown ids are skipped. Bytes that are not UTF-8 become
     U+FFFD. A vocabulary without a decoder gives its tokens as they are, joined by spaces.
     """
-    lists = encoded.drop("text")
-    result = StructField("text", StringType())
-    return _derive(lists, lists.schema, "token_ids", vocabulary.decode, result)
+    return _derive(encoded.drop("text"), "token_ids", vocabulary.with_texts, TOKEN_IDS, TEXT)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task and not in two."""
+
+    def both(texts: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
+        for lists in vocabulary.encode(texts):
+            yield from vocabulary.with_texts(lists)
+
+    return _derive(_texts(docs), "text", both, TOKEN_IDS, TEXT)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.drop("token_ids").withColumn("text", F.col("text").cast("string"))
 
 
 def _derive(
     rows: DataFrame,
-    kept: StructType,
     source: str,
-    kernel: Callable[[pa.Array], Iterator[pa.Array]],
-    result: StructField,
+    kernel: Callable[[pa.Array], Iterator[tuple[pa.Array, ...]]],
+    *results: StructField,
 ) -> DataFrame:
-    """Compute a column that is larger than its source, and so is returned in smaller batches."""
-    names, result_name = kept.names, result.name
+    """Replace a column by larger ones, which are therefore returned in smaller batches."""
+    kept = rows.drop(source).schema
+    schema = StructType([*kept, *results])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for values in kernel(batch.column(source)):
-                passed = batch.slice(done, len(values)).select(names).columns
-                yield pa.record_batch([*passed, values], [*names, result_name])
-                done += len(values)
+            for columns in kernel(batch.column(source)):
+                passed = batch.slice(done, len(columns[0])).select(kept.names).columns
+                yield pa.record_batch([*passed, *columns], schema.names)
+                done += len(columns[0])
+        # Spark keeps an idle worker alive, and with it all that Arrow has not given back.
+        pa.default_memory_pool().release_unused()
 
-    return rows.mapInArrow(run, StructType([*kept, result]))
+    return rows.mapInArrow(run, schema)
 
 
 class Vocabulary:
@@ -145,8 +160,8 @@ class Vocabulary:
                 some = chunks_by_text.take(np.arange(rows.start, rows.stop))
                 yield some.expand(ids_by_chunk).to_arrow()
 
-    def decode(self, lists: pa.Array) -> Iterator[pa.Array]:
-        """The texts that lists of token ids spell, in order, a few rows at a time."""
+    def with_texts(self, lists: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
+        """Lists of token ids beside the texts that they spell, in order, a few rows at a time."""
         is_known = self._spellings.is_valid().to_numpy(zero_copy_only=False)
         for rows in slices(lists, DECODE_TOKENS):
             # The last entry has no spelling, and every id out of range is led there.
@@ -156,9 +171,10 @@ class Vocabulary:
             tokens = pa.ListArray.from_arrays(ids.offsets, self._spellings.take(ids.values))
             if self._spells_bytes:
                 spelled = pc.binary_join(tokens, b"").to_pylist()
-                yield pa.array([text.decode(errors="replace") for text in spelled], pa.string())
+                texts = pa.array([text.decode(errors="replace") for text in spelled], pa.string())
             else:
-                yield pc.binary_join(tokens, b" ").view(pa.string())
+                texts = pc.binary_join(tokens, b" ").view(pa.string())
+            yield lists[rows], texts
 
     def _words(self, text: str) -> list[bytes]:
         normalized = self._normalizer.normalize_str(text) if self._normalizer else text

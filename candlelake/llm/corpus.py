@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Spark hands Python up to 64 MiB at once, and each task holds several copies of that off the heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with all the columns it has."""
+    """Read one table with all its columns, and bound Arrow batches unless the session does."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

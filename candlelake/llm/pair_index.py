@@ -10,6 +10,7 @@ import numpy as np
 from candlelake.llm.arrays import Ragged
 
 NO_SYMBOL = -1
+POSITIONS_AT_ONCE = 2**18
 
 
 class Merges:
@@ -61,7 +62,8 @@ class _PairIndex:
         self.following[words.offsets - 1] = self.preceding[words.offsets] = outside
         self.positions: dict[int, list[np.ndarray]] = {}
         self.active_ranks: list[int] = []
-        self._register(np.arange(outside))
+        for first in range(0, outside, POSITIONS_AT_ONCE):
+            self._register(np.arange(first, min(first + POSITIONS_AT_ONCE, outside)))
 
     def _register(self, starts: np.ndarray) -> None:
         """Add the pairs that begin at ``starts`` to the lists of their ranks."""

@@ -22,12 +22,14 @@ WORD_SLOTS = 2**20
 STEM_BYTES = 6
 AT_NON_LETTERS = folding(string.whitespace + string.punctuation + string.digits)
 BYTE_CLASSES = (string.ascii_uppercase, string.digits, " ", "\n", *string.punctuation)
+ALL_SLOTS = WORD_SLOTS + len(BYTE_CLASSES) + 2
 
 # Shares are taken as if a text had this many more plain bytes or words, which calms short ones.
 PADDING = 20
 
 FEATURES = "struct<slots: array<int>, values: array<float>>"
 FIT_STEPS = 600
+EXAMPLES_AT_ONCE = 500
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,7 @@ class QualityModel:
 
     def score(self, text: Column) -> Column:
         """The weighted sum of a text's features. A null or blank text is below every threshold."""
-        table = np.zeros(WORD_SLOTS + len(BYTE_CLASSES) + 2, np.float32)
+        table = np.zeros(ALL_SLOTS, np.float32)
         table[self.slots] = self.weights
 
         def weigh(texts: pa.Array) -> pa.Array:
@@ -86,17 +88,17 @@ def fit_quality_model(
     texts = docs.select("doc_id", "text").join(sample, "doc_id")
     one_each = texts.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
     featured = one_each.withColumn("features", map_texts(_feature_rows, FEATURES, F.col("text")))
-    examples = featured.select("doc_id", "grade", "features.*").toArrow().sort_by("doc_id")
+    examples = featured.select("doc_id", "grade", "features.*").toArrow()
 
-    grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
+    grades = np.unique(examples["grade"].to_numpy())
     if len(grades) < 2:
         return QualityModel(grades, np.zeros(0), np.zeros(0, np.int64), np.zeros(0))
-    slots, values = (Ragged.from_arrow(examples[n].combine_chunks()) for n in ("slots", "values"))
-    chosen = _telling_slots(slots, values.values, levels, max_weights)
-    is_chosen = np.isin(slots.values, chosen)
-    kept = slots.where(is_chosen)
-    columns = Ragged(np.searchsorted(chosen, kept.values), kept.offsets)
-    weights, thresholds = _fit(columns, values.values[is_chosen], levels, len(chosen), penalty)
+    chosen = _telling_slots(examples, grades, max_weights)
+    narrowed = (_only_slots(batch, chosen) for batch in examples.to_batches(EXAMPLES_AT_ONCE))
+    (examples,) = pa.Table.from_batches(narrowed).sort_by("doc_id").combine_chunks().to_batches()
+    pa.default_memory_pool().release_unused()
+    levels = np.searchsorted(grades, examples["grade"].to_numpy())
+    weights, thresholds = _fit(*_sparse_rows(examples), levels, len(chosen), penalty)
     return QualityModel(grades, thresholds, chosen[weights != 0], weights[weights != 0])
 
 
@@ -170,18 +172,37 @@ def _feature_rows(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(fields, ["slots", "values"])
 
 
-def _telling_slots(slots: Ragged, values: np.ndarray, levels: np.ndarray, count: int) -> np.ndarray:
+def _sparse_rows(examples: pa.RecordBatch) -> tuple[Ragged, np.ndarray]:
+    return Ragged.from_arrow(examples["slots"]), Ragged.from_arrow(examples["values"]).values
+
+
+def _telling_slots(examples: pa.Table, grades: np.ndarray, count: int) -> np.ndarray:
     """The slots with the strongest score test at any threshold, in ascending order."""
-    owners, squares = slots.owners(), np.bincount(slots.values, values**2)
-    spread = np.sqrt((squares - np.bincount(slots.values, values) ** 2 / len(levels)).clip(1e-6))
-    strength = np.zeros(len(spread))
-    for level in range(levels.max()):
-        is_above = (levels > level).astype(float)
-        standardized = (is_above - is_above.mean()) / is_above.std()
-        agreement = np.bincount(slots.values, values * standardized[owners])
-        strength = np.maximum(strength, np.abs(agreement) / spread)
+    sums, squares = np.zeros((len(grades), ALL_SLOTS)), np.zeros(ALL_SLOTS)
+    for batch in examples.to_batches(EXAMPLES_AT_ONCE):
+        slots, values = _sparse_rows(batch)
+        levels = np.searchsorted(grades, batch["grade"].to_numpy())
+        np.add.at(sums, (levels[slots.owners()], slots.values), values.astype(float))
+        np.add.at(squares, slots.values, values.astype(float) ** 2)
+
     seen = np.flatnonzero(squares)
-    return np.sort(seen[np.argsort(-strength[seen], kind="stable")[:count]])
+    total, strength = sums.sum(axis=0)[seen], np.zeros(len(seen))
+    spread = np.sqrt((squares[seen] - total**2 / len(examples)).clip(1e-6))
+    for level in range(1, len(grades)):
+        is_above = examples["grade"].to_numpy() >= grades[level]
+        excess = sums[level:].sum(axis=0)[seen] - is_above.mean() * total
+        strength = np.maximum(strength, np.abs(excess) / (spread * is_above.std()))
+    return np.sort(seen[np.argsort(-strength, kind="stable")[:count]])
+
+
+def _only_slots(examples: pa.RecordBatch, chosen: np.ndarray) -> pa.RecordBatch:
+    """The examples with only the ``chosen`` slots, which are numbered anew."""
+    slots, values = _sparse_rows(examples)
+    is_chosen = np.isin(slots.values, chosen)
+    kept = slots.where(is_chosen)
+    numbers = Ragged(np.searchsorted(chosen, kept.values), kept.offsets).to_arrow()
+    kept_values = Ragged(values[is_chosen], kept.offsets).to_arrow()
+    return pa.record_batch([*examples.columns[:2], numbers, kept_values], examples.schema.names)
 
 
 def _fit(

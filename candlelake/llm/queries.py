@@ -40,10 +40,9 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its token ids and of their decoding."""
-    vocabulary = standard_vocabulary()
     texts = load(spark, data_dir, "documents").select("doc_id", "text")
     decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.decode(bpe.encode(texts, vocabulary), vocabulary).select(
+    return bpe.round_trip(texts, standard_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(decimal_ids, 256).alias("ids_sha256"),

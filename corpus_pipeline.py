@@ -43,8 +43,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The digest lets a trainer verify that it reads the ids with the same vocabulary.
     """
-    vocabulary = queries.standard_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs, queries.standard_vocabulary())
     summary = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("text", 256)}
     return decoded.withColumns(summary).drop("text")
 

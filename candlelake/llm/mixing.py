@@ -10,6 +10,7 @@ target by less than one document. Everything runs in built-in functions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,12 +21,24 @@ from candlelake.session import broadcast_if_small, materialize
 WORD = r"[^\x20\x09-\x0D]+"
 FAN_IN = 64
 
+# Weights are added as decimals, so that their sum does not depend on the order of the rows.
+WEIGHT = "decimal(38, 18)"
+
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Deal the weights of ``cycle`` to the sources in code point order, the null source last."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    """Deal the weights of ``cycle`` to the sources in code point order, the null source last.
+
+    Each task numbers one range of the sources, and only the sizes of the ranges are collected.
+    """
+    in_order = F.col("source").asc_nulls_last()
+    sources = docs.select("source").distinct().orderBy(in_order)
+    ranges = materialize(sources.withColumn("range", F.spark_partition_id()))
+    sizes = dict(ranges.groupBy("range").count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    start = F.lit([start % len(cycle) for start in starts])[F.col("range")]
+    place = start + F.row_number().over(Window.partitionBy("range").orderBy(in_order)) - 1
     weight = F.lit([float(value) for value in cycle])[place % len(cycle)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    return ranges.select("source", weight.alias("weight"))
 
 
 def plan_mix(
@@ -76,26 +89,37 @@ def _unit() -> Column:
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, scale: float, max_copies: int) -> DataFrame:
-    """One row per source with its size, its target and the number of leaves of its tree.
-
-    Sources reach their limits in the order of limit per weight. Supposing the first few full gives
-    a lower bound of the words per weight that the others get, and the greatest bound is exact.
-    """
+    """One row per source with its size, its target and the number of leaves of its tree."""
     totals = sizes.groupBy("origin").agg(
         F.sum("size").alias("source_size"), F.ceil(F.count("*") / FAN_IN).alias("leaves")
     )
-    by_source = weights.where(F.col("weight") > 0).groupBy(F.struct("source").alias("origin"))
-    sources = totals.join(by_source.agg(F.sum("weight").alias("weight")), "origin", "left")
-    limit, weight = F.col("source_size") * float(max_copies), F.col("weight")
-
-    in_order = Window.orderBy((limit / weight).asc_nulls_last(), "origin")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    onward = in_order.rowsBetween(0, Window.unboundedFollowing)
-    every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    left = scale * F.sum("source_size").over(every) - F.nvl(F.sum(limit).over(earlier), F.lit(0.0))
-    bounded = sources.withColumn("bound", left / F.sum(weight).over(onward))
-    share = F.coalesce(weight * F.max("bound").over(every), F.lit(0.0))
-    return bounded.select("origin", "source_size", "leaves", F.least(share, limit).alias("target"))
+    exact = weights.select(F.struct("source").alias("origin"), F.col("weight").cast(WEIGHT))
+    by_source = exact.where(F.col("weight") > 0).groupBy("origin")
+    weighed = totals.join(by_source.agg(F.sum("weight").alias("weight")), "origin", "left")
+    sources = materialize(weighed.withColumn("limit", F.col("source_size") * max_copies))
+    share = F.coalesce(F.col("weight") * _words_per_weight(sources, scale), F.lit(0.0))
+    target = F.least(share, F.col("limit").cast("double")).alias("target")
+    return sources.select("origin", "source_size", "leaves", target)
+
+
+def _words_per_weight(sources: DataFrame, scale: float) -> float:
+    """What a unit of weight gives the sources that stay below their limits.
+
+    Each pass shares the words that the full sources leave among the others, which may fill more of
+    them. That is Newton's method on a piecewise linear function, so a few passes end it exactly.
+    """
+    level = 0.0
+    while True:
+        is_full = F.col("limit") <= F.col("weight") * level
+        words, in_full_sources, open_weight = sources.agg(
+            F.sum("source_size"),
+            F.sum(F.when(is_full, F.col("limit")).otherwise(0)),
+            F.sum(F.when(~is_full, F.col("weight"))).cast("double"),
+        ).first()
+        raised = (scale * words - in_full_sources) / open_weight if open_weight else level
+        if raised <= level:
+            return level
+        level = raised
 
 
 def _uniform(*keys: Column | int) -> Column:

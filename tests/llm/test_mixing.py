@@ -30,6 +30,29 @@ def test_the_excess_of_full_sources_is_shared_again(spark):
     assert [plan[n].taken for n in (0, 1, 3)] == [20, 80, 800] and plan[2].copies in (1, 2)
 
 
+def test_sources_spread_over_tasks_get_the_targets_of_repeated_resharing(spark):
+    scattered = spark.newSession()
+    scattered.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    chance = random.Random(9)
+    names = [*sorted({f"{chance.choice('Aaé😀')}{n}" for n in range(500)}), None]
+    sizes = {name: int(2 ** chance.uniform(-1, 9)) for name in names}
+    weights = {name: (5, 0.3, 1)[place % 3] for place, name in enumerate(names)}
+
+    targets, waiting = {}, set(names)
+    while waiting:
+        left = 1.5 * sum(sizes.values()) - sum(targets.values())
+        level = left / sum(weights[name] for name in waiting)
+        full = {n: 2 * sizes[n] for n in waiting if weights[n] * level > 2 * sizes[n]}
+        targets |= full or {name: weights[name] * level for name in waiting}
+        waiting -= targets.keys()
+
+    docs = corpus(scattered, chance.sample(list(sizes.items()), len(sizes)))
+    dealt = mixing.cyclic_weights(docs, (5, 0.3, 1))
+    assert dict(dealt.collect()) == weights
+    plan = mixing.plan_mix(docs, dealt, scale=1.5)
+    assert dict(plan.select("source", "target").collect()) == pytest.approx(targets)
+
+
 def test_a_deep_tree_meets_each_target_and_favours_no_size(spark, monkeypatch):
     monkeypatch.setattr(mixing, "FAN_IN", 12)
     chance = random.Random(8)

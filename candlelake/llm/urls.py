@@ -15,11 +15,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlelake.functions.barriers import splittable
 from candlelake.session import broadcast_if_small, materialize
 
 # A suffix's share of blocked URLs counts as if this many average URLs had the suffix too.
 PRIOR_URLS = 20
 
+VERDICTS = ("allow", "block")
+
 
 def host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A-Z lower-cased; or empty."""
@@ -85,40 +88,78 @@ def fit_url_model(
 
 
 def judge_urls(
-    pages: DataFrame, rules: Mapping[str, str], model: UrlModel, block_from: float = 0.5
+    pages: DataFrame, rules: Mapping[str, str] | DataFrame, model: UrlModel, block_from: float = 0.5
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``block_probability`` and ``verdict`` for each ``url``.
 
     ``rules`` maps a host and the beginning of a path, such as ``example.com/en/``, to ``allow`` or
     ``block``. A rule also fits the host's subdomains, and the longest that fits decides; of equally
-    long ones, the first. Other URLs are blocked from a probability of ``block_from``.
+    long ones, that with the longer host. Other URLs are blocked from a probability of
+    ``block_from``.
+
+    A mapping suits hundreds of rules and needs no shuffle. A table of ``rule`` and ``verdict`` may
+    have any size; its rows with a null are ignored, and a rule that has both verdicts blocks.
 
     A null URL, or one without ``://``, has an empty host and path, so the model judges it. Every
     row is judged, repeated ones too.
     """
-    if not set(rules.values()) <= {"allow", "block"}:
-        raise ValueError("A rule's verdict must be allow or block")
     parts = {"host": host(F.col("url")), "path": path(F.col("url"))}
     rows = pages.select("url", F.struct("*").alias("row")).withColumns(parts)
-
-    def decision(rule: str | None, verdict: Column | str) -> Column:
-        return F.struct(F.lit(rule).cast("string").alias("rule"), F.lit(verdict).alias("verdict"))
-
-    longest_first = sorted(rules, key=len, reverse=True)
-    by_rule = [F.when(_fits(rule), decision(rule, rules[rule])) for rule in longest_first]
+    with_ruling = _with_joined_ruling if isinstance(rules, DataFrame) else _with_inline_ruling
+    judged = model.with_probability(with_ruling(rows, rules))
     by_model = F.when(F.col("block_probability") >= block_from, "block").otherwise("allow")
-    decided = F.coalesce(*by_rule, decision(None, by_model))
-    judged = model.with_probability(rows).withColumns({n: decided[n] for n in ("rule", "verdict")})
+    decided = {"rule": F.col("ruling.rule"), "verdict": F.coalesce("ruling.verdict", by_model)}
     row = F.col("row")
     for name in ("host", "path", "rule", "block_probability", "verdict"):
         row = row.withField(name, F.col(name))
-    return judged.select(row.alias("row")).select("row.*")
+    return judged.withColumns(decided).select(row.alias("row")).select("row.*")
+
 
+def _with_inline_ruling(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """Add the deciding rule and its verdict as ``ruling``, by trying the rules in turn."""
+    if not set(rules.values()) <= set(VERDICTS):
+        raise ValueError("A rule's verdict must be allow or block")
 
-def _fits(rule: str) -> Column:
-    domain, slash, rest = rule.partition("/")
-    in_domain = (F.col("host") == domain) | F.col("host").endswith(f".{domain}")
-    return in_domain & F.col("path").startswith(slash + rest)
+    def ruling(rule: str) -> Column:
+        domain, slash, rest = rule.partition("/")
+        in_domain = (F.col("host") == domain) | F.col("host").endswith(f".{domain}")
+        found = F.struct(F.lit(rule).alias("rule"), F.lit(rules[rule]).alias("verdict"))
+        return F.when(in_domain & F.col("path").startswith(slash + rest), found)
+
+    longest_first = sorted(rules, key=lambda rule: (-len(rule), -len(rule.partition("/")[0])))
+    no_ruling = F.lit(None).cast("struct<rule: string, verdict: string>")
+    return rows.withColumn("ruling", F.coalesce(*map(ruling, longest_first), no_ruling))
+
+
+def _with_joined_ruling(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the deciding rule and its verdict as ``ruling``, by joins on equal keys.
+
+    A URL's path is cut to each length that the rules of its domains have, and the cuts are looked
+    up. So a site with a million rules and a million pages does not pair each with each.
+    """
+    listed = rules.select("rule", "verdict").dropna()
+    if not listed.where(~F.col("verdict").isin(*VERDICTS)).isEmpty():
+        raise ValueError("A rule's verdict must be allow or block")
+    verdicts = materialize(listed.groupBy("rule").agg(F.max("verdict").alias("verdict")))
+    domain = F.substring_index("rule", "/", 1)
+    most_labels = verdicts.agg(F.max(F.size(F.split(domain, r"\.")))).first()[0] or 1
+    path_lengths = F.collect_set(F.length("rule") - F.length(domain)).alias("lengths")
+    cuts = splittable(verdicts.groupBy(domain.alias("domain")).agg(path_lengths))
+
+    place = ["host", "path"]
+    domains = F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1)))
+    fitting = (
+        rows.select(*place)
+        .distinct()
+        .withColumn("domain", F.explode(F.array_distinct(domains)))
+        .join(cuts, "domain")
+        .select(*place, "domain", F.explode("lengths").alias("length"))
+        .withColumn("rule", F.concat("domain", F.left("path", "length")))
+        .join(splittable(verdicts), "rule")
+    )
+    longest = F.max_by(F.struct("rule", "verdict"), F.array(F.length("rule"), F.length("domain")))
+    rulings = fitting.groupBy(*place).agg(longest.alias("ruling"))
+    return rows.join(splittable(rulings), place, "left")
 
 
 def _part(url: Column, group: int) -> Column:

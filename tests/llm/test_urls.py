@@ -13,6 +13,7 @@ from candlelake.llm import urls
 from tests.llm.texts import prose
 
 LABELLED = "url string, is_blocked boolean"
+RULE_TABLE = "rule string, verdict string"
 RULES = {"test/": "allow", "shop.test/en/": "block", "www.shop.test/en/": "allow", "bad": "block"}
 
 
@@ -42,7 +43,8 @@ def test_the_trees_judge_unseen_urls(spark, model):
     assert mean(row.is_blocked == (row.verdict == "block") for row in judged.collect()) > 0.97
 
 
-def test_the_longest_fitting_rule_decides(spark, model):
+@pytest.mark.parametrize("as_table", [False, True])
+def test_the_longest_fitting_rule_decides(spark, model, as_table):
     cases = [
         ("http://A.Shop.TEST/en/X?q=/#f", "a.shop.test", "/en/X", "shop.test/en/"),
         ("http://m.www.shop.test/en/", "m.www.shop.test", "/en/", "www.shop.test/en/"),
@@ -57,13 +59,50 @@ def test_the_longest_fitting_rule_decides(spark, model):
     ] * 2
     pages = spark.createDataFrame([(n, case[0]) for n, case in enumerate(cases)], ["n", "url"])
     pages = pages.withColumns({name: F.lit(name) for name in ("host", "features", "row")})
-    judged = urls.judge_urls(pages, RULES, model).sort("n").collect()
+    rules = spark.createDataFrame(list(RULES.items()), RULE_TABLE) if as_table else RULES
+    judged = urls.judge_urls(pages, rules, model).sort("n").collect()
     for row, case in zip(judged, cases, strict=True):
         by_model = "block" if row.block_probability >= 0.5 else "allow"
         assert (row.url, row.host, row.path, row.rule) == case
         assert row.verdict == RULES.get(row.rule, by_model) and row.features == "features"
 
 
+@pytest.mark.parametrize(("count", "as_table"), [(40, False), (40, True), (400, True)])
+def test_overlapping_rules_agree_with_trying_every_rule(spark, count, as_table):
+    chance = random.Random(count)
+
+    def place() -> tuple[str, str]:
+        labels = chance.choices(["a", "b", "ab"], k=chance.randint(1, 4))
+        return ".".join(labels), "".join(chance.choices(["/", "/a", "/é"], k=chance.randint(0, 4)))
+
+    def deciding(host: str, path: str) -> str | None:
+        fitting = [(d, p) for d, p in ruled if f".{host}".endswith(f".{d}") and path.startswith(p)]
+        return max(((len(d + p), len(d), d + p) for d, p in fitting), default=[None])[-1]
+
+    ruled, places = [place() for _ in range(count)], [place() for _ in range(600)]
+    verdicts = {domain + prefix: chance.choice(urls.VERDICTS) for domain, prefix in ruled}
+    rules = spark.createDataFrame(list(verdicts.items()), RULE_TABLE) if as_table else verdicts
+    pages = spark.createDataFrame([(f"x://{host}{path}",) for host, path in places], "url string")
+    judged = urls.judge_urls(pages, rules, urls.UrlModel(None, {}, 0.0)).collect()
+    assert sorted((row.host, row.path) for row in judged) == sorted(places)
+    for row in judged:
+        assert row.rule == deciding(row.host, row.path)
+        assert row.verdict == verdicts.get(row.rule, "allow")
+
+
+def test_odd_rule_tables(spark):
+    def verdict(*rules: tuple[str | None, str | None]) -> str:
+        pages = spark.createDataFrame([("x://a.test/",)], "url string")
+        table = spark.createDataFrame(list(rules), RULE_TABLE)
+        (row,) = urls.judge_urls(pages, table, urls.UrlModel(None, {}, 0.0)).collect()
+        return row.verdict
+
+    assert verdict() == verdict((None, "block"), ("a.test/", None)) == "allow"
+    assert verdict(("test", "allow"), ("test", "block"), ("test", "allow")) == "block"
+    with pytest.raises(ValueError, match="allow or block"):
+        verdict(("test", "maybe"))
+
+
 def test_the_features_of_one_url(spark, model):
     row = model.with_features(spark.createDataFrame([("x://aa-1/b/c?d&e",)], "url string")).first()
     lengths, counts = [16, 4, 4, 4], [2, 2, 1, 1, 0]

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
 from candlelake.sources.folders import literal_pattern
 
-LISTING_THREADS = 32
-FOLDERS_PER_THREAD = 16
+Result = TypeVar("Result")
+
+MAX_THREADS = 32
+PATHS_PER_THREAD = 16
 
 
 class Storage:
@@ -54,11 +57,7 @@ class Storage:
 
     def children_of_all(self, folders: Sequence[str]) -> list[list[str]]:
         """``children`` for many folders side by side, as a remote store is slow to answer."""
-        threads = min(len(folders) // FOLDERS_PER_THREAD, LISTING_THREADS)
-        if threads < 2:
-            return list(map(self.children, folders))
-        with ThreadPoolExecutor(threads) as pool:
-            return list(pool.map(self.children, folders))
+        return _side_by_side(self.children, folders)
 
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
@@ -84,9 +83,21 @@ class Storage:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """``move`` for many files side by side, as an object store copies a file to rename it."""
+        _side_by_side(lambda source: self.move(source, targets[source]), list(targets))
+
     @contextmanager
     def scratch_folder(self, parent: str) -> Iterator[str]:
         """A new folder under a unique name. It is removed after use, but kept after a failure."""
         folder = f"{parent}/{uuid.uuid4().hex}"
         yield folder
         self._files.delete(self._path(folder), True)
+
+
+def _side_by_side(action: Callable[[str], Result], paths: Sequence[str]) -> list[Result]:
+    threads = min(len(paths) // PATHS_PER_THREAD, MAX_THREADS)
+    if threads < 2:
+        return list(map(action, paths))
+    with ThreadPoolExecutor(threads) as pool:
+        return list(pool.map(action, paths))

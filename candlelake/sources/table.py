@@ -353,9 +353,10 @@ class Table:
             self._replace(self._writer(change(rows) if change else rows), plan["covering"])
             storage.write_text(f"{stage}/_replaced")
         if "aside" in plan:
-            for partition in plan["covering"]:
-                for file in storage.children(f"{stage}/{partition}"):
-                    storage.move(f"{stage}/{partition}/{file}", f"{self.path}/{partition}/{file}")
+            folders = plan["covering"]
+            listed = storage.children_of_all([f"{stage}/{folder}" for folder in folders])
+            files = (f"{at}/{name}" for at, names in zip(folders, listed) for name in names)
+            storage.move_all({f"{stage}/{file}": f"{self.path}/{file}" for file in files})
         if plan.get("name"):
             self.set_marker("merged", plan["name"])
         storage.move(f"{stage}/_pending", f"{stage}/_done")

@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from candlelake.functions.barriers import splittable
+from candlelake.sources.folders import literal_pattern
 from candlelake.sources.storage import Storage
 
 SUFFIX = ".warc.zst"
@@ -83,8 +84,8 @@ def write_archives(
     archives = captures.mapInArrow(pack, "archive binary").select(F.col("archive").cast("string"))
     archives.write.option("maxRecordsPerFile", 1).text(path, compression="none", lineSep=ending)
     storage = Storage(pages.sparkSession, path)
-    for written in storage.glob(f"{path}/part-*.txt"):
-        storage.move(written, written.removesuffix(".txt") + SUFFIX)
+    written = storage.glob(f"{literal_pattern(path)}/part-*.txt")
+    storage.move_all({file: file.removesuffix(".txt") + SUFFIX for file in written})
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -105,7 +106,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(path)
+    files = spark.read.load(literal_pattern(path), "binaryFile", pathGlobFilter=f"*{SUFFIX}")
     return files.select("path", "content").mapInArrow(unpack, RECORD)
 
 

@@ -84,6 +84,12 @@ def test_the_smallest_tables_are_archived(spark, tmp_path, rows):
     assert round_trip(spark, tmp_path, rows).count() == len(rows)
 
 
+def test_many_archives_in_a_folder_named_like_a_pattern(spark, tmp_path):
+    folder = tmp_path / "crawl[1]{a,b}"
+    assert by_id(round_trip(spark, folder, site(80), archive_bytes=1)).keys() == set(range(80))
+    assert len(list((folder / "warc").glob(f"*{warc.SUFFIX}"))) == 80
+
+
 def test_a_cut_off_archive_fails_the_read(spark, tmp_path):
     name = Path(round_trip(spark, tmp_path, site(5)).first().archive).name
     (tmp_path / name).write_bytes((tmp_path / "warc" / name).read_bytes()[:-20])

@@ -8,8 +8,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlelake.functions.barriers import splittable
 from candlelake.llm import bpe, embeddings, jaccard, lines, mixing, quality, secret_scan, warc
-from candlelake.llm.corpus import load
+from candlelake.llm.corpus import document_key, load
 from candlelake.session import work_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -62,7 +63,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of generic ones."""
     docs = load(spark, data_dir, "documents")
     label = F.concat_ws(":", "kind", "start", "end").alias("label")
-    spans = secret_scan.find_secrets(docs).groupBy("doc_id")
+    spans = secret_scan.secrets_by_row(docs).groupBy("document")
     listed = spans.agg(F.sort_array(F.collect_list(F.struct("start", "rule", label))).alias("all"))
     generic = secret_scan.GENERIC_RULES
 
@@ -73,8 +74,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.size(labels(n, n)).cast("long").alias(f"n_{r.kind}") for n, r in enumerate(generic)]
     digest = F.sha2(F.array_join(labels(0, len(generic) - 1), ","), 256).alias("base_sha256")
     every = F.array_join(labels(0, len(secret_scan.RULES) - 1), ",").alias("spans")
-    found = docs.select("doc_id").join(listed, "doc_id", "left")
-    return found.select("doc_id", *counts, digest, every)
+    rows = docs.select(document_key().alias("document"))
+    found = rows.join(splittable(listed), "document", "left")
+    return found.select("document.doc_id", *counts, digest, every)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,17 @@ def find_secrets(
     A null text has no secrets. Exactly repeated rows are reported once, and rows without an id
     under a null id.
     """
+    found = secrets_by_row(docs, rules, postings)
+    return found.select("document.doc_id", *found.columns[1:])
+
+
+def secrets_by_row(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, postings: DataFrame | None = None
+) -> DataFrame:
+    """As :func:`find_secrets`, with the row's ``document_key`` as ``document`` in place of its id.
+
+    By that key the spans join back to their own text, even if its id is null or shared.
+    """
     queries = [trigrams.query_for(rule.pattern) for rule in rules]
     selective = [query for query in queries if query != trigrams.EVERYTHING]
     texts = docs.select(document_key().alias("document"), F.col("text").cast("string"))
@@ -87,7 +98,7 @@ def find_secrets(
     located = pieces.withColumn("end", F.sum(F.col("gap") + F.col("match")).over(so_far))
     is_long_enough = F.col("group") >= F.lit([rule.min_length for rule in rules])[F.col("rule")]
     return located.where(is_long_enough).select(
-        "document.doc_id",
+        "document",
         "rule",
         F.lit([rule.kind for rule in rules])[F.col("rule")].alias("kind"),
         (F.col("end") - F.col("group")).alias("start"),

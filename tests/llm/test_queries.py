@@ -76,6 +76,16 @@ def test_secrets_are_listed_for_every_document(spark, corpus, texts):
     assert found[NO_TEXT] == (NO_TEXT, 0, 0, 0, sha256(""), "") and found.keys() == texts.keys()
 
 
+def test_rows_with_a_null_or_shared_id_get_their_own_secrets(spark, tmp_path):
+    # This key is made up for the test.
+    key = "0123456789abcdef"
+    texts = [(None, key), (None, "none"), (1, f"a {key}"), (1, "none"), (2, key), (2, key)]
+    folder = write_corpus(spark, tmp_path, documents=[(*row, *[None] * 4) for row in texts])
+    found = queries.secret_findings(spark, folder).select("doc_id", "spans").collect()
+    once_each = [(None, "hex:0:16"), (None, ""), (1, "hex:2:18"), (1, "")]
+    assert Counter(found) == Counter(once_each + [(2, "hex:0:16")] * 2)
+
+
 def test_the_other_reports_find_what_was_planted(spark, corpus, texts):
     components = queries.near_duplicate_components(spark, corpus).where("doc_id != component_id")
     assert {row.doc_id: row.component_id for row in components.collect()} == {COPY: 0, NEAR_COPY: 1}

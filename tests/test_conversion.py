@@ -158,6 +158,17 @@ def test_overlapping_requests_are_carried_out_once_and_bad_ones_recorded(spark,
     assert untouched < data_files(lake.bronze.path)
 
 
+def test_a_request_lists_its_own_day_and_that_of_its_lookahead_only(spark, lake):
+    store_raw(lake, candle_file(1385, [1380]), candle_file(1500, [1381]))
+    # Spark refuses any listing that comes across this folder.
+    stray = Path(lake.raw.path, "symbol=AAA/date=2025-04-03/stray=1/lines.jsonl")
+    stray.parent.mkdir(parents=True)
+    stray.write_text("{}")
+    request = dict(zip(RUN_REQUEST.names, (1, "AAA", "2025-04-01", "23", "2025-04-02", "0")))
+    report = reprocess(lake, frame(spark, RUN_REQUEST, [request]))
+    assert values(report, "hour", "was_written", "row_count") == [("23", True, 2)]
+
+
 def test_catching_up_resumes_and_retries_only_what_failed(lake):
     store_raw(lake, candle_file(5, [0]), candle_file(185, [179]))
     assert hourly.catch_up(lake, hours(0, 3), max_runs=1) == {"2025040100": "succeeded"}

@@ -60,12 +60,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of generic ones."""
-    docs = load(spark, data_dir, "documents")
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of generic ones.
+
+    The span of a generic rule is its whole match, so that of an assignment begins at the name.
+    """
+    docs, generic = load(spark, data_dir, "documents"), secret_scan.GENERIC_RULES
+    start = F.when(F.col("rule") < len(generic), F.col("match_start")).otherwise(F.col("start"))
     label = F.concat_ws(":", "kind", "start", "end").alias("label")
-    spans = secret_scan.secrets_by_row(docs).groupBy("document")
+    spans = secret_scan.secrets_by_row(docs).withColumn("start", start).groupBy("document")
     listed = spans.agg(F.sort_array(F.collect_list(F.struct("start", "rule", label))).alias("all"))
-    generic = secret_scan.GENERIC_RULES
 
     def labels(first_rule: int, last_rule: int) -> Column:
         of_rules = F.filter("all", lambda span: span["rule"].between(first_rule, last_rule))

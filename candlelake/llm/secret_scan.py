@@ -63,7 +63,7 @@ def find_secrets(
     A null text has no secrets. Exactly repeated rows are reported once, and rows without an id
     under a null id.
     """
-    found = secrets_by_row(docs, rules, postings)
+    found = secrets_by_row(docs, rules, postings).drop("match_start")
     return found.select("document.doc_id", *found.columns[1:])
 
 
@@ -73,6 +73,7 @@ def secrets_by_row(
     """As :func:`find_secrets`, with the row's ``document_key`` as ``document`` in place of its id.
 
     By that key the spans join back to their own text, even if its id is null or shared.
+    ``match_start`` is where the rule's whole match begins, such as at the name in an assignment.
     """
     queries = [trigrams.query_for(rule.pattern) for rule in rules]
     selective = [query for query in queries if query != trigrams.EVERYTHING]
@@ -103,6 +104,7 @@ def secrets_by_row(
         F.lit([rule.kind for rule in rules])[F.col("rule")].alias("kind"),
         (F.col("end") - F.col("group")).alias("start"),
         "end",
+        (F.col("end") - F.col("match")).alias("match_start"),
     )
 
 

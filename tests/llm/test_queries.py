@@ -71,11 +71,22 @@ def test_token_digests_are_those_of_the_library(spark, corpus, texts, tokenizer_
 
 
 def test_secrets_are_listed_for_every_document(spark, corpus, texts):
-    found, generic = by_id(queries.secret_findings(spark, corpus)), "assign:8:24,hex:8:24"
+    found, generic = by_id(queries.secret_findings(spark, corpus)), "assign:2:24,hex:8:24"
     assert found[SECRET] == (SECRET, 1, 0, 1, sha256(generic), f"{generic},slack_token:25:43")
     assert found[NO_TEXT] == (NO_TEXT, 0, 0, 0, sha256(""), "") and found.keys() == texts.keys()
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = ['é "Api_Key" : "AKIAMADEUP00000000"', "password = only11chars", "ftp://me:not-real@a"]
+    rows = [(number, text, *[None] * 4) for number, text in enumerate(texts)]
+    found = by_id(queries.secret_findings(spark, write_corpus(spark, tmp_path, documents=rows)))
+    generic = "assign:3:33,access:15:33"
+    assert found[0] == (0, 1, 1, 0, sha256(generic), generic)
+    assert found[1] == (1, 0, 0, 0, sha256(""), "")
+    assert found[2] == (2, 0, 0, 0, sha256(""), "url_password:9:17")
+
+
 def test_rows_with_a_null_or_shared_id_get_their_own_secrets(spark, tmp_path):
     # This key is made up for the test.
     key = "0123456789abcdef"

@@ -8,8 +8,8 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -116,8 +116,18 @@ def classify_direction(archive: DataFrame) -> DataFrame:
     with cached(moves(candles.where(is_early)).select("features", label)) as training:
         examples, rises = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if rises in (0, examples):
-            scored, probability = held_out, F.lit((rises + 1) / (examples + 2))
+            probability = F.lit((rises + 1) / (examples + 2))
         else:
-            scored = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training).transform(held_out)
-            probability = vector_to_array("probability")[1]
-    return scored.select(*MINUTE_KEY, "went_up", probability.alias("probability"))
+            probability = _probability(LogisticRegression(regParam=1e-3, tol=1e-4).fit(training))
+    return held_out.select(*MINUTE_KEY, "went_up", probability.alias("probability"))
+
+
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model's chance of a rise, from ``inputs`` and its coefficients alone.
+
+    ``transform`` would send the model to the tasks along with its training summary, which holds the
+    session. A session cannot be serialized once an ``Observation`` has been used in it.
+    """
+    weights = enumerate(model.coefficients.toArray().tolist())
+    margin = sum(F.col("inputs")[place] * weight for place, weight in weights) + model.intercept
+    return 1 - 1 / (1 + F.exp(margin))

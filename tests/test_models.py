@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from candlelake.models import anomalies, factors, forecasts, regimes, segments, volatility
@@ -60,6 +61,16 @@ def test_every_held_out_move_gets_a_probability(spark, any_dir):
     assert result.probability.between(0, 1).all()
 
 
+def test_directions_are_classified_in_a_session_that_has_observed_a_job(spark):
+    counter = Observation()
+    spark.range(3).observe(counter, F.count("*").alias("rows")).collect()
+    assert counter.get == {"rows": 3}
+    seesaw = [candle(n, 9 + n % 2 * 2, open_price=10) for n in range(101)]
+    result = forecasts.classify_direction(frame(spark, ARCHIVE, seesaw)).collect()
+    assert len(result) == 31
+    assert all(abs(row.probability - row.went_up) < 0.1 for row in result)
+
+
 @pytest.mark.dataset
 def test_the_direction_classifier_beats_chance_on_held_out_data(spark, data_dir):
     result = learning.direction_classifier(spark, data_dir).toPandas()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from candlelake.hours import HourRange
 from candlelake.jobs import hourly, maintenance, retention
 from candlelake.jobs.conversion import convert_range
@@ -89,3 +91,13 @@ def test_no_job_revives_expired_rows_but_a_late_correction_counts(lake):
     store_raw(lake, raw_file(400, sent_after(70)))
     maintenance.repair_late_hours(lake)
     assert values(lake.bronze.read(), "event_time_ms") == [ms(0, 70)]
+
+
+def test_retention_opens_no_hour_from_the_cutoff_on(spark, lake):
+    rows = [update(59, 1, sent=20), update(59, 2), update(60, 3)]
+    lake.bronze.replace_partitions(frame(spark, BRONZE, rows))
+    (recent,) = (path for path in data_files(lake.bronze.path) if "hour=01" in path)
+    # This damage is made up for the test: any reader that opens the file fails.
+    Path(lake.bronze.path, recent).write_text("not Parquet")
+    retention.expire_updates(lake, cutoff=at(60))
+    assert values(lake.bronze.read([("2025-04-01", "00")]), "close_price") == [2]

@@ -19,6 +19,9 @@ STRENGTH_PERIODS = 14
 # A block that borrows a day is a week wide, so that only a seventh of the rows is sent twice.
 _WEEKS = Series(("symbol",), START, WEEK_MS)
 
+# About this many rows are sorted by one task of the ticker, however large the archive is.
+TICKER_ROWS_PER_TASK = 400_000
+
 
 def rolling_ticker(archive: DataFrame, window_minutes: Sequence[int] = (60, 1440)) -> DataFrame:
     """Each candle's trailing high, low, volume and price change, over windows that divide a day.
@@ -26,6 +29,9 @@ def rolling_ticker(archive: DataFrame, window_minutes: Sequence[int] = (60, 1440
     A sliding frame would cost a window's length per row. Instead time is cut into periods of that
     length. A window is then the end of one period plus the beginning of the next, and both are
     running aggregates (van Herk, 1992).
+
+    That makes two rows of a candle for each window, which Spark cannot foresee when it sizes the
+    tasks of a shuffle. So the archive is counted first, and the number of tasks follows from that.
     """
     if any(DAY_MS % (minutes * MINUTE_MS) for minutes in window_minutes):
         raise ValueError(f"Windows of {window_minutes} minutes do not all divide a day")
@@ -33,8 +39,12 @@ def rolling_ticker(archive: DataFrame, window_minutes: Sequence[int] = (60, 1440
     candles = archive.where(positive(*PRICES)).select(*MINUTE_KEY, *PRICES, *volumes)
     length = F.col("window_minutes") * MINUTE_MS
     is_carried = F.col("is_carried")
+    tasks = 2 * len(window_minutes) * archive.count() // TICKER_ROWS_PER_TASK + 1
+    cores = archive.sparkSession.sparkContext.defaultParallelism
     placed = (
         _WEEKS.blocks(candles, before=max(window_minutes) * MINUTE_MS)
+        # With the keys in the order of the shuffle before, Spark could leave this one out.
+        .repartition(max(tasks, cores), *reversed(_WEEKS.block_keys))
         .withColumn("window_minutes", F.explode(F.lit(list(window_minutes))))
         .withColumn("is_carried", F.explode(F.lit([False, True])))
         .withColumns(

@@ -129,3 +129,15 @@ def test_correlations_do_not_depend_on_how_symbols_are_tiled(spark, odd_dir):
     clusters = correlation.clusters(archive, tile_symbols=3)
     assert max(values(clusters, "cluster_size")) > 1
     assert_matches_sql(clusters, odd_dir, market_sql.CORRELATION_CLUSTERS_SQL)
+
+
+def test_a_larger_archive_gives_the_ticker_more_tasks_and_the_same_rows(spark, monkeypatch):
+    def archive(symbols: int):
+        rows = (candle(n * 50, 1 + n % 7, f"S{s}") for s in range(symbols) for n in range(50))
+        return frame(spark, ARCHIVE, rows)
+
+    expected = sorted(indicators.rolling_ticker(archive(24)).collect())
+    monkeypatch.setattr(indicators, "TICKER_ROWS_PER_TASK", 400)
+    small, large = (indicators.rolling_ticker(archive(symbols)) for symbols in (12, 24))
+    assert (small.rdd.getNumPartitions(), large.rdd.getNumPartitions()) == (7, 13)
+    assert sorted(large.collect()) == expected

@@ -182,3 +182,17 @@ def test_catching_up_resumes_and_retries_only_what_failed(lake):
         ("2025040101", "succeeded", 2),
         ("2025040102", "succeeded", 1),
     ]
+
+
+def test_rows_and_rejects_come_from_one_pass_over_the_lines(spark, lake, monkeypatch):
+    store_raw(lake, candle_file(5, [0, 1]), raw_file(10, ["{torn"]))
+    lines, seen = lake.raw.read(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(type(lake.raw), "read", lambda _: lines.mapInArrow(counted, lines.schema))
+    assert convert_all(lake) == Conversion(2, 1, [])
+    assert seen.value == 3

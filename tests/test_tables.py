@@ -199,3 +199,21 @@ def test_a_half_written_version_is_invisible(spark, versions, monkeypatch):
     assert values(versions.read(), "name") == ["a"]
     assert versions.commit(_counts(spark, ("b", 0, 1)), "second") == 1
     assert values(versions.read(), "name") == ["a", "b"]
+
+
+def test_many_folders_are_listed_by_few_tasks_in_any_session(spark, tmp_path):
+    for number in range(40):
+        file = tmp_path / f"symbol=S{number}/date=2025-04-01/hour=00/lines.jsonl"
+        file.parent.mkdir(parents=True)
+        file.write_text("{}")
+    other, tracker = spark.newSession(), spark.sparkContext.statusTracker()
+    table = Table(other, str(tmp_path), record(*FILED[1:], line=TEXT), FOLDER, file_format="text")
+    settings = other.conf.getAll
+    for listing in (table.read, table.files):
+        earlier = set(tracker.getJobIdsForGroup())
+        rows = listing([FIRST_HOUR])
+        assert rows.count() == 40
+        jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+        stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+        assert max(stage.numTasks for stage in stages if stage) <= 4
+    assert other.conf.getAll == settings

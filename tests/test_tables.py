@@ -217,3 +217,15 @@ def test_many_folders_are_listed_by_few_tasks_in_any_session(spark, tmp_path):
         stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
         assert max(stage.numTasks for stage in stages if stage) <= 4
     assert other.conf.getAll == settings
+
+
+def test_a_replaced_hour_is_one_file_that_checks_itself(spark, tmp_path):
+    table, total = Table(spark, str(tmp_path), FILED, FOLDER), 0x1122334455667788
+    row = dict(zip(FILED.names, (total, "AAA", *FIRST_HOUR)))
+    table.replace_partitions(frame(spark, FILED, [row]))
+    (file,) = (tmp_path / "symbol=AAA/date=2025-04-01/hour=00").iterdir()
+    assert values(table.read(), "total") == [total]
+    # This damage is made up for the test.
+    file.write_bytes(file.read_bytes().replace(total.to_bytes(8, "little"), bytes(8), 1))
+    with pytest.raises(Exception, match="CRC checksum"):
+        table.read().collect()
